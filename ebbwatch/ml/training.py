@@ -7,7 +7,7 @@ from dataclasses import replace
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,6 @@ from ebbwatch.sources.storage import materialise
 from ebbwatch.sources.tables import small_table
 
 MOST_ROWS_PER_TASK = 250_000
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def training_tasks(rows: int) -> int:
@@ -44,18 +43,18 @@ def fit_classifier(
     if not sum(sizes):
         raise ValueError("There are no labelled rows to train on")
     weights = recipe.weights(sizes) if all(sizes) else (1.0, 1.0)
-    label, weight = F.col("churn").cast("double").alias("_label", metadata=_BINARY_LABEL), per_class(*weights)
     laid_out = vectors.select(*ids, column, "churn").repartition(training_tasks(sum(sizes)), *ids)
-    examples = materialise(laid_out.sortWithinPartitions(*ids).select(column, label, weight.alias("_weight")))
+    label, weight = F.col("churn").cast("double").alias("_label"), per_class(*weights).alias("_weight")
+    examples = materialise(laid_out.sortWithinPartitions(*ids).select(column, label, weight))
 
     estimator = recipe.estimator(featuresCol=column, labelCol="_label", weightCol="_weight", **recipe.settings)
     estimator.setProbabilityCol("_probability").setRawPredictionCol("_margin").setPredictionCol("_prediction")
-    if estimator.hasParam("regParam"):
+    if isinstance(estimator, LogisticRegression):
         # MLlib averages the loss. This makes the penalty half the squared coefficients against the summed loss.
-        estimator.setRegParam(1 / math.sumprod(sizes, weights))
-    else:
-        estimator.setSeed(seed).setMaxBins(max(estimator.getMaxBins(), most_categories))
-    return estimator.fit(examples)
+        return estimator.setRegParam(1 / math.sumprod(sizes, weights)).fit(examples)
+    estimator.setSeed(seed).setMaxBins(max(estimator.getMaxBins(), most_categories))
+    # Declaring both classes makes trees give two probabilities even if they saw only one class.
+    return estimator.fit(examples.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": 2}}))
 
 
 class Trainer:

@@ -24,7 +24,7 @@ def _time(millis: str) -> str:
 
 
 def cleaned(source: str) -> str:
-    """SQL for the clean events of a relation of raw ones."""
+    """SQL for the clean events of a relation of raw ones. DuckDB's ``upper`` needs help with the sharp s."""
     return f"""
     SELECT * EXCLUDE (agent, pieces),
         {_time("ts")} AS ts_dt,
@@ -49,11 +49,11 @@ def cleaned(source: str) -> str:
     FROM (
         SELECT * REPLACE (
                 {trim("user_id")} AS user_id, {trim("page")} AS page, {trim("auth")} AS auth,
-                lower({trim("level")}) AS level, upper({trim("gender")}) AS gender,
+                lower({trim("level")}) AS level, upper(replace({trim("gender")}, 'ß', 'ss')) AS gender,
                 {trim("artist")} AS artist, {trim("song")} AS song,
                 {trim("location")} AS location, {trim("user_agent")} AS user_agent,
                 CASE WHEN isfinite(length) THEN length END AS length),
-            lower(user_agent) AS agent,
+            lower({trim("user_agent")}) AS agent,
             [{trim("piece")} FOR piece IN string_split(location, ',') IF {trim("piece")} <> ''] AS pieces
         FROM {source})
     WHERE user_id <> ''"""

@@ -1,8 +1,11 @@
 """The run and registry queries in DuckDB SQL."""
 
 _RUNS = """(
-    SELECT run_id, experiment, model_name, nullif(test_auc, 'NaN') AS test_auc, nullif(test_f1, 'NaN') AS test_f1,
-        nullif(test_accuracy, 'NaN') AS test_accuracy, artifact_uri
+    SELECT run_id, experiment, model_name,
+        CASE WHEN NOT isnan(test_auc) THEN test_auc END AS test_auc,
+        CASE WHEN NOT isnan(test_f1) THEN test_f1 END AS test_f1,
+        CASE WHEN NOT isnan(test_accuracy) THEN test_accuracy END AS test_accuracy,
+        artifact_uri
     FROM training_runs)"""
 
 RANK_RUNS = f"""

@@ -45,7 +45,9 @@ def write_reports(reports: DataFrame, folder: str) -> None:
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all reports below ``folder``."""
-    return spark.read.schema(ddl(DRIFT_REPORT_TYPES)).options(**_CSV_OPTIONS).csv(folder, recursiveFileLookup=True)
+    reader = spark.read.schema(ddl(DRIFT_REPORT_TYPES)).options(**_CSV_OPTIONS)
+    # An empty field is always null. Naming another null marker lets quoted empty text stay text.
+    return reader.csv(folder, nullValue="\0", recursiveFileLookup=True)
 
 
 def read_newest_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Helpers that the tests share: building small tables and comparing results."""
 
+import contextlib
+import io
+import itertools
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,14 +33,14 @@ def raw_log(spark: SparkSession, events: Iterable[Mapping]) -> DataFrame:
     return small_table(spark, events, ACTIVITY_LOG_TYPES)
 
 
-def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with one view per table in the folder."""
-    connection = duckdb.connect()
-    connection.execute("SET timezone = 'UTC'")
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-    return connection
+def sql_result(data_dir: str | Path, statement: str) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has one view per table in the folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET timezone = 'UTC'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        return connection.sql(statement).to_arrow_table()
 
 
 def records(table: DataFrame | pa.Table) -> list[dict]:
@@ -82,3 +86,44 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for found, wanted in zip(_sorted_rows(actual, inexact), _sorted_rows(expected, inexact)):
         differences = {name: (found[name], wanted[name]) for name in found if not _same(found[name], wanted[name])}
         assert not differences, f"{differences} in {found}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def pairwise_auc(rows: Iterable[Mapping], score: str = "churn_proba") -> float:
+    """The ROC area, by comparing every churner with every retained user."""
+    rows = list(rows)
+    churners, retained = (np.array([row[score] for row in rows if row["churn"] == label]) for label in (1, 0))
+    return float((np.sign(churners[:, None] - retained).mean() + 1) / 2)
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stop_after(monkeypatch, owner: object, name: str, calls: int = 1) -> None:
+    """Make the function ``owner.name`` stop the job right after it has done its work for the ``calls``-th time."""
+    original, counter = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **keywords):
+        result = original(*arguments, **keywords)
+        if next(counter) == calls:
+            raise Stopped(name)
+        return result
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def dense_inputs(listed: pa.Table) -> dict[str, np.ndarray]:
+    """Each user's vector, from rows of ``user_id``, ``input_no`` and ``input_value``."""
+    rows = listed.to_pylist()
+    width = 1 + max(row["input_no"] for row in rows)
+    vectors = {user: np.zeros(width) for user in sorted({row["user_id"] for row in rows})}
+    for row in rows:
+        vectors[row["user_id"]][row["input_no"]] = row["input_value"]
+    return vectors
