@@ -30,14 +30,13 @@ DEVICE_RULES: Rules = {
 }
 
 
-def classify(text: Column, rules: Rules) -> Column:
-    """The first label with a substring in ``text``, ignoring case; null if none has."""
+def classify(text: Column, rules: Rules, default: str | None = None) -> Column:
+    """The first label with a substring in ``text``, ignoring case, else ``default``; null without text."""
     folded = F.lower(text)
-    hits = [
-        F.when(reduce(or_, (folded.contains(marker.lower()) for marker in markers)), label)
-        for label, markers in rules.items()
-    ]
-    return F.coalesce(*hits)
+    label = F.when(folded.isNull() | (folded == ""), None)
+    for name, markers in rules.items():
+        label = label.when(reduce(or_, (folded.contains(marker.lower()) for marker in markers)), name)
+    return label.otherwise(default)
 
 
 def agent_os(agent: Column, rules: Rules = OS_RULES) -> Column:
@@ -52,4 +51,4 @@ def agent_browser(agent: Column, rules: Rules = BROWSER_RULES) -> Column:
 
 def agent_device(agent: Column, rules: Rules = DEVICE_RULES) -> Column:
     """The kind of device: 'Desktop' unless a rule says otherwise, and null without an agent."""
-    return F.when(agent != "", F.coalesce(classify(agent, rules), F.lit("Desktop")))
+    return classify(agent, rules, default="Desktop")

@@ -5,15 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.binding import evaluate_once
+
 _OBJECTS = "array<map<string, string>>"
 _END_KEY = "end of document"
 
 
-def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once per row however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_document(text: Column, data_type: str, allow_nan: bool = False) -> Column:
     """``text`` as a value of ``data_type``; null unless it is exactly one complete document of that shape.
 
@@ -22,9 +19,9 @@ def parse_document(text: Column, data_type: str, allow_nan: bool = False) -> Col
     """
     embedded = F.concat(F.lit('{"document":'), text, F.lit(f',"{_END_KEY}":null}}'))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    return _evaluate_once(
+    return evaluate_once(
         F.from_json(embedded, f"map<string, {data_type}>", options),
-        lambda outer: F.when((F.size(outer) == 2) & F.map_contains_key(outer, _END_KEY), outer["document"]),
+        lambda outer: F.when(F.map_keys(outer) == F.lit(["document", _END_KEY]), outer["document"]),
     )
 
 
@@ -34,9 +31,9 @@ def _only_objects(items: Column) -> Column:
 
 def parse_objects(text: Column) -> Column:
     """One object, or an array of nothing but objects, as an array of maps from key to text; else null."""
-    is_single = text.rlike(r"\A[ \t\r\n]*\{")
+    is_single = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     as_array = F.when(is_single, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    return _evaluate_once(
+    return evaluate_once(
         parse_document(as_array, _OBJECTS),
         lambda items: F.when(_only_objects(items) & (~is_single | (F.size(items) == 1)), items),
     )
@@ -45,7 +42,19 @@ def parse_objects(text: Column) -> Column:
 def parse_objects_under(text: Column, key: str) -> Column:
     """The array of nothing but objects that the object ``text`` holds under ``key``; else null."""
     items = parse_document(text, f"struct<`{key}`: {_OBJECTS}>")[key]
-    return _evaluate_once(items, lambda found: F.when(_only_objects(found), found))
+    return evaluate_once(items, lambda found: F.when(_only_objects(found), found))
+
+
+def rekeyed(fields: Column, rename: Callable[[Column], Column]) -> Column:
+    """A parsed object with ``rename`` applied to its keys. Of keys that are equal afterwards, the last counts."""
+    keys, values = F.map_keys(fields), F.map_values(fields)
+
+    def rebuilt(names: Column) -> Column:
+        distinct = F.array_distinct(names)
+        latest = F.transform(distinct, lambda name: F.element_at(values, -F.array_position(F.reverse(names), name).cast("int")))
+        return F.when(distinct == keys, fields).otherwise(F.map_from_arrays(distinct, latest))
+
+    return evaluate_once(F.transform(keys, rename), rebuilt)
 
 
 def json_string(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.text import WHITE_SPACE, trimmed
+from ebbwatch.functions.text import WHITE_SPACE
 
 # The fifty states of the USA.
 US_STATES = (
@@ -15,13 +15,16 @@ US_STATES = (
     "West Virginia, Wisconsin, Wyoming"
 ).split(", ")
 
-_SEPARATORS = f"[,{WHITE_SPACE}]*+"
+_SEPARATORS = "," + WHITE_SPACE
 
 
 def location_piece(location: Column, position: int) -> Column:
     """The trimmed comma-separated piece at ``position`` (from 0), not counting blank ones; null if missing."""
-    pattern = rf"\A(?:{_SEPARATORS}[^,]*+){{{position}}}{_SEPARATORS}([^,]*+)"
-    return F.nullif(trimmed(F.regexp_extract(location, pattern, 1)), F.lit(""))
+    separators = F.lit(_SEPARATORS)
+    rest = F.ltrim(location, separators)
+    for _ in range(position):
+        rest = F.ltrim(F.substr(rest, F.length(F.substring_index(rest, ",", 1)) + 1), separators)
+    return F.nullif(F.rtrim(F.substring_index(rest, ",", 1), separators), F.lit(""))
 
 
 def is_us_region(piece: Column) -> Column:

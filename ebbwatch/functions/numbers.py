@@ -5,6 +5,9 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.binding import evaluate_once
+from ebbwatch.functions.text import trimmed
+
 # Stricter than a cast, which also takes '3d', 'NaN' and hexadecimal forms.
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _ZERO = r"\A[+-]?[0.]++(?:[eE]|\z)"
@@ -17,19 +20,24 @@ def finite(number: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """The finite decimal number that trimmed ``text`` spells (sign, fraction and exponent allowed), else null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) <= sys.float_info.max), value)
+    """The finite decimal number that ``text`` spells, else null. Sign, fraction, exponent and padding are allowed."""
+    return evaluate_once(trimmed(text), lambda digits: F.when(digits.rlike(_DECIMAL), finite(digits.try_cast("double"))))
+
+
+def _whole_number(digits: Column) -> Column:
+    exact = digits.try_cast("decimal(38,18)")
+    whole, size = exact.try_cast("bigint"), F.abs(digits.try_cast("double"))
+    # The size test comes first: a decimal cast of '1e-999999999' would spell out every zero.
+    spelled_out = F.when((size >= 1) & (size <= 1e19) & (exact == whole), whole).when(digits.rlike(_ZERO), 0)
+    return F.when(digits.rlike(_DECIMAL), F.coalesce(digits.try_cast("bigint"), spelled_out))
 
 
 def parse_long(text: Column) -> Column:
     """Like ``parse_double``, for whole numbers that fit 64 bits: '12.0' and '2e2' parse, '1.5' does not."""
-    exact = text.try_cast("decimal(38,18)")
-    whole = exact.try_cast("bigint")
-    # The size test comes first: a decimal cast of '1e-999999999' would spell out every zero.
-    spelled_out = F.when(F.abs(text.try_cast("double")).between(1, 1e19), F.when(exact == whole, whole))
-    zero = F.when(text.rlike(_ZERO), F.lit(0))
-    return F.when(text.rlike(_DECIMAL), F.coalesce(text.try_cast("bigint"), spelled_out, zero))
+    return evaluate_once(trimmed(text), _whole_number)
+
+
+NUMBER_PARSERS = {"bigint": parse_long, "double": parse_double}
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -13,9 +13,12 @@ WHITE_SPACE = (
 
 def trimmed(text: Column) -> Column:
     """``text`` without leading and trailing white space; Spark's ``trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    spaces, last_byte = F.lit(WHITE_SPACE), F.substring(text.cast("binary"), -1, 1)
+    # Trimming the right end decodes the whole text. Most text ends in visible ASCII and can skip that.
+    ends_visibly = (last_byte >= b"!") & (last_byte <= b"~")
+    return F.ltrim(F.when(ends_visibly, text).otherwise(F.rtrim(text, spaces)), spaces)
 
 
 def has_content(text: Column) -> Column:
     """False for null, empty and all-white text; never null."""
-    return text.isNotNull() & (trimmed(text) != "")
+    return text.isNotNull() & (F.ltrim(text, F.lit(WHITE_SPACE)) != "")

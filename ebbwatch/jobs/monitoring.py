@@ -10,12 +10,12 @@ from ebbwatch.functions.times import instant, midnight, utc_date
 from ebbwatch.jobs.ingest import read_events
 from ebbwatch.operators.columns import Roles, feature_roles
 from ebbwatch.operators.drift import MIN_ROWS, WINDOW_DAYS, Thresholds, drift_counts, drift_report, rolling_reports
-from ebbwatch.operators.predictions import logged_features, require_features
+from ebbwatch.operators.predictions import logged_features, present_features, require_features
 from ebbwatch.operators.profiling import PROFILE_COLUMNS, column_statistics, quality_report
 from ebbwatch.schema import DRIFT_REPORT_TYPES, FEATURES
 from ebbwatch.sources.drift_reports import write_reports
 from ebbwatch.sources.prediction_log import read_predictions
-from ebbwatch.sources.storage import exists, materialise
+from ebbwatch.sources.storage import exists, materialise, new_workspace
 from ebbwatch.sources.tables import replace_partitions, store, store_partitions
 
 
@@ -56,7 +56,8 @@ def monitor_drift(
     baseline = read_baseline(spark, baseline_path, features_path)
     recent = read_predictions(spark, predictions_path, since=report_time - timedelta(lookback_days))
     roles = feature_roles(baseline)
-    logged = require_features(recent, [*roles.text, *roles.numeric], MIN_ROWS)
+    require_features(recent, [*roles.text, *roles.numeric], MIN_ROWS)
+    logged = present_features(recent, [*roles.text, *roles.numeric])
     shared = Roles(*([name for name in names if name in logged] for names in roles))
     current = materialise(logged_features(recent, shared, keep=[]))
 
@@ -103,4 +104,6 @@ def profile_log(spark: SparkSession, log_path: str, profile_path: str) -> DataFr
 
 def report_log_quality(spark: SparkSession, log_path: str, report_path: str) -> DataFrame:
     """Replace the quality report: alerts, associations between columns, missing-value patterns and text statistics."""
-    return store(quality_report(profiled_events(spark, log_path)), report_path)
+    # The report reads the events six times, so they are cleaned only once.
+    events = store(profiled_events(spark, log_path), new_workspace(spark, "profiled-events"))
+    return store(quality_report(events), report_path)

@@ -16,7 +16,7 @@ from ebbwatch.operators.ordering import count_copies, expand_copies
 from ebbwatch.operators.predictions import training_rows_from_log
 from ebbwatch.sources.drift_reports import read_newest_report
 from ebbwatch.sources.prediction_log import read_predictions
-from ebbwatch.sources.storage import is_complete, materialise
+from ebbwatch.sources.storage import is_complete
 from ebbwatch.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def _challenge_production(
     rows: DataFrame, models: ModelStore, recipes: Sequence[Recipe], job_id: str, min_gain: float, seed: int
 ) -> dict:
     """Train the recipes, register the best by ROC area and measure it against production on the test rows."""
-    split_rows = materialise(stratified_split(expand_copies(count_copies(rows)), seed=seed))
+    split_rows = stratified_split(expand_copies(count_copies(rows)), seed=seed)
     run_ids = {recipe.name: run_id_of(job_id, recipe) for recipe in recipes}
     recorded = models.find_runs(list(run_ids.values()))
     if untried := [recipe for recipe in recipes if run_ids[recipe.name] not in recorded]:

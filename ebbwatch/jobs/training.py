@@ -137,7 +137,7 @@ def train_best_model(
 
     The training rows are stored at ``baseline_path``, for drift monitoring to compare with.
     """
-    split_rows = materialise(stratified_split(read_labelled(spark, features_path, labels_path), test_share, seed))
+    split_rows = stratified_split(read_labelled(spark, features_path, labels_path), test_share, seed)
     trials = run_trials(split_rows, recipes, ModelStore(spark, store_path), experiment, uuid.uuid4().hex, seed)
     train_rows = store(rows_of(split_rows, "train").drop("split", "churn"), baseline_path).count()
     winner = best_trial(trials, "accuracy")
@@ -166,7 +166,7 @@ def run_experiment(
     seed: int = SEED,
 ) -> DataFrame:
     """Train, save and record one recipe, and return its scores for both sides of the split."""
-    split_rows = materialise(stratified_split(read_labelled(spark, features_path, labels_path), seed=seed))
+    split_rows = stratified_split(read_labelled(spark, features_path, labels_path), seed=seed)
     [trial] = run_trials(split_rows, [recipe], ModelStore(spark, store_path), experiment, uuid.uuid4().hex, seed)
     return split_scores(trial.model, split_rows)
 

@@ -44,7 +44,7 @@ def synthetic_rows(points: DataFrame, seed: int = SEED, neighbours: int = NEIGHB
     )
     ends = minority.toDF("neighbour_id", "end")
     return (
-        draws.join(number_rows(minority.select("user_id"), [], ["user_id"]), "row_no")
+        draws.join(number_rows(minority.select("user_id"), ["user_id"]), "row_no")
         .join(nearest_neighbours(minority, neighbours, APPROXIMATE_REACH, seed), ["user_id", "place"])
         .join(minority, "user_id")
         .join(ends, "neighbour_id")

@@ -34,23 +34,25 @@ def per_class(for_retained: float, for_churned: float) -> Column:
     return F.when(F.col("churn") == 1, for_churned).otherwise(for_retained)
 
 
-def _shuffled_within_class(labelled: DataFrame, seed: int, purpose: str) -> DataFrame:
-    """Number each class's rows in an order that depends only on their ids, the seed and the purpose."""
+def _shuffled(labelled: DataFrame, seed: int, purpose: str) -> tuple[DataFrame, ClassSizes]:
+    """Add ``_rank``, from 0 within each class, in an order that depends only on ids, seed and purpose."""
     ids = row_ids(labelled)
-    return number_rows(labelled, ["churn"], [F.xxhash64(F.lit(purpose), F.lit(seed), *ids), *ids])
+    numbered = number_rows(labelled, ["churn", F.xxhash64(F.lit(purpose), F.lit(seed), *ids), *ids])
+    sizes = class_sizes(numbered)
+    return numbered.withColumn("_rank", F.col("row_no") - per_class(1, sizes[0] + 1)).drop("row_no", "row_range"), sizes
 
 
 def stratified_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``, 'train' or 'test', with exact class shares."""
-    shuffled = _shuffled_within_class(labelled, seed, "split")
-    is_test = F.col("row_no") <= per_class(*holdout_sizes(class_sizes(shuffled), test_share))
-    return shuffled.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("row_no", "group_rows")
+    """Add ``split``, 'train' or 'test', with exact class shares. The result is stored and cheap to read again."""
+    shuffled, sizes = _shuffled(labelled, seed, "split")
+    is_test = F.col("_rank") < per_class(*holdout_sizes(sizes, test_share))
+    return shuffled.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_rank")
 
 
 def stratified_folds(labelled: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0. Within a class, fold sizes differ by one at most."""
-    fold = F.call_function("div", (F.col("row_no") - 1) * folds, F.col("group_rows"))
-    return _shuffled_within_class(labelled, seed, "fold").withColumn("fold", fold).drop("row_no", "group_rows")
+    shuffled, sizes = _shuffled(labelled, seed, "fold")
+    return shuffled.withColumn("fold", F.call_function("div", F.col("_rank") * folds, per_class(*sizes))).drop("_rank")
 
 
 def rows_of(split_rows: DataFrame, split: str) -> DataFrame:

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.agents import agent_browser, agent_device, agent_os
 from ebbwatch.functions.locations import is_us_region, location_piece
-from ebbwatch.functions.numbers import finite, parse_double, parse_long
+from ebbwatch.functions.numbers import NUMBER_PARSERS, finite
 from ebbwatch.functions.text import has_content, trimmed
 from ebbwatch.functions.times import from_epoch_millis
 from ebbwatch.schema import EVENT_TYPES, JSON_KEYS
 
 TRIMMED_COLUMNS = ["user_id", "page", "auth", "level", "gender", "artist", "song", "location", "user_agent"]
-_NUMBER_PARSERS = {"bigint": parse_long, "double": parse_double}
 
 
 def _typed(name: str, found: str | None, wanted: str) -> Column:
     if found is None:
         return F.lit(None).cast(wanted)
-    if wanted in _NUMBER_PARSERS:
-        return _NUMBER_PARSERS[wanted](trimmed(F.col(name).cast("string")))
+    if wanted in NUMBER_PARSERS:
+        return NUMBER_PARSERS[wanted](F.col(name).cast("string"))
     return F.col(name).try_cast(wanted)
 
 

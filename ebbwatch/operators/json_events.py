@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.json_text import parse_objects, parse_objects_under
+from ebbwatch.functions.binding import evaluate_once
+from ebbwatch.functions.json_text import parse_objects, parse_objects_under, rekeyed
+from ebbwatch.functions.numbers import NUMBER_PARSERS
 from ebbwatch.functions.text import has_content, trimmed
 from ebbwatch.functions.times import from_epoch_millis
-from ebbwatch.operators.cleaning import clean_events, conform
+from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.schema import EVENT_TYPES, JSON_KEYS
 
 
@@ -35,23 +37,26 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("objects").isNull()).drop("objects")
 
 
+def _as_event(fields: Column) -> Column:
+    """A JSON object, given as a map from key to text, as a struct with the types of a raw event."""
+
+    def typed(texts: Column) -> Column:
+        columns = []
+        for name, kind in EVENT_TYPES.items():
+            text = texts[JSON_KEYS.get(name, name)]
+            columns.append((NUMBER_PARSERS[kind](text) if kind in NUMBER_PARSERS else text).alias(name))
+        return F.struct(*columns)
+
+    return evaluate_once(rekeyed(fields, trimmed), typed)
+
+
 def typed_events(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One raw event per element of ``objects``, numbered from 0 as ``object_no``, with the columns ``keep``.
 
     A row without objects leaves one row whose ``object_no`` and event columns are null.
     """
-
-    def entries(fields: Column) -> Column:
-        # Reversed, so that a search finds the last of equal keys.
-        keys = F.reverse(F.transform(F.map_keys(fields), trimmed))
-        return F.struct(keys.alias("keys"), F.reverse(F.map_values(fields)).alias("values"))
-
-    objects = parsed.select(*keep, F.posexplode_outer(F.transform("objects", entries)).alias("object_no", "object"))
-    texts = [
-        F.get("object.values", (F.array_position("object.keys", JSON_KEYS.get(name, name)) - 1).cast("int")).alias(name)
-        for name in EVENT_TYPES
-    ]
-    return conform(objects.select(*keep, "object_no", *texts))
+    events = F.posexplode_outer(F.transform("objects", _as_event)).alias("object_no", "event")
+    return parsed.select(*keep, events).select(*keep, "object_no", "event.*")
 
 
 def clean_json_events(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,16 +5,29 @@ is summed on its own, and what lies in a group's other ranges is added afterward
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.columns import quoted
+from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.sources.storage import materialise
+from ebbwatch.sources.tables import small_table
 
 COPIES_PER_CHUNK = 50_000
+LIGHT_USER_EVENTS = 20_000
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
 EVENT_ORDER = ["ts_dt", "user_id", "session_id", "item_in_session", "level"]
 
 
+def _one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """A window would hash the ranges to tasks, giving some tasks several and others none."""
+    tasks = max(ranged.rdd.getNumPartitions(), ranged.sparkSession.sparkContext.defaultParallelism)
+    return ranged.repartitionById(tasks, "_range")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -50,13 +63,27 @@ def running_totals(
         totals[f"{name}_so_far"] = F.sum(name).over(so_far) + F.coalesce(f"_{name}_before", F.lit(0))
         totals[f"{name}_total"] = F.coalesce(f"_{name}_overall", F.sum(name).over(whole))
     # Only a range's first and last group can reach beyond it: at most two carried rows per range.
-    return ranged.join(F.broadcast(carried), ["_group", "_range"], "left").withColumns(totals).drop(*carried.columns)
+    joined = _one_task_per_range(ranged).join(F.broadcast(carried), ["_group", "_range"], "left")
+    return joined.withColumns(totals).drop(*carried.columns)
+
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``row_no``, from 1 in the given order, and ``row_range``, the number of the range that the row fell in.
+
+    Equal rows get consecutive numbers, and very many of them are still spread over several ranges.
+    """
+    order = [*order, "_origin"]
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialise(ranged.withColumn("_place", F.monotonically_increasing_id()).drop("_origin"))
+    placed = placed.withColumn("row_range", F.shiftright("_place", _ROW_BITS))
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, from 1 within each group of ``keys``, and the group's size as ``group_rows``."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), keys, order, ["_one"])
-    return counted.drop("_one").withColumnsRenamed({"_one_so_far": "row_no", "_one_total": "group_rows"})
+    # One row per range.
+    sizes = sorted(placed.groupBy("row_range").count().collect())
+    firsts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=1))
+    shifts = [{"row_range": number, "_shift": first - (number << _ROW_BITS)} for number, first in firsts]
+    shift_table = small_table(rows.sparkSession, shifts, {"row_range": "bigint", "_shift": "bigint"})
+    row_no = (F.col("_place") + F.col("_shift")).alias("row_no")
+    return placed.join(F.broadcast(shift_table), "row_range").select(*map(quoted, rows.columns), row_no, "row_range")
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -80,18 +107,24 @@ def expand_copies(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFram
     )
 
 
-def number_events(events: DataFrame) -> DataFrame:
-    """Number events in time order: ``event_no`` over the whole log, ``user_event_no`` within each user."""
-    order = [F.asc_nulls_last(name) for name in EVENT_ORDER]
-    counted = count_copies(events.select(*EVENT_ORDER))
-    for name, keys in (("user_events_before", ["user_id"]), ("events_before", [])):
-        counted = (
-            running_totals(counted, keys, order, ["copies"])
-            .withColumn(name, F.col("copies_so_far") - F.col("copies"))
-            .drop("copies_so_far", "copies_total")
-        )
-    return expand_copies(counted).select(
-        (F.col("events_before") + F.col("copy_no")).alias("event_no"),
+def number_events(events: DataFrame, light_user_events: int = LIGHT_USER_EVENTS) -> DataFrame:
+    """Number events in time order: ``event_no`` over the whole log, ``user_event_no`` within each user.
+
+    Most users are numbered in one piece. Those with more than ``light_user_events`` are numbered range by range.
+    """
+    numbered = number_rows(events.select(*EVENT_ORDER), [F.asc_nulls_last(name) for name in EVENT_ORDER])
+    heavy_users = numbered.groupBy("user_id").count().where(F.col("count") > light_user_events)
+    earlier_ranges = Window.partitionBy("user_id").orderBy("row_range").rowsBetween(Window.unboundedPreceding, -1)
+    head_starts = (
+        numbered.join(broadcast_if_small(heavy_users), "user_id", "left_semi")
+        .groupBy("user_id", "row_range")
+        .count()
+        .select("user_id", "row_range", F.sum("count").over(earlier_ranges).alias("head_start"))
+    )
+    # A heavy user's head start differs from range to range, so it also tells their pieces apart.
+    place = F.row_number().over(Window.partitionBy("user_id", "head_start").orderBy("row_no"))
+    return numbered.join(broadcast_if_small(head_starts), ["user_id", "row_range"], "left").select(
+        F.col("row_no").alias("event_no"),
         *EVENT_ORDER,
-        (F.col("user_events_before") + F.col("copy_no")).alias("user_event_no"),
+        (F.coalesce("head_start", F.lit(0)) + place).alias("user_event_no"),
     )

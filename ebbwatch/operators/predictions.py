@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.json_text import json_string, parse_document
+from ebbwatch.functions.binding import evaluate_once
+from ebbwatch.functions.json_text import json_string, parse_document, rekeyed
 from ebbwatch.functions.numbers import finite, parse_double
-from ebbwatch.functions.text import trimmed
 from ebbwatch.operators.columns import Roles, feature_roles, quoted
 from ebbwatch.schema import FEATURE_TYPES, PREDICTION_LOG_TYPES
 
@@ -104,33 +104,36 @@ def logged_features(log: DataFrame, roles: Roles = STANDARD_ROLES, keep: Sequenc
     """
     fields = [f"{quoted(name)}: variant" for name in roles.text] + [f"{quoted(name)}: string" for name in roles.numeric]
     document = parse_document(F.col("features_json"), f"struct<{', '.join(fields)}>", allow_nan=True)
+
+    def typed(found: Column) -> Column:
+        texts = F.array(*(json_string(found[name]) for name in roles.text))
+        numbers = F.transform(F.array(*(found[name] for name in roles.numeric)).cast("array<string>"), parse_double)
+        return F.struct(texts.alias("_texts"), numbers.alias("_numbers"))
+
     # As a generator the parse runs once per row; Spark would copy a projection into every later filter.
-    raw = log.select(*keep, F.explode_outer(F.array(document)).alias("_fields"))
-    field = F.col("_fields")
-    return raw.select(
+    return log.select(*keep, F.inline(F.transform(F.array(document), typed))).selectExpr(
         *keep,
-        *(json_string(field[name]).alias(name) for name in roles.text),
-        *(parse_double(trimmed(field[name])).alias(name) for name in roles.numeric),
+        *(f"_texts[{at}] as {quoted(name)}" for at, name in enumerate(roles.text)),
+        *(f"_numbers[{at}] as {quoted(name)}" for at, name in enumerate(roles.numeric)),
     )
 
 
-def log_contents(log: DataFrame, candidates: Sequence[str]) -> tuple[int, list[str]]:
-    """The number of log rows, and those ``candidates`` that are a key in some readable ``features_json``."""
+def _logged_among(candidates: Sequence[str]) -> Column:
     document = parse_document(F.col("features_json"), "map<string, string>", allow_nan=True)
-    # The null stands for the row itself.
-    found = F.array_append(F.array_intersect(F.lit(list(candidates)), F.map_keys(document)), F.lit(None))
-    counts = dict(log.select(F.explode_outer(found).alias("key")).groupBy("key").count().collect())
-    return counts.get(None, 0), [name for name in candidates if name in counts]
+    return F.array_intersect(F.lit(list(candidates)), F.map_keys(document))
 
 
-def require_features(log: DataFrame, candidates: Sequence[str], min_rows: int) -> list[str]:
-    """The ``candidates`` that the log holds; an error if there are none, or fewer than ``min_rows`` rows."""
-    rows, present = log_contents(log, candidates)
-    if rows < min_rows:
+def require_features(log: DataFrame, candidates: Sequence[str], min_rows: int) -> None:
+    """Fail unless the log has ``min_rows`` rows and holds one of the ``candidates``. Reads only until it knows."""
+    if (rows := len(log.select().take(min_rows))) < min_rows:
         raise ValueError(f"Found {rows} logged predictions, but at least {min_rows} are needed")
-    if not present:
+    if log.where(F.array_size(_logged_among(candidates)) > 0).isEmpty():
         raise ValueError("No logged prediction holds any of the expected features")
-    return present
+
+
+def present_features(log: DataFrame, candidates: Sequence[str]) -> set[str]:
+    """Those ``candidates`` that are a key in some readable ``features_json``."""
+    return {row[0] for row in log.select(F.explode(_logged_among(candidates))).distinct().collect()}
 
 
 def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -> DataFrame:
@@ -140,19 +143,12 @@ def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -
     log rows hold a number under it, quoted or not.
     """
     document = parse_document(F.col("features_json"), "map<string, variant>", allow_nan=True)
-    keys, value = F.col("keys"), F.col("value")
-    entries = (
-        log.select(F.explode_outer(F.array(document)).alias("fields"))
-        .select(F.reverse(F.map_keys("fields")).alias("keys"), F.reverse(F.map_values("fields")).alias("values"))
-        .select(keys, F.posexplode_outer("values").alias("position", "value"))
-        .withColumn("feature", F.get(keys, "position"))
-        # Of equal keys in one object, the last counts.
-        .where(F.array_position(keys, F.col("feature")) == F.col("position") + 1)
-        .select(
-            "feature",
-            json_string(value).isNotNull().alias("is_string"),
-            parse_double(trimmed(value.try_cast("string"))).isNotNull().alias("parses"),
-        )
+    value = F.col("value")
+    fields = evaluate_once(document, lambda found: rekeyed(found, lambda key: key))
+    entries = log.select(F.explode(fields).alias("feature", "value")).select(
+        "feature",
+        json_string(value).isNotNull().alias("is_string"),
+        parse_double(value.try_cast("string")).isNotNull().alias("parses"),
     )
     counts = entries.groupBy("feature").agg(
         F.count_if(F.col("parses") & ~F.col("is_string")).alias("number_count"),

@@ -18,12 +18,10 @@ from ebbwatch.operators.columns import (
     values_array,
 )
 from ebbwatch.operators.distributions import distribution, summarise
+from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.operators.ordering import number_rows
 from ebbwatch.sources.storage import materialise
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 128
-
 
 def category_counts(features: DataFrame) -> DataFrame:
     """The ``count`` of each non-null ``category`` of each text ``feature``."""
@@ -104,22 +102,20 @@ class Encoding:
 
         Text gives only its own indicator, as 1. Text that has none gives a null input and 0.
         """
-        size = F.sum(F.octet_length("category") + _ROW_OVERHEAD_BYTES)
-        indicator_count, indicator_bytes = self.indicators.agg(F.count("*"), size).first()
-        first_number, first_indicator = (0, len(self.scalings)) if self.numbers_first else (indicator_count, 0)
-        texts = self._encode_text(rows, keys, first_indicator, (indicator_bytes or 0) <= BROADCAST_BYTES)
+        first_number, first_indicator = (0, len(self.scalings)) if self.numbers_first else (self.indicators.count(), 0)
+        texts = self._encode_text(rows, keys, first_indicator)
         return texts.unionByName(self._encode_numbers(rows, keys, first_number))
 
-    def _encode_text(self, rows: DataFrame, keys: Sequence[str], first_no: int, broadcast: bool) -> DataFrame:
+    def _encode_text(self, rows: DataFrame, keys: Sequence[str], first_no: int) -> DataFrame:
         features = list(self.text_fills)
         position = F.array_position(F.lit(features).cast("array<string>"), F.col("feature"))
-        numbered = number_rows(self.indicators, [], [position, "category"]).select(
+        numbered = number_rows(self.indicators, [position, "category"]).select(
             "feature", "category", (F.col("row_no") + (first_no - 1)).alias("input_no")
         )
         fills = {name: F.coalesce(quoted(name), F.lit(fill)) for name, fill in self.text_fills.items()}
         cells = text_values(rows.withColumns(fills), features, keys)
         is_known = F.col("input_no").isNotNull()
-        return cells.join(F.broadcast(numbered) if broadcast else numbered, ["feature", "category"], "left").select(
+        return cells.join(broadcast_if_small(numbered), ["feature", "category"], "left").select(
             *keys,
             "feature",
             "input_no",

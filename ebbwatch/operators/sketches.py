@@ -12,17 +12,14 @@ from ebbwatch.operators.features import diversity_ratio, is_play
 SKETCH_BITS = 14
 
 
-def _hashed(name: str) -> Column:
-    """A sketch skips empty text, so it is fed hashes instead. Null stays null."""
-    return F.when(F.col(quoted(name)).isNotNull(), F.xxhash64(quoted(name)))
+def _sketch(name: str) -> Column:
+    """Aggregate: a sketch of the column's non-null values. It would skip empty text, so it is fed hashes."""
+    return F.theta_sketch_agg(F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name))), SKETCH_BITS)
 
 
 def estimated_content(events: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per user: exact ``plays``, estimated distinct songs and artists, and the diversity that follows."""
-    estimates = [
-        F.theta_sketch_estimate(F.theta_sketch_agg(_hashed(name), SKETCH_BITS)).alias(f"unique_{name}s")
-        for name in ("song", "artist")
-    ]
+    estimates = [F.theta_sketch_estimate(_sketch(name)).alias(f"unique_{name}s") for name in ("song", "artist")]
     users = events.groupBy(*keys).agg(F.count_if(is_play()).alias("plays"), *estimates)
     return users.withColumn("diversity_ratio", diversity_ratio())
 
@@ -33,11 +30,14 @@ def estimated_profile(table: DataFrame, period: str) -> DataFrame:
     The overall figures come from merging the periods' sketches, so the table is read once.
     """
     names = [name for name in table.columns if name != period]
-    cells = table.select(period, F.posexplode(F.array(*map(_hashed, names))).alias("position", "hash"))
-    periods = cells.groupBy(period, "position").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.isnull("hash")).alias("nulls"),
-        F.theta_sketch_agg("hash", SKETCH_BITS).alias("sketch"),
+    figures = [
+        F.struct(F.count_if(F.isnull(quoted(name))).alias("nulls"), _sketch(name).alias("sketch")) for name in names
+    ]
+    periods = (
+        table.groupBy(period)
+        .agg(F.count("*").alias("rows"), F.array(*figures).alias("columns"))
+        .select(period, "rows", F.posexplode("columns").alias("position", "column"))
+        .select(period, "rows", "position", "column.*")
     )
     return (
         periods.withColumn(period, F.explode(F.array(period, F.lit("all"))))

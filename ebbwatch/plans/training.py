@@ -14,7 +14,7 @@ from ebbwatch.ml.validation import cross_validate
 from ebbwatch.operators.runs import ranked_runs
 from ebbwatch.plans.calendar import CUTOFF
 from ebbwatch.plans.preparation import labelled_in
-from ebbwatch.sources.storage import materialise, new_workspace
+from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import read_table, small_table, table_path
 
 
@@ -23,7 +23,7 @@ def _sources(data_dir: str) -> tuple[str, str]:
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(stratified_split(labelled_in(spark, data_dir)))
+    return stratified_split(labelled_in(spark, data_dir))
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, recipe: recipes.Recipe) -> DataFrame:

@@ -43,13 +43,13 @@ NUMBERS = {
     "+12.0": (12, 12.0),
     "2e2": (200, 200.0),
     "-0.0e5": (0, 0.0),
-    "5.": (5, 5.0),
+    "\xa05.\n": (5, 5.0),
     ".5": (None, 0.5),
     "9007199254740993.0": (9007199254740993, 9007199254740992.0),
     "-9223372036854775808": (-(2**63), -(2.0**63)),
     "9223372036854775808": (None, 2.0**63),
     "1e-999999999": (None, 0.0),
-    **dict.fromkeys(["1e999", "3d", "1f", "0x10", "NaN", "Infinity", "1,5", "", ".", "-", "1\n", "٣"], (None, None)),
+    **dict.fromkeys(["1e999", "3d", "1f", "0x10", "NaN", "Infinity", "1,5", "", ".", "-", "1 2", "٣"], (None, None)),
 }
 
 

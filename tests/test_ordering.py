@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.distributions import distribution, summarise
-from ebbwatch.operators.ordering import count_copies, expand_copies, number_rows, running_totals
+from ebbwatch.operators.ordering import count_copies, expand_copies, number_events, number_rows, running_totals
+from ebbwatch.plans.ingestion import events_in
+from ebbwatch.plans.ingestion_sql import ORDER_EVENTS
 from ebbwatch.sources.tables import small_table
-from tests.support import by_key, records
+from tests.support import assert_same_rows, by_key, records, sql_result
 
 
 def test_running_totals_carry_across_ranges(spark, many_partitions):
@@ -29,11 +31,25 @@ def test_running_totals_carry_across_ranges(spark, many_partitions):
         assert {totals[row["at"]]["amount_total"] for row in members} == {sums[-1]}
 
 
-def test_one_huge_group_is_numbered_by_many_tasks(spark, many_partitions):
-    numbered = number_rows(spark.range(8000).withColumn("group", F.lit("only")), ["group"], ["id"])
-    rows = records(numbered.withColumn("task", F.spark_partition_id()))
-    assert all(row["row_no"] == row["id"] + 1 and row["group_rows"] == 8000 for row in rows)
-    assert np.bincount([row["task"] for row in rows]).max() < 4000
+def _largest_task(rows):
+    return np.bincount([row.task for row in rows.select("*", F.spark_partition_id().alias("task")).collect()]).max()
+
+
+def test_one_huge_group_is_summed_by_many_tasks(spark, many_partitions):
+    totals = running_totals(spark.range(8000).withColumn("group", F.lit("only")), ["group"], ["id"], ["id"])
+    assert all(row["id_so_far"] == row["id"] * (row["id"] + 1) // 2 for row in records(totals))
+    assert _largest_task(totals) < 2000
+
+
+def test_equal_rows_are_numbered_by_many_tasks(spark, many_partitions):
+    numbered = number_rows(spark.range(0, 8000, 1, 16).select(F.lit("same").alias("value")), ["value"])
+    assert sorted(row["row_no"] for row in records(numbered)) == list(range(1, 8001))
+    assert _largest_task(numbered) <= 2000
+
+
+def test_heavy_users_are_numbered_range_by_range(spark, odd_dir, many_partitions):
+    numbered = number_events(events_in(spark, odd_dir), light_user_events=8)
+    assert_same_rows(numbered, sql_result(odd_dir, ORDER_EVENTS))
 
 
 def test_copies_come_back_in_chunks(spark):

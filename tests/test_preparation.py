@@ -9,7 +9,7 @@ from ebbwatch.ml.neighbours import nearest_neighbours
 from ebbwatch.ml.oversampling import balanced_rows
 from ebbwatch.ml.splitting import holdout_sizes, stratified_folds, stratified_split
 from ebbwatch.ml.training import Trainer
-from ebbwatch.operators import preprocessing
+from ebbwatch.operators import joins
 from ebbwatch.plans import preparation, preparation_sql
 from ebbwatch.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, by_key, dense_inputs, records, sql_result
@@ -56,7 +56,7 @@ def test_model_vectors_equal_the_listed_inputs(spark, odd_dir):
 
 
 def test_encoding_works_without_broadcasting_the_categories(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(preprocessing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_same_rows(preparation.dummy_encode(spark, odd_dir), sql_result(odd_dir, preparation_sql.DUMMY_ENCODE))
 
 
