@@ -11,7 +11,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8) -> list[Result]:
+def run_together(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
     """``work`` for every item, in threads that inherit the caller's job group. Results keep the items' order.
 
     A boosted fit is a long chain of short jobs; on its own it leaves most of a cluster idle.

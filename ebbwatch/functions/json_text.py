@@ -50,9 +50,11 @@ def rekeyed(fields: Column, rename: Callable[[Column], Column]) -> Column:
     keys, values = F.map_keys(fields), F.map_values(fields)
 
     def rebuilt(names: Column) -> Column:
-        distinct = F.array_distinct(names)
-        latest = F.transform(distinct, lambda name: F.element_at(values, -F.array_position(F.reverse(names), name).cast("int")))
-        return F.when(distinct == keys, fields).otherwise(F.map_from_arrays(distinct, latest))
+        def last_value(name: Column) -> Column:
+            return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
+
+        unique = F.array_distinct(names)
+        return F.when(unique == keys, fields).otherwise(F.map_from_arrays(unique, F.transform(unique, last_value)))
 
     return evaluate_once(F.transform(keys, rename), rebuilt)
 

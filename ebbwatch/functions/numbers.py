@@ -19,9 +19,13 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(value) <= sys.float_info.max, value)
 
 
+def _finite_number(digits: Column) -> Column:
+    return F.when(digits.rlike(_DECIMAL), finite(digits.try_cast("double")))
+
+
 def parse_double(text: Column) -> Column:
     """The finite decimal number that ``text`` spells, else null. Sign, fraction, exponent and padding are allowed."""
-    return evaluate_once(trimmed(text), lambda digits: F.when(digits.rlike(_DECIMAL), finite(digits.try_cast("double"))))
+    return evaluate_once(trimmed(text), _finite_number)
 
 
 def _whole_number(digits: Column) -> Column:

@@ -14,6 +14,7 @@ from ebbwatch.functions.times import EPOCH, as_utc, instant, midnight, utc_date
 from ebbwatch.jobs.ingest import read_events
 from ebbwatch.operators.features import feature_matrix, measure_against_span, user_measures
 from ebbwatch.operators.history import FEATURE_INPUTS, History, events_until, histories_at, history_at
+from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.operators.labels import (
     FEATURE_DAYS,
     TARGET_DAYS,
@@ -25,7 +26,7 @@ from ebbwatch.operators.labels import (
 )
 from ebbwatch.schema import FEATURES
 from ebbwatch.sources.keyed_table import KeyedTable
-from ebbwatch.sources.storage import materialise, new_workspace
+from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import store, store_partitions
 
 log = logging.getLogger(__name__)
@@ -46,11 +47,20 @@ def build_features(spark: SparkSession, log_path: str, features_path: str, cutof
 
 
 def label_users(
-    spark: SparkSession, log_path: str, labels_path: str, feature_days: int = FEATURE_DAYS, target_days: int = TARGET_DAYS
+    spark: SparkSession,
+    log_path: str,
+    labels_path: str,
+    feature_days: int = FEATURE_DAYS,
+    target_days: int = TARGET_DAYS,
+    cutoff: date | None = None,
 ) -> DataFrame:
-    """Replace the label table, with windows counted from the log's first day, and report the class sizes."""
+    """Replace the label table and report the size of each class.
+
+    The feature window runs for ``feature_days`` from the log's first day, or up to ``cutoff``. For training,
+    give the features' cutoff: labels from an earlier one are already known to the features.
+    """
     events = read_events(spark, log_path)
-    windows = label_windows(events, feature_days, target_days).first()
+    windows = label_windows(events, feature_days, target_days, cutoff).first()
     if windows.incomplete:
         log.warning("The target window runs to %s, but the log ends on %s", windows.target_end, windows.last_day)
     labels = store(churn_labels(events, windows.cutoff_day and midnight(windows.cutoff_day)), labels_path)
@@ -65,7 +75,9 @@ def build_training_table(spark: SparkSession, log_path: str, table_path: str, cu
     return store(training_rows(events, history_at(events, cutoff)), table_path)
 
 
-def backfill_training_sets(spark: SparkSession, log_path: str, table_path: str, cutoffs: Sequence[datetime]) -> DataFrame:
+def backfill_training_sets(
+    spark: SparkSession, log_path: str, table_path: str, cutoffs: Sequence[datetime]
+) -> DataFrame:
     """Write the training sets of several cutoffs into one table, leaving those of other cutoffs alone."""
     events = read_events(spark, log_path)
     return store_partitions(training_rows(events, histories_at(events, cutoffs)), table_path, ["cutoff"])
@@ -82,7 +94,9 @@ def start_feature_table(
     return table.read()
 
 
-def apply_late_events(spark: SparkSession, log_path: str, table_path: str, cutoff: datetime, loaded_from: date) -> DataFrame:
+def apply_late_events(
+    spark: SparkSession, log_path: str, table_path: str, cutoff: datetime, loaded_from: date
+) -> DataFrame:
     """Correct the table of ``start_feature_table`` for pre-cutoff events in the loads from a date on.
 
     Only users with such ``late_events`` are rebuilt from the log. If one of those events is the earliest
@@ -90,7 +104,8 @@ def apply_late_events(spark: SparkSession, log_path: str, table_path: str, cutof
     """
     table, is_late = KeyedTable(spark, table_path, ["user_id"]), F.col("load_date") >= loaded_from
     stored, known = table.read(), events_until(read_events(spark, log_path), cutoff)
-    affected = materialise(known.where(is_late).groupBy("user_id").agg(utc_date(F.min("ts_dt")).alias("first_day")))
+    late_users = known.where(is_late).groupBy("user_id")
+    affected = broadcast_if_small(late_users.agg(utc_date(F.min("ts_dt")).alias("first_day")))
     earliest_late = affected.agg(F.min("first_day")).first()[0]
     if earliest_late is None:
         return stored

@@ -1,6 +1,7 @@
 """Jobs that fill the clean event table."""
 
 import logging
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from ebbwatch.functions.text import trimmed
 from ebbwatch.operators.cleaning import clean_events, conform
 from ebbwatch.operators.json_events import bad_lines, clean_json_events, parse_lines
 from ebbwatch.schema import ACTIVITY_LOG_TYPES
-from ebbwatch.sources.event_files import read_lines, read_whole_files
+from ebbwatch.sources.event_files import lines_from_records, read_lines, read_whole_files
 from ebbwatch.sources.event_table import add_deliveries, store_events
 from ebbwatch.sources.storage import exists
 from ebbwatch.sources.tables import append_rows, small_table, write_table
@@ -24,6 +25,13 @@ def read_events(spark: SparkSession, log_path: str) -> DataFrame:
     return events if "ts_dt" in events.columns else clean_events(conform(events, ACTIVITY_LOG_TYPES))
 
 
+def events_from(spark: SparkSession, source: DataFrame | Iterable[Mapping]) -> DataFrame:
+    """The clean events of a table, or of dicts that the caller holds, such as the body of a single request."""
+    if isinstance(source, DataFrame):
+        return clean_events(source)
+    return clean_json_events(parse_lines(lines_from_records(spark, source)))
+
+
 def clean_log(spark: SparkSession, log_path: str, events_path: str) -> DataFrame:
     """Clean a raw activity log and replace the clean event table with it."""
     return store_events(clean_events(conform(spark.read.parquet(log_path), ACTIVITY_LOG_TYPES)), events_path)
@@ -50,11 +58,11 @@ def ingest_json(spark: SparkSession, input_path: str, events_path: str, quaranti
     A line holds one event or an array of them. A file may also be one array spread over many lines;
     such a file can't be split, so it is read again in one piece.
     """
-    lines = parse_lines(read_lines(spark, input_path)).withColumn("is_read", F.col("objects").isNotNull()).persist()
+    lines = parse_lines(read_lines(spark, input_path)).persist()
     try:
         parsed = lines
         if suspects := _possible_array_files(lines):
-            documents = parse_lines(read_whole_files(spark, suspects)).where(F.col("objects").isNotNull())
+            documents = parse_lines(read_whole_files(spark, suspects)).where("is_read")
             confirmed = [row.file_path for row in documents.select("file_path").collect()]
             parsed = lines.where(~F.col("file_path").isin(confirmed)).unionByName(documents, allowMissingColumns=True)
         write_table(bad_lines(parsed).hint("rebalance"), quarantine_path)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import instant, midnight, utc_date
 from ebbwatch.jobs.ingest import read_events
-from ebbwatch.operators.columns import Roles, feature_roles
+from ebbwatch.operators.columns import feature_roles
 from ebbwatch.operators.drift import MIN_ROWS, WINDOW_DAYS, Thresholds, drift_counts, drift_report, rolling_reports
-from ebbwatch.operators.predictions import logged_features, present_features, require_features
+from ebbwatch.operators.predictions import logged_features, require_features, shared_features
 from ebbwatch.operators.profiling import PROFILE_COLUMNS, column_statistics, quality_report
 from ebbwatch.schema import DRIFT_REPORT_TYPES, FEATURES
 from ebbwatch.sources.drift_reports import write_reports
 from ebbwatch.sources.prediction_log import read_predictions
 from ebbwatch.sources.storage import exists, materialise, new_workspace
-from ebbwatch.sources.tables import replace_partitions, store, store_partitions
+from ebbwatch.sources.tables import replace_partitions, spread, store, store_partitions
 
 
 def read_baseline(spark: SparkSession, baseline_path: str | None, features_path: str | None) -> DataFrame:
@@ -27,11 +27,13 @@ def read_baseline(spark: SparkSession, baseline_path: str | None, features_path:
     raise FileNotFoundError(f"There is neither a baseline at {baseline_path} nor a feature table at {features_path}")
 
 
-def recent_features(spark: SparkSession, predictions_path: str, as_of: datetime, lookback_days: int = WINDOW_DAYS) -> DataFrame:
+def recent_features(
+    spark: SparkSession, predictions_path: str, as_of: datetime, lookback_days: int = WINDOW_DAYS
+) -> DataFrame:
     """The features logged from ``lookback_days`` before ``as_of`` on, as typed columns."""
     recent = read_predictions(spark, predictions_path, since=as_of - timedelta(lookback_days))
     require_features(recent, FEATURES, MIN_ROWS)
-    return logged_features(recent).select("request_id", "user_id", "timestamp_utc", *FEATURES)
+    return logged_features(spread(recent)).select("request_id", "user_id", "timestamp_utc", *FEATURES)
 
 
 def monitor_drift(
@@ -57,9 +59,7 @@ def monitor_drift(
     recent = read_predictions(spark, predictions_path, since=report_time - timedelta(lookback_days))
     roles = feature_roles(baseline)
     require_features(recent, [*roles.text, *roles.numeric], MIN_ROWS)
-    logged = present_features(recent, [*roles.text, *roles.numeric])
-    shared = Roles(*([name for name in names if name in logged] for names in roles))
-    current = materialise(logged_features(recent, shared, keep=[]))
+    current = shared_features(spread(recent), roles)
 
     findings = drift_report(baseline, current, Thresholds(ks_threshold, p_threshold, psi_threshold))
     stamped = findings.withColumns({"report_ts": instant(report_time), "notes": F.lit("")})
@@ -88,7 +88,7 @@ def backfill_drift(
     logged = read_predictions(spark, predictions_path, since, until).withColumn("day", utc_date(F.col("timestamp_utc")))
     wanted = logged.where(F.col("day").isin(list(days))) if days else logged
     report_days = wanted.select(F.col("day").alias("report_day")).distinct()
-    current = logged_features(logged, feature_roles(baseline), keep=["day"])
+    current = logged_features(spread(logged), feature_roles(baseline), keep=["day"])
     return store_partitions(rolling_reports(baseline, current, report_days, window_days), reports_path, ["report_day"])
 
 

@@ -14,7 +14,7 @@ from ebbwatch.operators.json_events import clean_json_events, parse_requests, re
 from ebbwatch.operators.predictions import ServedModel, attach_scores, prediction_rows
 from ebbwatch.schema import REQUEST_TYPES, ddl
 from ebbwatch.sources.prediction_log import append_predictions
-from ebbwatch.sources.tables import store, write_table
+from ebbwatch.sources.tables import spread, store, write_table
 
 
 def score_features(
@@ -56,14 +56,19 @@ def log_request_scores(scored: DataFrame, predictions_path: str) -> None:
 
 
 def score_requests(
-    spark: SparkSession, requests_path: str, store_path: str, scores_path: str, predictions_path: str, rejected_path: str
+    spark: SparkSession,
+    requests_path: str,
+    store_path: str,
+    scores_path: str,
+    predictions_path: str,
+    rejected_path: str,
 ) -> DataFrame:
     """Answer requests of raw events with the production model and log the predictions, each exactly once.
 
     The answers replace the table at ``scores_path``, and malformed requests the one at ``rejected_path``.
     """
     model = ModelStore(spark, store_path).load(PRODUCTION)
-    parsed = parse_requests(spark.read.schema(ddl(REQUEST_TYPES)).parquet(requests_path)).persist()
+    parsed = parse_requests(spread(spark.read.schema(ddl(REQUEST_TYPES)).parquet(requests_path))).persist()
     try:
         write_table(rejected_requests(parsed).hint("rebalance"), rejected_path)
         scored = store(score_parsed_requests(parsed, model), scores_path)

@@ -21,7 +21,7 @@ from ebbwatch.ml.training import Trainer
 from ebbwatch.operators.metrics import class_report, confusion_counts, quality_metrics, roc_points
 from ebbwatch.operators.runs import best_run
 from ebbwatch.sources.storage import materialise
-from ebbwatch.sources.tables import replace_partitions, small_table, store, table_path, write_table
+from ebbwatch.sources.tables import replace_partitions, small_table, store, table_path
 
 log = logging.getLogger(__name__)
 
@@ -194,7 +194,11 @@ def publish_model(
     labelled = materialise(read_labelled(spark, features_path, labels_path))
     run_id, fitted = fit_on_all_rows(labelled, recipe, models, experiment, seed)
     version = models.register(run_id, recipe.run_name, job_id=f"publish/{run_id}", alias=PRODUCTION)
-    copies = {"proba_fitted": fitted, "proba_by_version": models.load(version), "proba_by_alias": models.load(PRODUCTION)}
+    copies = {
+        "proba_fitted": fitted,
+        "proba_by_version": models.load(version),
+        "proba_by_alias": models.load(PRODUCTION),
+    }
     users = spark.read.parquet(features_path)
     for name, model in copies.items():
         users = model.score(users).withColumnRenamed("churn_proba", name).drop("churn_pred")
@@ -222,7 +226,9 @@ def promote_version(spark: SparkSession, store_path: str, version: int, alias: s
     return models.overview()
 
 
-def oversample(spark: SparkSession, features_path: str, labels_path: str, output_path: str, seed: int = SEED) -> DataFrame:
+def oversample(
+    spark: SparkSession, features_path: str, labels_path: str, output_path: str, seed: int = SEED
+) -> DataFrame:
     """Store the labelled users' encoded inputs, with synthetic rows that bring the classes to parity."""
     labelled = materialise(read_labelled(spark, features_path, labels_path))
     points = materialise(Trainer(labelled).inputs("dummies").points(labelled, ["user_id", "churn"]))

@@ -24,7 +24,7 @@ from ebbwatch.sources.tables import small_table
 NEIGHBOURS = 5
 EXACT_REACH = 1.0
 # With many inputs, a neighbour is rarely farther beyond a border than this share of its distance.
-APPROXIMATE_REACH = 0.25
+APPROXIMATE_REACH = 0.3
 TILE_ROWS = 4096
 # The cell centres are broadcast, and hold at most this many numbers together.
 MOST_CENTRE_VALUES = 4_000_000
@@ -38,7 +38,8 @@ def _cluster(points: DataFrame, size: int, width: int, tile_rows: int, seed: int
     cells = max(min(wanted, MOST_CENTRE_VALUES // width), 2)
     laid_out = points.repartition(training_tasks(size), "user_id").sortWithinPartitions("user_id")
     vectors = materialise(laid_out).withColumn("features", array_to_vector("point"))
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=seed, predictionCol="cell").fit(vectors)
+    # Unlike the default solver, this one copes when copies of one point are drawn as several centres.
+    model = KMeans(k=cells, initMode="random", maxIter=4, seed=seed, solver="row", predictionCol="cell").fit(vectors)
     placed = model.transform(vectors).select("user_id", "point", F.col("cell").cast("bigint"))
     return materialise(placed), np.array(model.clusterCenters())
 

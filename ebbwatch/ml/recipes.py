@@ -59,7 +59,11 @@ BOOSTING_WEIGHTED = Recipe(
     weights=balanced_weights,
 )
 EXPLORATORY_FOREST = Recipe(
-    "exploratory_forest", RandomForestClassifier, {**_FOREST, "numTrees": 200, "maxDepth": 10}, "dummies", balanced_weights
+    "exploratory_forest", RandomForestClassifier, {
+        **_FOREST,
+        "numTrees": 200,
+        "maxDepth": 10,
+    }, "dummies", balanced_weights
 )
 BOOSTING_POSITIVE_WEIGHT = Recipe(
     "boosting_positive_weight", GBTClassifier, BOOSTING_CATEGORICAL.settings, "dummies", positive_weights

@@ -60,7 +60,8 @@ class ModelStore:
     def overview(self) -> DataFrame:
         """The registry with the ROC area of each version's run."""
         areas = without_nan_metrics(self.runs()).select("run_id", "test_auc")
-        return self.versions().join(areas, "run_id", "left").select("version", "run_id", "model_uri", "model_alias", "test_auc")
+        listed = self.versions().join(areas, "run_id", "left")
+        return listed.select("version", "run_id", "model_uri", "model_alias", "test_auc")
 
     def copy_to(self, root: str) -> "ModelStore":
         """A new store with this one's runs, terms and registry, to try changes on. Saved files are not copied."""
@@ -122,7 +123,8 @@ class ModelStore:
             "created_at": datetime.now(UTC),
             "job_id": job_id,
         }
-        self._publish(self.versions().unionByName(small_table(self.spark, [entry], VERSION_TYPES)), entry["version"], alias)
+        extended = self.versions().unionByName(small_table(self.spark, [entry], VERSION_TYPES))
+        self._publish(extended, entry["version"], alias)
         return entry["version"]
 
     def promote(self, version: int, alias: str = PRODUCTION) -> None:

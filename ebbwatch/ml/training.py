@@ -32,7 +32,7 @@ def training_tasks(rows: int) -> int:
     same model on any cluster. Each part adds a set of histograms to every pass, so their number grows
     slowly until the parts are full.
     """
-    return max(math.ceil(rows / MOST_ROWS_PER_TASK), math.ceil(rows**0.25 / 1.3))
+    return max(math.ceil(rows / MOST_ROWS_PER_TASK), math.ceil(rows**0.25 / 3))
 
 
 def fit_classifier(

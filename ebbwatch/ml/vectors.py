@@ -89,6 +89,8 @@ def model_inputs(encoding: Encoding, features: DataFrame, indicators: bool = Tru
     Without ``indicators``, each text feature is a single input that trees treat as unordered categories.
     """
     vocabulary = _vocabulary(encoding)
+    if not vocabulary and not encoding.scalings:
+        raise ValueError("No feature has a value to learn from")
     stages: list[Transformer] = [_prepare_columns(encoding, list(vocabulary))]
     text_names, most_categories = list(vocabulary), max(map(len, vocabulary.values()), default=1) + 1
     if vocabulary:

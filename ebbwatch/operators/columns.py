@@ -62,9 +62,14 @@ def _long_form(rows: DataFrame, columns: Sequence[str], data_type: str, keep: Se
     return cells.select(*keep, name_at(columns, "_position").alias("feature"), "value")
 
 
+def numeric_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One ``feature`` and ``value`` row per cell of ``columns``; the value is null unless it is finite."""
+    return _long_form(rows, columns, "double", keep).withColumn("value", finite(F.col("value")))
+
+
 def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``feature`` and ``value`` row per finite number in ``columns``."""
-    return _long_form(rows, columns, "double", keep).where(finite(F.col("value")).isNotNull())
+    return numeric_cells(rows, columns, keep).where(F.col("value").isNotNull())
 
 
 def text_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.ks_test import ks_p_value
 from ebbwatch.functions.numbers import ratio_or_zero
-from ebbwatch.operators.columns import feature_roles, names_table, numeric_values, quoted, text_values
+from ebbwatch.operators.columns import feature_roles, names_table, numeric_cells, numeric_values, quoted, text_values
 from ebbwatch.operators.distributions import quantile_sketch
 from ebbwatch.operators.ordering import running_totals
 from ebbwatch.sources.storage import materialise
@@ -87,17 +87,12 @@ def estimated_ks(
     keys = [period, "feature"]
 
     def sketches(rows: DataFrame, side: str, keep: list[str]) -> DataFrame:
-        grouped = numeric_values(rows, features, keep).groupBy(*keep, "feature")
-        return grouped.agg(F.count("*").alias(f"{side}_count"), quantile_sketch(F.col("value"), points).alias(side))
-
-    tests = (
-        current.select(period)
-        .distinct()
-        .withColumn("feature", F.explode(F.lit(list(features))))
-        .join(sketches(baseline, "baseline", []), "feature", "left")
-        .join(sketches(current, "current", [period]), keys, "left")
-        .fillna({"baseline_count": 0, "current_count": 0})
-    )
+        grouped = numeric_cells(rows, features, keep).groupBy(*keep, "feature")
+        return grouped.agg(F.count("value").alias(f"{side}_count"), quantile_sketch(F.col("value"), points).alias(side))
+
+    # The baseline has one sketch per column.
+    fixed = F.broadcast(sketches(baseline, "baseline", []))
+    tests = sketches(current, "current", [period]).join(fixed, "feature", "left").fillna({"baseline_count": 0})
     sizes = ["baseline_count", "current_count"]
     stand_ins = tests.select(*keys, *sizes, F.posexplode_outer(F.concat("baseline", "current")).alias("at", "value"))
     # The window holds two sketches. Its frame ends after all equal values, which is what ties need.
@@ -224,7 +219,8 @@ def rolling_reports(
     return (
         per_window(current)
         .where(F.col("current") >= MIN_ROWS)
-        .select("report_day", F.explode(F.lit([*text, *numeric])).alias("feature"), F.col("current").alias("current_rows"))
+        .withColumn("feature", F.explode(F.lit([*text, *numeric])))
+        .select("report_day", "feature", F.col("current").alias("current_rows"))
         .withColumn("metric", F.when(F.col("feature").isin(text), "PSI").otherwise("KS"))
         .join(measured, keys, "left")
         .fillna({"status": "ok"})
@@ -237,7 +233,8 @@ def drift_counts(reports: DataFrame) -> DataFrame:
     return reports.groupBy("report_ts").agg(
         F.count("*").alias("feature_count"),
         F.count_if(drifted).alias("drifted"),
-        *(F.count_if(drifted & (F.col("type") == kind)).alias(f"drifted_{kind}") for kind in ("numeric", "categorical")),
+        F.count_if(drifted & (F.col("type") == "numeric")).alias("drifted_numeric"),
+        F.count_if(drifted & (F.col("type") == "categorical")).alias("drifted_categorical"),
     )
 
 

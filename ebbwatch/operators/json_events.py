@@ -14,11 +14,25 @@ from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.schema import EVENT_TYPES, JSON_KEYS
 
 
+def _as_event(fields: Column) -> Column:
+    """A JSON object, given as a map from key to text, as a struct with the types of a raw event."""
+
+    def typed(texts: Column) -> Column:
+        columns = []
+        for name, kind in EVENT_TYPES.items():
+            text = texts[JSON_KEYS.get(name, name)]
+            columns.append((NUMBER_PARSERS[kind](text) if kind in NUMBER_PARSERS else text).alias(name))
+        return F.struct(*columns)
+
+    return evaluate_once(rekeyed(fields, trimmed), typed)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Swap ``line`` for its JSON ``objects``; a line that is neither readable nor blank is kept as ``bad_line``."""
+    """Swap ``line`` for its raw ``events``; a line that is neither readable nor blank is kept as ``bad_line``."""
     line = F.col("line")
-    parsed = lines.withColumn("objects", parse_objects(line))
-    return parsed.withColumn("bad_line", F.when(F.col("objects").isNull() & has_content(line), line)).drop("line")
+    parsed = lines.withColumn("events", F.transform(parse_objects(line), _as_event))
+    is_read = F.col("events").isNotNull()
+    return parsed.withColumns({"is_read": is_read, "bad_line": F.when(~is_read & has_content(line), line)}).drop("line")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
@@ -27,55 +41,41 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add the ``objects`` of each ``{"logs": [...]}`` body. A rejected request has null there and keeps its body."""
-    parsed = requests.withColumn("objects", parse_objects_under(F.col("body"), "logs"))
-    return parsed.withColumn("body", F.when(F.col("objects").isNull(), F.col("body")))
+    """Add the raw ``events`` of each ``{"logs": [...]}`` body. Only a request that isn't ``accepted`` keeps it."""
+    parsed = requests.withColumn("events", F.transform(parse_objects_under(F.col("body"), "logs"), _as_event))
+    accepted = F.col("events").isNotNull()
+    return parsed.withColumns({"accepted": accepted, "body": F.when(~accepted, F.col("body"))})
 
 
 def rejected_requests(parsed: DataFrame) -> DataFrame:
     """The requests that ``parse_requests`` could not read."""
-    return parsed.where(F.col("objects").isNull()).drop("objects")
+    return parsed.where(~F.col("accepted")).drop("events", "accepted")
 
 
-def _as_event(fields: Column) -> Column:
-    """A JSON object, given as a map from key to text, as a struct with the types of a raw event."""
+def _raw_events(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per element of ``events``, numbered from 0 as ``event_no``, with the columns ``keep``.
 
-    def typed(texts: Column) -> Column:
-        columns = []
-        for name, kind in EVENT_TYPES.items():
-            text = texts[JSON_KEYS.get(name, name)]
-            columns.append((NUMBER_PARSERS[kind](text) if kind in NUMBER_PARSERS else text).alias(name))
-        return F.struct(*columns)
-
-    return evaluate_once(rekeyed(fields, trimmed), typed)
-
-
-def typed_events(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One raw event per element of ``objects``, numbered from 0 as ``object_no``, with the columns ``keep``.
-
-    A row without objects leaves one row whose ``object_no`` and event columns are null.
+    A row without events leaves one row whose ``event_no`` and event columns are null.
     """
-    events = F.posexplode_outer(F.transform("objects", _as_event)).alias("object_no", "event")
-    return parsed.select(*keep, events).select(*keep, "object_no", "event.*")
+    events = F.posexplode_outer("events").alias("event_no", "event")
+    return parsed.select(*keep, events).select(*keep, "event_no", "event.*")
 
 
 def clean_json_events(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The clean events in parsed lines or requests, led by the columns ``keep``."""
-    events = clean_events(typed_events(parsed, keep).drop("object_no"))
+    events = clean_events(_raw_events(parsed, keep).drop("event_no"))
     return events.select(*keep, *(name for name in events.columns if name not in keep))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: how many lines were blank or unreadable, and how many events lack a user, a time or a session."""
-    parsed = parse_lines(lines).withColumns(
-        {"is_bad": F.col("bad_line").isNotNull(), "is_read": F.col("objects").isNotNull()}
-    )
-    is_event, is_kept = F.col("object_no").isNotNull(), has_content(F.col("user_id"))
+    parsed = parse_lines(lines).withColumn("is_bad", F.col("bad_line").isNotNull())
+    is_event, is_kept = F.col("event_no").isNotNull(), has_content(F.col("user_id"))
     return (
-        typed_events(parsed, ["file_name", "is_bad", "is_read"])
+        _raw_events(parsed, ["file_name", "is_bad", "is_read"])
         .groupBy("file_name")
         .agg(
-            F.count_if(~is_event | (F.col("object_no") == 0)).alias("line_count"),
+            F.count_if(~is_event | (F.col("event_no") == 0)).alias("line_count"),
             F.count_if(~F.col("is_bad") & ~F.col("is_read")).alias("blank_lines"),
             F.count_if("is_bad").alias("bad_lines"),
             F.count_if(is_event).alias("event_count"),
@@ -89,10 +89,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def audit_requests(requests: DataFrame) -> DataFrame:
     """Per request: whether it is well-formed and, if so, how many of its events scoring would drop, and why."""
-    parsed = parse_requests(requests).withColumn("accepted", F.col("objects").isNotNull())
     time = from_epoch_millis(F.col("ts"))
     fate = (
-        F.when(F.col("object_no").isNull(), None)
+        F.when(F.col("event_no").isNull(), None)
         .when(~has_content(F.col("user_id")), "no_user")
         .when(time.isNull(), "no_time")
         .when(time > F.col("received_at"), "after_cutoff")
@@ -104,7 +103,7 @@ def audit_requests(requests: DataFrame) -> DataFrame:
         "users": F.count_distinct(F.when(F.col("fate") == "kept", trimmed(F.col("user_id")))),
     }
     return (
-        typed_events(parsed, ["request_id", "received_at", "accepted"])
+        _raw_events(parse_requests(requests), ["request_id", "received_at", "accepted"])
         .withColumn("fate", fate)
         .groupBy("request_id", "accepted")
         .agg(*(F.when(F.col("accepted"), count).alias(name) for name, count in counts.items()))

@@ -1,6 +1,6 @@
 """Cutoffs, label windows and the churn label."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +25,21 @@ def month_cutoff_day(last_day: Column) -> Column:
     return F.date_sub(F.add_months(open_month, -1), 1)
 
 
-def label_windows(events: DataFrame, feature_days: int = FEATURE_DAYS, target_days: int = TARGET_DAYS) -> DataFrame:
-    """One row: a feature window from the log's first day, the target window after it, and whether that is covered."""
+def label_windows(
+    events: DataFrame, feature_days: int = FEATURE_DAYS, target_days: int = TARGET_DAYS, cutoff_day: date | None = None
+) -> DataFrame:
+    """One row: a feature window from the log's first day, the target window after it, and whether that is covered.
+
+    A given ``cutoff_day`` ends the feature window in place of ``feature_days``.
+    """
     if min(feature_days, target_days) < 1:
         raise ValueError("The feature window and the target window need at least one day each")
-    target_end = F.date_add("first_day", feature_days + target_days - 1)
+    last_feature_day = F.lit(cutoff_day) if cutoff_day else F.date_add("first_day", feature_days - 1)
+    target_end = F.date_add(last_feature_day, target_days)
     return log_days(events).withColumns(
         {
-            "cutoff_day": F.date_add("first_day", feature_days - 1),
-            "target_start": F.date_add("first_day", feature_days),
+            "cutoff_day": last_feature_day,
+            "target_start": F.date_add(last_feature_day, 1),
             "target_end": target_end,
             "incomplete": target_end > F.col("last_day"),
         }

@@ -10,7 +10,9 @@ from ebbwatch.functions.binding import evaluate_once
 from ebbwatch.functions.json_text import json_string, parse_document, rekeyed
 from ebbwatch.functions.numbers import finite, parse_double
 from ebbwatch.operators.columns import Roles, feature_roles, quoted
+from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.schema import FEATURE_TYPES, PREDICTION_LOG_TYPES
+from ebbwatch.sources.storage import materialise
 
 CHURN_THRESHOLD = 0.5
 MIN_PARSE_RATE = 0.8
@@ -131,9 +133,29 @@ def require_features(log: DataFrame, candidates: Sequence[str], min_rows: int) -
         raise ValueError("No logged prediction holds any of the expected features")
 
 
-def present_features(log: DataFrame, candidates: Sequence[str]) -> set[str]:
-    """Those ``candidates`` that are a key in some readable ``features_json``."""
-    return {row[0] for row in log.select(F.explode(_logged_among(candidates))).distinct().collect()}
+def shared_features(log: DataFrame, roles: Roles) -> DataFrame:
+    """``logged_features``, parsed once and stored, without the features that are a key in no readable row."""
+    features = materialise(logged_features(log, roles, keep=[]))
+    counts = features.selectExpr(*(f"count({quoted(name)})" for name in features.columns)).first()
+    # Only a feature without any value calls for a second look at the JSON.
+    if valueless := [name for name, count in zip(features.columns, counts) if not count]:
+        keys = {row[0] for row in log.select(F.explode(_logged_among(valueless))).distinct().collect()}
+        return features.drop(*set(valueless) - keys)
+    return features
+
+
+def _logged_entries(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per key of each readable ``features_json``, with its value as ``text`` and as a ``number``."""
+    document = parse_document(F.col("features_json"), "map<string, variant>", allow_nan=True)
+    fields = evaluate_once(document, lambda found: rekeyed(found, lambda key: key))
+    value = F.col("value")
+    return log.select(*keep, F.explode(fields).alias("feature", "value")).select(
+        *keep,
+        "feature",
+        json_string(value).isNotNull().alias("is_string"),
+        value.try_cast("string").alias("text"),
+        parse_double(value.try_cast("string")).alias("number"),
+    )
 
 
 def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -> DataFrame:
@@ -142,18 +164,11 @@ def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -
     A key is numeric if it holds numbers and never a string, or if more than ``min_parse_rate`` of all
     log rows hold a number under it, quoted or not.
     """
-    document = parse_document(F.col("features_json"), "map<string, variant>", allow_nan=True)
-    value = F.col("value")
-    fields = evaluate_once(document, lambda found: rekeyed(found, lambda key: key))
-    entries = log.select(F.explode(fields).alias("feature", "value")).select(
-        "feature",
-        json_string(value).isNotNull().alias("is_string"),
-        parse_double(value.try_cast("string")).isNotNull().alias("parses"),
-    )
+    entries, parses = _logged_entries(log), F.col("number").isNotNull()
     counts = entries.groupBy("feature").agg(
-        F.count_if(F.col("parses") & ~F.col("is_string")).alias("number_count"),
+        F.count_if(parses & ~F.col("is_string")).alias("number_count"),
         F.count_if("is_string").alias("string_count"),
-        F.count_if("parses").alias("parsed_count"),
+        F.count_if(parses).alias("parsed_count"),
     )
     only_numbers = (F.col("number_count") > 0) & (F.col("string_count") == 0)
     return counts.withColumn("parse_rate", F.col("parsed_count") / log.select(F.count("*")).scalar()).withColumn(
@@ -161,6 +176,22 @@ def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -
     )
 
 
+def discovered_values(log: DataFrame) -> DataFrame:
+    """Every logged value, known feature or not, typed by the role that ``infer_logged_types`` gives its key."""
+    roles = broadcast_if_small(infer_logged_types(log).select("feature", "role"))
+    is_numeric, is_plain = F.col("role") == "numeric", F.col("is_string") | F.col("number").isNotNull()
+    return (
+        _logged_entries(log, LOG_ROW_IDS)
+        .join(roles, "feature")
+        .select(
+            *LOG_ROW_IDS,
+            "feature",
+            F.when(is_numeric, F.col("number")).alias("number_value"),
+            F.when(~is_numeric & is_plain, F.col("text")).alias("text_value"),
+        )
+    )
+
+
 def training_rows_from_log(log: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """One training row per logged prediction, with the features as they were served.
 

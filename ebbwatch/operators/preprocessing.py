@@ -45,7 +45,8 @@ def feature_statistics(features: DataFrame) -> DataFrame:
     rows, present, mean, median = F.col("rows"), F.col("value_count"), F.col("mean"), F.col("q2")
     missing, is_text = rows - F.coalesce(present, F.lit(0)), F.col("feature").isin(text)
     # The filled cells are one more group of values, all at the median, so no second pass is needed.
-    squares = F.coalesce(F.col("std") ** 2 * (present - 1), F.lit(0.0)) + (median - mean) ** 2 * present * missing / rows
+    own_squares = F.coalesce(F.col("std") ** 2 * (present - 1), F.lit(0.0))
+    squares = own_squares + (median - mean) ** 2 * present * missing / rows
     return (
         names_table(spark, [name for name in features.columns if name in text or name in numeric])
         .join(numbers.unionByName(texts, allowMissingColumns=True), "feature", "left")

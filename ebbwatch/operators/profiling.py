@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType, TimestampType
+from pyspark.sql.types import DataType, FractionalType, NumericType, TimestampType
 
 from ebbwatch.operators.columns import name_at, numeric_values, quoted, text_values
 from ebbwatch.operators.summaries import correlations
@@ -32,16 +32,15 @@ ALERT_LIMITS = {
 }
 
 
+def _kind(data_type: DataType) -> str:
+    if isinstance(data_type, NumericType):
+        return "number"
+    return "time" if isinstance(data_type, TimestampType) else "text"
+
+
 def column_kinds(table: DataFrame) -> dict[str, str]:
     """Each column as a 'number', a 'time' or 'text'."""
-    return {
-        field.name: "number"
-        if isinstance(field.dataType, NumericType)
-        else "time"
-        if isinstance(field.dataType, TimestampType)
-        else "text"
-        for field in table.schema
-    }
+    return {field.name: _kind(field.dataType) for field in table.schema}
 
 
 def _times_as_numbers(table: DataFrame) -> DataFrame:
@@ -252,7 +251,8 @@ def quality_report(table: DataFrame) -> DataFrame:
         return values.withColumnsRenamed({subject: "column_name", "feature": "measure"})
 
     repeats = statistics.select(
-        F.lit(None).cast("string").alias("column_name"), F.max(F.try_divide("duplicate_rows", "row_count")).alias("duplicates")
+        F.lit(None).cast("string").alias("column_name"),
+        F.max(F.try_divide("duplicate_rows", "row_count")).alias("duplicates"),
     )
     gaps = _cramers_v(flags.select(F.split("flags", "").alias("codes"), "row_count"), table.columns)
     sections = [

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.ml.store import PRODUCTION, ModelStore
 from ebbwatch.operators import metrics
 from ebbwatch.plans.calendar import CUTOFF
-from ebbwatch.plans.ingestion import events_in
+from ebbwatch.plans.inputs import events_in
 from ebbwatch.sources.prediction_log import read_predictions
 from ebbwatch.sources.tables import read_table, table_path
 

@@ -10,11 +10,11 @@ from ebbwatch.jobs.monitoring import profile_log, profiled_events, report_log_qu
 from ebbwatch.operators import profiling, studies, summaries
 from ebbwatch.operators.sketches import estimated_profile
 from ebbwatch.plans.calendar import CUTOFF
-from ebbwatch.plans.ingestion import events_in
-from ebbwatch.plans.preparation import labelled_in
+from ebbwatch.plans.inputs import events_in, labelled_in
 from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import read_table, table_path
 
+LOG_CATEGORIES = ["page", "auth", "level", "gender", "os", "browser", "device", "region", "country"]
 TENURE_EDGES = [0, 30, 90, 180, 365, 9999]
 FREQUENCY_EDGES = [0, 1, 5, 10, 20, 999]
 
@@ -80,6 +80,12 @@ def binned_churn_crosstab(spark: SparkSession, data_dir: str, cutoff: datetime =
     return by_tenure.unionByName(by_frequency)
 
 
+def log_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages, levels, devices and other categories that occur in the clean log, with their shares of the events."""
+    counts = summaries.value_counts(events_in(spark, data_dir).select(*LOG_CATEGORIES))
+    return counts.drop("number_value").toDF("column_name", "value", "event_count", "share")
+
+
 def feature_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's distinct values with their counts and shares."""
     return summaries.value_counts(read_table(spark, data_dir, "feature_snapshot"))

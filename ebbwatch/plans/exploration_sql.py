@@ -127,6 +127,13 @@ BINNED_CHURN_CROSSTAB = f"""
 {_banded("tenure_days", USER_PROFILE_STUDY, [0, 30, 90, 180, 365, 9999])}
 UNION ALL {_banded("freq_30d", ENGAGEMENT_STUDY, [0, 1, 5, 10, 20, 999])}"""
 
+LOG_VALUE_COUNTS = f"""
+WITH {_PROFILED}
+SELECT column_name, value, count(*) AS event_count, count(*) / (SELECT count(*) FROM events) AS share
+FROM events UNPIVOT INCLUDE NULLS (
+    value FOR column_name IN (page, auth, level, gender, os, browser, device, region, country))
+GROUP BY 1, 2"""
+
 FEATURE_VALUE_COUNTS = f"""
 SELECT feature, category AS text_value, value AS number_value, count(*) AS users,
     count(*) / (SELECT count(*) FROM feature_snapshot) AS share

@@ -11,7 +11,7 @@ from ebbwatch.operators.features import feature_block
 from ebbwatch.operators.history import events_until, history_at
 from ebbwatch.operators.sketches import estimated_content
 from ebbwatch.plans.calendar import CUTOFF, MONTH_END_CUTOFFS
-from ebbwatch.plans.ingestion import events_in
+from ebbwatch.plans.inputs import events_in
 from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import table_path
 

@@ -8,14 +8,10 @@ from ebbwatch.jobs import ingest
 from ebbwatch.operators.json_events import audit_files, audit_requests
 from ebbwatch.operators.ordering import number_events
 from ebbwatch.operators.studies import arrivals_by_date, traffic
+from ebbwatch.plans.inputs import events_in
 from ebbwatch.sources.event_files import write_lines
 from ebbwatch.sources.storage import new_workspace
-from ebbwatch.sources.tables import read_table, table_path
-
-
-def events_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean events of the folder's activity log."""
-    return ingest.read_events(spark, table_path(data_dir, "activity_log"))
+from ebbwatch.sources.tables import read_table, spread, table_path
 
 
 def ingest_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +41,12 @@ def merge_daily_loads(spark: SparkSession, data_dir: str, runs: int = 3) -> Data
 
 def audit_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: its lines and events, and how many of each loading would lose."""
-    return audit_files(read_table(spark, data_dir, "log_lines"))
+    return audit_files(spread(read_table(spark, data_dir, "log_lines")))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scoring request: whether it is well-formed, and how many events scoring would drop."""
-    return audit_requests(read_table(spark, data_dir, "score_requests"))
+    return audit_requests(spread(read_table(spark, data_dir, "score_requests")))
 
 
 def parse_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,16 @@ from ebbwatch.operators.features import feature_matrix
 from ebbwatch.operators.history import histories_at
 from ebbwatch.operators.predictions import logged_features
 from ebbwatch.plans.calendar import BASELINE_CUTOFF, CUTOFF, REPORT_TIME
-from ebbwatch.plans.ingestion import events_in
-from ebbwatch.plans.training import store_copy
+from ebbwatch.plans.inputs import events_in, store_copy
 from ebbwatch.sources.drift_reports import write_reports
 from ebbwatch.sources.prediction_log import read_predictions
 from ebbwatch.sources.storage import materialise, new_workspace
-from ebbwatch.sources.tables import read_table, table_path
+from ebbwatch.sources.tables import read_table, spread, table_path
 
 
 def _last_week(spark: SparkSession, data_dir: str, as_of: datetime, roles: Roles) -> DataFrame:
-    since = as_of - timedelta(drift.WINDOW_DAYS)
-    return logged_features(read_predictions(spark, table_path(data_dir, "prediction_log"), since), roles, keep=[])
+    recent = read_predictions(spark, table_path(data_dir, "prediction_log"), as_of - timedelta(drift.WINDOW_DAYS))
+    return logged_features(spread(recent), roles, keep=[])
 
 
 def ks_drift(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -45,7 +44,8 @@ def approx_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = read_table(spark, data_dir, "feature_snapshot")
     numeric = feature_roles(baseline).numeric
     log = read_table(spark, data_dir, "prediction_log").withColumn("week_start", utc_week(F.col("timestamp_utc")))
-    return drift.estimated_ks(baseline, logged_features(log, Roles([], numeric), ["week_start"]), numeric, "week_start")
+    current = logged_features(spread(log), Roles([], numeric), keep=["week_start"])
+    return drift.estimated_ks(baseline, current, numeric, "week_start")
 
 
 def monitor_drift(spark: SparkSession, data_dir: str, report_time: datetime = REPORT_TIME) -> DataFrame:
@@ -95,5 +95,5 @@ def retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain if the newest report calls for it, and promote the new model if it beats production."""
-    predictions_path = table_path(data_dir, "prediction_log")
-    return retraining.retrain_on_drift(spark, predictions_path, _report_folder(spark, data_dir), store_copy(spark, data_dir))
+    predictions_path, reports_path = table_path(data_dir, "prediction_log"), _report_folder(spark, data_dir)
+    return retraining.retrain_on_drift(spark, predictions_path, reports_path, store_copy(spark, data_dir))

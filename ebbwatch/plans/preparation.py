@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.jobs.training import oversample, read_labelled
+from ebbwatch.jobs.training import oversample
 from ebbwatch.ml import splitting
 from ebbwatch.ml.neighbours import APPROXIMATE_REACH, EXACT_REACH, nearest_neighbours
 from ebbwatch.ml.oversampling import minority_rows
 from ebbwatch.ml.training import Trainer
 from ebbwatch.operators.predictions import logged_features
 from ebbwatch.operators.preprocessing import dummy_encoding, feature_statistics, impute, one_hot_encoding
+from ebbwatch.plans.inputs import labelled_in, training_paths
 from ebbwatch.sources.storage import materialise, new_workspace
-from ebbwatch.sources.tables import read_table, table_path
-
-
-def labelled_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's stored features of the users that have a label, with that label."""
-    return read_labelled(spark, table_path(data_dir, "feature_snapshot"), table_path(data_dir, "churn_labels"))
+from ebbwatch.sources.tables import read_table
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +75,6 @@ def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a class-balanced training set and return the synthetic rows in it."""
-    sources = table_path(data_dir, "feature_snapshot"), table_path(data_dir, "churn_labels")
-    balanced = oversample(spark, *sources, new_workspace(spark, "balanced"))
+    balanced = oversample(spark, *training_paths(data_dir), new_workspace(spark, "balanced"))
     synthetic = balanced.where(F.col("synthetic_no").isNotNull())
     return synthetic.select("synthetic_no", "churn", "base_id", "neighbour_id", "step", "inputs")

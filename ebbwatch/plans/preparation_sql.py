@@ -74,8 +74,9 @@ def _encoded(source: str, *keys: str) -> str:
 
 ENCODE_MODEL_INPUTS = f"SELECT * EXCLUDE (feature) FROM ({_encoded('feature_snapshot', 'user_id')})"
 
-ENCODE_LOGGED_FEATURES = f"""
-SELECT * EXCLUDE (input_name) FROM ({_encoded(f"(SELECT DISTINCT * FROM ({LOGGED_FEATURES}))", "request_id", "user_id")})"""
+_LOGGED_ONCE = f"(SELECT DISTINCT * FROM ({LOGGED_FEATURES}))"
+
+ENCODE_LOGGED_FEATURES = f"SELECT * EXCLUDE (input_name) FROM ({_encoded(_LOGGED_ONCE, 'request_id', 'user_id')})"
 
 DUMMY_ENCODE = f"""
 WITH indicators AS (

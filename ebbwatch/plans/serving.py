@@ -10,7 +10,7 @@ from ebbwatch.operators import predictions
 from ebbwatch.plans.calendar import REPORT_TIME
 from ebbwatch.sources.prediction_log import import_predictions, read_predictions
 from ebbwatch.sources.storage import new_workspace
-from ebbwatch.sources.tables import read_table, table_path
+from ebbwatch.sources.tables import read_table, spread, table_path
 
 
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,14 @@ def recent_logged_features(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def infer_logged_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the prediction log holds, each judged numeric or categorical."""
-    return predictions.infer_logged_types(read_table(spark, data_dir, "prediction_log"))
+    return predictions.infer_logged_types(spread(read_table(spark, data_dir, "prediction_log")))
+
+
+def discovered_logged_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All values in the prediction log's JSON, typed without a list of features, so that new ones show up too."""
+    return predictions.discovered_values(spread(read_table(spark, data_dir, "prediction_log")))
 
 
 def retrain_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole prediction log as training rows, with the logged prediction as the target."""
-    return predictions.training_rows_from_log(read_table(spark, data_dir, "prediction_log"))
+    return predictions.training_rows_from_log(spread(read_table(spark, data_dir, "prediction_log")))

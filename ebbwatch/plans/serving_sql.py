@@ -54,16 +54,21 @@ SELECT * EXCLUDE (churn) FROM ({LOGGED_FEATURES}) WHERE timestamp_utc >= {timest
 
 RETRAIN_DATASET = f"SELECT * FROM ({LOGGED_FEATURES}) WHERE churn IN (0, 1)"
 
-INFER_LOGGED_TYPES = f"""
-SELECT *, CASE WHEN number_count > 0 AND string_count = 0 OR parse_rate > 0.8 THEN 'numeric' ELSE 'categorical' END AS role
-FROM (
-    SELECT feature, count(parsed) FILTER (kind <> 'VARCHAR') AS number_count,
-        count(*) FILTER (kind = 'VARCHAR') AS string_count, count(parsed) AS parsed_count,
-        count(parsed) / (SELECT count(*) FROM prediction_log) AS parse_rate
+_ENTRIES = f"""(
+    SELECT *, {number("content")} AS parsed
     FROM (
-        SELECT *, {number("content")} AS parsed
-        FROM (
-            SELECT unnest(json_keys(doc)) AS feature, unnest(json_type(doc, '$.*')) AS kind,
-                unnest(doc ->> '$.*') AS content
-            FROM {_DOCUMENTS}))
-    GROUP BY 1)"""
+        SELECT request_id, user_id, timestamp_utc, unnest(json_keys(doc)) AS feature,
+            unnest(json_type(doc, '$.*')) AS kind, unnest(doc ->> '$.*') AS content
+        FROM {_DOCUMENTS}))"""
+
+INFER_LOGGED_TYPES = f"""
+SELECT feature, count(parsed) FILTER (kind <> 'VARCHAR') AS number_count,
+    count(*) FILTER (kind = 'VARCHAR') AS string_count, count(parsed) AS parsed_count,
+    count(parsed) / max(log_rows) AS parse_rate,
+    CASE WHEN number_count > 0 AND string_count = 0 OR parse_rate > 0.8 THEN 'numeric' ELSE 'categorical' END AS role
+FROM (SELECT *, (SELECT count(*) FROM prediction_log) AS log_rows FROM {_ENTRIES}) GROUP BY 1"""
+
+DISCOVERED_LOGGED_VALUES = f"""
+SELECT request_id, user_id, timestamp_utc, feature, CASE WHEN role = 'numeric' THEN parsed END AS number_value,
+    CASE WHEN role <> 'numeric' AND (kind = 'VARCHAR' OR parsed IS NOT NULL) THEN content END AS text_value
+FROM {_ENTRIES} JOIN ({INFER_LOGGED_TYPES}) USING (feature)"""

@@ -8,20 +8,15 @@ from ebbwatch.jobs import training as jobs
 from ebbwatch.jobs.end_to_end import train_from_log
 from ebbwatch.ml import recipes, training
 from ebbwatch.ml.splitting import rows_of, stratified_split
-from ebbwatch.ml.store import ModelStore
 from ebbwatch.ml.training import Trainer
 from ebbwatch.ml.validation import cross_validate
 from ebbwatch.operators.runs import ranked_runs
 from ebbwatch.plans.calendar import CUTOFF
-from ebbwatch.plans.preparation import labelled_in
+from ebbwatch.plans.inputs import labelled_in, store_copy, training_paths
 from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import read_table, small_table, table_path
 
 
-def _sources(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "feature_snapshot"), table_path(data_dir, "churn_labels")
-
-
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(labelled_in(spark, data_dir))
 
@@ -31,11 +26,6 @@ def _train_and_score(spark: SparkSession, data_dir: str, recipe: recipes.Recipe)
     return jobs.split_scores(Trainer(rows_of(split_rows, "train")).fit(recipe), split_rows)
 
 
-def store_copy(spark: SparkSession, data_dir: str) -> str:
-    """The path of a new model store that starts with the folder's runs, versions and terms."""
-    return ModelStore(spark, data_dir).copy_to(new_workspace(spark, "models")).root
-
-
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a class-balanced forest of 300 full-depth trees and score all labelled users."""
     return _train_and_score(spark, data_dir, recipes.RANDOM_FOREST)
@@ -68,13 +58,13 @@ def boosting_positive_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and record the exploratory forest, and score all labelled users."""
-    return jobs.run_experiment(spark, *_sources(data_dir), new_workspace(spark, "models"))
+    return jobs.run_experiment(spark, *training_paths(data_dir), new_workspace(spark, "models"))
 
 
 def train_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and record five candidates, compare them on the same test rows and refit the most accurate."""
     work = new_workspace(spark, "training")
-    return jobs.train_best_model(spark, *_sources(data_dir), f"{work}/models", f"{work}/baseline", f"{work}/best")
+    return jobs.train_best_model(spark, *training_paths(data_dir), f"{work}/models", f"{work}/baseline", f"{work}/best")
 
 
 def train_from_raw_log(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -90,7 +80,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a model as the next version, and score with it before saving and after loading."""
-    return jobs.publish_model(spark, *_sources(data_dir), store_copy(spark, data_dir))
+    return jobs.publish_model(spark, *training_paths(data_dir), store_copy(spark, data_dir))
 
 
 def register_best_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ class KeyedTable:
         base, *changes = tables
         if not changes:
             return base
-        stacked = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(changes)))
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
+        stacked = reduce(DataFrame.unionByName, aged)
         values = F.struct(*(name for name in base.columns if name not in self.keys))
         newest = stacked.groupBy(*self.keys).agg(F.min_by(values, "_age").alias("row")).select(*self.keys, "row.*")
         return base.join(newest, list(self.keys), "left_anti").unionByName(newest).select(*base.columns)

@@ -47,5 +47,6 @@ def append_predictions(rows: DataFrame, path: str, retry_days: int = RETRY_DAYS)
         if first_day is None:
             return
         since, until = midnight(first_day - timedelta(retry_days)), midnight(last_day + timedelta(retry_days + 1))
-        rows = rows.join(read_predictions(spark, path, since, until).select(*keys), keys, "left_anti")
+        logged = read_predictions(spark, path, since, until).select(*keys).distinct()
+        rows = rows.join(logged, keys, "left_anti")
     import_predictions(rows.select(*PREDICTION_LOG_TYPES), path)

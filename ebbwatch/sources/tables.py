@@ -20,6 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a small scan among all cores, ahead of costly work on each row. A large one is left as it is.
+
+    Parquet can't be split within a row group, so a small table would otherwise be parsed by a single task.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def _writer(rows: DataFrame, divide_by: Sequence[str]) -> DataFrameWriter:
     # Rebalancing gives a small folder one file and still spreads a crowded one over many tasks.
     writer = rows.hint("rebalance", *divide_by).write.partitionBy(*divide_by) if divide_by else rows.write

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import utc_week
 from ebbwatch.operators.cleaning import clean_events
+from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.operators.json_events import bad_lines, clean_json_events, parse_lines
 from ebbwatch.operators.levels import LEVEL_ORDER, join_stretches, level_stretch, paid_days, paid_time
 from ebbwatch.operators.sessions import build_sessions
@@ -12,8 +13,7 @@ from ebbwatch.schema import EVENT_TYPES, ddl
 from ebbwatch.sources.event_files import LINE_SCHEMA, named_lines
 from ebbwatch.sources.event_table import add_deliveries
 from ebbwatch.sources.keyed_table import KeyedTable
-from ebbwatch.sources.storage import materialise
-from ebbwatch.sources.tables import replace_partitions, store_partitions
+from ebbwatch.sources.tables import replace_partitions
 from ebbwatch.streaming.runner import keep_table_current, run_batches, watch_folder
 
 
@@ -31,11 +31,13 @@ def stream_json(
         parsed, batch = parse_lines(lines.drop("file_path")).persist(), F.lit(batch_id)
         try:
             replace_partitions(bad_lines(parsed).withColumn("batch_id", batch), quarantine_path, ["batch_id"])
-            add_deliveries(clean_json_events(parsed, ["file_name"]).withColumn("batch_id", batch), events_path, "batch_id")
+            events = clean_json_events(parsed, ["file_name"]).withColumn("batch_id", batch)
+            add_deliveries(events, events_path, "batch_id")
         finally:
             parsed.unpersist()
 
-    run_batches(named_lines(watch_folder(spark, input_path, "text", LINE_SCHEMA, max_files)), append, events_path, follow)
+    arriving = watch_folder(spark, input_path, "text", LINE_SCHEMA, max_files)
+    run_batches(named_lines(arriving), append, events_path, follow)
 
 
 def _arriving_events(spark: SparkSession, input_path: str, max_files: int | None) -> DataFrame:
@@ -63,7 +65,9 @@ def account_table(spark: SparkSession, path: str) -> KeyedTable:
 def _week_summaries(moments: DataFrame) -> DataFrame:
     keys = ["user_id", "week"]
     times = moments.groupBy(*keys).agg(
-        F.max("ts_dt").alias("last_event"), F.min(paid_time()).alias("first_paid"), F.max(paid_time()).alias("last_paid")
+        F.max("ts_dt").alias("last_event"), F.min(paid_time()).alias("first_paid"), F.max(paid_time()).alias(
+            "last_paid"
+        )
     )
     return times.join(level_stretch(moments, keys), keys, "left")
 
@@ -89,16 +93,18 @@ def stream_accounts(
     by week. A batch reads back only the weeks it touches and summarises those anew; its users are then
     put together from their weekly summaries.
     """
-    accounts, weeks = account_table(spark, table_path), KeyedTable(spark, f"{table_path}/_weeks", ["user_id", "week"])
+    accounts, history_path = account_table(spark, table_path), f"{table_path}/_history"
+    weeks = KeyedTable(spark, f"{table_path}/_weeks", ["user_id", "week"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history = store_partitions(batch.withColumn("batch_id", F.lit(batch_id)), f"{table_path}/_history", ["week", "batch_id"])
-        touched = materialise(history.where(F.col("batch_id") == batch_id).select("user_id", "week").distinct())
+        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), history_path, ["week", "batch_id"])
+        touched = broadcast_if_small(batch.select("user_id", "week").distinct())
         # At most one entry per calendar week.
-        mondays = [row.week for row in touched.select("week").distinct().collect()]
-        moments = history.where(F.col("week").isin(mondays)).join(touched, ["user_id", "week"], "left_semi")
-        weeks.upsert(_week_summaries(moments), batch_id)
-        accounts.upsert(_accounts(weeks.read().join(touched.select("user_id"), "user_id", "left_semi")), batch_id)
+        folders = [f"{history_path}/week={row.week}" for row in touched.select("week").distinct().collect()]
+        history = spark.read.schema(batch.schema).option("basePath", history_path).parquet(*folders)
+        weeks.upsert(_week_summaries(history.join(touched, ["user_id", "week"], "left_semi")), batch_id)
+        accounts.upsert(_accounts(weeks.read().join(touched, "user_id", "left_semi")), batch_id)
 
     timed = _arriving_events(spark, input_path, max_files).where(F.col("ts_dt").isNotNull())
-    run_batches(timed.select("user_id", *LEVEL_ORDER, utc_week(F.col("ts_dt")).alias("week")), update, table_path, follow)
+    moments = timed.select("user_id", *LEVEL_ORDER, utc_week(F.col("ts_dt")).alias("week"))
+    run_batches(moments, update, table_path, follow)

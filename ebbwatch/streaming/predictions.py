@@ -50,7 +50,8 @@ def stream_requests(
         finally:
             parsed.unpersist()
 
-    run_batches(watch_folder(spark, input_path, "parquet", ddl(REQUEST_TYPES), max_files), score, predictions_path, follow)
+    arriving = watch_folder(spark, input_path, "parquet", ddl(REQUEST_TYPES), max_files)
+    run_batches(arriving, score, predictions_path, follow)
 
 
 def _arriving_predictions(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.storage import matching_paths, materialise
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # State is never dropped, since any event may still be amended. So it must live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,16 +27,19 @@ def watch_folder(spark: SparkSession, path: str, file_format: str, schema: str,
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the duration of the block."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_path: str, follow: bool) -> None:
@@ -44,9 +48,17 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], out
     Progress is kept in ``_checkpoint`` inside ``output_path``, so that the two can't get out of step.
     After a stop the open batch is handled again under the same id; ``handle`` must allow for that.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    spark = stream.sparkSession
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off, and with it the splitting of skewed joins.
+        with _configured(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_adaptively)
     writer = writer if follow else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    left_open = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with _configured(spark, left_open):
         query = writer.start(checkpointLocation=f"{output_path}/_checkpoint")
     try:
         query.awaitTermination()

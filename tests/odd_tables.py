@@ -71,7 +71,9 @@ def odd_events(rng: random.Random, count: int) -> list[dict]:
                 "registration": pick([None, None, 2**62, millis(pick(EDGE_TIMES)), anytime - rng.randrange(10**11)]),
                 "first_name": pick([" Ana ", None]),
                 "last_name": None,
-                "location": pick(["Reno, NV", "Reno,, nevada ,x", " , ", "Oslo", "A, tx", "B,CA-OH", ",ZQ,ZQ", "", None]),
+                "location": pick(
+                    ["Reno, NV", "Reno,, nevada ,x", " , ", "Oslo", "A, tx", "B,CA-OH", ",ZQ,ZQ", "", None]
+                ),
                 "user_agent": pick(["iPhone like MAC OS X CriOS/1", "kiosk", "Android Tablet Edg/", "iPad", " ", None]),
                 "artist": pick(CATEGORIES),
                 "song": pick(CATEGORIES),
@@ -90,7 +92,12 @@ def _activity_log(rng: random.Random) -> list[dict]:
         {"user_id": "earliest-but-late", "ts": millis("2025-05-29T23:00"), "session_id": 1, "load_date": late},
         {"user_id": "just-retained", "ts": millis("2025-09-01"), "session_id": 1, "load_date": early},
         {"user_id": "just-retained", "ts": millis("2025-10-02"), "session_id": 1, "load_date": late},
-        {"user_id": "newcomer", "ts": millis("2025-10-31T08:00"), "registration": millis("2025-10-30"), "load_date": late},
+        {
+            "user_id": "newcomer",
+            "ts": millis("2025-10-31T08:00"),
+            "registration": millis("2025-10-30"),
+            "load_date": late,
+        },
     ]
     events = odd_events(rng, 500)
     return events + special + events[:20] + [events[0]] * 30
@@ -152,7 +159,9 @@ def _prediction_log(rng: random.Random) -> list[dict]:
         day = rng.choice(["2025-09-02", "2025-09-29", "2025-09-30", "2025-10-27", "2025-10-28", "2025-11-03"])
         for user in rng.sample(["busy", " busy", "timeless", *(f"u{number}" for number in range(30))], 3):
             features = {name: value for name, value in odd_features(rng).items() if rng.random() < 0.9}
-            features.update(freq_7d=rng.choice([" 12 ", "9d", "nan", 40, 41, True]), gender=rng.choice([math.nan, 1, "a"]))
+            features.update(
+                freq_7d=rng.choice([" 12 ", "9d", "nan", 40, 41, True]), gender=rng.choice([math.nan, 1, "a"])
+            )
             features.update(build=rng.choice(["1", "2", "3-beta"]), nested={"region": "inner"})
             features.pop("night_ratio", None)
             text = json.dumps(features)
@@ -206,7 +215,9 @@ def write_odd_tables(folder: Path, seed: int = 5) -> None:
         "score_requests": _score_requests(rng),
         "prediction_log": _prediction_log(rng),
         "feature_snapshot": [{"user_id": user, **odd_features(rng)} for user in users[:60]],
-        "churn_labels": [{"user_id": user, "churn": int(at > 8 and rng.random() < 0.3)} for at, user in enumerate(users)][4:],
+        "churn_labels": [
+            {"user_id": user, "churn": int(at > 8 and rng.random() < 0.3)} for at, user in enumerate(users)
+        ][4:],
         "holdout_scores": scores + scores[::3],
         "training_runs": [
             {
@@ -220,7 +231,13 @@ def write_odd_tables(folder: Path, seed: int = 5) -> None:
             for number in range(20)
         ],
         "model_versions": [
-            {"version": version, "run_id": run, "model_uri": f"runs:/{run}/M", "created_at": start, "model_alias": alias}
+            {
+                "version": version,
+                "run_id": run,
+                "model_uri": f"runs:/{run}/M",
+                "created_at": start,
+                "model_alias": alias,
+            }
             for version, run, alias in ((2, "run1", "production"), (1, "lost", "production"), (3, "run2", "Production"))
         ],
         "model_terms": _model_terms(rng),

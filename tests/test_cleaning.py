@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -95,7 +94,9 @@ def test_text_columns_are_renamed_typed_and_completed(spark):
 def test_times_outside_the_calendar_and_unusable_lengths_become_null(spark):
     first, last = -62135596800000, 253402300799999
     cases = {first - 1: math.nan, first: math.inf, last: -math.inf, last + 1: 1.5}
-    events = clean_events(raw_log(spark, ({"user_id": "u", "ts": ts, "length": length} for ts, length in cases.items())))
+    events = clean_events(
+        raw_log(spark, ({"user_id": "u", "ts": ts, "length": length} for ts, length in cases.items()))
+    )
     assert {row["ts"]: (row["ts_dt"], row["length"]) for row in records(events)} == {
         first - 1: (None, None),
         first: (utc("0001-01-01"), None),

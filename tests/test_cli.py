@@ -20,7 +20,9 @@ def test_options_arrive_typed():
     assert _options(f"score-features {paths} --scores-path o --version 7")["version"] == 7
     assert _options(f"score-features {paths} --scores-path o")["version"] == "production"
     assert _options(f"run-experiment {paths} --labels-path l --recipe random_forest")["recipe"] is RANDOM_FOREST
-    backfill = _options("backfill-training-sets --log-path l --table-path t --cutoffs 2025-01-31 2025-03-01T01:00+01:00")
+    backfill = _options(
+        "backfill-training-sets --log-path l --table-path t --cutoffs 2025-01-31 2025-03-01T01:00+01:00"
+    )
     assert backfill["cutoffs"] == [utc("2025-01-31"), utc("2025-03-01")]
     merge = _options("merge-loads --log-path l --events-path e --ledger-path d --through 2025-01-02")
     assert merge["through"] == date(2025, 1, 2)

@@ -145,7 +145,9 @@ def test_monitoring_refuses_to_report_on_nothing(spark, tmp_path):
 
     def monitor(rows, name, features_path=features):
         log = write(tmp_path, "prediction_log", rows, name)
-        jobs.monitor_drift(spark, log, str(tmp_path / "out"), str(tmp_path / "out"), None, features_path, utc("2025-11-04"))
+        jobs.monitor_drift(
+            spark, log, str(tmp_path / "out"), str(tmp_path / "out"), None, features_path, utc("2025-11-04")
+        )
 
     with pytest.raises(FileNotFoundError):
         monitor([], "empty", features_path=str(tmp_path / "absent"))
@@ -159,7 +161,9 @@ def test_monitoring_refuses_to_report_on_nothing(spark, tmp_path):
 def test_backfilling_one_day_leaves_the_others(spark, tmp_path):
     baseline, reports = write(tmp_path, "feature_snapshot", [{"gender": "F"}]), str(tmp_path / "reports")
     for gender, days in (("F", None), ("M", [date(2025, 1, 20)])):
-        rows = [_logged(day, f'{{"gender":"{gender}"}}') for day in ("2025-01-01", "2025-01-07", "2025-01-14", "2025-01-20")]
+        rows = [
+            _logged(day, f'{{"gender":"{gender}"}}') for day in ("2025-01-01", "2025-01-07", "2025-01-14", "2025-01-20")
+        ]
         table = jobs.backfill_drift(spark, write(tmp_path, "prediction_log", rows, gender), baseline, reports, days)
     statuses = dict(table.where("feature = 'gender'").select("report_day", "status").collect())
     assert statuses == {date(2025, 1, 7): "ok", date(2025, 1, 20): "drift"}

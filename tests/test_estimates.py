@@ -27,7 +27,9 @@ def test_unique_content(spark, data_dir):
 
 
 def test_a_heavy_users_estimate_is_close_and_ignores_repeats(spark):
-    plays = spark.range(200_000).selectExpr("'heavy' as user_id", "'NextSong' as page", "string(id) as song", "'' as artist")
+    plays = spark.range(200_000).selectExpr(
+        "'heavy' as user_id", "'NextSong' as page", "string(id) as song", "'' as artist"
+    )
     once, twice = (estimated_content(log).first() for log in (plays, plays.union(plays).repartition(3)))
     assert once.unique_songs == twice.unique_songs == pytest.approx(200_000, rel=0.03)
     assert (once.unique_artists, twice.plays) == (1, 400_000)
@@ -87,8 +89,12 @@ def test_bounds_hold_for_many_crowded_or_tied_values(spark):
     users = users.select("churn", (noisy * 1e-9).alias("crowded"), F.round(noisy).alias("tied"))
     scored = users.unpivot("churn", ["crowded", "tied"], "version", "churn_proba")
     exact = dict(quality_metrics(scored, ["version"]).select("version", "auc").collect())
-    assert dict(estimated_auc(scored, ["version"]).select("version", "auc_estimate").collect()) == pytest.approx(exact, abs=0.005)
+    assert dict(estimated_auc(scored, ["version"]).select("version", "auc_estimate").collect()) == pytest.approx(
+        exact, abs=0.005
+    )
 
     sides = users.where("churn = 0"), users.where("churn = 1"), ["crowded", "tied"]
     exact = dict(ks_tests(*sides).select("feature", "ks_stat").collect())
-    assert dict(estimated_ks(*sides, "churn").select("feature", "ks_estimate").collect()) == pytest.approx(exact, abs=0.01)
+    assert dict(estimated_ks(*sides, "churn").select("feature", "ks_estimate").collect()) == pytest.approx(
+        exact, abs=0.01
+    )

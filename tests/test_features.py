@@ -95,7 +95,12 @@ def test_windows_and_labels_worked_out_by_hand(spark):
 
 @pytest.mark.parametrize(
     ("last_day", "cutoff_day"),
-    [("2018-11-24", "2018-09-30"), ("2018-11-30", "2018-10-31"), ("2024-02-29", "2024-01-31"), ("2025-01-01", "2024-11-30")],
+    [
+        ("2018-11-24", "2018-09-30"),
+        ("2018-11-30", "2018-10-31"),
+        ("2024-02-29", "2024-01-31"),
+        ("2025-01-01", "2024-11-30"),
+    ],
 )
 def test_month_cutoff(spark, last_day, cutoff_day):
     assert str(spark.range(1).select(month_cutoff_day(F.lit(last_day).cast("date"))).first()[0]) == cutoff_day
@@ -117,6 +122,11 @@ def test_labelling_warns_and_reports(spark, tmp_path, caplog):
     assert "1 users as churned and 2 as retained" in caplog.text
 
 
+def test_labels_can_take_the_features_cutoff(spark, tmp_path):
+    paths = write(tmp_path, "activity_log", SMALL_LOG), str(tmp_path / "labels")
+    assert dict(jobs.label_users(spark, *paths, cutoff=date(2018, 11, 1)).collect()) == {"A": 1, "B": 1, "C": 0}
+
+
 def test_a_log_without_times(spark, tmp_path):
     log_path = write(tmp_path, "activity_log", [{"user_id": "timeless"}])
     assert jobs.build_features(spark, log_path, str(tmp_path / "features")).count() == 0

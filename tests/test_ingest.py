@@ -10,7 +10,6 @@ from pyspark.errors import AnalysisException
 from ebbwatch.jobs import ingest
 from ebbwatch.operators.json_events import clean_json_events, parse_lines, parse_requests
 from ebbwatch.operators.predictions import logged_features
-from ebbwatch.sources.event_files import lines_from_records
 from ebbwatch.sources.tables import small_table
 from tests.odd_tables import odd_events, write
 from tests.support import Stopped, assert_same_rows, by_key, stop_after
@@ -56,13 +55,13 @@ def test_of_equal_keys_the_last_counts(spark):
     assert (event.user_id, event.ts, event.page, event.song) == ("b", 2, None, None)
 
 
-def test_records_load_like_json(spark):
-    lines = lines_from_records(spark, [{"userId": 5, "length": float("nan"), "status": "200"}, {"userId": None}])
-    assert [(row.user_id, row.length, row.status) for row in clean_json_events(parse_lines(lines)).collect()] == [
-        ("5", None, 200)
-    ]
+def test_records_and_tables_load_like_json(spark):
+    records = [{"userId": 5, "length": float("nan"), "status": "200"}, {"userId": None, "length": 1.0, "status": ""}]
+    for source in (records, spark.createDataFrame(records)):
+        [event] = ingest.events_from(spark, source).collect()
+        assert (event.user_id, event.length, event.status) == ("5", None, 200)
     with pytest.raises(TypeError):
-        lines_from_records(spark, ["not an event"])
+        ingest.events_from(spark, ["not an event"])
 
 
 def _damaged(texts, count=3000):
@@ -90,15 +89,17 @@ def _object_count(value):
 def test_lines_are_judged_like_a_strict_parser_would(spark):
     texts = set(_damaged(['{"a":"b","c":[1,{"d":null}]}', '[{"a":1.5},{"b":{"c":"]"}}]', "[]"]))
     parsed = parse_lines(small_table(spark, ({"id": t, "line": t} for t in texts), {"id": "string", "line": "string"}))
-    for row in parsed.selectExpr("id", "array_size(objects) as found").collect():
+    for row in parsed.selectExpr("id", "array_size(events) as found").collect():
         value = _strictly_parsed(row.id)
         assert row.found == _object_count([value] if isinstance(value, dict) else value), row.id
 
 
 def test_requests_are_judged_like_a_strict_parser_would(spark):
     texts = set(_damaged(['{"logs":[{"a":"b"},{"c":[1]}]}', '{"x":["y",{"z":0}],"logs":[{}],"w":"v"}']))
-    parsed = parse_requests(small_table(spark, ({"id": t, "body": t} for t in texts), {"id": "string", "body": "string"}))
-    for row in parsed.selectExpr("id", "array_size(objects) as found").collect():
+    parsed = parse_requests(
+        small_table(spark, ({"id": t, "body": t} for t in texts), {"id": "string", "body": "string"})
+    )
+    for row in parsed.selectExpr("id", "array_size(events) as found").collect():
         value = _strictly_parsed(row.id)
         assert row.found == _object_count(value.get("logs") if isinstance(value, dict) else None), row.id
 

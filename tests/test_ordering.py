@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators.distributions import distribution, summarise
 from ebbwatch.operators.ordering import count_copies, expand_copies, number_events, number_rows, running_totals
-from ebbwatch.plans.ingestion import events_in
 from ebbwatch.plans.ingestion_sql import ORDER_EVENTS
+from ebbwatch.plans.inputs import events_in
 from ebbwatch.sources.tables import small_table
 from tests.support import assert_same_rows, by_key, records, sql_result
 
@@ -53,13 +53,18 @@ def test_heavy_users_are_numbered_range_by_range(spark, odd_dir, many_partitions
 
 
 def test_copies_come_back_in_chunks(spark):
-    table = small_table(spark, [{"value": value} for value in ["once"] + ["five"] * 5 + [None] * 23], {"value": "string"})
+    table = small_table(
+        spark, [{"value": value} for value in ["once"] + ["five"] * 5 + [None] * 23], {"value": "string"}
+    )
     expanded = by_key(expand_copies(count_copies(table), chunk=5), "value", "copy_no")
     assert set(expanded) == {("once", 1), *(("five", n) for n in range(1, 6)), *((None, n) for n in range(1, 24))}
 
 
+SAMPLE = st.lists(st.sampled_from([0.1, 7.0]) | st.floats(-1e6, 1e6), min_size=1, max_size=20)
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from([0.1, 7.0]) | st.floats(-1e6, 1e6), min_size=1, max_size=20), min_size=15, max_size=25))
+@given(st.lists(SAMPLE, min_size=15, max_size=25))
 def test_summaries_match_numpy(spark, samples):
     cells = [{"group": group, "value": value} for group, sample in enumerate(samples) for value in sample]
     values = small_table(spark, cells, {"group": "bigint", "value": "double"})
@@ -67,4 +72,6 @@ def test_summaries_match_numpy(spark, samples):
         sample = samples[group]
         found = [row[name] for name in ("min_value", "q1", "q2", "q3", "max_value", "mean", "std")]
         spread = np.std(sample, ddof=1) if len(sample) > 1 else None
-        assert found == pytest.approx([*np.quantile(sample, [0, 0.25, 0.5, 0.75, 1]), np.mean(sample), spread], abs=1e-8)
+        assert found == pytest.approx(
+            [*np.quantile(sample, [0, 0.25, 0.5, 0.75, 1]), np.mean(sample), spread], abs=1e-8
+        )

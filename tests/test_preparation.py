@@ -11,6 +11,7 @@ from ebbwatch.ml.splitting import holdout_sizes, stratified_folds, stratified_sp
 from ebbwatch.ml.training import Trainer
 from ebbwatch.operators import joins
 from ebbwatch.plans import preparation, preparation_sql
+from ebbwatch.plans.inputs import labelled_in
 from ebbwatch.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, by_key, dense_inputs, records, sql_result
 
@@ -66,7 +67,9 @@ def _ranked_others(points, user):
 
 
 def _point_table(spark, points, labels=None):
-    rows = [{"user_id": user, "churn": (labels or {}).get(user), "point": list(point)} for user, point in points.items()]
+    rows = [
+        {"user_id": user, "churn": (labels or {}).get(user), "point": list(point)} for user, point in points.items()
+    ]
     return small_table(spark, rows, {"user_id": "string", "churn": "bigint", "point": "array<double>"})
 
 
@@ -78,14 +81,19 @@ def _assert_exact(neighbours, points):
 
 def test_neighbours_are_exact_with_ties_copies_outliers_and_small_tiles(spark):
     rng = np.random.default_rng(0)
-    cloud = [*rng.normal(size=(250, 3)), *rng.integers(0, 4, (150, 3)).astype(float), *np.zeros((200, 3)), np.full(3, 1e4)]
+    cloud = [
+        *rng.normal(size=(250, 3)),
+        *rng.integers(0, 4, (150, 3)).astype(float),
+        *np.zeros((200, 3)),
+        np.full(3, 1e4),
+    ]
     points = {f"u{number}": point for number, point in enumerate(cloud)}
     _assert_exact(nearest_neighbours(_point_table(spark, points), tile_rows=32), points)
 
 
-@pytest.mark.parametrize("values", [[], [1.0], [1.0, 1.0], [0.0, 1.0, 9.0]])
+@pytest.mark.parametrize("values", [[], [1.0], [1.0] * 9, [0.0, 1.0, 9.0]])
 def test_few_points_are_all_neighbours(spark, values):
-    points = {f"u{number}": np.array([value]) for number, value in enumerate(values)}
+    points = {f"u{number}": np.full(40, value) for number, value in enumerate(values)}
     _assert_exact(nearest_neighbours(_point_table(spark, points)), points)
 
 
@@ -109,13 +117,15 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, sample_dir, chur
     assert Counter(row["user_id"] for row in rows) == dict.fromkeys(churners, 5)
     fifth = {user: _ranked_others(churners, user)[-1][0] for user in churners}
     for row in rows:
-        assert row["distance"] == pytest.approx(np.linalg.norm(churners[row["user_id"]] - churners[row["neighbour_id"]]))
+        assert row["distance"] == pytest.approx(
+            np.linalg.norm(churners[row["user_id"]] - churners[row["neighbour_id"]])
+        )
     assert np.mean([row["distance"] <= fifth[row["user_id"]] + 1e-8 for row in rows]) >= 0.9
 
 
 def test_synthetic_rows_lie_between_neighbours(spark, sample_dir, churners):
     rows = by_key(preparation.smote_oversample(spark, sample_dir), "synthetic_no")
-    labelled = preparation.labelled_in(spark, sample_dir).count()
+    labelled = labelled_in(spark, sample_dir).count()
     assert sorted(rows) == list(range(1, labelled - 2 * len(churners) + 1))
     nearest = {user: {other for _, other in _ranked_others(churners, user)} for user in churners}
     for row in rows.values():

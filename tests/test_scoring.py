@@ -20,7 +20,9 @@ def _assert_logs(logged, scored):
     """The log row holds the score, and JSON that gives the features back."""
     usable = {name: None if isinstance(v := scored[name], float) and not math.isfinite(v) else v for name in FEATURES}
     assert json.loads(logged["features_json"]) == pytest.approx(usable)
-    assert (logged["churn_probability"], logged["churn_label"]) == pytest.approx((scored["churn_proba"], scored["churn_pred"]))
+    assert (logged["churn_probability"], logged["churn_label"]) == pytest.approx(
+        (scored["churn_proba"], scored["churn_pred"])
+    )
     model = [logged[name] for name in ("model_name", "model_stage", "model_version", "model_uri", "raw_payload_json")]
     assert model == ["churn_model", "Production", "", "models:/churn_model/Production", None]
 
@@ -52,9 +54,14 @@ def test_a_retried_batch_adds_only_what_is_missing(spark, tmp_path):
     for users, day in (("a", "2025-01-01"), ("ab", "2025-01-01"), ("ab", "2025-01-03")):
         features = write(tmp_path, "feature_snapshot", [{"user_id": user} for user in users], users + day)
         scoring.log_scores(spark, features, scores, log_path, "request", utc(day))
-    logged = [(row["user_id"], row["churn_label"], row["timestamp_utc"].day) for row in records(read_predictions(spark, log_path))]
+    logged = [
+        (row["user_id"], row["churn_label"], row["timestamp_utc"].day)
+        for row in records(read_predictions(spark, log_path))
+    ]
     assert sorted(logged) == [("a", 1, 1), ("b", None, 1)]
-    assert ">= 2025-01-02" in plan_of(read_predictions(spark, log_path, since=utc("2025-01-02"))).split("PartitionFilters")[1]
+    assert ">= 2025-01-02" in plan_of(read_predictions(spark, log_path, since=utc("2025-01-02"))).split(
+        "PartitionFilters"
+    )[1]
 
 
 def test_scores_must_have_their_columns(spark):
@@ -93,7 +100,9 @@ def _scored(spark, labels, **versions):
         for name, scores in versions.items()
         for user, (label, score) in enumerate(zip(labels, scores))
     ]
-    return small_table(spark, rows, {"user_id": "string", "version": "bigint", "churn": "bigint", "churn_proba": "double"})
+    return small_table(
+        spark, rows, {"user_id": "string", "version": "bigint", "churn": "bigint", "churn_proba": "double"}
+    )
 
 
 def test_metrics_worked_out_by_hand(spark):

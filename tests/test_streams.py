@@ -38,14 +38,18 @@ def _feed_with_a_stop(odd_dir, table, folder, run):
 )
 def test_upserting_streams_resume(spark, odd_dir, tmp_path, monkeypatch, table, stream, result, statement):
     stop_after(monkeypatch, KeyedTable, "upsert")
-    _feed_with_a_stop(odd_dir, table, tmp_path / "in", lambda: stream(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+    _feed_with_a_stop(
+        odd_dir, table, tmp_path / "in", lambda: stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    )
     assert_same_rows(result(spark, str(tmp_path / "out")).read(), sql_result(odd_dir, statement))
 
 
 def test_category_drift_resumes(spark, odd_dir, tmp_path, monkeypatch):
     paths = str(tmp_path / "in"), f"{odd_dir}/feature_snapshot.parquet", str(tmp_path / "out")
     stop_after(monkeypatch, KeyedTable, "upsert")
-    _feed_with_a_stop(odd_dir, "prediction_log", tmp_path / "in", lambda: predictions.stream_category_drift(spark, *paths))
+    _feed_with_a_stop(
+        odd_dir, "prediction_log", tmp_path / "in", lambda: predictions.stream_category_drift(spark, *paths)
+    )
     table = predictions.category_drift_table(spark, paths[2])
     assert_same_rows(table.read(), sql_result(odd_dir, streams_sql.STREAM_CATEGORY_DRIFT))
 

@@ -19,7 +19,17 @@ from ebbwatch.schema import DRIFT_REPORT_TYPES
 from ebbwatch.sources.drift_reports import write_reports
 from ebbwatch.sources.tables import read_table, small_table
 from tests.odd_tables import write
-from tests.support import Stopped, assert_same_rows, by_key, dense_inputs, pairwise_auc, records, sql_result, stop_after, utc
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    by_key,
+    dense_inputs,
+    pairwise_auc,
+    records,
+    sql_result,
+    stop_after,
+    utc,
+)
 
 
 def _small(recipe, **settings):
@@ -46,7 +56,9 @@ def _aliases(models):
 
 def test_training_leaves_runs_models_reports_and_a_baseline(spark, sample_dir, tmp_path):
     store, baseline, best = (str(tmp_path / name) for name in ("store", "baseline", "best"))
-    result = jobs.train_best_model(spark, *_sources(sample_dir), store, baseline, best, recipes=[FOREST, LOGISTIC, BOOSTING])
+    result = jobs.train_best_model(
+        spark, *_sources(sample_dir), store, baseline, best, recipes=[FOREST, LOGISTIC, BOOSTING]
+    )
     rows = sorted(records(result), key=lambda row: (-row["test_accuracy"], row["model_name"]))
     assert [row["is_best"] for row in rows] == [True, False, False]
     assert all(row["test_auc"] > 0.65 for row in rows)
@@ -127,7 +139,9 @@ def test_logistic_coefficients_reach_the_minimum_that_newton_finds(spark, sample
 def test_the_whole_chain_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     cutoff, day = utc("1970-01-11"), 86_400_000
     visits = [(user, at) for user in range(40) for at in ((1, 2) if user < 15 else (1, 9, 14))]
-    log_path = write(tmp_path, "activity_log", [{"user_id": str(u), "ts": at * day, "session_id": at} for u, at in visits])
+    log_path = write(
+        tmp_path, "activity_log", [{"user_id": str(u), "ts": at * day, "session_id": at} for u, at in visits]
+    )
     paths = log_path, str(tmp_path / "stages"), str(tmp_path / "store")
 
     stop_after(monkeypatch, ModelStore, "register")
@@ -148,7 +162,12 @@ def drifted(spark, tmp_path):
     rng = random.Random(6)
     idle_days = [rng.randrange(20) for _ in range(90)]
     logged = [
-        {"request_id": "r", "user_id": str(user), "churn_label": int(days > 12), "features_json": f'{{"recency_days":{days}}}'}
+        {
+            "request_id": "r",
+            "user_id": str(user),
+            "churn_label": int(days > 12),
+            "features_json": f'{{"recency_days":{days}}}',
+        }
         for user, days in enumerate(idle_days)
     ]
     report = [{"report_ts": utc("2025-01-01"), "feature": name, "status": "drift"} for name in "abc"]
@@ -178,8 +197,12 @@ def test_retraining_promotes_a_winner_once(spark, odd_dir, tmp_path, drifted, mo
 
 def test_retraining_on_true_labels_keeps_production_without_a_clear_win(spark, odd_dir, tmp_path, drifted):
     models = ModelStore(spark, odd_dir).copy_to(str(tmp_path / "store"))
-    labels = write(tmp_path, "churn_labels", [{"user_id": str(user), "churn": int(user < 20)} for user in range(11, 61)])
-    outcome = retraining.retrain_on_drift(spark, *drifted, models.root, labels, min_gain=0.5, recipes=[BOOSTING]).first()
+    labels = write(
+        tmp_path, "churn_labels", [{"user_id": str(user), "churn": int(user < 20)} for user in range(11, 61)]
+    )
+    outcome = retraining.retrain_on_drift(
+        spark, *drifted, models.root, labels, min_gain=0.5, recipes=[BOOSTING]
+    ).first()
     assert (outcome.train_rows, outcome.test_rows, outcome.promoted) == (40, 10, False)
     assert _aliases(models) == {1: "production", 2: "production", 3: "Production", 4: None}
 
