@@ -13,7 +13,7 @@ from ebbwatch.operators.json_events import bad_lines, clean_json_events, parse_l
 from ebbwatch.schema import ACTIVITY_LOG_TYPES
 from ebbwatch.sources.event_files import lines_from_records, read_lines, read_whole_files
 from ebbwatch.sources.event_table import add_deliveries, store_events
-from ebbwatch.sources.storage import exists
+from ebbwatch.sources.storage import cached, exists
 from ebbwatch.sources.tables import append_rows, small_table, write_table
 
 log = logging.getLogger(__name__)
@@ -58,17 +58,19 @@ def ingest_json(spark: SparkSession, input_path: str, events_path: str, quaranti
     A line holds one event or an array of them. A file may also be one array spread over many lines;
     such a file can't be split, so it is read again in one piece.
     """
-    lines = parse_lines(read_lines(spark, input_path)).persist()
-    try:
-        parsed = lines
-        if suspects := _possible_array_files(lines):
-            documents = parse_lines(read_whole_files(spark, suspects)).where("is_read")
-            confirmed = [row.file_path for row in documents.select("file_path").collect()]
-            parsed = lines.where(~F.col("file_path").isin(confirmed)).unionByName(documents, allowMissingColumns=True)
+
+    def save(parsed: DataFrame) -> DataFrame:
         write_table(bad_lines(parsed).hint("rebalance"), quarantine_path)
         return store_events(clean_json_events(parsed, ["file_name"]), events_path)
-    finally:
-        lines.unpersist()
+
+    with cached(parse_lines(read_lines(spark, input_path))) as lines:
+        suspects = _possible_array_files(lines)
+        if not suspects:
+            return save(lines)
+        with cached(parse_lines(read_whole_files(spark, suspects))) as files:
+            arrays = files.where("is_read")
+            other_lines = lines.drop("position").join(F.broadcast(arrays.select("file_path")), "file_path", "left_anti")
+            return save(other_lines.unionByName(arrays))
 
 
 def merge_loads(

@@ -14,6 +14,7 @@ from ebbwatch.operators.json_events import clean_json_events, parse_requests, re
 from ebbwatch.operators.predictions import ServedModel, attach_scores, prediction_rows
 from ebbwatch.schema import REQUEST_TYPES, ddl
 from ebbwatch.sources.prediction_log import append_predictions
+from ebbwatch.sources.storage import cached
 from ebbwatch.sources.tables import spread, store, write_table
 
 
@@ -68,11 +69,9 @@ def score_requests(
     The answers replace the table at ``scores_path``, and malformed requests the one at ``rejected_path``.
     """
     model = ModelStore(spark, store_path).load(PRODUCTION)
-    parsed = parse_requests(spread(spark.read.schema(ddl(REQUEST_TYPES)).parquet(requests_path))).persist()
-    try:
+    requests = spread(spark.read.schema(ddl(REQUEST_TYPES)).parquet(requests_path))
+    with cached(parse_requests(requests)) as parsed:
         write_table(rejected_requests(parsed).hint("rebalance"), rejected_path)
         scored = store(score_parsed_requests(parsed, model), scores_path)
-    finally:
-        parsed.unpersist()
     log_request_scores(scored, predictions_path)
     return scored

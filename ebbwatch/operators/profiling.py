@@ -167,7 +167,7 @@ def missing_patterns(table: DataFrame) -> DataFrame:
 def _cramers_v(coded: DataFrame, names: Sequence[str]) -> DataFrame:
     """Cramér's V of each pair of ``names``, from rows of ``codes`` that occur ``row_count`` times."""
     cells = (
-        coded.select("codes", "row_count", F.posexplode("codes").alias("right", "b"))
+        coded.select("codes", "row_count", F.posexplode_outer("codes").alias("right", "b"))
         .select("right", "b", "row_count", F.posexplode(F.slice("codes", 1, F.col("right"))).alias("left", "a"))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .groupBy("left", "right", "a", "b")
@@ -207,9 +207,8 @@ def associations(table: DataFrame, statistics: DataFrame) -> DataFrame:
     names = [name for name in table.columns if name in numeric or name in categorical]
 
     plain = _times_as_numbers(table)
-    codes = [_code(by_name[name]).cast("string").alias(f"code_{at}") for at, name in enumerate(names)]
-    distinct = plain.groupBy(*codes).agg(F.count("*").alias("row_count"))
-    coded = distinct.select(F.array(*distinct.columns[:-1]).cast("array<string>").alias("codes"), "row_count")
+    codes = F.array(*(_code(by_name[name]).cast("string") for name in names)).cast("array<string>")
+    coded = plain.groupBy(codes.alias("codes")).agg(F.count("*").alias("row_count"))
     mixed = _cramers_v(coded, names).where(~(F.col("column_name").isin(numeric) & F.col("other_column").isin(numeric)))
 
     order = F.lit(numeric).cast("array<string>")

@@ -142,10 +142,11 @@ def correlations(features: DataFrame, columns: Sequence[str] | None = None) -> D
     """Pearson's coefficient for every ordered pair of numeric features, on the rows where both have a value."""
     numeric = feature_roles(features).numeric if columns is None else list(columns)
     a, b, left, right = F.col("a"), F.col("b"), F.col("left"), F.col("right")
-    # Each row feeds one running sum per pair of columns, so only those sums are shuffled.
+    # Each row feeds one running sum per pair of columns, so only those sums are shuffled. The outer
+    # explode keeps Spark from inferring a filter on the whole row, which can take exponential time to plan.
     cells = (
         features.select(F.transform(values_array(numeric, "double"), finite).alias("row"))
-        .select("row", F.posexplode("row").alias("left", "a"))
+        .select("row", F.posexplode_outer("row").alias("left", "a"))
         .select(left, a, F.posexplode(F.slice("row", 1, left + 1)).alias("right", "b"))
         .where(a.isNotNull() & b.isNotNull())
     )

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM doesn't compile longer methods; Spark then does better with its piecewise generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of a stream generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark drops a checkpoint's files once no DataFrame points at them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time spent building wide plans.

@@ -13,6 +13,7 @@ from ebbwatch.schema import EVENT_TYPES, ddl
 from ebbwatch.sources.event_files import LINE_SCHEMA, named_lines
 from ebbwatch.sources.event_table import add_deliveries
 from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources.storage import cached
 from ebbwatch.sources.tables import replace_partitions
 from ebbwatch.streaming.runner import keep_table_current, run_batches, watch_folder
 
@@ -28,13 +29,10 @@ def stream_json(
     """Append the events of arriving JSON files to the clean event table, and set unreadable lines aside."""
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        parsed, batch = parse_lines(lines.drop("file_path")).persist(), F.lit(batch_id)
-        try:
-            replace_partitions(bad_lines(parsed).withColumn("batch_id", batch), quarantine_path, ["batch_id"])
-            events = clean_json_events(parsed, ["file_name"]).withColumn("batch_id", batch)
-            add_deliveries(events, events_path, "batch_id")
-        finally:
-            parsed.unpersist()
+        with cached(parse_lines(lines.drop("file_path"))) as parsed:
+            batch = F.lit(batch_id).alias("batch_id")
+            replace_partitions(bad_lines(parsed).select("*", batch), quarantine_path, ["batch_id"])
+            add_deliveries(clean_json_events(parsed, ["file_name"]).select("*", batch), events_path, "batch_id")
 
     arriving = watch_folder(spark, input_path, "text", LINE_SCHEMA, max_files)
     run_batches(named_lines(arriving), append, events_path, follow)

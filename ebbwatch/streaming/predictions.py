@@ -21,7 +21,7 @@ from ebbwatch.operators.json_events import parse_requests, rejected_requests
 from ebbwatch.operators.predictions import ServedModel, latest_predictions, logged_features
 from ebbwatch.schema import PREDICTION_LOG_TYPES, REQUEST_TYPES, ddl
 from ebbwatch.sources.keyed_table import KeyedTable
-from ebbwatch.sources.storage import materialise
+from ebbwatch.sources.storage import cached, materialise
 from ebbwatch.sources.tables import replace_partitions
 from ebbwatch.streaming.runner import keep_table_current, run_batches, watch_folder
 
@@ -42,13 +42,10 @@ def stream_requests(
     model = ModelStore(spark, store_path).load(PRODUCTION)
 
     def score(requests: DataFrame, batch_id: int) -> None:
-        parsed = parse_requests(requests).persist()
-        try:
+        with cached(parse_requests(requests)) as parsed:
             rejected = rejected_requests(parsed).withColumn("batch_id", F.lit(batch_id))
             replace_partitions(rejected, rejected_path, ["batch_id"])
             log_request_scores(score_parsed_requests(parsed, model), predictions_path)
-        finally:
-            parsed.unpersist()
 
     arriving = watch_folder(spark, input_path, "parquet", ddl(REQUEST_TYPES), max_files)
     run_batches(arriving, score, predictions_path, follow)

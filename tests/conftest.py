@@ -7,6 +7,7 @@ import pytest
 
 from ebbwatch.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import small_partitions
 
 
 @pytest.fixture(scope="session")
@@ -26,10 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep Spark from merging small shuffles into one task, so that tiny inputs are divided like large ones."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with small_partitions(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

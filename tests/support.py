@@ -4,7 +4,7 @@ import contextlib
 import io
 import itertools
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -88,6 +88,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differences, f"{differences} in {found}"
 
 
+@contextlib.contextmanager
+def small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging small shuffles into one task, so that tiny inputs are divided like large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:

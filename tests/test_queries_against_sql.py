@@ -2,11 +2,12 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ebbwatch import plans
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, small_partitions, sql_result
 
 
 def _queries_with_sql():
@@ -17,20 +18,29 @@ def _queries_with_sql():
             for name, query in vars(queries).items():
                 is_query = getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_")
                 if is_query and name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
+                    yield name, (query, statements[name.upper()])
 
 
-QUERIES = list(_queries_with_sql())
+QUERIES = dict(_queries_with_sql())
 
 
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_on_odd_rows(spark, odd_dir, many_partitions, query, statement):
-    expected = sql_result(odd_dir, statement)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_dir), expected)
+@pytest.fixture(scope="module", params=["odd_dir", pytest.param("sample_dir", marks=pytest.mark.full_size)])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The outcome of each selected query. They run side by side, as each alone mostly waits for Spark to plan."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with small_partitions(spark), ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name][0]) for name in selected
+        }
 
-@pytest.mark.full_size
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_on_sample_tables(spark, sample_dir, query, statement):
-    assert_same_rows(query(spark, sample_dir), sql_result(sample_dir, statement))
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(results, data_dir, name):
+    expected = sql_result(data_dir, QUERIES[name][1])
+    assert expected.num_rows > 0
+    assert_same_rows(results[name].result(), expected)
