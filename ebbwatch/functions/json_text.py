@@ -1,15 +1,20 @@
 """Strict JSON reading with Spark's own parser: a text counts only if all of it is one document."""
 
-from collections.abc import Callable
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.binding import evaluate_once
+from ebbwatch.functions.text import WHITE_SPACE
 
-_OBJECTS = "array<map<string, string>>"
 _END_KEY = "end of document"
 
+# White space as a JSON string may spell it: as itself unless it is a control character, or as an escape.
+_PLAIN_SPACES = "".join(space for space in WHITE_SPACE if space >= " ")
+_ESCAPED_SPACES = "|".join(f"{ord(space):04x}" for space in WHITE_SPACE)
+_SPACE = rf"(?:[{_PLAIN_SPACES}]|\\(?:[tnrf]|u(?i:{_ESCAPED_SPACES})))"
+
 
 def parse_document(text: Column, data_type: str, allow_nan: bool = False) -> Column:
     """``text`` as a value of ``data_type``; null unless it is exactly one complete document of that shape.
@@ -25,38 +30,45 @@ def parse_document(text: Column, data_type: str, allow_nan: bool = False) -> Col
     )
 
 
+def trim_keys(text: Column, but: str = "") -> Column:
+    """JSON ``text`` without white space around its one-word keys, so that a declared schema finds them.
+
+    Values are safe: inside a string every quote follows a backslash, which no key ends with here.
+    """
+    word = rf"(?!{re.escape(but)}\b)\w++" if but else r"\w++"
+    return F.regexp_replace(text, rf'"(?!\w*+"){_SPACE}*+({word}){_SPACE}*+"(?=\s*+:)', '"$1"')
+
+
 def _only_objects(items: Column) -> Column:
     return F.forall(items, lambda item: item.isNotNull())
 
 
-def parse_objects(text: Column) -> Column:
-    """One object, or an array of nothing but objects, as an array of maps from key to text; else null."""
+def parse_objects(text: Column, object_type: str) -> Column:
+    """One object, or an array of nothing but objects, as an array of ``object_type``; else null."""
     is_single = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     as_array = F.when(is_single, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     return evaluate_once(
-        parse_document(as_array, _OBJECTS),
+        parse_document(trim_keys(as_array), f"array<{object_type}>"),
         lambda items: F.when(_only_objects(items) & (~is_single | (F.size(items) == 1)), items),
     )
 
 
-def parse_objects_under(text: Column, key: str) -> Column:
-    """The array of nothing but objects that the object ``text`` holds under ``key``; else null."""
-    items = parse_document(text, f"struct<`{key}`: {_OBJECTS}>")[key]
+def parse_objects_under(text: Column, key: str, object_type: str) -> Column:
+    """The array of nothing but objects that the object ``text`` holds under exactly ``key``; else null."""
+    items = parse_document(trim_keys(text, but=key), f"struct<`{key}`: array<{object_type}>>")[key]
     return evaluate_once(items, lambda found: F.when(_only_objects(found), found))
 
 
-def rekeyed(fields: Column, rename: Callable[[Column], Column]) -> Column:
-    """A parsed object with ``rename`` applied to its keys. Of keys that are equal afterwards, the last counts."""
+def last_of_equal_keys(fields: Column) -> Column:
+    """An object that was parsed as a map, with only the last entry of each key."""
     keys, values = F.map_keys(fields), F.map_values(fields)
 
-    def rebuilt(names: Column) -> Column:
-        def last_value(name: Column) -> Column:
-            return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
-
-        unique = F.array_distinct(names)
-        return F.when(unique == keys, fields).otherwise(F.map_from_arrays(unique, F.transform(unique, last_value)))
+    def last_value(key: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
 
-    return evaluate_once(F.transform(keys, rename), rebuilt)
+    unique = F.array_distinct(keys)
+    thinned = F.map_from_arrays(unique, F.transform(unique, last_value))
+    return F.when(F.size(unique) == F.size(keys), fields).otherwise(thinned)
 
 
 def json_string(value: Column) -> Column:

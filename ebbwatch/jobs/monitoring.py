@@ -104,6 +104,6 @@ def profile_log(spark: SparkSession, log_path: str, profile_path: str) -> DataFr
 
 def report_log_quality(spark: SparkSession, log_path: str, report_path: str) -> DataFrame:
     """Replace the quality report: alerts, associations between columns, missing-value patterns and text statistics."""
-    # The report reads the events six times, so they are cleaned only once.
+    # The report reads the events several times, so they are cleaned only once.
     events = store(profiled_events(spark, log_path), new_workspace(spark, "profiled-events"))
     return store(quality_report(events), report_path)

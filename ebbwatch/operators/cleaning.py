@@ -1,6 +1,7 @@
 """From raw events to the clean log. Each row is cleaned on its own, so nothing is shuffled."""
 
 from collections.abc import Mapping
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ebbwatch.schema import EVENT_TYPES, JSON_KEYS
 TRIMMED_COLUMNS = ["user_id", "page", "auth", "level", "gender", "artist", "song", "location", "user_agent"]
 
 
+@cache
 def _typed(name: str, found: str | None, wanted: str) -> Column:
     if found is None:
         return F.lit(None).cast(wanted)
@@ -29,6 +31,8 @@ def conform(raw: DataFrame, types: Mapping[str, str] = EVENT_TYPES) -> DataFrame
     Names are trimmed and may use the JSON spelling (``userId``). Absent columns and values that
     don't parse become typed nulls.
     """
+    if raw.dtypes[: len(types)] == list(types.items()) and all(name == name.strip() for name in raw.columns):
+        return raw
     columns_by_key = {key: name for name, key in JSON_KEYS.items()}
     names = [name.strip() for name in raw.columns]
     named = raw.toDF(*(name if columns_by_key.get(name, name) in names else columns_by_key[name] for name in names))
@@ -37,11 +41,9 @@ def conform(raw: DataFrame, types: Mapping[str, str] = EVENT_TYPES) -> DataFrame
     return named.withColumns(fixes).select(*types, *(f"`{name}`" for name in found if name not in types))
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """Drop events without a user, tidy the text and add times, agent classes and places.
-
-    Repeated rows stay, because the log has no event key. Cleaning the result again changes nothing.
-    """
+@cache
+def _cleaning_steps() -> list[dict[str, Column]]:
+    """The columns to set, step by step. They are built once, as a stream asks for them with every batch."""
     tidy = {name: trimmed(F.col(name)) for name in TRIMMED_COLUMNS}
     tidy.update(level=F.lower(tidy["level"]), gender=F.upper(tidy["gender"]), length=finite(F.col("length")))
     agent, location, area, in_usa = F.col("user_agent"), F.col("location"), F.col("_area"), F.col("_in_usa")
@@ -54,12 +56,14 @@ def clean_events(raw: DataFrame) -> DataFrame:
         "city": location_piece(location, 0),
         "_area": location_piece(location, 1),
     }
-    return (
-        conform(raw)
-        .where(has_content(F.col("user_id")))
-        .withColumns(tidy)
-        .withColumns(derived)
-        .withColumn("_in_usa", is_us_region(area))
-        .withColumns({"region": F.when(in_usa, area), "country": F.when(in_usa, "USA").otherwise(area)})
-        .drop("_area", "_in_usa")
-    )
+    places = {"region": F.when(in_usa, area), "country": F.when(in_usa, "USA").otherwise(area)}
+    return [tidy, derived, {"_in_usa": is_us_region(area)}, places]
+
+
+def clean_events(raw: DataFrame) -> DataFrame:
+    """Drop events without a user, tidy the text and add times, agent classes and places.
+
+    Repeated rows stay, because the log has no event key. Cleaning the result again changes nothing.
+    """
+    with_user = conform(raw).where(has_content(F.col("user_id")))
+    return reduce(DataFrame.withColumns, _cleaning_steps(), with_user).drop("_area", "_in_usa")

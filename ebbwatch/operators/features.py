@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import ratio_or_zero
 from ebbwatch.functions.times import DAY_MICROS, epoch_day, utc_date, utc_hour, utc_month, whole_days
+from ebbwatch.operators.columns import text_values
 from ebbwatch.operators.history import History
-from ebbwatch.operators.levels import level_stretch, paid_days, paid_time
+from ebbwatch.operators.levels import join_stretches, level_stretch, paid_days, paid_time
 from ebbwatch.operators.sessions import build_sessions, play_time_minutes, weekly_sessions
 from ebbwatch.schema import FEATURE_BLOCKS, FEATURES
 
@@ -23,6 +24,7 @@ NIGHT_START_HOUR, NIGHT_END_HOUR = 20, 6
 # Account age groups with the tenure, in days, at which each begins.
 AGE_GROUPS = {"<1m": 0, "1–3m": 30, "3–6m": 90, "6–12m": 180, "1y+": 365}
 USUAL_ATTRIBUTES = ["gender", "region", "device"]
+CONTENT_COLUMNS = ["page", "song", "artist"]
 _SATURDAY = 5
 
 
@@ -57,40 +59,44 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
 def unique_content(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the exact numbers of distinct pages, song titles and artists."""
-    return events.groupBy(*keys).agg(
-        *(F.count_distinct(name).alias(f"unique_{name}s") for name in ("page", "song", "artist"))
-    )
+    return events.groupBy(*keys).agg(*(F.count_distinct(name).alias(f"unique_{name}s") for name in CONTENT_COLUMNS))
 
 
 def _activity(history: History) -> DataFrame:
-    """What follows from plain sums and extremes over a user's events."""
-    totals = history.events.groupBy(*history.keys).agg(
-        F.min("registration_dt").alias("signup"),
-        F.max("ts_dt").alias("last_event"),
-        # One number per calendar day, however many events there are.
-        F.sort_array(F.collect_set(epoch_day(F.col("ts_dt")))).alias("days"),
-        F.count_if(is_play()).alias("plays"),
-        play_time_minutes().alias("total_play_time_min"),
-        paid_days(F.min(paid_time()), F.max(paid_time())).alias("time_as_paid_days"),
+    """What follows from sums and extremes of a user's events. They are taken per day first, which gives the gaps."""
+    keys, day, signup = history.keys, F.col("day"), F.min("signup")
+    days = (
+        history.in_each(history.events)
+        .groupBy(*keys, epoch_day(F.col("ts_dt")).alias("day"))
+        .agg(
+            F.min("registration_dt").alias("signup"),
+            F.max("ts_dt").alias("last_event"),
+            F.count_if(is_play()).alias("plays"),
+            play_time_minutes().alias("minutes"),
+            F.min(paid_time()).alias("first_paid"),
+            F.max(paid_time()).alias("last_paid"),
+        )
+        .withColumn("gap", day - F.lag(day).over(Window.partitionBy(*keys).orderBy(day)))
     )
-    signup, days, tenure = F.col("signup"), F.col("days"), F.col("tenure_days")
-    oldest_group_first = [F.when(tenure >= start, group) for group, start in reversed(AGE_GROUPS.items())]
-    return totals.withColumns(
-        {
-            "tenure_days": F.when(signup > history.cutoff, 0).otherwise(whole_days(signup, history.cutoff)),
-            "signup_cohort": utc_month(signup),
-            "recency_days": whole_days(F.col("last_event"), history.cutoff),
-            "active_days": F.size(days).cast("bigint"),
-            "longest_gap_days": F.array_max(F.transform(days, lambda day, at: day - F.get(days, at - 1))),
-        }
-    ).withColumn("account_age_group", F.coalesce(*oldest_group_first, F.lit("unknown")))
+    users = days.groupBy(*keys).agg(
+        F.when(signup > history.cutoff, 0).otherwise(whole_days(signup, history.cutoff)).alias("tenure_days"),
+        utc_month(signup).alias("signup_cohort"),
+        whole_days(F.max("last_event"), history.cutoff).alias("recency_days"),
+        F.count("*").alias("active_days"),
+        F.max("gap").alias("longest_gap_days"),
+        F.sum("plays").alias("plays"),
+        F.sum("minutes").alias("total_play_time_min"),
+        paid_days(F.min("first_paid"), F.max("last_paid")).alias("time_as_paid_days"),
+    )
+    oldest_first = [F.when(F.col("tenure_days") >= start, group) for group, start in reversed(AGE_GROUPS.items())]
+    return users.withColumn("account_age_group", F.coalesce(*oldest_first, F.lit("unknown")))
 
 
 def _session_habits(history: History) -> DataFrame:
     """What follows from a user's sessions. They are summed per week first; the window sees one row per week."""
     keys, start, length = history.keys, F.col("started_at"), F.col("session_len_min")
     weeks = weekly_sessions(
-        build_sessions(history.events, keys),
+        build_sessions(history.in_each(history.events), keys),
         keys,
         also=[
             *(F.count_if(is_within(start, n, history.cutoff)).alias(name) for name, n in FREQUENCY_WINDOWS.items()),
@@ -133,6 +139,28 @@ def _session_habits(history: History) -> DataFrame:
     )
 
 
+def _content(history: History) -> DataFrame:
+    """``unique_content`` per history. Across nested cutoffs, a value counts from the first one that knows it."""
+    if not history.nested_cutoffs:
+        return unique_content(history.events, history.keys)
+    values = text_values(history.events, CONTENT_COLUMNS, ["user_id", "since"])
+    firsts = values.groupBy("user_id", "feature", "category").agg(F.min("since").alias("since"))
+    counts = (
+        F.count(F.when(F.col("feature") == name, F.col("category"))).alias(
+            f"unique_{name}s"
+        ) for name in CONTENT_COLUMNS
+    )
+    return history.in_each(firsts).groupBy(*history.keys).agg(*counts)
+
+
+def _levels(history: History) -> DataFrame:
+    """``level_stretch`` per history. Across nested cutoffs, the stretches between them are joined."""
+    if not history.nested_cutoffs:
+        return level_stretch(history.events, history.keys)
+    between_cutoffs = level_stretch(history.events, ["user_id", "since"])
+    return join_stretches(history.in_each(between_cutoffs), history.keys, ["since"])
+
+
 def measure_against_span(users: DataFrame, first_day: Column, cutoff: Column) -> DataFrame:
     """Set the three features that depend on the observation span, and so on other users' events.
 
@@ -152,24 +180,21 @@ def measure_against_span(users: DataFrame, first_day: Column, cutoff: Column) ->
 
 def user_measures(history: History) -> DataFrame:
     """The features of every user in ``history``, with the ``active_days`` and ``span_days`` behind them."""
-    keys, events = history.keys, history.events
-    users = (
-        _activity(history)
-        .join(most_frequent(events, keys, USUAL_ATTRIBUTES), keys, "left")
-        .join(unique_content(events, keys), keys, "left")
-        .join(_session_habits(history), keys, "left")
-        .join(level_stretch(events, keys), keys, "left")
-        .withColumns(
-            {
-                "current_level": F.col("last_level"),
-                "level_changes": F.coalesce("level_changes", F.lit(0)),
-                "sessions_per_active_day": ratio_or_zero(F.col("total_sessions"), F.col("active_days")),
-                "diversity_ratio": diversity_ratio(),
-                "diversity_per_session": ratio_or_zero(F.col("unique_songs"), F.col("total_sessions")),
-                # A placeholder that stored models expect.
-                "session_len_change_pct": F.lit(0.0),
-            }
-        )
+    keys, users = history.keys, _activity(history)
+    usual = most_frequent(history.in_each(history.events), keys, USUAL_ATTRIBUTES)
+    for part in (usual, _content(history), _session_habits(history), _levels(history)):
+        # All parts grow with the users and are divided by the keys already: no broadcast, and no further shuffle.
+        users = users.join(part.hint("merge"), keys, "left")
+    users = users.withColumns(
+        {
+            "current_level": F.col("last_level"),
+            "level_changes": F.coalesce("level_changes", F.lit(0)),
+            "sessions_per_active_day": ratio_or_zero(F.col("total_sessions"), F.col("active_days")),
+            "diversity_ratio": diversity_ratio(),
+            "diversity_per_session": ratio_or_zero(F.col("unique_songs"), F.col("total_sessions")),
+            # A placeholder that stored models expect.
+            "session_len_change_pct": F.lit(0.0),
+        }
     )
     measured = measure_against_span(users, history.first_day, history.cutoff)
     return measured.select(*keys, *FEATURES, "active_days", "span_days")

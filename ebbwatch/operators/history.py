@@ -23,18 +23,29 @@ class History:
 
     Several histories can lie side by side, told apart by the ``scope`` columns. ``cutoff`` and
     ``first_day``, the date on which observation began, are the same for all rows of one history.
+
+    The histories of several ``nested_cutoffs`` share their earlier events. Each event is then listed once,
+    with the first cutoff that knows it as ``since``, so that it can be aggregated before it is repeated.
     """
 
     events: DataFrame
     cutoff: Column
     first_day: Column
     scope: tuple[str, ...] = ()
+    nested_cutoffs: tuple[datetime, ...] = ()
 
     @property
     def keys(self) -> list[str]:
         """The columns that identify one user in one history."""
         return [*self.scope, "user_id"]
 
+    def in_each(self, rows: DataFrame) -> DataFrame:
+        """Events, or aggregates of them that keep ``since``, repeated for every history they belong to."""
+        if not self.nested_cutoffs:
+            return rows
+        each_cutoff = F.explode(F.array(*map(instant, self.nested_cutoffs)))
+        return rows.withColumn("cutoff", each_cutoff).where(F.col("since") <= F.col("cutoff"))
+
 
 def events_until(events: DataFrame, cutoff: datetime) -> DataFrame:
     """The events at or before ``cutoff``; those without a time drop out."""
@@ -52,10 +63,12 @@ def history_at(events: DataFrame, cutoff: datetime, first_day: date | None = Non
 
 def histories_at(events: DataFrame, cutoffs: Sequence[datetime]) -> History:
     """One history per cutoff, all from the same scan, told apart by the column ``cutoff``."""
-    longest = history_at(events, max(map(as_utc, cutoffs)))
-    each_cutoff = F.explode(F.array_distinct(F.array(*map(instant, cutoffs))))
-    known = longest.events.withColumn("cutoff", each_cutoff).where(F.col("ts_dt") <= F.col("cutoff"))
-    return History(known, F.col("cutoff"), longest.first_day, ("cutoff",))
+    ascending = tuple(sorted(set(map(as_utc, cutoffs))))
+    longest = history_at(events, ascending[-1])
+    since = F.coalesce(*(F.when(F.col("ts_dt") <= cutoff, cutoff) for cutoff in map(instant, ascending)))
+    return History(
+        longest.events.withColumn("since", since), F.col("cutoff"), longest.first_day, ("cutoff",), ascending
+    )
 
 
 def request_histories(events: DataFrame) -> History:

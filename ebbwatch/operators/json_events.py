@@ -2,35 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.binding import evaluate_once
-from ebbwatch.functions.json_text import parse_objects, parse_objects_under, rekeyed
-from ebbwatch.functions.numbers import NUMBER_PARSERS
+from ebbwatch.functions.json_text import parse_objects, parse_objects_under
 from ebbwatch.functions.text import has_content, trimmed
 from ebbwatch.functions.times import from_epoch_millis
-from ebbwatch.operators.cleaning import clean_events
+from ebbwatch.operators.cleaning import clean_events, conform
 from ebbwatch.schema import EVENT_TYPES, JSON_KEYS
 
-
-def _as_event(fields: Column) -> Column:
-    """A JSON object, given as a map from key to text, as a struct with the types of a raw event."""
-
-    def typed(texts: Column) -> Column:
-        columns = []
-        for name, kind in EVENT_TYPES.items():
-            text = texts[JSON_KEYS.get(name, name)]
-            columns.append((NUMBER_PARSERS[kind](text) if kind in NUMBER_PARSERS else text).alias(name))
-        return F.struct(*columns)
-
-    return evaluate_once(rekeyed(fields, trimmed), typed)
+# Every field is read as text, so that a quoted number is as good as a bare one. Of equal keys the last counts.
+JSON_EVENT_TYPE = f"struct<{', '.join(f'{JSON_KEYS.get(name, name)}: string' for name in EVENT_TYPES)}>"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Swap ``line`` for its raw ``events``; a line that is neither readable nor blank is kept as ``bad_line``."""
     line = F.col("line")
-    parsed = lines.withColumn("events", F.transform(parse_objects(line), _as_event))
+    parsed = lines.withColumn("events", parse_objects(line, JSON_EVENT_TYPE))
     is_read = F.col("events").isNotNull()
     return parsed.withColumns({"is_read": is_read, "bad_line": F.when(~is_read & has_content(line), line)}).drop("line")
 
@@ -42,7 +30,7 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add the raw ``events`` of each ``{"logs": [...]}`` body. Only a request that isn't ``accepted`` keeps it."""
-    parsed = requests.withColumn("events", F.transform(parse_objects_under(F.col("body"), "logs"), _as_event))
+    parsed = requests.withColumn("events", parse_objects_under(F.col("body"), "logs", JSON_EVENT_TYPE))
     accepted = F.col("events").isNotNull()
     return parsed.withColumns({"accepted": accepted, "body": F.when(~accepted, F.col("body"))})
 
@@ -58,7 +46,7 @@ def _raw_events(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     A row without events leaves one row whose ``event_no`` and event columns are null.
     """
     events = F.posexplode_outer("events").alias("event_no", "event")
-    return parsed.select(*keep, events).select(*keep, "event_no", "event.*")
+    return conform(parsed.select(*keep, events).select(*keep, "event_no", "event.*"))
 
 
 def clean_json_events(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -22,7 +22,9 @@ def join_stretches(stretches: DataFrame, keys: Sequence[str], order: Sequence[st
     placed = stretches.withColumns(
         {"_place": F.row_number().over(in_order), "_previous": F.lag("last_level").over(in_order)}
     )
-    return placed.groupBy(*keys).agg(
+    merely_continues = F.col("first_level").eqNullSafe(F.col("_previous")) & (F.col("level_changes") == 0)
+    telling = placed.where(~merely_continues)
+    return telling.groupBy(*keys).agg(
         F.min_by("first_level", "_place").alias("first_level"),
         F.max_by("last_level", "_place").alias("last_level"),
         (F.sum("level_changes") + F.count_if(F.col("first_level") != F.col("_previous"))).alias("level_changes"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.binding import evaluate_once
-from ebbwatch.functions.json_text import json_string, parse_document, rekeyed
+from ebbwatch.functions.json_text import json_string, last_of_equal_keys, parse_document
 from ebbwatch.functions.numbers import finite, parse_double
 from ebbwatch.operators.columns import Roles, feature_roles, quoted
 from ebbwatch.operators.joins import broadcast_if_small
@@ -145,15 +145,14 @@ def shared_features(log: DataFrame, roles: Roles) -> DataFrame:
 
 
 def _logged_entries(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per key of each readable ``features_json``, with its value as ``text`` and as a ``number``."""
+    """One row per key of each readable ``features_json``, with the ``text`` or ``number`` that it holds, or both."""
     document = parse_document(F.col("features_json"), "map<string, variant>", allow_nan=True)
-    fields = evaluate_once(document, lambda found: rekeyed(found, lambda key: key))
+    fields = evaluate_once(document, last_of_equal_keys)
     value = F.col("value")
     return log.select(*keep, F.explode(fields).alias("feature", "value")).select(
         *keep,
         "feature",
-        json_string(value).isNotNull().alias("is_string"),
-        value.try_cast("string").alias("text"),
+        json_string(value).alias("text"),
         parse_double(value.try_cast("string")).alias("number"),
     )
 
@@ -166,8 +165,8 @@ def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -
     """
     entries, parses = _logged_entries(log), F.col("number").isNotNull()
     counts = entries.groupBy("feature").agg(
-        F.count_if(parses & ~F.col("is_string")).alias("number_count"),
-        F.count_if("is_string").alias("string_count"),
+        F.count_if(parses & F.isnull("text")).alias("number_count"),
+        F.count("text").alias("string_count"),
         F.count_if(parses).alias("parsed_count"),
     )
     only_numbers = (F.col("number_count") > 0) & (F.col("string_count") == 0)
@@ -177,19 +176,14 @@ def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -
 
 
 def discovered_values(log: DataFrame) -> DataFrame:
-    """Every logged value, known feature or not, typed by the role that ``infer_logged_types`` gives its key."""
+    """Every logged value, known feature or not, as a ``number_value`` or a ``text_value``.
+
+    Strings count as numbers under a key that ``infer_logged_types`` finds numeric, and as text under any other.
+    """
     roles = broadcast_if_small(infer_logged_types(log).select("feature", "role"))
-    is_numeric, is_plain = F.col("role") == "numeric", F.col("is_string") | F.col("number").isNotNull()
-    return (
-        _logged_entries(log, LOG_ROW_IDS)
-        .join(roles, "feature")
-        .select(
-            *LOG_ROW_IDS,
-            "feature",
-            F.when(is_numeric, F.col("number")).alias("number_value"),
-            F.when(~is_numeric & is_plain, F.col("text")).alias("text_value"),
-        )
-    )
+    text = F.when(F.col("role") == "categorical", F.col("text"))
+    values = F.when(text.isNull(), F.col("number")).alias("number_value"), text.alias("text_value")
+    return _logged_entries(log, LOG_ROW_IDS).join(roles, "feature").select(*LOG_ROW_IDS, "feature", *values)
 
 
 def training_rows_from_log(log: DataFrame, labels: DataFrame | None = None) -> DataFrame:

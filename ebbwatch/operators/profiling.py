@@ -79,20 +79,26 @@ def _value_frequencies(table: DataFrame) -> DataFrame:
 
 
 def _moments(table: DataFrame) -> DataFrame:
-    kinds = column_kinds(table)
-    value, is_number = F.col("value"), F.col("feature").isin([name for name in kinds if kinds[name] == "number"])
-    of_numbers = {"zero_count": F.count_if(value == 0), "mean": F.avg(value), "std": F.stddev_samp(value)}
-    return (
-        numeric_values(_times_as_numbers(table), [name for name in kinds if kinds[name] != "text"])
+    kinds, value = column_kinds(table), F.col("value")
+    values = numeric_values(_times_as_numbers(table), [name for name in kinds if kinds[name] != "text"])
+    extremes = materialise(
+        values.groupBy("feature").agg(F.min(value).alias("min_value"), F.max(value).alias("max_value"))
+    )
+    # Ids and epoch times are large but close together; measuring them from their minimum keeps the digits.
+    offset = value - F.col("min_value")
+    moments = (
+        numeric_values(table, [name for name in kinds if kinds[name] == "number"])
+        # One row per column.
+        .join(F.broadcast(extremes), "feature")
         .groupBy("feature")
         .agg(
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            *(F.when(is_number, statistic).alias(name) for name, statistic in of_numbers.items()),
-            F.when(is_number, F.skewness(value)).alias("skewness"),
+            F.count_if(value == 0).alias("zero_count"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(offset).alias("std"),
+            F.skewness(offset).alias("skewness"),
         )
-        .withColumnRenamed("feature", "column_name")
     )
+    return extremes.join(moments, "feature", "left").withColumnRenamed("feature", "column_name")
 
 
 def column_statistics(table: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def _column_profile(name: str, kind: str) -> str:
             epoch_ms(min({name}))::DOUBLE AS min_value, epoch_ms(max({name}))::DOUBLE AS max_value"""
     else:
         figures = f"""'number' AS kind, count(*) FILTER ({name} = 0) AS zero_count, min({name})::DOUBLE AS min_value,
-            max({name})::DOUBLE AS max_value, avg({name}) AS mean, stddev_samp({name}) AS std"""
+            max({name})::DOUBLE AS max_value, avg({name}) AS mean,
+            stddev_samp({name} - (SELECT min({name}) FROM events)) AS std"""
     return f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
         count(DISTINCT {name}) AS distinct_count, {figures}

@@ -69,6 +69,7 @@ SELECT feature, count(parsed) FILTER (kind <> 'VARCHAR') AS number_count,
 FROM (SELECT *, (SELECT count(*) FROM prediction_log) AS log_rows FROM {_ENTRIES}) GROUP BY 1"""
 
 DISCOVERED_LOGGED_VALUES = f"""
-SELECT request_id, user_id, timestamp_utc, feature, CASE WHEN role = 'numeric' THEN parsed END AS number_value,
-    CASE WHEN role <> 'numeric' AND (kind = 'VARCHAR' OR parsed IS NOT NULL) THEN content END AS text_value
+SELECT request_id, user_id, timestamp_utc, feature,
+    CASE WHEN role = 'numeric' OR kind <> 'VARCHAR' THEN parsed END AS number_value,
+    CASE WHEN role <> 'numeric' AND kind = 'VARCHAR' THEN content END AS text_value
 FROM {_ENTRIES} JOIN ({INFER_LOGGED_TYPES}) USING (feature)"""

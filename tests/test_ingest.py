@@ -2,11 +2,13 @@
 
 import json
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from ebbwatch.functions.text import WHITE_SPACE
 from ebbwatch.jobs import ingest
 from ebbwatch.operators.json_events import clean_json_events, parse_lines, parse_requests
 from ebbwatch.operators.predictions import logged_features
@@ -55,6 +57,19 @@ def test_of_equal_keys_the_last_counts(spark):
     assert (event.user_id, event.ts, event.page, event.song) == ("b", 2, None, None)
 
 
+def test_keys_are_trimmed_however_their_padding_is_spelled_and_values_never(spark):
+    lookalikes = ['{" ts ": 1}', '" page" :', 'a", " b": "c', "\\", ' x "']
+    lines = [
+        json.dumps({f"{space}userId{space * 2}": "u", f"firstName{space}": name, "x ts": 1}, ensure_ascii=escaped)
+        for space in WHITE_SPACE
+        for name in lookalikes
+        for escaped in (True, False)
+    ]
+    events = clean_json_events(parse_lines(small_table(spark, ({"line": line} for line in lines), {"line": "string"})))
+    found = Counter((row.user_id, row.first_name, row.ts) for row in events.collect())
+    assert found == {("u", name, None): 2 * len(WHITE_SPACE) for name in lookalikes}
+
+
 def test_records_and_tables_load_like_json(spark):
     records = [{"userId": 5, "length": float("nan"), "status": "200"}, {"userId": None, "length": 1.0, "status": ""}]
     for source in (records, spark.createDataFrame(records)):
@@ -87,7 +102,7 @@ def _object_count(value):
 
 
 def test_lines_are_judged_like_a_strict_parser_would(spark):
-    texts = set(_damaged(['{"a":"b","c":[1,{"d":null}]}', '[{"a":1.5},{"b":{"c":"]"}}]', "[]"]))
+    texts = set(_damaged(['{"ts":"b","c":[1,{"d":null}]}', '[{"a":1.5},{"song":{"c":"]"}}]', "[]"]))
     parsed = parse_lines(small_table(spark, ({"id": t, "line": t} for t in texts), {"id": "string", "line": "string"}))
     for row in parsed.selectExpr("id", "array_size(events) as found").collect():
         value = _strictly_parsed(row.id)
@@ -95,7 +110,7 @@ def test_lines_are_judged_like_a_strict_parser_would(spark):
 
 
 def test_requests_are_judged_like_a_strict_parser_would(spark):
-    texts = set(_damaged(['{"logs":[{"a":"b"},{"c":[1]}]}', '{"x":["y",{"z":0}],"logs":[{}],"w":"v"}']))
+    texts = set(_damaged(['{"logs":[{"ts":"b"},{"c":[1]}]}', '{"x":["y",{"z":0}],"logs":[{}],"w":"v"}']))
     parsed = parse_requests(
         small_table(spark, ({"id": t, "body": t} for t in texts), {"id": "string", "body": "string"})
     )

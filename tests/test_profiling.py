@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ebbwatch.operators.profiling import quality_report
+from ebbwatch.operators.profiling import column_statistics, quality_report
 from ebbwatch.plans.exploration import profile_alerts
 from ebbwatch.plans.ingestion_sql import CLEAN_EVENTS
 from tests.support import by_key, sql_result
@@ -38,6 +38,13 @@ def test_every_planted_flaw_raises_its_alert(spark):
     assert report["text", "note", None, "mean_words"]["value"] == 2
 
 
+def test_large_close_numbers_keep_their_spread_and_identity(spark):
+    table = spark.range(50_000).selectExpr("id + 3000000000000000 as ticket", "id + 4000000000000000000 as huge")
+    profile = by_key(column_statistics(table), "column_name")
+    assert profile["ticket"]["std"] == pytest.approx(np.arange(50_000).std(ddof=1), rel=1e-12)
+    assert profile["huge"]["distinct_count"] == 50_000
+
+
 def _cramers_v(left, right):
     cells = pd.crosstab(left, right).to_numpy()
     expected = np.outer(cells.sum(1), cells.sum(0)) / cells.sum()
