@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.functions.times import as_utc
 from ebbwatch.jobs import end_to_end, features, ingest, monitoring, retraining, scoring, training
 from ebbwatch.ml.recipes import RECIPES, Recipe
+from ebbwatch.plans import catalog
 from ebbwatch.session import build_session
 from ebbwatch.streaming import events, predictions
 
@@ -48,6 +49,7 @@ JOBS: list[Callable] = [
     predictions.stream_requests,
     predictions.stream_latest_scores,
     predictions.stream_category_drift,
+    catalog.run_query,
 ]
 
 

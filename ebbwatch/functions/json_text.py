@@ -31,9 +31,9 @@ def parse_document(text: Column, data_type: str, allow_nan: bool = False) -> Col
 
 
 def trim_keys(text: Column, but: str = "") -> Column:
-    """JSON ``text`` without white space around its one-word keys, so that a declared schema finds them.
+    """JSON ``text`` without white space around its one-word keys, other than ``but``, so that a schema finds them.
 
-    Values are safe: inside a string every quote follows a backslash, which no key ends with here.
+    Values are safe: the pattern needs a bare quote before a colon, and inside a string every quote is escaped.
     """
     word = rf"(?!{re.escape(but)}\b)\w++" if but else r"\w++"
     return F.regexp_replace(text, rf'"(?!\w*+"){_SPACE}*+({word}){_SPACE}*+"(?=\s*+:)', '"$1"')

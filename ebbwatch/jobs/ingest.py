@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.text import trimmed
 from ebbwatch.operators.cleaning import clean_events, conform
 from ebbwatch.operators.json_events import bad_lines, clean_json_events, parse_lines
-from ebbwatch.schema import ACTIVITY_LOG_TYPES
+from ebbwatch.schema import ACTIVITY_LOG_TYPES, DERIVED_EVENT_TYPES
 from ebbwatch.sources.event_files import lines_from_records, read_lines, read_whole_files
 from ebbwatch.sources.event_table import add_deliveries, store_events
 from ebbwatch.sources.storage import cached, exists
@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 def read_events(spark: SparkSession, log_path: str) -> DataFrame:
     """The clean events at ``log_path``, which may be a raw activity log or a stored clean event table."""
     events = spark.read.parquet(log_path)
-    return events if "ts_dt" in events.columns else clean_events(conform(events, ACTIVITY_LOG_TYPES))
+    is_clean = {*DERIVED_EVENT_TYPES, "event_date"} <= set(events.columns)
+    return events if is_clean else clean_events(conform(events, ACTIVITY_LOG_TYPES))
 
 
 def events_from(spark: SparkSession, source: DataFrame | Iterable[Mapping]) -> DataFrame:
@@ -68,9 +69,12 @@ def ingest_json(spark: SparkSession, input_path: str, events_path: str, quaranti
         if not suspects:
             return save(lines)
         with cached(parse_lines(read_whole_files(spark, suspects))) as files:
-            arrays = files.where("is_read")
-            other_lines = lines.drop("position").join(F.broadcast(arrays.select("file_path")), "file_path", "left_anti")
-            return save(other_lines.unionByName(arrays))
+            array_files = F.broadcast(files.where("is_read").select("file_path"))
+            other_lines = lines.join(array_files, "file_path", "left_anti")
+            # Only the parsing is tied to one task per file; the events are shared out for cleaning.
+            elements = files.select("file_name", F.explode("events").alias("event")).hint("rebalance")
+            as_lines = elements.select("file_name", F.array("event").alias("events"))
+            return save(other_lines.unionByName(as_lines, allowMissingColumns=True))
 
 
 def merge_loads(

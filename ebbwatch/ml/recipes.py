@@ -44,10 +44,7 @@ RANDOM_FOREST = Recipe(
 )
 GRADIENT_BOOSTING = Recipe("gradient_boosting", GBTClassifier, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1})
 LOGISTIC_REGRESSION = Recipe(
-    "logistic_regression",
-    LogisticRegression,
-    {"maxIter": 500, "standardization": False, "tol": 1e-8},
-    weights=balanced_weights,
+    "logistic_regression", LogisticRegression, {"maxIter": 500, "standardization": False}, weights=balanced_weights
 )
 BOOSTING_CATEGORICAL = Recipe(
     "boosting_categorical", GBTClassifier, {**_SAMPLED_BOOSTING, "maxDepth": 6, "minInstancesPerNode": 4}, "categories"

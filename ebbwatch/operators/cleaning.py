@@ -31,11 +31,11 @@ def conform(raw: DataFrame, types: Mapping[str, str] = EVENT_TYPES) -> DataFrame
     Names are trimmed and may use the JSON spelling (``userId``). Absent columns and values that
     don't parse become typed nulls.
     """
-    if raw.dtypes[: len(types)] == list(types.items()) and all(name == name.strip() for name in raw.columns):
-        return raw
-    columns_by_key = {key: name for name, key in JSON_KEYS.items()}
     names = [name.strip() for name in raw.columns]
-    named = raw.toDF(*(name if columns_by_key.get(name, name) in names else columns_by_key[name] for name in names))
+    if names == raw.columns and raw.dtypes[: len(types)] == list(types.items()):
+        return raw
+    respelled = {key: name for name, key in JSON_KEYS.items() if name not in names}
+    named = raw.toDF(*(respelled.get(name, name) for name in names))
     found = dict(named.dtypes)
     fixes = {name: _typed(name, found.get(name), kind) for name, kind in types.items() if found.get(name) != kind}
     return named.withColumns(fixes).select(*types, *(f"`{name}`" for name in found if name not in types))

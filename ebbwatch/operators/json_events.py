@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.binding import evaluate_once
 from ebbwatch.functions.json_text import parse_objects, parse_objects_under
+from ebbwatch.functions.numbers import parse_long
 from ebbwatch.functions.text import has_content, trimmed
 from ebbwatch.functions.times import from_epoch_millis
 from ebbwatch.operators.cleaning import clean_events, conform
@@ -13,6 +15,7 @@ from ebbwatch.schema import EVENT_TYPES, JSON_KEYS
 
 # Every field is read as text, so that a quoted number is as good as a bare one. Of equal keys the last counts.
 JSON_EVENT_TYPE = f"struct<{', '.join(f'{JSON_KEYS.get(name, name)}: string' for name in EVENT_TYPES)}>"
+_FATES = ["no_user", "no_time", "after_cutoff", "kept"]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -76,23 +79,31 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def audit_requests(requests: DataFrame) -> DataFrame:
-    """Per request: whether it is well-formed and, if so, how many of its events scoring would drop, and why."""
-    time = from_epoch_millis(F.col("ts"))
-    fate = (
-        F.when(F.col("event_no").isNull(), None)
-        .when(~has_content(F.col("user_id")), "no_user")
-        .when(time.isNull(), "no_time")
-        .when(time > F.col("received_at"), "after_cutoff")
-        .otherwise("kept")
-    )
-    counts = {
-        "event_count": F.count("fate"),
-        **{name: F.count_if(F.col("fate") == name) for name in ("no_user", "no_time", "after_cutoff", "kept")},
-        "users": F.count_distinct(F.when(F.col("fate") == "kept", trimmed(F.col("user_id")))),
-    }
+    """Per request: whether it is well-formed and, if so, how many of its events scoring would drop, and why.
+
+    A request is one row and is checked within it, so nothing is shuffled.
+    """
+
+    def fate_by_time(millis: Column) -> Column:
+        time = from_epoch_millis(millis)
+        return F.when(time.isNull(), "no_time").when(time > F.col("received_at"), "after_cutoff").otherwise("kept")
+
+    def outcome(event: Column) -> Column:
+        user = event[JSON_KEYS["user_id"]]
+        fate = F.when(has_content(user), evaluate_once(parse_long(event["ts"]), fate_by_time)).otherwise("no_user")
+        return F.struct(fate.alias("fate"), trimmed(user).alias("user"))
+
+    def with_fate(fate: str) -> Column:
+        return F.filter("outcomes", lambda each: each["fate"] == fate)
+
     return (
-        _raw_events(parse_requests(requests), ["request_id", "received_at", "accepted"])
-        .withColumn("fate", fate)
-        .groupBy("request_id", "accepted")
-        .agg(*(F.when(F.col("accepted"), count).alias(name) for name, count in counts.items()))
+        parse_requests(requests)
+        .withColumn("outcomes", F.transform("events", outcome))
+        .select(
+            "request_id",
+            "accepted",
+            F.array_size("outcomes").cast("bigint").alias("event_count"),
+            *(F.array_size(with_fate(fate)).cast("bigint").alias(fate) for fate in _FATES),
+            F.array_size(F.array_distinct(with_fate("kept")["user"])).cast("bigint").alias("users"),
+        )
     )

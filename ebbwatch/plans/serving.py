@@ -42,7 +42,7 @@ def recent_logged_features(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def infer_logged_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that the prediction log holds, each judged numeric or categorical."""
+    """The features that the prediction log holds, each found to be numeric or categorical."""
     return predictions.infer_logged_types(spread(read_table(spark, data_dir, "prediction_log")))
 
 

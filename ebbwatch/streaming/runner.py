@@ -83,5 +83,8 @@ def replay_as_files(rows: DataFrame, path: str, arrival: Sequence[str], batches:
     Returns the ``max_files`` with which that takes about ``batches`` batches.
     """
     files = batches * max(rows.rdd.getNumPartitions(), 1)
-    rows.repartitionByRange(files, *arrival, F.xxhash64(*rows.columns)).write.parquet(path)
+    # The last two keys let a crowded moment, and even the copies of one row, spread over several files.
+    order = [*arrival, F.xxhash64(*rows.columns), "_origin"]
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order)
+    ranged.drop("_origin").write.parquet(path)
     return files_per_batch(rows.sparkSession, f"{path}/part-*", batches)

@@ -42,6 +42,15 @@ def test_a_command_runs_its_job(spark, tiny_dir, tmp_path, capsys):
     assert "churn" in capsys.readouterr().out and spark.read.parquet(labels).count() > 0
 
 
+def test_a_query_runs_by_name(spark, tiny_dir, tmp_path):
+    cli.main(
+        ["run-query", "--name", "stalest_users", "--data-dir", tiny_dir, "--output-path", str(tmp_path / "o")], spark
+    )
+    assert spark.read.parquet(str(tmp_path / "o")).count() == 10
+    with pytest.raises(LookupError, match="stalest_users"):
+        cli.main(["run-query", "--name", "stale", "--data-dir", tiny_dir], spark)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert new_workspace(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

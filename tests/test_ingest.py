@@ -101,7 +101,7 @@ def _object_count(value):
     return len(value) if isinstance(value, list) and all(isinstance(item, dict) for item in value) else None
 
 
-def test_lines_are_judged_like_a_strict_parser_would(spark):
+def test_lines_are_read_like_a_strict_parser_would(spark):
     texts = set(_damaged(['{"ts":"b","c":[1,{"d":null}]}', '[{"a":1.5},{"song":{"c":"]"}}]', "[]"]))
     parsed = parse_lines(small_table(spark, ({"id": t, "line": t} for t in texts), {"id": "string", "line": "string"}))
     for row in parsed.selectExpr("id", "array_size(events) as found").collect():
@@ -109,7 +109,7 @@ def test_lines_are_judged_like_a_strict_parser_would(spark):
         assert row.found == _object_count([value] if isinstance(value, dict) else value), row.id
 
 
-def test_requests_are_judged_like_a_strict_parser_would(spark):
+def test_requests_are_read_like_a_strict_parser_would(spark):
     texts = set(_damaged(['{"logs":[{"ts":"b"},{"c":[1]}]}', '{"x":["y",{"z":0}],"logs":[{}],"w":"v"}']))
     parsed = parse_requests(
         small_table(spark, ({"id": t, "body": t} for t in texts), {"id": "string", "body": "string"})
@@ -119,7 +119,7 @@ def test_requests_are_judged_like_a_strict_parser_would(spark):
         assert row.found == _object_count(value.get("logs") if isinstance(value, dict) else None), row.id
 
 
-def test_logged_features_are_judged_like_a_strict_parser_would(spark):
+def test_logged_features_are_read_like_a_strict_parser_would(spark):
     texts = set(_damaged(['{"gender":"F","x":["y",{}],"freq_7d":"3","region":NaN,"freq_30d":-Infinity}']))
     log = small_table(spark, ({"features_json": text} for text in texts), {"features_json": "string"})
     for text, row in by_key(logged_features(log, keep=["features_json"]), "features_json").items():

@@ -1,27 +1,16 @@
 """Every query that has a DuckDB statement of the same name returns that statement's rows."""
 
 import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ebbwatch import plans
+from ebbwatch.plans.catalog import QUERIES
 from tests.support import assert_same_rows, small_partitions, sql_result
 
 
-def _queries_with_sql():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql"):
-            statements = vars(importlib.import_module(module.name))
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(queries).items():
-                is_query = getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_")
-                if is_query and name.upper() in statements:
-                    yield name, (query, statements[name.upper()])
-
-
-QUERIES = dict(_queries_with_sql())
+def _statement(name):
+    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
 @pytest.fixture(scope="module", params=["odd_dir", pytest.param("sample_dir", marks=pytest.mark.full_size)])
@@ -34,13 +23,11 @@ def results(request, spark, data_dir):
     """The outcome of each selected query. They run side by side, as each alone mostly waits for Spark to plan."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with small_partitions(spark), ThreadPoolExecutor(5) as pool:
-        return {
-            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name][0]) for name in selected
-        }
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected}
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
 def test_query_matches_its_sql(results, data_dir, name):
-    expected = sql_result(data_dir, QUERIES[name][1])
+    expected = sql_result(data_dir, _statement(name))
     assert expected.num_rows > 0
     assert_same_rows(results[name].result(), expected)
