@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.functions.times import epoch_millis
 from ebbwatch.jobs.features import build_features
 from ebbwatch.jobs.ingest import clean_log
-from ebbwatch.jobs.training import EXPERIMENT, read_labelled, run_id_of, run_trials, split_scores
+from ebbwatch.jobs.training import EXPERIMENT, read_labelled, run_trials, split_scores
 from ebbwatch.ml.recipes import GRADIENT_BOOSTING, Recipe
 from ebbwatch.ml.splitting import SEED, stratified_split
 from ebbwatch.ml.store import PRODUCTION, ModelStore
@@ -50,10 +50,11 @@ def train_from_log(
     stage(labels, lambda: write_table(churn_labels(spark.read.parquet(events), cutoff), labels))
     stage(split, lambda: write_table(stratified_split(read_labelled(spark, features, labels), seed=seed), split))
 
-    models, split_rows, run_id = ModelStore(spark, store_path), spark.read.parquet(split), run_id_of(attempt, recipe)
-    if not models.find_runs([run_id]):
-        run_trials(split_rows, [recipe], models, experiment, attempt, seed)
-    version = models.register(run_id, recipe.run_name, job_id=attempt, alias=PRODUCTION)
+    models, split_rows = ModelStore(spark, store_path), spark.read.parquet(split)
+    if not models.runs_of(attempt):
+        run_trials(split_rows, [recipe], models, experiment, seed, job_id=attempt)
+    run = models.runs_of(attempt)[recipe.run_name]
+    version = models.register(run.run_id, run.model_name, job_id=attempt, alias=PRODUCTION)
 
     stage(scores, lambda: write_table(split_scores(models.load(version), split_rows), scores))
     return spark.read.parquet(scores)

@@ -1,12 +1,13 @@
 """Retraining when the served features have drifted."""
 
+import json
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.jobs.training import run_id_of, run_trials
+from ebbwatch.jobs.training import run_trials
 from ebbwatch.ml.recipes import CANDIDATES, Recipe
 from ebbwatch.ml.splitting import SEED, rows_of, stratified_split
 from ebbwatch.ml.store import PRODUCTION, ModelStore
@@ -47,15 +48,13 @@ def _challenge_production(
 ) -> dict:
     """Train the recipes, register the best by ROC area and measure it against production on the test rows."""
     split_rows = stratified_split(expand_copies(count_copies(rows)), seed=seed)
-    run_ids = {recipe.name: run_id_of(job_id, recipe) for recipe in recipes}
-    recorded = models.find_runs(list(run_ids.values()))
-    if untried := [recipe for recipe in recipes if run_ids[recipe.name] not in recorded]:
-        run_trials(split_rows, untried, models, RETRAIN_EXPERIMENT, job_id, seed)
-        recorded = models.find_runs(list(run_ids.values()))
-    best = min(run_ids, key=lambda name: (-(recorded[run_ids[name]].test_auc or 0.0), name))
+    if not models.runs_of(job_id):
+        run_trials(split_rows, recipes, models, RETRAIN_EXPERIMENT, seed, job_id)
+    runs = {json.loads(run.params_json)["recipe"]: run for run in models.runs_of(job_id).values()}
+    best = min(runs, key=lambda name: (-(runs[name].test_auc or 0.0), name))
 
     production, test_rows = models.find_version(PRODUCTION), rows_of(split_rows, "test")
-    version = models.register(run_ids[best], recorded[run_ids[best]].model_name, job_id)
+    version = models.register(runs[best].run_id, runs[best].model_name, job_id)
     champion = models.load(production.version).score(test_rows) if production else None
     duel = compare_scores(champion, models.load(version).score(test_rows), min_gain).first()
     return {

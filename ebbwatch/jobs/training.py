@@ -21,7 +21,7 @@ from ebbwatch.ml.training import Trainer
 from ebbwatch.operators.metrics import class_report, confusion_counts, quality_metrics, roc_points
 from ebbwatch.operators.runs import best_run
 from ebbwatch.sources.storage import materialise
-from ebbwatch.sources.tables import replace_partitions, small_table, store, table_path
+from ebbwatch.sources.tables import append_rows, small_table, store, table_path
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +52,6 @@ def read_labelled(spark: SparkSession, features_path: str, labels_path: str) ->
     return spark.read.parquet(features_path).join(labels, "user_id")
 
 
-def run_id_of(job_id: str, recipe: Recipe) -> str:
-    """A run id that a restarted job arrives at again."""
-    return uuid.uuid5(uuid.NAMESPACE_OID, f"{job_id}/{recipe.name}").hex
-
-
 def _save(models: ModelStore, model: FittedModel, recipe: Recipe, run_id: str, details: Mapping) -> dict:
     """Save a run's model and return its record."""
     model.save(models.model_path(model_uri(run_id, recipe.run_name)))
@@ -64,23 +59,28 @@ def _save(models: ModelStore, model: FittedModel, recipe: Recipe, run_id: str, d
 
 
 def run_trials(
-    split_rows: DataFrame, recipes: Sequence[Recipe], models: ModelStore, experiment: str, job_id: str, seed: int = SEED
+    split_rows: DataFrame,
+    recipes: Sequence[Recipe],
+    models: ModelStore,
+    experiment: str,
+    seed: int = SEED,
+    job_id: str | None = None,
 ) -> list[Trial]:
     """Fit the recipes to the 'train' rows, measure them on the 'test' rows and record one run for each.
 
     The store receives each model, its ``roc_points`` and its ``confusion_counts``. The run records come
-    last, so a recorded run is always complete.
+    last, so a recorded run is always complete; a restarted job finds its own by ``job_id``.
     """
     spark, started_at = split_rows.sparkSession, datetime.now(UTC)
     fitted = Trainer(rows_of(split_rows, "train"), seed).fit_all(recipes)
-    run_ids, test_rows = [run_id_of(job_id, recipe) for recipe in recipes], rows_of(split_rows, "test")
+    run_ids, test_rows = [uuid.uuid4().hex for _ in recipes], rows_of(split_rows, "test")
     scores = (
         model.score(test_rows).select(F.lit(run_id).alias("run_id"), "churn", "churn_proba")
         for run_id, model in zip(run_ids, fitted)
     )
     scored = materialise(reduce(DataFrame.unionByName, scores))
     for name, report in (("roc_points", roc_points), ("confusion_counts", confusion_counts)):
-        replace_partitions(report(scored, ["run_id"]), table_path(models.root, name), ["run_id"])
+        append_rows(report(scored, ["run_id"]), table_path(models.root, name), ["run_id"])
     quality = {row.run_id: row for row in quality_metrics(scored, ["run_id"]).collect()}
     by_class = {(row.run_id, row.report_row): row for row in class_report(scored, ["run_id"]).collect()}
 
@@ -96,6 +96,7 @@ def run_trials(
             "params_json": json.dumps({**trial.recipe.describe(), "seed": seed}),
             **{f"test_{metric}": trial.quality[metric] for metric in ("auc", "f1", "accuracy")},
             "other_metrics_json": json.dumps(other_metrics),
+            "job_id": job_id,
         }
         return _save(models, trial.model, trial.recipe, trial.run_id, details)
 
@@ -127,22 +128,24 @@ def train_best_model(
     labels_path: str,
     store_path: str,
     baseline_path: str,
-    model_path: str,
     experiment: str = EXPERIMENT,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     recipes: Sequence[Recipe] = CANDIDATES,
 ) -> DataFrame:
-    """Train and record the candidates, then refit the most accurate on all rows and save it at ``model_path``.
+    """Train and record the candidates, then refit the most accurate on all rows.
 
-    The training rows are stored at ``baseline_path``, for drift monitoring to compare with.
+    The refitted model is saved as ``refit`` among the artifacts of the winner's run. The training rows are
+    stored at ``baseline_path``, for drift monitoring to compare with.
     """
     split_rows = stratified_split(read_labelled(spark, features_path, labels_path), test_share, seed)
-    trials = run_trials(split_rows, recipes, ModelStore(spark, store_path), experiment, uuid.uuid4().hex, seed)
+    models = ModelStore(spark, store_path)
+    trials = run_trials(split_rows, recipes, models, experiment, seed)
     train_rows = store(rows_of(split_rows, "train").drop("split", "churn"), baseline_path).count()
     winner = best_trial(trials, "accuracy")
-    log.info("Refitting %s, the most accurate candidate, on all rows", winner.recipe.name)
-    Trainer(split_rows, seed).fit(winner.recipe).save(model_path)
+    refit_path = f"{models.artifact_folder(winner.run_id)}/refit"
+    Trainer(split_rows, seed).fit(winner.recipe).save(refit_path)
+    log.info("Refitted %s, the most accurate candidate, on all rows: %s", winner.recipe.name, refit_path)
     comparison = (
         {
             "model_name": trial.recipe.name,
@@ -167,7 +170,7 @@ def run_experiment(
 ) -> DataFrame:
     """Train, save and record one recipe, and return its scores for both sides of the split."""
     split_rows = stratified_split(read_labelled(spark, features_path, labels_path), seed=seed)
-    [trial] = run_trials(split_rows, [recipe], ModelStore(spark, store_path), experiment, uuid.uuid4().hex, seed)
+    [trial] = run_trials(split_rows, [recipe], ModelStore(spark, store_path), experiment, seed)
     return split_scores(trial.model, split_rows)
 
 

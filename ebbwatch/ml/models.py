@@ -34,8 +34,8 @@ class FittedModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Write all stages to ``path``."""
-        self.stages.write().overwrite().save(path)
+        """Write all stages to ``path``, which must not exist yet."""
+        self.stages.save(path)
 
     @property
     def classifier(self):

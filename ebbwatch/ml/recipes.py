@@ -29,7 +29,7 @@ class Recipe:
     def describe(self) -> dict[str, object]:
         """The parameters to record with a run."""
         kinds = {"estimator": self.estimator.__name__, "inputs": self.inputs, "weights": self.weights.__name__}
-        return {**kinds, **self.settings}
+        return {"recipe": self.name, **kinds, **self.settings}
 
 
 # Remembering each row's node spares a forest from sending its growing trees out with every pass.

@@ -78,15 +78,13 @@ class ModelStore:
         """Where the model with a ``model_uri`` lies."""
         return self.artifact_folder(uri.removeprefix(_URI_PREFIX))
 
-    def find_runs(self, run_ids: Sequence[str]) -> dict[str, Row]:
-        """The records of those ``run_ids`` that have one."""
-        return {run.run_id: run for run in self.runs().where(F.col("run_id").isin(list(run_ids))).collect()}
+    def runs_of(self, job_id: str) -> dict[str, Row]:
+        """The runs that a job has recorded, by ``model_name``."""
+        return {run.model_name: run for run in self.runs().where(F.col("job_id") == job_id).collect()}
 
     def record_runs(self, records: Sequence[Mapping]) -> None:
-        """Append the runs that are not recorded yet, as one file."""
-        known = self.find_runs([record["run_id"] for record in records])
-        if fresh := [record for record in records if record["run_id"] not in known]:
-            append_rows(small_table(self.spark, fresh, RUN_TYPES).coalesce(1), table_path(self.root, "training_runs"))
+        """Append run records. They go into one file, so either all of them appear or none."""
+        append_rows(small_table(self.spark, records, RUN_TYPES).coalesce(1), table_path(self.root, "training_runs"))
 
     def find_version(self, version: int | str | None = PRODUCTION, job_id: str | None = None) -> Row | None:
         """The highest registry row with a given number or alias, made by ``job_id``; None matches any."""
@@ -134,6 +132,9 @@ class ModelStore:
     def load(self, version: int | str = PRODUCTION) -> Model:
         """The model with a version number or alias; an error if there is none."""
         entry = self._require_version(version)
+        if exists(self.spark, self.model_path(entry.model_uri)):
+            return FittedModel.load(self.model_path(entry.model_uri))
         # One row per input of a single model.
-        terms = self.terms().where(F.col("version") == entry.version).collect()
-        return TermModel(terms) if terms else FittedModel.load(self.model_path(entry.model_uri))
+        if terms := self.terms().where(F.col("version") == entry.version).collect():
+            return TermModel(terms)
+        raise LookupError(f"Version {entry.version} has neither saved files nor terms in {self.root}")

@@ -1,5 +1,6 @@
 """Fitting recipes to training rows."""
 
+import logging
 import math
 import statistics
 from collections.abc import Sequence
@@ -22,6 +23,8 @@ from ebbwatch.operators.preprocessing import Encoding, Scaling, dummy_encoding,
 from ebbwatch.sources.storage import materialise
 from ebbwatch.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 MOST_ROWS_PER_TASK = 250_000
 
 
@@ -32,7 +35,7 @@ def training_tasks(rows: int) -> int:
     same model on any cluster. Each part adds a set of histograms to every pass, so their number grows
     slowly until the parts are full.
     """
-    return max(math.ceil(rows / MOST_ROWS_PER_TASK), math.ceil(rows**0.25 / 3))
+    return max(math.ceil(rows / MOST_ROWS_PER_TASK), math.ceil(rows**0.25 / 3), 2)
 
 
 def fit_classifier(
@@ -78,7 +81,9 @@ class Trainer:
             unscaled = {name: Scaling(scaling.fill) for name, scaling in self._encoding.scalings.items()}
             return model_inputs(replace(self._encoding, scalings=unscaled), self.training, indicators=False)
         ranking = rank_inputs(self.inputs("one_hot"), self.training, self.seed)
-        return self.inputs("one_hot").only([entry["input_no"] for entry in ranking if entry["selected"]])
+        kept = self.inputs("one_hot").only([entry["input_no"] for entry in ranking if entry["selected"]])
+        log.info("Selected %d of %d inputs: %s", len(kept.names), len(ranking), ", ".join(kept.names))
+        return kept
 
     def inputs(self, kind: InputKind) -> Inputs:
         """The fitted preprocessing of one kind.

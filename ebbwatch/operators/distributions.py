@@ -1,25 +1,47 @@
-"""Exact quantiles and moments of groups of any size.
+"""Exact quartiles and moments of groups of any size.
 
-Spark's ``percentile`` gathers a group's values in one task. Here they are counted, ranked with
-distributed running totals and picked out by an ordinary aggregate.
+Spark's ``percentile`` gathers a group's values in one task, and a full sort would shuffle them all. Here a
+sketch first brackets each quartile. Only the values inside the brackets, about one in a hundred, are then
+ranked; the others are merely counted.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.operators.ordering import running_totals
 
+QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+_SKETCH_ACCURACY = 2000
+# A bracket reaches three times the sketch's rank error to either side. From the size below on, what the error
+# leaves of that is at least four values, which covers both neighbours of an interpolated quartile.
+_BRACKET_REACH = 3 / _SKETCH_ACCURACY
+_SMALLEST_BRACKETED_GROUP = 2 * _SKETCH_ACCURACY
 
-def distribution(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and distinct ``value``: its ``count``, and running totals of the counts and of their ``sum``."""
-    counted = values.groupBy(*keys, "value").count().withColumn("sum", F.col("value") * F.col("count"))
-    return running_totals(counted, keys, ["value"], ["count", "sum"])
+
+def _outline(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: count, moments, extremes, and the lower and upper ``edges`` of the brackets if it is large."""
+    low, high, size = F.min("value"), F.max("value"), F.count("*")
+    shares = [share + side * _BRACKET_REACH for share in QUARTILES.values() for side in (-1, 1)]
+    edges = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
+    # A constant must get exactly its value and no spread, whatever the divisions round to.
+    return values.groupBy(*keys).agg(
+        size.alias("value_count"),
+        F.when(low == high, low).otherwise(F.avg("value")).alias("mean"),
+        F.when((low == high) & (size > 1), 0.0).otherwise(F.stddev_samp("value")).alias("std"),
+        low.alias("min_value"),
+        high.alias("max_value"),
+        F.when(size >= _SMALLEST_BRACKETED_GROUP, edges).alias("edges"),
+    )
 
 
 def _value_at(rank: Column) -> Column:
-    return F.min(F.when(F.col("count_so_far") > rank, F.col("value")))
+    found = F.min_by("value", F.when(F.col("count_so_far") > rank, F.col("count_so_far")))
+    return F.coalesce(found, F.raise_error("A quartile lies outside its bracket"))
 
 
 def _quantile(share: float) -> Column:
@@ -28,22 +50,23 @@ def _quantile(share: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def summarise(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of a ``distribution``: count, mean, sample deviation, extremes and interpolated quartiles."""
-    size, low, high = F.sum("count"), F.min("value"), F.max("value")
-    mean = F.col("sum_total") / F.col("count_total")
-    # A constant must get exactly its value and no spread, whatever the division rounds to.
-    squares = F.when(low == high, 0.0).otherwise(F.sum(F.col("count") * (F.col("value") - mean) ** 2))
-    return counted.groupBy(*keys).agg(
-        size.alias("value_count"),
-        F.when(low == high, low).otherwise(F.max(mean)).alias("mean"),
-        F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
-        low.alias("min_value"),
-        _quantile(0.25).alias("q1"),
-        _quantile(0.5).alias("q2"),
-        _quantile(0.75).alias("q3"),
-        high.alias("max_value"),
+def summarise(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of finite ``value`` rows: count, mean, sample deviation, extremes and interpolated quartiles."""
+    keys, value, edges = list(keys), F.col("value"), F.col("edges")
+    outline = broadcast_if_small(_outline(values, keys))
+    brackets = [(value >= edges[2 * at], value > edges[2 * at + 1]) for at in range(len(QUARTILES))]
+    # The edges cut a group into zones. Outside the brackets, a whole zone becomes one row.
+    zone = sum(reached.cast("int") + passed.cast("int") for reached, passed in brackets)
+    is_bracketed = reduce(or_, (reached & ~passed for reached, passed in brackets), edges.isNull())
+    counted = (
+        values.join(outline.select(*keys, "edges"), keys)
+        .groupBy(*keys, zone.alias("zone"), F.when(is_bracketed, value).alias("value"))
+        .count()
     )
+    ranked = running_totals(counted, keys, ["zone", "value"], ["count"])
+    quartiles = ranked.groupBy(*keys).agg(*(_quantile(share).alias(name) for name, share in QUARTILES.items()))
+    figures = ["value_count", "mean", "std", "min_value", *QUARTILES, "max_value"]
+    return quartiles.join(outline, keys).select(*keys, *figures)
 
 
 def quantile_sketch(value: Column, points: int) -> Column:

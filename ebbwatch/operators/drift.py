@@ -203,7 +203,7 @@ def rolling_reports(
     Rows are counted per day and value first, and only those counts are handed to the windows.
     """
     text, numeric = feature_roles(baseline)
-    current, keys = materialise(current), ["report_day", "feature"]
+    current, report_days, keys = materialise(current), materialise(report_days), ["report_day", "feature"]
 
     def per_window(rows: DataFrame, *columns: str) -> DataFrame:
         daily = rows.groupBy("day", *columns).count().withColumn("report_day", window_ends(F.col("day"), window_days))

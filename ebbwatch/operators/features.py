@@ -2,7 +2,7 @@
 
 Five aggregates each scan only the columns they need and shrink the log to one row per user; they are
 then joined on the partitioning they already share. Each works its way down through finer keys
-(session, week, hour, value), so a very busy account is spread over many tasks. Selecting some of
+(hour, day, session, value), so a very busy account is spread over many tasks. Selecting some of
 the features is enough for Spark to leave out the aggregates that feed none of them.
 """
 
@@ -145,11 +145,8 @@ def _content(history: History) -> DataFrame:
         return unique_content(history.events, history.keys)
     values = text_values(history.events, CONTENT_COLUMNS, ["user_id", "since"])
     firsts = values.groupBy("user_id", "feature", "category").agg(F.min("since").alias("since"))
-    counts = (
-        F.count(F.when(F.col("feature") == name, F.col("category"))).alias(
-            f"unique_{name}s"
-        ) for name in CONTENT_COLUMNS
-    )
+    kind, value = F.col("feature"), F.col("category")
+    counts = (F.count(F.when(kind == name, value)).alias(f"unique_{name}s") for name in CONTENT_COLUMNS)
     return history.in_each(firsts).groupBy(*history.keys).agg(*counts)
 
 

@@ -17,7 +17,7 @@ from ebbwatch.operators.columns import (
     text_values,
     values_array,
 )
-from ebbwatch.operators.distributions import distribution, summarise
+from ebbwatch.operators.distributions import summarise
 from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.operators.ordering import number_rows
 from ebbwatch.sources.storage import materialise
@@ -32,7 +32,7 @@ def category_counts(features: DataFrame) -> DataFrame:
 def feature_statistics(features: DataFrame) -> DataFrame:
     """One row per feature: its role, its fill value and, for numbers, the mean and spread after filling."""
     spark, (text, numeric) = features.sparkSession, feature_roles(features)
-    numbers = summarise(distribution(numeric_values(features, numeric), ["feature"]), ["feature"])
+    numbers = summarise(numeric_values(features, numeric), ["feature"])
     texts = (
         category_counts(features)
         .groupBy("feature")

@@ -3,12 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import finite
 from ebbwatch.operators.columns import feature_roles, names_table, numeric_values, values_array
-from ebbwatch.operators.distributions import distribution, summarise
+from ebbwatch.operators.distributions import QUARTILES, summarise
+from ebbwatch.sources.storage import materialise
 
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
@@ -17,6 +18,12 @@ SMALLEST_DENSITY = 1e-12
 KERNEL_REACH = 39
 
 
+def class_balance(split_rows: DataFrame) -> DataFrame:
+    """The users of each ``churn`` class on each side of a ``split``, and their share of that side."""
+    counts = split_rows.groupBy("split", "churn").agg(F.count("*").alias("users"))
+    return counts.withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("split")))
+
+
 def value_counts(features: DataFrame) -> DataFrame:
     """Every feature's distinct values with their number and share of users. Missing values share one row."""
     text, numeric = feature_roles(features)
@@ -35,15 +42,16 @@ def value_counts(features: DataFrame) -> DataFrame:
     )
 
 
-def describe_by_outcome(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Exact summaries of every numeric feature over 'all' users, the 'churned' and the 'retained'."""
-    numeric, keys = feature_roles(features).numeric, ["feature", "user_group"]
+def describe_by_outcome(users: DataFrame) -> DataFrame:
+    """Exact summaries of every numeric feature over 'all' users, the 'churned' and the 'retained'.
+
+    A user whose ``churn`` is null counts only in the first group.
+    """
+    numeric, keys = feature_roles(users).numeric, ["feature", "user_group"]
     outcome = F.when(F.col("churn") == 1, "churned").when(F.col("churn") == 0, "retained")
-    members = features.join(labels, "user_id", "left").withColumn(
-        "user_group", F.explode(F.array_compact(F.array(F.lit("all"), outcome)))
-    )
-    summaries = summarise(distribution(numeric_values(members, numeric, ["user_group"]), keys), keys)
-    expected = names_table(features.sparkSession, numeric).withColumn(
+    members = users.withColumn("user_group", F.explode(F.array_compact(F.array(F.lit("all"), outcome))))
+    summaries = summarise(numeric_values(members, numeric, ["user_group"]), keys)
+    expected = names_table(users.sparkSession, numeric).withColumn(
         "user_group", F.explode(F.lit(["all", "churned", "retained"]))
     )
     return expected.join(summaries, keys, "left").fillna({"value_count": 0})
@@ -51,51 +59,45 @@ def describe_by_outcome(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 def box_statistics(labelled: DataFrame) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of every numeric feature in each ``churn`` class."""
-    keys = ["feature", "churn"]
-    counted = distribution(numeric_values(labelled, feature_roles(labelled).numeric, ["churn"]), keys)
-    boxes = summarise(counted, keys).select(*keys, "value_count", "q1", "q2", "q3")
+    keys, values = ["feature", "churn"], numeric_values(labelled, feature_roles(labelled).numeric, ["churn"])
+    boxes = summarise(values, keys).select(*keys, "value_count", *QUARTILES)
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1)
     inside = value.between(q1 - reach - FENCE_TOLERANCE, q3 + reach + FENCE_TOLERANCE)
     return (
-        counted.select(*keys, "value", "count")
         # Two boxes per column.
-        .join(F.broadcast(boxes), keys)
+        values.join(F.broadcast(boxes), keys)
         .groupBy(*boxes.columns)
         .agg(
             F.least(F.min(F.when(inside, value)), q1).alias("lower_whisker"),
             F.greatest(F.max(F.when(inside, value)), q3).alias("upper_whisker"),
-            F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias("outliers"),
+            F.count_if(~inside).alias("outliers"),
         )
-        .select(*keys, "value_count", "lower_whisker", "q1", "q2", "q3", "upper_whisker", "outliers")
+        .select(*keys, "value_count", "lower_whisker", *QUARTILES, "upper_whisker", "outliers")
     )
 
 
 def histograms(features: DataFrame, bins: int = 20) -> DataFrame:
     """Every numeric feature in equal-width bins, empty ones included. A constant feature has a single bin."""
-    counted = distribution(numeric_values(features, feature_roles(features).numeric), ["feature"])
-    summaries = summarise(counted, ["feature"]).select(
-        "feature", "min_value", "max_value", F.col("mean").alias("mean_value"), F.col("q2").alias("median_value")
-    )
-    value, low, bin_no = F.col("value"), F.col("min_value"), F.col("bin_no")
+    values = numeric_values(features, feature_roles(features).numeric)
+    summaries = materialise(summarise(values, ["feature"]))
+    low, bin_no = F.col("min_value"), F.col("bin_no")
     width = F.col("max_value") - low
-    last_bin = F.when(width > 0, bins - 1).otherwise(0)
-    own_bin = F.least(F.floor(F.try_divide(bins * (value - low), width)), last_bin)
-    users = [F.sum(F.when(F.col("own_bin") == number, F.col("count")).otherwise(0)) for number in range(bins)]
+    last_bin = F.when(width > 0, bins - 1).otherwise(0).cast("bigint")
+    own_bin = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)), last_bin)
+    # One summary per column.
+    filled = values.join(F.broadcast(summaries), "feature").groupBy("feature", own_bin.alias("bin_no")).count()
     return (
-        counted.select("feature", "value", "count")
-        # One summary per column.
-        .join(F.broadcast(summaries), "feature")
-        .withColumn("own_bin", own_bin)
-        .groupBy(*summaries.columns)
-        .agg(F.array(*users).alias("bins"))
-        .select("*", F.posexplode(F.slice("bins", 1, last_bin + 1)).alias("bin_no", "users"))
+        summaries.withColumn("bin_no", F.explode(F.sequence(F.lit(0), last_bin)))
+        .join(filled, ["feature", "bin_no"], "left")
         .select(
             "feature",
-            bin_no.cast("bigint"),
+            "bin_no",
             (low + bin_no * width / bins).alias("lower_edge"),
             (low + (bin_no + 1) * width / bins).alias("upper_edge"),
-            *("users", "mean_value", "median_value"),
+            F.coalesce("count", F.lit(0)).alias("users"),
+            F.col("mean").alias("mean_value"),
+            F.col("q2").alias("median_value"),
         )
     )
 
@@ -104,7 +106,7 @@ def density_curves(features: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel densities, with Scott's bandwidth, on an even grid over each varying numeric feature."""
     values = numeric_values(features, feature_roles(features).numeric)
     value, low, step, bandwidth = F.col("value"), F.col("low"), F.col("step"), F.col("bandwidth")
-    grids = (
+    grids = materialise(
         values.groupBy("feature")
         .agg(
             F.count("*").alias("size"),
@@ -169,14 +171,14 @@ def correlations(features: DataFrame, columns: Sequence[str] | None = None) -> D
 def estimated_quartiles(features: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Quartiles of every numeric feature from one pass, each within ``rank_error`` of its true rank."""
     numeric = feature_roles(features).numeric
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], math.ceil(1 / rank_error))
+    quartiles = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(1 / rank_error))
     estimates = (
         numeric_values(features, numeric)
         .groupBy("feature")
         .agg(
             F.count("*").alias("value_count"),
             F.min("value").alias("min_value"),
-            *(quartiles[at].alias(name) for at, name in enumerate(["q1", "q2", "q3"])),
+            *(quartiles[at].alias(name) for at, name in enumerate(QUARTILES)),
             F.max("value").alias("max_value"),
         )
     )

@@ -11,7 +11,7 @@ from ebbwatch.operators import profiling, studies, summaries
 from ebbwatch.operators.sketches import estimated_profile
 from ebbwatch.plans.calendar import CUTOFF
 from ebbwatch.plans.inputs import events_in, labelled_in
-from ebbwatch.sources.storage import new_workspace
+from ebbwatch.sources.storage import materialise, new_workspace
 from ebbwatch.sources.tables import read_table, table_path
 
 LOG_CATEGORIES = ["page", "auth", "level", "gender", "os", "browser", "device", "region", "country"]
@@ -66,6 +66,16 @@ def engagement_study(spark: SparkSession, data_dir: str, cutoff: datetime = CUTO
     return studies.engagement_profiles(events_in(spark, data_dir), cutoff)
 
 
+def describe_engagement(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Exact summaries of recency and the other engagement measures: overall, of churned and of retained users."""
+    return summaries.describe_by_outcome(materialise(engagement_study(spark, data_dir, cutoff)))
+
+
+def engagement_box_stats(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The box plot of the activity trend and the other engagement measures in each churn class."""
+    return summaries.box_statistics(materialise(engagement_study(spark, data_dir, cutoff)))
+
+
 def churn_crosstab(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Churn rates by gender, by device and in the ten largest regions."""
     users = user_profile_study(spark, data_dir, cutoff)
@@ -94,12 +104,12 @@ def feature_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summaries of the numeric features: overall, of churned and of retained users."""
     features, labels = read_table(spark, data_dir, "feature_snapshot"), read_table(spark, data_dir, "churn_labels")
-    return summaries.describe_by_outcome(features, labels)
+    return summaries.describe_by_outcome(materialise(features.join(labels, "user_id", "left")))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of every numeric feature in each churn class."""
-    return summaries.box_statistics(labelled_in(spark, data_dir))
+    return summaries.box_statistics(materialise(labelled_in(spark, data_dir)))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _column_profile(name: str, kind: str) -> str:
     else:
         figures = f"""'number' AS kind, count(*) FILTER ({name} = 0) AS zero_count, min({name})::DOUBLE AS min_value,
             max({name})::DOUBLE AS max_value, avg({name}) AS mean,
-            stddev_samp({name} - (SELECT min({name}) FROM events)) AS std"""
+            stddev_samp({name}::DOUBLE - (SELECT min({name}) FROM events)) AS std"""
     return f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
         count(DISTINCT {name}) AS distinct_count, {figures}
@@ -140,26 +140,42 @@ SELECT feature, category AS text_value, value AS number_value, count(*) AS users
     count(*) / (SELECT count(*) FROM feature_snapshot) AS share
 FROM ({texts("feature_snapshot")} UNION ALL BY NAME {numbers("feature_snapshot")}) GROUP BY 1, 2, 3"""
 
-DESCRIBE_FEATURES = f"""
-WITH members AS (
-    SELECT feature, 'all' AS user_group, value FROM {_VALUES}
-    UNION ALL
-    SELECT feature, ['retained', 'churned'][churn + 1], value FROM {_VALUES} JOIN churn_labels USING (user_id)
-    UNION ALL
-    SELECT feature, unnest(['all', 'churned', 'retained']), NULL FROM (SELECT unnest({NUMERIC}) AS feature))
-SELECT feature, user_group, count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std,
-    min(value) AS min_value, {_QUARTILES}, max(value) AS max_value
-FROM members GROUP BY 1, 2"""
-
-BOX_STATS = f"""
-WITH cells AS (SELECT * FROM {numbers(LABELLED, "churn")} WHERE value IS NOT NULL),
-boxes AS (SELECT feature, churn, {_QUARTILES} FROM cells GROUP BY 1, 2)
-SELECT feature, churn, count(*) AS value_count, least(min(value) FILTER (inside), q1) AS lower_whisker, q1, q2, q3,
-    greatest(max(value) FILTER (inside), q3) AS upper_whisker, count(*) FILTER (NOT inside) AS outliers
-FROM (
-    SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
-    FROM cells JOIN boxes USING (feature, churn))
-GROUP BY feature, churn, q1, q2, q3"""
+
+def _described(users: str, names: list[str]) -> str:
+    return f"""
+    WITH cells AS {numbers(users, "churn", names=names)},
+    members AS (
+        SELECT feature, 'all' AS user_group, value FROM cells
+        UNION ALL
+        SELECT feature, ['retained', 'churned'][churn + 1], value FROM cells WHERE churn IS NOT NULL
+        UNION ALL
+        SELECT feature, unnest(['all', 'churned', 'retained']), NULL FROM (SELECT unnest({names}) AS feature))
+    SELECT feature, user_group, count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std,
+        min(value) AS min_value, {_QUARTILES}, max(value) AS max_value
+    FROM members GROUP BY 1, 2"""
+
+
+def _boxes(users: str, names: list[str]) -> str:
+    return f"""
+    WITH cells AS (SELECT * FROM {numbers(users, "churn", names=names)} WHERE value IS NOT NULL),
+    boxes AS (SELECT feature, churn, {_QUARTILES} FROM cells GROUP BY 1, 2)
+    SELECT feature, churn, count(*) AS value_count, least(min(value) FILTER (inside), q1) AS lower_whisker, q1, q2, q3,
+        greatest(max(value) FILTER (inside), q3) AS upper_whisker, count(*) FILTER (NOT inside) AS outliers
+    FROM (
+        SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
+        FROM cells JOIN boxes USING (feature, churn))
+    GROUP BY feature, churn, q1, q2, q3"""
+
+
+_ENGAGEMENT_MEASURES = [
+    *("recency_days", "freq_7d", "freq_30d", "freq_90d", "weekly_mean", "weekly_std", "weekly_var", "activity_slope"),
+    *("avg_session_len", "std_session_len", "unique_pages", "unique_songs", "unique_artists"),
+]
+
+DESCRIBE_FEATURES = _described("(FROM feature_snapshot LEFT JOIN churn_labels USING (user_id))", NUMERIC)
+DESCRIBE_ENGAGEMENT = _described(f"({ENGAGEMENT_STUDY})", _ENGAGEMENT_MEASURES)
+BOX_STATS = _boxes(LABELLED, NUMERIC)
+ENGAGEMENT_BOX_STATS = _boxes(f"({ENGAGEMENT_STUDY})", _ENGAGEMENT_MEASURES)
 
 FEATURE_HISTOGRAMS = f"""
 WITH ranges AS (

@@ -8,6 +8,7 @@ from ebbwatch.ml import splitting
 from ebbwatch.ml.neighbours import APPROXIMATE_REACH, EXACT_REACH, nearest_neighbours
 from ebbwatch.ml.oversampling import minority_rows
 from ebbwatch.ml.training import Trainer
+from ebbwatch.operators import summaries
 from ebbwatch.operators.predictions import logged_features
 from ebbwatch.operators.preprocessing import dummy_encoding, feature_statistics, impute, one_hot_encoding
 from ebbwatch.plans.inputs import labelled_in, training_paths
@@ -20,6 +21,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_split(labelled_in(spark, data_dir).select("user_id", "churn"))
 
 
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rare churn is among the training users and among the test users."""
+    return summaries.class_balance(stratified_split(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two kinds of row weight that offset the rarity of churn."""
     return splitting.with_class_weights(labelled_in(spark, data_dir).select("user_id", "churn"))
@@ -52,7 +58,7 @@ def encode_logged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled users' non-zero inputs: plain numbers, and indicators for all but each first category."""
-    labelled = labelled_in(spark, data_dir)
+    labelled = materialise(labelled_in(spark, data_dir))
     inputs = dummy_encoding(labelled, standardise=False).encode(labelled, ["user_id"])
     return inputs.where(F.col("input_value") != 0).drop("feature")
 

@@ -15,10 +15,10 @@ def _cells(source: str, keep: Sequence[str], names: Sequence[str], values: Seque
     return f"(SELECT {', '.join(columns)} FROM {source})"
 
 
-def numbers(source: str, *keep: str) -> str:
+def numbers(source: str, *keep: str, names: Sequence[str] = NUMERIC) -> str:
     """SQL for one ``feature`` and ``value`` row per numeric cell; missing values are null."""
-    values = [f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END" for name in NUMERIC]
-    return _cells(source, keep, NUMERIC, values, "value")
+    values = [f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END" for name in names]
+    return _cells(source, keep, names, values, "value")
 
 
 def texts(source: str, *keep: str) -> str:
@@ -26,6 +26,19 @@ def texts(source: str, *keep: str) -> str:
     return _cells(source, keep, TEXT, TEXT, "category")
 
 
+CLASS_BALANCE = f"""
+WITH classes AS (
+    SELECT churn, count(*) AS size, sum(size) OVER () AS total, (total + 4) // 5 AS held_out
+    FROM {LABELLED} GROUP BY churn),
+quotas AS (
+    SELECT churn, size, held_out * size // total + (
+        row_number() OVER (ORDER BY mod(held_out * size, total) DESC, churn)
+        <= held_out - sum(held_out * size // total) OVER ())::INT AS tested
+    FROM classes)
+SELECT *, users / sum(users) OVER (PARTITION BY split) AS share
+FROM (SELECT unnest(['test', 'train']) AS split, churn, unnest([tested, size - tested])::BIGINT AS users FROM quotas)
+WHERE users > 0"""
+
 CLASS_WEIGHTS = f"""
 SELECT user_id, churn, count(*) OVER () / (2 * count(*) OVER (PARTITION BY churn)) AS balanced_weight,
     CASE WHEN churn = 1 THEN sum(1 - churn) OVER () / sum(churn) OVER () ELSE 1 END AS positive_weight

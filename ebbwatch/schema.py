@@ -138,6 +138,7 @@ RUN_TYPES = {
     "test_accuracy": "double",
     "artifact_uri": "string",
     "other_metrics_json": "string",
+    "job_id": "string",
 }
 
 VERSION_TYPES = {

@@ -43,17 +43,21 @@ def write_reports(reports: DataFrame, folder: str) -> None:
     writer.csv(folder, mode="overwrite")
 
 
-def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all reports below ``folder``."""
+def read_reports(spark: SparkSession, *paths: str) -> DataFrame:
+    """The rows of all reports at or below the paths."""
     reader = spark.read.schema(ddl(DRIFT_REPORT_TYPES)).options(**_CSV_OPTIONS)
     # An empty field is always null. Naming another null marker lets quoted empty text stay text.
-    return reader.csv(folder, nullValue="\0", recursiveFileLookup=True)
+    return reader.csv(list(paths), nullValue="\0", recursiveFileLookup=True)
 
 
 def read_newest_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the newest report, reading no other. Without a report: a warning and no rows."""
-    reports = matching_paths(spark, f"{folder}/report=*")
-    if not reports:
+    """The rows of the report with the latest time. Without a report: a warning and no rows.
+
+    Of the subfolders only the last is read. CSV files put straight into the folder count too, whatever their name.
+    """
+    paths = matching_paths(spark, f"{folder}/report=*")[-1:] + matching_paths(spark, f"{folder}/*.csv")
+    if not paths:
         log.warning("There is no drift report in %s", folder)
         return small_table(spark, [], DRIFT_REPORT_TYPES)
-    return read_reports(spark, reports[-1])
+    rows = read_reports(spark, *paths)
+    return rows.where(F.col("report_ts") == rows.select(F.max("report_ts")).scalar())

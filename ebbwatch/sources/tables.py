@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.schema import ddl
 
+# A time in a folder's name is in UTC, so that sessions in different zones agree on the folder.
+_FOLDER_NAMES = {"timeZone": "UTC"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
@@ -32,11 +35,12 @@ def spread(scan: DataFrame) -> DataFrame:
 def _writer(rows: DataFrame, divide_by: Sequence[str]) -> DataFrameWriter:
     # Rebalancing gives a small folder one file and still spreads a crowded one over many tasks.
     writer = rows.hint("rebalance", *divide_by).write.partitionBy(*divide_by) if divide_by else rows.write
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(**_FOLDER_NAMES)
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*(f"`{name}`" for name in rows.columns))
+    stored = rows.sparkSession.read.schema(rows.schema).options(**_FOLDER_NAMES).parquet(path)
+    return stored.select(*(f"`{name}`" for name in rows.columns))
 
 
 def write_table(rows: DataFrame, path: str, divide_by: Sequence[str] = ()) -> None:

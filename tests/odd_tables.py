@@ -209,15 +209,14 @@ def write_odd_tables(folder: Path, seed: int = 5) -> None:
         for version, members in ((1, users[5:9]), (2, users[:50]), (3, users[20:]))
         for user in members
     ]
+    labels = [{"user_id": user, "churn": int(at > 8 and rng.random() < 0.3)} for at, user in enumerate(users)]
     tables = {
         "activity_log": _activity_log(rng),
         "log_lines": _log_lines(rng),
         "score_requests": _score_requests(rng),
         "prediction_log": _prediction_log(rng),
         "feature_snapshot": [{"user_id": user, **odd_features(rng)} for user in users[:60]],
-        "churn_labels": [
-            {"user_id": user, "churn": int(at > 8 and rng.random() < 0.3)} for at, user in enumerate(users)
-        ][4:],
+        "churn_labels": labels[4:],
         "holdout_scores": scores + scores[::3],
         "training_runs": [
             {

@@ -105,6 +105,12 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def folder_filter_of(rows: DataFrame) -> str:
+    """The condition by which the plan's only scan skips folders."""
+    [condition] = [line for line in plan_of(rows).splitlines() if line.startswith("PartitionFilters")]
+    return condition
+
+
 def pairwise_auc(rows: Iterable[Mapping], score: str = "churn_proba") -> float:
     """The ROC area, by comparing every churner with every retained user."""
     rows = list(rows)

@@ -184,6 +184,10 @@ def test_only_the_newest_report_decides_on_retraining(spark, tmp_path, caplog):
         write_reports(small_table(spark, rows, DRIFT_REPORT_TYPES), str(tmp_path / "reports"))
         assert check_retraining(spark, str(tmp_path / "reports")).first().should_retrain is expected
 
+    by_hand = f"{','.join(DRIFT_REPORT_TYPES)}\n2025-01-01T11:00:00.000000Z,gender,categorical,PSI,0.0,,ok,\n"
+    (tmp_path / "reports" / "a.csv").write_text(by_hand)
+    assert check_retraining(spark, str(tmp_path / "reports")).first().should_retrain is False
+
 
 @pytest.mark.parametrize(("parsable", "role"), [(4, "categorical"), (5, "numeric")])
 def test_quoted_numbers_need_more_than_four_fifths(spark, parsable, role):

@@ -89,12 +89,10 @@ def test_bounds_hold_for_many_crowded_or_tied_values(spark):
     users = users.select("churn", (noisy * 1e-9).alias("crowded"), F.round(noisy).alias("tied"))
     scored = users.unpivot("churn", ["crowded", "tied"], "version", "churn_proba")
     exact = dict(quality_metrics(scored, ["version"]).select("version", "auc").collect())
-    assert dict(estimated_auc(scored, ["version"]).select("version", "auc_estimate").collect()) == pytest.approx(
-        exact, abs=0.005
-    )
+    estimates = estimated_auc(scored, ["version"]).select("version", "auc_estimate")
+    assert dict(estimates.collect()) == pytest.approx(exact, abs=0.005)
 
     sides = users.where("churn = 0"), users.where("churn = 1"), ["crowded", "tied"]
     exact = dict(ks_tests(*sides).select("feature", "ks_stat").collect())
-    assert dict(estimated_ks(*sides, "churn").select("feature", "ks_estimate").collect()) == pytest.approx(
-        exact, abs=0.01
-    )
+    estimates = estimated_ks(*sides, "churn").select("feature", "ks_estimate")
+    assert dict(estimates.collect()) == pytest.approx(exact, abs=0.01)

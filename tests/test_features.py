@@ -17,7 +17,7 @@ from ebbwatch.operators.labels import churn_labels, label_windows, month_cutoff_
 from ebbwatch.operators.studies import log_coverage
 from ebbwatch.schema import FEATURE_TYPES, FEATURES
 from tests.odd_tables import odd_events, write
-from tests.support import assert_same_rows, by_key, millis, plan_of, raw_log, utc
+from tests.support import assert_same_rows, by_key, folder_filter_of, millis, plan_of, raw_log, utc
 
 CUTOFF = utc("2018-10-31")
 SMALL_LOG = [
@@ -141,6 +141,7 @@ def test_backfilling_one_cutoff_leaves_the_others(spark, tmp_path):
     only_a = write(tmp_path, "activity_log", SMALL_LOG[:8], "only_a.parquet")
     table = jobs.backfill_training_sets(spark, only_a, table_path, [CUTOFF])
     assert set(by_key(table, "cutoff", "user_id")) == {(earlier, "A"), (earlier, "B"), (CUTOFF, "A")}
+    assert (tmp_path / "sets" / "cutoff=2018-10-31 00%3A00%3A00").exists()
 
 
 def test_late_events_rewrite_only_their_users_and_only_once(spark, tmp_path):
@@ -171,5 +172,4 @@ def test_a_block_reads_only_what_it_needs(spark, tiny_dir):
 def test_a_cutoff_skips_later_folders_of_the_stored_log(spark, tmp_path):
     clean_log(spark, write(tmp_path, "activity_log", SMALL_LOG), str(tmp_path / "events"))
     known = events_until(read_events(spark, str(tmp_path / "events")), CUTOFF)
-    [folder_filter] = [line for line in plan_of(known).splitlines() if line.startswith("PartitionFilters")]
-    assert "<= 2018-10-31" in folder_filter and known.count() == 7
+    assert "<= 2018-10-31" in folder_filter_of(known) and known.count() == 7

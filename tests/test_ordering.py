@@ -4,12 +4,14 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.distributions import distribution, summarise
+from ebbwatch.operators.distributions import summarise
 from ebbwatch.operators.ordering import count_copies, expand_copies, number_events, number_rows, running_totals
 from ebbwatch.plans.ingestion_sql import ORDER_EVENTS
 from ebbwatch.plans.inputs import events_in
@@ -68,10 +70,27 @@ SAMPLE = st.lists(st.sampled_from([0.1, 7.0]) | st.floats(-1e6, 1e6), min_size=1
 def test_summaries_match_numpy(spark, samples):
     cells = [{"group": group, "value": value} for group, sample in enumerate(samples) for value in sample]
     values = small_table(spark, cells, {"group": "bigint", "value": "double"})
-    for group, row in by_key(summarise(distribution(values, ["group"]), ["group"]), "group").items():
+    for group, row in by_key(summarise(values, ["group"]), "group").items():
         sample = samples[group]
         found = [row[name] for name in ("min_value", "q1", "q2", "q3", "max_value", "mean", "std")]
         spread = np.std(sample, ddof=1) if len(sample) > 1 else None
         assert found == pytest.approx(
             [*np.quantile(sample, [0, 0.25, 0.5, 0.75, 1]), np.mean(sample), spread], abs=1e-8
         )
+
+
+def test_bracketed_quartiles_of_large_groups_are_exact(spark, many_partitions):
+    rng = np.random.default_rng(1)
+    samples = {
+        "just large enough": rng.normal(size=4000),
+        "long tail": rng.pareto(0.5, 60_001),
+        "ties": rng.integers(0, 3, 20_000).astype(float),
+        "median in a gap": np.repeat([0.0, 1e9], 5000),
+        "ascending": np.arange(50_002.0),
+        "constant": np.full(9000, 0.1),
+    }
+    cells = pd.concat(pd.DataFrame({"group": name, "value": sample}) for name, sample in samples.items())
+    summaries = by_key(summarise(spark.createDataFrame(pa.table(cells.reset_index(drop=True))), ["group"]), "group")
+    for name, sample in samples.items():
+        found = [summaries[name][quartile] for quartile in ("q1", "q2", "q3")]
+        assert found == pytest.approx(np.quantile(sample, [0.25, 0.5, 0.75]), rel=1e-14), name

@@ -13,16 +13,15 @@ from ebbwatch.schema import FEATURES
 from ebbwatch.sources.prediction_log import read_predictions
 from ebbwatch.sources.tables import read_table, small_table
 from tests.odd_tables import write
-from tests.support import assert_same_rows, by_key, plan_of, records, sql_result, utc
+from tests.support import assert_same_rows, by_key, folder_filter_of, records, sql_result, utc
 
 
 def _assert_logs(logged, scored):
     """The log row holds the score, and JSON that gives the features back."""
     usable = {name: None if isinstance(v := scored[name], float) and not math.isfinite(v) else v for name in FEATURES}
     assert json.loads(logged["features_json"]) == pytest.approx(usable)
-    assert (logged["churn_probability"], logged["churn_label"]) == pytest.approx(
-        (scored["churn_proba"], scored["churn_pred"])
-    )
+    assert logged["churn_probability"] == pytest.approx(scored["churn_proba"])
+    assert logged["churn_label"] == scored["churn_pred"]
     model = [logged[name] for name in ("model_name", "model_stage", "model_version", "model_uri", "raw_payload_json")]
     assert model == ["churn_model", "Production", "", "models:/churn_model/Production", None]
 
@@ -59,9 +58,8 @@ def test_a_retried_batch_adds_only_what_is_missing(spark, tmp_path):
         for row in records(read_predictions(spark, log_path))
     ]
     assert sorted(logged) == [("a", 1, 1), ("b", None, 1)]
-    assert ">= 2025-01-02" in plan_of(read_predictions(spark, log_path, since=utc("2025-01-02"))).split(
-        "PartitionFilters"
-    )[1]
+    recent = read_predictions(spark, log_path, since=utc("2025-01-02"))
+    assert ">= 2025-01-02" in folder_filter_of(recent)
 
 
 def test_scores_must_have_their_columns(spark):

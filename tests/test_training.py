@@ -55,10 +55,8 @@ def _aliases(models):
 
 
 def test_training_leaves_runs_models_reports_and_a_baseline(spark, sample_dir, tmp_path):
-    store, baseline, best = (str(tmp_path / name) for name in ("store", "baseline", "best"))
-    result = jobs.train_best_model(
-        spark, *_sources(sample_dir), store, baseline, best, recipes=[FOREST, LOGISTIC, BOOSTING]
-    )
+    store, baseline = str(tmp_path / "store"), str(tmp_path / "baseline")
+    result = jobs.train_best_model(spark, *_sources(sample_dir), store, baseline, recipes=[FOREST, LOGISTIC, BOOSTING])
     rows = sorted(records(result), key=lambda row: (-row["test_accuracy"], row["model_name"]))
     assert [row["is_best"] for row in rows] == [True, False, False]
     assert all(row["test_auc"] > 0.65 for row in rows)
@@ -73,7 +71,8 @@ def test_training_leaves_runs_models_reports_and_a_baseline(spark, sample_dir, t
     [entry] = jobs.register_best_run(spark, store).collect()
     assert (entry.version, entry.test_auc) == (1, max(row["test_auc"] for row in rows))
     assert pairwise_auc(records(models.load().score(held_out))) == pytest.approx(entry.test_auc)
-    assert pairwise_auc(records(FittedModel.load(best).score(labelled))) > 0.7
+    [refit] = (tmp_path / "store").glob("artifacts/*/refit")
+    assert pairwise_auc(records(FittedModel.load(str(refit)).score(labelled))) > 0.7
 
 
 def test_a_published_model_scores_alike_after_loading(spark, odd_dir, tmp_path):
