@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.columns import row_ids
+from ebbwatch.operators.columns import quoted, row_ids
 from ebbwatch.operators.ordering import number_rows
 
 SEED = 42
@@ -39,7 +39,8 @@ def _shuffled(labelled: DataFrame, seed: int, purpose: str) -> tuple[DataFrame,
     ids = row_ids(labelled)
     numbered = number_rows(labelled, ["churn", F.xxhash64(F.lit(purpose), F.lit(seed), *ids), *ids])
     sizes = class_sizes(numbered)
-    return numbered.withColumn("_rank", F.col("row_no") - per_class(1, sizes[0] + 1)).drop("row_no", "row_range"), sizes
+    rank = F.col("row_no") - per_class(1, sizes[0] + 1)
+    return numbered.select(*map(quoted, labelled.columns), rank.alias("_rank")), sizes
 
 
 def stratified_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -5,7 +5,6 @@ is summed on its own, and what lies in a group's other ranges is added afterward
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from ebbwatch.sources.storage import materialise
 from ebbwatch.sources.tables import small_table
 
 COPIES_PER_CHUNK = 50_000
-LIGHT_USER_EVENTS = 20_000
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 EVENT_ORDER = ["ts_dt", "user_id", "session_id", "item_in_session", "level"]
@@ -68,7 +66,7 @@ def running_totals(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, from 1 in the given order, and ``row_range``, the number of the range that the row fell in.
+    """Add ``row_no``, from 1 in the given order, and the ``row_range`` it fell in, which has ``range_rows`` rows.
 
     Equal rows get consecutive numbers, and very many of them are still spread over several ranges.
     """
@@ -78,12 +76,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     placed = placed.withColumn("row_range", F.shiftright("_place", _ROW_BITS))
 
     # One row per range.
-    sizes = sorted(placed.groupBy("row_range").count().collect())
-    firsts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=1))
-    shifts = [{"row_range": number, "_shift": first - (number << _ROW_BITS)} for number, first in firsts]
-    shift_table = small_table(rows.sparkSession, shifts, {"row_range": "bigint", "_shift": "bigint"})
-    row_no = (F.col("_place") + F.col("_shift")).alias("row_no")
-    return placed.join(F.broadcast(shift_table), "row_range").select(*map(quoted, rows.columns), row_no, "row_range")
+    ranges, first_no = [], 1
+    for number, size in sorted(placed.groupBy("row_range").count().collect()):
+        ranges.append({"row_range": number, "range_rows": size, "_shift": first_no - (number << _ROW_BITS)})
+        first_no += size
+    range_table = small_table(rows.sparkSession, ranges, dict.fromkeys(["row_range", "range_rows", "_shift"], "bigint"))
+    return placed.join(F.broadcast(range_table), "row_range").select(
+        *map(quoted, rows.columns), (F.col("_place") + F.col("_shift")).alias("row_no"), "row_range", "range_rows"
+    )
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -107,16 +107,18 @@ def expand_copies(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFram
     )
 
 
-def number_events(events: DataFrame, light_user_events: int = LIGHT_USER_EVENTS) -> DataFrame:
+def number_events(events: DataFrame) -> DataFrame:
     """Number events in time order: ``event_no`` over the whole log, ``user_event_no`` within each user.
 
-    Most users are numbered in one piece. Those with more than ``light_user_events`` are numbered range by range.
+    Most users are numbered in one piece. Those whose events would fill over half a range are numbered range by range.
     """
     numbered = number_rows(events.select(*EVENT_ORDER), [F.asc_nulls_last(name) for name in EVENT_ORDER])
-    heavy_users = numbered.groupBy("user_id").count().where(F.col("count") > light_user_events)
+    weights = numbered.groupBy("user_id").agg(F.sum(1 / F.col("range_rows")).alias("ranges"))
+    # Fewer than two per range.
+    heavy_users = F.broadcast(weights.where(F.col("ranges") > 0.5))
     earlier_ranges = Window.partitionBy("user_id").orderBy("row_range").rowsBetween(Window.unboundedPreceding, -1)
     head_starts = (
-        numbered.join(broadcast_if_small(heavy_users), "user_id", "left_semi")
+        numbered.join(heavy_users, "user_id", "left_semi")
         .groupBy("user_id", "row_range")
         .count()
         .select("user_id", "row_range", F.sum("count").over(earlier_ranges).alias("head_start"))

@@ -53,7 +53,7 @@ def encode_logged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["request_id", "user_id"]
     logged = read_table(spark, data_dir, "prediction_log").select(*keys, "features_json").distinct()
     encoding = one_hot_encoding(read_table(spark, data_dir, "feature_snapshot"))
-    return encoding.encode(logged_features(logged, keep=keys), keys).drop("input_name")
+    return encoding.encode(materialise(logged_features(logged, keep=keys)), keys).drop("input_name")
 
 
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.operators.distributions import summarise
 from ebbwatch.operators.ordering import count_copies, expand_copies, number_events, number_rows, running_totals
-from ebbwatch.plans.ingestion_sql import ORDER_EVENTS
-from ebbwatch.plans.inputs import events_in
 from ebbwatch.sources.tables import small_table
-from tests.support import assert_same_rows, by_key, records, sql_result
+from tests.support import by_key, records
 
 
 def test_running_totals_carry_across_ranges(spark, many_partitions):
@@ -49,9 +48,13 @@ def test_equal_rows_are_numbered_by_many_tasks(spark, many_partitions):
     assert _largest_task(numbered) <= 2000
 
 
-def test_heavy_users_are_numbered_range_by_range(spark, odd_dir, many_partitions):
-    numbered = number_events(events_in(spark, odd_dir), light_user_events=8)
-    assert_same_rows(numbered, sql_result(odd_dir, ORDER_EVENTS))
+def test_a_heavy_user_is_numbered_by_many_tasks(spark, many_partitions):
+    log = spark.range(9000).selectExpr("if(pmod(id, 3) = 0, string(id), 'heavy') as user_id", "id as ts")
+    numbered = number_events(clean_events(log))
+    rows = sorted(records(numbered), key=lambda row: row["ts_dt"])
+    assert [row["event_no"] for row in rows] == list(range(1, 9001))
+    assert [row["user_event_no"] for row in rows if row["user_id"] == "heavy"] == list(range(1, 6001))
+    assert _largest_task(numbered) < 6000
 
 
 def test_copies_come_back_in_chunks(spark):

@@ -2,6 +2,8 @@
 
 import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,6 +92,29 @@ def test_a_late_event_can_add_two_level_changes(spark, tmp_path):
     assert deliver("late", ("2025-01-02", "paid")) == ("free", 2, 1)
 
 
+def test_a_following_stream_picks_up_new_files(spark, tmp_path):
+    def deliver(name):
+        write(tmp_path / "written", "activity_log", [{"user_id": "u", "session_id": 1, "ts": 0}], name)
+        (tmp_path / "in" / name).hardlink_to(tmp_path / "written" / name)
+
+    (tmp_path / "in").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(events.stream_sessions, spark, str(tmp_path / "in"), str(tmp_path / "out"), follow=True)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for count, name in enumerate(["first", "second"], 1):
+                deliver(name)
+                # The first call may return on the strength of a look at the folder that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert events.session_table(spark, str(tmp_path / "out")).read().first().event_count == count
+        finally:
+            query.stop()
+    running.result()
+
+
 def test_keyed_table_folds_changes_and_ignores_unfinished_or_repeated_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_pending=2)
 
