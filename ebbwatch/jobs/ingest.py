@@ -14,7 +14,7 @@ from ebbwatch.schema import ACTIVITY_LOG_TYPES, DERIVED_EVENT_TYPES
 from ebbwatch.sources.event_files import lines_from_records, read_lines, read_whole_files
 from ebbwatch.sources.event_table import add_deliveries, store_events
 from ebbwatch.sources.storage import cached, exists
-from ebbwatch.sources.tables import append_rows, small_table, write_table
+from ebbwatch.sources.tables import append_rows, small_table, spread, write_table
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def ingest_json(spark: SparkSession, input_path: str, events_path: str, quaranti
         write_table(bad_lines(parsed).hint("rebalance"), quarantine_path)
         return store_events(clean_json_events(parsed, ["file_name"]), events_path)
 
-    with cached(parse_lines(read_lines(spark, input_path))) as lines:
+    with cached(parse_lines(spread(read_lines(spark, input_path)))) as lines:
         suspects = _possible_array_files(lines)
         if not suspects:
             return save(lines)

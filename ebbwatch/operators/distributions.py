@@ -51,7 +51,10 @@ def _quantile(share: float) -> Column:
 
 
 def summarise(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of finite ``value`` rows: count, mean, sample deviation, extremes and interpolated quartiles."""
+    """Per group of finite ``value`` rows: count, mean, sample deviation, extremes and interpolated quartiles.
+
+    ``values`` is read twice, so anything costly behind it should be stored first.
+    """
     keys, value, edges = list(keys), F.col("value"), F.col("edges")
     outline = broadcast_if_small(_outline(values, keys))
     brackets = [(value >= edges[2 * at], value > edges[2 * at + 1]) for at in range(len(QUARTILES))]

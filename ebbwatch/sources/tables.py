@@ -26,10 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores, ahead of costly work on each row. A large one is left as it is.
 
-    Parquet can't be split within a row group, so a small table would otherwise be parsed by a single task.
+    With no more tasks than cores, the largest file or row group alone would decide how long the work takes.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def _writer(rows: DataFrame, divide_by: Sequence[str]) -> DataFrameWriter:

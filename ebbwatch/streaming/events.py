@@ -14,7 +14,7 @@ from ebbwatch.sources.event_files import LINE_SCHEMA, named_lines
 from ebbwatch.sources.event_table import add_deliveries
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.storage import cached
-from ebbwatch.sources.tables import replace_partitions
+from ebbwatch.sources.tables import replace_partitions, spread
 from ebbwatch.streaming.runner import keep_table_current, run_batches, watch_folder
 
 
@@ -29,7 +29,7 @@ def stream_json(
     """Append the events of arriving JSON files to the clean event table, and set unreadable lines aside."""
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(lines.drop("file_path"))) as parsed:
+        with cached(parse_lines(spread(lines.drop("file_path")))) as parsed:
             batch = F.lit(batch_id).alias("batch_id")
             replace_partitions(bad_lines(parsed).select("*", batch), quarantine_path, ["batch_id"])
             add_deliveries(clean_json_events(parsed, ["file_name"]).select("*", batch), events_path, "batch_id")

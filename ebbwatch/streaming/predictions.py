@@ -22,7 +22,7 @@ from ebbwatch.operators.predictions import ServedModel, latest_predictions, logg
 from ebbwatch.schema import PREDICTION_LOG_TYPES, REQUEST_TYPES, ddl
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.storage import cached, materialise
-from ebbwatch.sources.tables import replace_partitions
+from ebbwatch.sources.tables import replace_partitions, spread
 from ebbwatch.streaming.runner import keep_table_current, run_batches, watch_folder
 
 
@@ -42,7 +42,7 @@ def stream_requests(
     model = ModelStore(spark, store_path).load(PRODUCTION)
 
     def score(requests: DataFrame, batch_id: int) -> None:
-        with cached(parse_requests(requests)) as parsed:
+        with cached(parse_requests(spread(requests))) as parsed:
             rejected = rejected_requests(parsed).withColumn("batch_id", F.lit(batch_id))
             replace_partitions(rejected, rejected_path, ["batch_id"])
             log_request_scores(score_parsed_requests(parsed, model), predictions_path)
