@@ -118,6 +118,14 @@ def pairwise_auc(rows: Iterable[Mapping], score: str = "churn_proba") -> float:
     return float((np.sign(churners[:, None] - retained).mean() + 1) / 2)
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

@@ -3,14 +3,7 @@
 import pytest
 
 from ebbwatch.plans import evaluation, evaluation_sql, ingestion, ingestion_sql
-from tests.support import assert_same_rows, sql_result
-
-
-def _lose_executor_data(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_same_rows, lose_executor_data, sql_result
 
 
 @pytest.mark.parametrize(
@@ -21,5 +14,5 @@ def _lose_executor_data(spark):
 def test_results_that_rest_on_sampled_ranges_are_rebuilt_alike(spark, odd_dir, many_partitions, query, statement):
     result = query(spark, odd_dir)
     for _ in range(2):
-        _lose_executor_data(spark)
+        lose_executor_data(spark)
         assert_same_rows(result, sql_result(odd_dir, statement))
