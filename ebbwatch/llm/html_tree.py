@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -14,9 +14,7 @@ BLOCK_TAGS = PARAGRAPH_TAGS | FURNITURE_TAGS | frozenset(
     "table thead tbody tfoot tr td th".split()
 )
 # Elements whose content isn't text for the reader.
-UNREAD_TAGS = frozenset(
-    "title script style noscript template iframe object svg canvas video audio select textarea button".split()
-)
+UNREAD_TAGS = frozenset("noscript template iframe object svg canvas video audio select button".split())
 # The open elements that a start tag ends by itself; any block also ends a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -39,6 +37,17 @@ _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" says nothing of the element's own role.
 _MODIFIER = re.compile(r"(?<!\S)(?:\S*?-)?(?:has|with|without|no|tag|category)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Whatever is left open runs to the end of the page, as in a browser, so no text is searched twice.
+_MARKUP = re.compile(
+    r"""<!-- .*? (?: --> | \Z )
+    | < (?P<raw> script | style | title | textarea ) (?= [\s/>] ) .*? (?: </ (?P=raw) [^>]*+ >? | \Z )
+    | < (?P<end> /? ) (?P<tag> [a-z] [^\s/>]*+ ) (?P<rest> (?: = \s*+ (?: "[^"]*+"? | '[^']*+'? ) | [^>] )*+ ) >?
+    | < [!?/] [^>]*+ >?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Python refuses to read a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass
@@ -63,24 +72,23 @@ class Block:
     link_chars: int
 
 
-def _describe(tag: str, attributes: dict[str, str | None], parent: int) -> Node:
+def _describe(tag: str, attributes: dict[str, str], parent: int) -> Node:
     if not attributes or tag in ("html", "body"):
         return Node(tag, parent, furniture=tag in FURNITURE_TAGS or tag in UNREAD_TAGS, suspect=tag == "form")
-    classes = attributes.get("class") or ""
-    names = {name.lower() for name in _NAME.findall(_MODIFIER.sub("", f"{classes} {attributes.get('id') or ''}"))}
+    classes = attributes.get("class", "")
+    names = {name.lower() for name in _NAME.findall(_MODIFIER.sub("", f"{classes} {attributes.get('id', '')}"))}
     hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        or bool(_INVISIBLE.search(attributes.get("style", "")))
     )
     furniture = hidden or tag in FURNITURE_TAGS or tag in UNREAD_TAGS or attributes.get("role") in FURNITURE_ROLES
     suspect = tag == "form" or not names.isdisjoint(FURNITURE_NAMES)
     return Node(tag, parent, classes, furniture, suspect, not suspect and not names.isdisjoint(CONTENT_NAMES))
 
 
-class _TreeReader(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.nodes = [Node("", -1)]
         self.blocks: list[Block] = []
         # Per open element: its tag, the container that its text belongs to, and whether that text is skipped.
@@ -96,7 +104,7 @@ class _TreeReader(HTMLParser):
                 self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
             self._pieces, self._link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in VOID_TAGS:
             if tag in ("br", "hr"):
                 self._pieces.append(" ")
@@ -104,9 +112,8 @@ class _TreeReader(HTMLParser):
         if tag in BLOCK_TAGS:
             self.end_block()
             while (current := self.nodes[self._open[-1][1]].tag) == "p" or current in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(current)
+                self.close(current)
         _, container, skipped = self._open[-1]
-        attributes = dict(attrs)
         if tag == "a":
             self._in_link = attributes.pop("href", None) is not None
         node = _describe(tag, attributes, container)
@@ -119,7 +126,7 @@ class _TreeReader(HTMLParser):
             self._open.append((tag, container, skipped or node.furniture or suspect))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         elif tag == "a":
@@ -133,17 +140,27 @@ class _TreeReader(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(data)
+    def add_text(self, source: str) -> None:
+        if source and not self._open[-1][2]:
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+            self._pieces.append(text)
             if self._in_link:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
 
 def read_tree(html: str) -> tuple[list[Node], list[Block]]:
     """A page's containers and text blocks, both in page order, without the text of certain furniture."""
-    reader = _TreeReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    return reader.nodes, reader.blocks
+    tree, position = _TreeBuilder(), 0
+    for markup in _MARKUP.finditer(html):
+        tree.add_text(html[position : markup.start()])
+        position = markup.end()
+        if not markup["tag"]:
+            continue
+        tag, rest = markup["tag"].lower(), markup["rest"]
+        if not markup["end"]:
+            tree.open(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)})
+        if markup["end"] or rest.endswith("/") and tag != "a":
+            tree.close(tag)
+    tree.add_text(html[position:])
+    tree.end_block()
+    return tree.nodes, tree.blocks
