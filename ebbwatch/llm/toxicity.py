@@ -26,6 +26,10 @@ from ebbwatch.sources.storage import materialise
 
 # Added to a neighbour's distance, so that an identical text has a large but finite vote.
 DISTANCE_FLOOR = 0.05
+# The base rate votes too, about as much as one neighbour at a cosine of 0.55.
+PRIOR_VOTE = 3.0
+# However few terms are tested, one must be at least this unlikely to look toxic by chance.
+SIGNIFICANCE = 0.002
 EVIDENCE_SHOWN = 3
 REMEMBERED_VECTORS = 4096
 VERDICT = pa.struct(
@@ -46,7 +50,7 @@ class Training:
     max_terms: int = 5_000
     neighbours: int = 9
     # A term must make toxicity this many times likelier, in odds.
-    min_odds_ratio: float = 6.0
+    min_odds_ratio: float = 12.0
     seed: int = 42
 
 
@@ -86,11 +90,12 @@ class ToxicityModel:
     def vote(self, cosines: np.ndarray, totals: np.ndarray, toxic: np.ndarray) -> float:
         """The toxic share of the nearest examples' votes, each weighted by its inverse squared distance.
 
-        Equal examples share the seats that are left for them. Seats that stay free go to unrelated examples.
+        Only what exceeds the weight of an unrelated text counts. Equal examples share the seats left for them.
         """
-        seats = np.diff(np.minimum(np.cumsum(totals), self.neighbours), prepend=0, append=self.neighbours)
-        weights = seats / (1 + DISTANCE_FLOOR - np.append(cosines, 0)) ** 2
-        return float(weights @ np.append(toxic / np.maximum(totals, 1), self.base_rate) / weights.sum())
+        seats = np.diff(np.minimum(np.cumsum(totals), self.neighbours), prepend=0)
+        weights = seats * ((1 + DISTANCE_FLOOR - cosines) ** -2 - (1 + DISTANCE_FLOOR) ** -2)
+        in_favour = weights @ (toxic / np.maximum(totals, 1)) + PRIOR_VOTE * self.base_rate
+        return float(in_favour / (weights.sum() + PRIOR_VOTE))
 
     def judge(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[str], list[tuple]]:
         """The calibrated score of one text, its terms, and its nearest examples."""
@@ -131,7 +136,7 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _select_terms(examples: DataFrame, training: Training) -> list[str]:
-    """The terms that are commoner in toxic texts than chance would make any of so many terms (a G-test).
+    """The terms that are much commoner in toxic texts, and by more than chance explains (a G-test).
 
     One text per family counts; else every rare word of a much-copied text would seem to tell its label.
     """
@@ -150,7 +155,8 @@ def _select_terms(examples: DataFrame, training: Training) -> list[str]:
     apart = log_likelihood(toxic, total) + log_likelihood(n_toxic - toxic, n_texts - total)
     gain = apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts))
     strong = toxic * (n_texts - n_toxic) >= training.min_odds_ratio * (total - toxic) * n_toxic
-    telling = tested.where(strong & (gain >= math.log(1 + tested.count())))
+    # An unrelated term reaches a gain g with a chance near exp(-g) / 10, so about one of them passes.
+    telling = tested.where(strong & (gain >= math.log(max(tested.count() / 10, 1 / SIGNIFICANCE))))
     return [row.term for row in telling.orderBy(F.desc(gain), "term").limit(training.max_terms).collect()]
 
 
