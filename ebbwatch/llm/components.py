@@ -26,29 +26,28 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "label": nodes[root]})
 
 
-def _labels(links: DataFrame, links_per_task: int, round_no: int) -> DataFrame:
-    """For each linked ``node``, a ``label`` that its whole component shares and no other does."""
-    ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = materialise(ordered.distinct())
-    if links.count() <= links_per_task:
-        return materialise(links.coalesce(1).mapInArrow(_finish, "node long, label long"))
-
-    # Every node moves to whichever of itself and its neighbours comes first in this round's random order.
-    first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(round_no)).alias("at"), F.col(end).alias("to")) for end in "ab"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    moves = materialise(offers.groupBy("node").agg(F.min("offer")["to"].alias("to")))
+def _renamed(links: DataFrame, moves: DataFrame) -> DataFrame:
+    """The distinct links that remain between different nodes once each ``node`` has moved ``to`` another."""
     for end in "ab":
         links = links.join(moves.toDF(end, "moved"), end).drop(end).withColumnRenamed("moved", end)
-    further = _labels(links, links_per_task, round_no + 1).toDF("to", "label")
-    return materialise(moves.join(further, "to", "left").select("node", F.coalesce("label", "to").alias("label")))
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For each ``node`` that ``links`` (``a``, ``b``) joins to another, the smallest node that it can reach.
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK, seed: int = 0) -> DataFrame:
+    """For each ``node`` in ``links`` (``a``, ``b``), its ``component``: the smallest node that it can reach.
 
     Each round shrinks the graph by a constant share, whatever its shape, with only aggregates and joins that Spark
     can split, so a node may have any number of links. Once ``links_per_task`` or fewer remain, one task ends the job.
     """
-    labels = _labels(links, links_per_task, 0)
+    links = materialise(links.select("a", "b"))
+    if links.count() <= links_per_task:
+        return materialise(links.coalesce(1).mapInArrow(_finish, "node long, component long"))
+
+    # Every node moves to whichever of itself and its neighbours comes first in this round's random order.
+    first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("at"), F.col(end).alias("to")) for end in "ab"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
+    moves = materialise(offers.groupBy("node").agg(F.min("offer")["to"].alias("to")))
+    further = connected_components(_renamed(links, moves), links_per_task, seed + 1).toDF("to", "label")
+    labels = materialise(moves.join(further, "to", "left").select("node", F.coalesce("label", "to").alias("label")))
     smallest = materialise(labels.groupBy("label").agg(F.min("node").alias("component")))
     return materialise(labels.join(smallest, "label").select("node", "component"))

@@ -97,7 +97,7 @@ def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         ends = tile["doc_id"].to_numpy()[np.array(list(found), np.intp).reshape(-1, 2)]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    return materialise(tiles.join(texts, "doc_id").groupBy("hub", "tile").applyInArrow(link, "a long, b long"))
+    return tiles.join(texts, "doc_id").groupBy("hub", "tile").applyInArrow(link, "a long, b long")
 
 
 def near_duplicate_groups(
@@ -122,8 +122,7 @@ def near_duplicate_groups(
     components = connected_components(links)
     if not (large := sizes.where("blocks > 1")).isEmpty():
         more = _confirm(_stray_tiles(stars.join(large, "hub"), components, block_bytes), candidates, similarity)
-        if not more.isEmpty():
-            components = connected_components(components.toDF("a", "b").union(more))
+        components = connected_components(components.toDF("a", "b").union(more))
 
     component = F.coalesce("component", "doc_id")
     return sketches.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
