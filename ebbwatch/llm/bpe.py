@@ -6,7 +6,7 @@ computed once per trie node, however many words share the node.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from ebbwatch.operators.columns import quoted
 
 REMEMBERED_PAIRS = 1 << 17
 _NEVER = float("inf")
-# The key under which a trie node holds the words that end there; all other keys are symbols.
+# The key under which a trie node holds the numbers of the words that end there; all other keys are symbols.
 _WORDS = -1
 
 
@@ -85,24 +85,24 @@ def _grown(merges: dict, made_by: dict, neighbour: int, token: int) -> int | Non
     return grown
 
 
-def encode_words(table: MergeTable, words: Iterable[str]) -> dict[str, list[int]]:
+def encode_words(table: MergeTable, words: Sequence[str]) -> list[list[int]]:
     """The ids of each word. The walk keeps its own stack, so words may be of any length."""
     trie: dict = {}
-    for word in words:
+    for number, word in enumerate(words):
         node = trie
         for symbol in table.symbols(word):
             node = node.get(symbol) or node.setdefault(symbol, {})
-        node.setdefault(_WORDS, []).append(word)
+        node.setdefault(_WORDS, []).append(number)
 
-    encodings, states, forks = {}, [], [(trie, 0)]
+    encodings, states, forks = [[]] * len(words), [], [(trie, 0)]
     while forks:
         node, depth = forks.pop()
         del states[depth:]
         while node:
             symbol, below = node.popitem()
             if symbol == _WORDS:
-                for word in below:
-                    encodings[word] = table.read_back(states)
+                for number in below:
+                    encodings[number] = table.read_back(states)
                 continue
             if node:
                 forks.append((node, len(states)))

@@ -28,7 +28,13 @@ PIECES = pa.schema(
 )
 _NUMBERS = pa.list_(pa.int32())
 _ISLANDS = pa.schema(
-    {"shard": pa.int64(), "island": pa.int32(), "lengths": _NUMBERS, "packings": pa.list_(_NUMBERS), "cost": pa.float64()}
+    {
+        "shard": pa.int64(),
+        "island": pa.int32(),
+        "lengths": _NUMBERS,
+        "packings": pa.list_(_NUMBERS),
+        "cost": pa.float64(),
+    }
 )
 
 
@@ -78,7 +84,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_LE
 def _library_encoder(tokenizer_json: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     merge = tokenizer.model.tokenize
-    return TextEncoder(tokenizer, lambda words: {word: [token.id for token in merge(word)] for word in words})
+    return TextEncoder(tokenizer, lambda words: [[token.id for token in merge(word)] for word in words])
 
 
 def _breed(arrivals: DataFrame, capacity: int, search: Evolution, epoch: int) -> DataFrame:
@@ -107,7 +113,7 @@ def _migrate(islands: DataFrame, search: Evolution) -> DataFrame:
 
 
 def _places(items: DataFrame, capacity: int, search: Evolution) -> DataFrame:
-    """For each ``item`` with a ``length``, its ``offset`` and its ``sequence_id``: the number of the first item there."""
+    """For each ``item`` with a ``length``, its ``offset`` and ``sequence_id``: the number of the first item there."""
     shard_count = max(1, -(-items.count() // search.pieces_per_shard))
     members = F.sort_array(F.collect_list(F.struct("item", "length"))).alias("members")
     shards = materialise(items.groupBy(F.pmod(F.xxhash64("item"), F.lit(shard_count)).alias("shard")).agg(members))

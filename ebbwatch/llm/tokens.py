@@ -4,7 +4,8 @@ import gc
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+import string
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -27,9 +28,8 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_CHARACTERS = {byte: chr(byte) for byte in _PRINTABLE} | {
     byte: chr(0x100 + place) for place, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))
 }
-# The small letters of Latin-1.
-_PLAIN_LETTERS = "".join(map(chr, [*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100)]))
-_PLAIN_CHUNK = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+_SMALL_LETTERS = "".join(map(chr, [*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+_CAPITALS = "".join(map(chr, [*range(0x41, 0x5B), *range(0xC0, 0xD7), *range(0xD8, 0xDF)]))
 
 
 def _byte_table(members: bytes) -> np.ndarray:
@@ -39,8 +39,10 @@ def _byte_table(members: bytes) -> np.ndarray:
 
 
 _IS_SPACE = _byte_table(b" \t\n\v\f\r")
-_IS_STOP = _byte_table(b".,")
-_IS_LETTER = _byte_table(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_IS_MARK = _byte_table(b"!\"#$%&'()*+,-.")
+_IS_LETTER = _byte_table(string.ascii_letters.encode())
+# The second bytes of the other Latin-1 letters, whose first is C3.
+_ENDS_LATIN_LETTER = _byte_table(bytes(char.encode()[1] for char in _SMALL_LETTERS + _CAPITALS if not char.isascii()))
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 _OPENS_TWO_BYTE_SPACE, _OPENS_THREE_BYTE_SPACE = _byte_table(b"\xc2"), _byte_table(b"\xe1\xe2\xe3")
 
@@ -56,8 +58,8 @@ def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
 def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts' chunks, and the number of each text's first chunk, followed by their total.
 
-    A chunk ends before a run of white space, or before a full stop or comma that follows a letter. The word
-    patterns of byte-level BPE never match across such a place, so chunks can be encoded on their own.
+    A chunk ends before a run of white space, between a letter and a punctuation mark, and between a lone line break
+    and a letter. The word patterns of byte-level BPE never match across such a place, nor look past it.
     """
     borders = offsets_of(pc.binary_length(texts).to_numpy())
     buffer = pa.concat_arrays([texts]).buffers()[2]
@@ -65,8 +67,11 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     at = np.flatnonzero(data <= ord("."))
     this, last, second, third = (data.take(at - back, mode="clip") for back in range(4))
     after_space = _IS_SPACE[last] | _OPENS_TWO_BYTE_SPACE[second] | _OPENS_THREE_BYTE_SPACE[third]
+    after_letter = _IS_LETTER[last] | _ENDS_LATIN_LETTER[last] & (second == 0xC3)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[at] = _IS_SPACE[this] & ~after_space | _IS_STOP[this] & _IS_LETTER[last]
+    is_cut[at] = _IS_SPACE[this] & ~after_space | _IS_MARK[this] & after_letter
+    line_starts = at[(this == ord("\n")) & ~after_space] + 1
+    is_cut[line_starts] |= _IS_LETTER[data.take(line_starts, mode="clip")]
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer), np.searchsorted(cuts, borders)
@@ -114,14 +119,7 @@ def word_cutter(tokenizer: Tokenizer) -> Callable[[str], list[str | int]]:
             parts += [added[piece]] if piece in added else [word for word, _ in split(normalise(piece))]
         return parts
 
-    spelling = BYTE_CHARACTERS | {ord(" "): "".join(cut(" "))}
-
-    def cut_quickly(chunk: str) -> list[str | int]:
-        return [chunk.encode().decode("latin-1").translate(spelling)] if _PLAIN_CHUNK.fullmatch(chunk) else cut(chunk)
-
-    # Most chunks are one word in small letters; if the tokenizer only respells those, they can skip its steps.
-    same = all(cut(probe) == cut_quickly(probe) for probe in (_PLAIN_LETTERS, f" {_PLAIN_LETTERS}"))
-    return cut_quickly if same else cut
+    return cut
 
 
 @contextmanager
@@ -137,18 +135,32 @@ def _without_cycle_collection() -> Iterator[None]:
 class TextEncoder:
     """Encodes texts as ``tokenizer`` cuts them. ``encode_words`` is asked only about chunks that aren't remembered."""
 
-    def __init__(self, tokenizer: Tokenizer, encode_words: Callable[[Iterable[str]], dict[str, list[int]]]) -> None:
+    def __init__(self, tokenizer: Tokenizer, encode_words: Callable[[list[str]], list[list[int]]]) -> None:
         self._cut, self._encode_words = word_cutter(tokenizer), encode_words
-        self._added = {number: [number] for number in tokenizer.get_added_tokens_decoder()}
+        self._spelling = BYTE_CHARACTERS | {ord(" "): "".join(self._cut(" ")), ord("\n"): "\n"}
+        # Most chunks are one Latin word. Where the tokenizer merely respells those, they skip its slower steps.
+        self._plain = "^$"
+        for letters in (_SMALL_LETTERS, _SMALL_LETTERS + _CAPITALS):
+            if all(self._cut(probe) == self._respell([probe]) for probe in (letters, f" {letters}")):
+                self._plain = f"^ ?[{letters}]+$"
         self._numbers: dict[str, int] = {}
         self._ids = pa.array([], IDS)
 
-    def _encode_chunks(self, chunks: Iterable[str]) -> pa.Array:
+    def _respell(self, plain: list[str]) -> list[str]:
+        return "\n".join(plain).encode().decode("latin-1").translate(self._spelling).splitlines()
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(chunks, self._plain).to_numpy(zero_copy_only=False)
+        spelled = chunks.to_numpy(zero_copy_only=False)
         with _without_cycle_collection():
-            cut = list(map(self._cut, chunks))
-            ids = self._encode_words({part for parts in cut for part in parts}.difference(self._added))
-            ids.update(self._added)
-            return pa.array([[token for part in parts for token in ids[part]] for parts in cut], IDS)
+            words, others = self._respell(spelled[is_plain].tolist()), list(map(self._cut, spelled[~is_plain]))
+            ids = self._encode_words(words + [part for parts in others for part in parts if isinstance(part, str)])
+            rest = iter(ids[len(words) :])
+            ids[len(words) :] = (
+                [token for part in parts for token in (next(rest) if isinstance(part, str) else [part])]
+                for parts in others
+            )
+            return pa.array(ids, IDS).take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if len(self._numbers) > REMEMBERED_CHUNKS or len(self._ids.values) > REMEMBERED_IDS:
@@ -157,8 +169,8 @@ class TextEncoder:
         coded, known = chunks.dictionary_encode(), self._numbers
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         numbers = np.array([known.setdefault(chunk, len(known)) for chunk in distinct], np.int32)
-        new = distinct[numbers >= len(self._ids)]
-        fresh = (self._encode_chunks(new[at : at + CHUNKS_AT_ONCE]) for at in range(0, len(new), CHUNKS_AT_ONCE))
+        new = coded.dictionary.filter(numbers >= len(self._ids))
+        fresh = (self._encode_chunks(new.slice(at, CHUNKS_AT_ONCE)) for at in range(0, len(new), CHUNKS_AT_ONCE))
         self._ids = pa.concat_arrays([self._ids, *fresh])
         ids = self._ids.take(numbers).take(coded.indices)
         return lists(ids.offsets.to_numpy()[firsts], ids.values)
