@@ -16,7 +16,9 @@ from ebbwatch.llm.html_tree import HEADING_TAGS, PARAGRAPH_TAGS, Block, Node, re
 
 # The share of a paragraph's points that reaches its container, and each ancestor above it.
 ANCESTOR_SHARES = (1.0, 1 / 2, 1 / 6, 1 / 9)
-FULL_PARAGRAPH_CHARS = 25
+# A container with a single block may be just one paragraph of several, so it passes on more.
+LONE_SHARES = (1.0, 3 / 4, 1 / 2, 1 / 6)
+FULL_PARAGRAPH_CHARS, PROSE_CHARS = 25, 80
 CHARS_PER_POINT, MOST_LENGTH_POINTS = 100, 3
 CONTENT_BONUS = 2.0
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10.0
@@ -25,6 +27,12 @@ ARTICLE_TAGS = ("article", "main")
 # Parts of running text: their points go to the container around them.
 FLOW_TAGS = PARAGRAPH_TAGS | {"ul", "ol", "dl", "blockquote", "figure"}
 _COMMA = re.compile("[,，、،]")
+# Headings that open a box of reader comments, teasers or adverts.
+_BOX_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader )?comments?|replies|responses|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
+    r"|related(?: \w+)?|most (?:read|popular)|advertisement|sponsored)[\W\d]*+",
+    re.IGNORECASE,
+)
 
 
 def _points(text: str) -> float:
@@ -32,6 +40,10 @@ def _points(text: str) -> float:
     return base + len(_COMMA.findall(text)) + min(len(text) / CHARS_PER_POINT, MOST_LENGTH_POINTS)
 
 
+def _claims_content(node: Node) -> bool:
+    return node.named_content or node.tag in ARTICLE_TAGS
+
+
 def _with_descendants(nodes: list[Node], marked: list[bool]) -> list[bool]:
     within = list(marked)
     for number in range(1, len(nodes)):
@@ -49,23 +61,33 @@ def _subtree_totals(nodes: list[Node], amounts: list[tuple[int, int]]) -> list[i
 
 
 def _unsuspected(nodes: list[Node], blocks: list[Block]) -> list[Block]:
-    """The blocks outside suspect containers. One around the page's main element or top heading is only a wrapper."""
-    landmarks = [number for number, node in enumerate(nodes) if node.tag == "main"]
-    headings = {block.node for block in blocks if nodes[block.node].tag == "h1"}
-    held = _subtree_totals(nodes, [(number, 1) for number in {*landmarks, *headings}])
+    """The blocks outside containers that are suspect by their name or their first heading.
+
+    One that holds most of the text and the top heading, or nearly all of it and an article, is only a wrapper.
+    """
+    suspect, seen = [node.suspect for node in nodes], {-1}
+    for block in blocks:
+        number, box = block.node, nodes[block.node].parent
+        if nodes[number].tag in HEADING_TAGS and box not in seen and _BOX_HEADING.fullmatch(block.text):
+            suspect[box] = True
+        while number not in seen:
+            seen.add(number)
+            number = nodes[number].parent
+
     chars = _subtree_totals(nodes, [(block.node, len(block.text) - block.link_chars) for block in blocks])
-    dropped = [node.suspect and not (held[n] and 2 * chars[n] > chars[0]) for n, node in enumerate(nodes)]
-    dropped = _with_descendants(nodes, dropped)
-    return [block for block in blocks if not dropped[block.node]]
+    landmarks = _subtree_totals(nodes, [(n, node.tag in ("main", "h1")) for n, node in enumerate(nodes)])
+    articles = _subtree_totals(nodes, [(n, _claims_content(node)) for n, node in enumerate(nodes)])
 
+    def is_wrapper(n: int) -> bool:
+        if landmarks[0]:
+            return landmarks[n] > 0 and chars[n] > chars[0] / 2
+        return articles[n] > 0 and chars[0] - chars[n] < PROSE_CHARS
 
-def _link_densities(nodes: list[Node], blocks: list[Block]) -> list[float]:
-    chars = _subtree_totals(nodes, [(block.node, len(block.text)) for block in blocks])
-    links = _subtree_totals(nodes, [(block.node, block.link_chars) for block in blocks])
-    return [linked / total if total else 0.0 for linked, total in zip(links, chars)]
+    dropped = _with_descendants(nodes, [doubted and not is_wrapper(n) for n, doubted in enumerate(suspect)])
+    return [block for block in blocks if not dropped[block.node]]
 
 
-def _scores(nodes: list[Node], blocks: list[Block], link_density: list[float]) -> list[float]:
+def _scores(nodes: list[Node], blocks: list[Block], held: list[int], link_density: list[float]) -> list[float]:
     container = list(range(len(nodes)))
     for number, node in enumerate(nodes):
         if node.tag in FLOW_TAGS:
@@ -73,24 +95,23 @@ def _scores(nodes: list[Node], blocks: list[Block], link_density: list[float]) -
     points = [0.0] * len(nodes)
     for block in blocks:
         earned, number = _points(block.text), container[block.node]
-        for share in ANCESTOR_SHARES:
+        for share in ANCESTOR_SHARES if held[number] > 1 else LONE_SHARES:
             points[number] += earned * share
             if (number := nodes[number].parent) < 0:
                 break
     return [
-        earned * (1 - density) * (CONTENT_BONUS if node.named_content or node.tag in ARTICLE_TAGS else 1)
+        earned * (1 - density) * (CONTENT_BONUS if _claims_content(node) else 1)
         for node, earned, density in zip(nodes, points, link_density)
     ]
 
 
-def _best_container(nodes: list[Node], blocks: list[Block], scores: list[float]) -> int:
+def _best_container(nodes: list[Node], held: list[int], scores: list[float]) -> int:
     """The top scorer, widened to the article element around it, or else through wrappers that hold nothing more."""
     best = number = scores.index(max(scores))
     while number > 0:
         if nodes[number].tag == "article":
             return number
         number = nodes[number].parent
-    held = _subtree_totals(nodes, [(block.node, 1) for block in blocks])
     while best > 0 and held[nodes[best].parent] == held[best]:
         best = nodes[best].parent
     return best
@@ -100,15 +121,19 @@ def main_blocks(html: str) -> list[str]:
     """The text blocks of a page's article, in page order."""
     nodes, blocks = read_tree(html)
     blocks = _unsuspected(nodes, blocks)
-    link_density = _link_densities(nodes, blocks)
-    scores = _scores(nodes, blocks, link_density)
-    best = _best_container(nodes, blocks, scores)
+    held = _subtree_totals(nodes, [(block.node, 1) for block in blocks])
+    chars = _subtree_totals(nodes, [(block.node, len(block.text)) for block in blocks])
+    links = _subtree_totals(nodes, [(block.node, block.link_chars) for block in blocks])
+    link_density = [linked / max(total, 1) for linked, total in zip(links, chars)]
+    scores = _scores(nodes, blocks, held, link_density)
+    best = _best_container(nodes, held, scores)
     top, worthy = nodes[best], max(SIBLING_POINTS, SIBLING_SHARE * max(scores))
 
     def belongs(number: int, node: Node) -> bool:
         if number == best or node.parent != top.parent:
             return number == best
-        alike = bool(top.classes) and (node.tag, node.classes) == (top.tag, top.classes)
+        next_paragraph = held[best] == held[number] == 1 and chars[number] >= PROSE_CHARS
+        alike = (node.tag, node.classes) == (top.tag, top.classes) and (bool(top.classes) or next_paragraph)
         # An article element says itself where the running text ends; only its heading may stand before it.
         flows = node.tag in HEADING_TAGS and number < best or node.tag in FLOW_TAGS and top.tag not in ARTICLE_TAGS
         return scores[number] >= worthy or (alike or flows) and link_density[number] < PROSE_LINK_DENSITY
