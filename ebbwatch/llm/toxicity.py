@@ -19,6 +19,7 @@ from ebbwatch.llm.batches import map_slices, slices
 from ebbwatch.llm.block_max import BlockMaxIndex
 from ebbwatch.llm.columns import text_or_empty, with_fields
 from ebbwatch.llm.minhash import shingle_sets
+from ebbwatch.llm.sampling import bounded_sample
 from ebbwatch.llm.scratch import set_aside
 from ebbwatch.llm.terms import TERM_COUNTS, count_terms, term_vectors
 from ebbwatch.operators.columns import quoted
@@ -114,8 +115,8 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, training: Training) ->
         return pa.array(np.array(firsts, np.uint64).view(np.int64))
 
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna().where("toxic in (0, 1)")
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(training.seed))).limit(training.max_examples)
+    settled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = bounded_sample(settled, "doc_id", training.max_examples, training.seed)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     return set_aside(examples.withColumn("family", map_slices(F.col("text"), lambda: families, pa.int64())), "examples")
@@ -250,7 +251,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score`` (the chance that the text is toxic), its ``toxic_terms`` and, as ``evidence``, its nearest examples.
+    """Add ``score`` (the chance that the text is toxic), its ``toxic_terms`` and its nearest examples as ``evidence``.
 
     Only the text counts, whole and at any length; a null or empty one scores like any text without toxic terms.
     Repeated rows score alike. Of equally near examples, those with fewer terms are taken. There is no shuffle, and

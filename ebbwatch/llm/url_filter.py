@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.binding import evaluate_once
 from ebbwatch.llm.columns import text_or_empty, with_fields
+from ebbwatch.llm.sampling import bounded_sample
 from ebbwatch.operators.columns import quoted
 from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.sources.storage import materialise
@@ -53,7 +54,7 @@ class UrlModel:
 
 
 def url_parts(url: Column) -> Column:
-    """The ``url``, its ``host`` (A-Z lower-cased, with any port or user), ``path`` and ``query``; empty without ``://``."""
+    """The ``url`` and, after ``://``, its ``host`` (A-Z lower-cased, with any port or user), ``path`` and ``query``."""
     host, path, query = (F.regexp_extract(url, r"://([^/?#]*+)([^?#]*+)\??([^#]*+)", group) for group in (1, 2, 3))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
     return F.struct(url.alias("url"), host.alias("host"), path.alias("path"), query.alias("query"))
@@ -153,7 +154,7 @@ def _with_features(parts: DataFrame, suffixes: DataFrame, base_rate: float) -> D
 
 
 def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
-    """Learn from ``url`` and ``blocked`` (true or 1). Rows with a null are ignored; a URL with both labels is blocked."""
+    """Learn from ``url`` and ``blocked``. Rows with a null are ignored; a URL with both labels is blocked."""
     known = labelled.select("url", F.col("blocked").cast("boolean").cast("int")).dropna()
     distinct = known.groupBy("url").agg(F.max("blocked").alias("label"))
     parts = materialise(with_fields(distinct, url_parts(text_or_empty("url"))))
@@ -164,7 +165,7 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
     if base_rate in (0, 1):
         return UrlModel(None, suffixes, base_rate)
 
-    sample = materialise(parts.orderBy(F.xxhash64("url", F.lit(boosting.seed))).limit(boosting.max_fit_rows))
+    sample = materialise(bounded_sample(parts, "url", boosting.max_fit_rows, boosting.seed))
     tasks = 1 + sample.count() // ROWS_PER_TASK
     rows = _with_features(sample.repartition(tasks), suffixes, base_rate).select("features", "label")
     booster = GBTClassifier(maxIter=boosting.trees, maxDepth=boosting.depth, stepSize=boosting.step, seed=boosting.seed)
