@@ -43,7 +43,7 @@ class Island:
         return len(gaps) + int(-(-excess // self.capacity))
 
     def best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Put each of ``items`` in turn into the bin that it leaves with least room, or a new one; renumber the bins."""
+        """Put each of ``items`` into the bin that it leaves with least room, or a new one; renumber the bins."""
         room = self.capacity - self.fills(packing).astype(np.int64)
         usable = np.flatnonzero(room >= self.lengths[items].min(initial=self.capacity))
         open_bins, count, chosen = np.sort(room[usable] << _BIN_BITS | usable).tolist(), len(room), []
@@ -63,7 +63,7 @@ class Island:
         return self.best_fit(np.full(len(seen), UNPLACED), np.argsort(-seen, kind="stable"))
 
     def reinsert(self, packing: np.ndarray) -> np.ndarray:
-        """Best-fit the displaced items, after each has traded places with shorter ones wherever that fills a bin more."""
+        """Best-fit the displaced items, after each has traded places with shorter ones where that fills a bin more."""
         room = np.append(self.capacity - self.fills(packing), np.int32(0))
         for item in np.flatnonzero(packing == UNPLACED):
             while room.max() < self.lengths[item]:

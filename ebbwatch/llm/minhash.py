@@ -27,7 +27,7 @@ class Similarity:
     max_bins: int = 420
 
     def banding(self) -> tuple[int, int]:
-        """The number of bands and of bins in each: the longest, and so most selective, bands that ``max_bins`` allow."""
+        """The number of bands and of bins in each: the longest, most selective bands that ``max_bins`` allow."""
         if not 0 < self.min_percent <= 100:
             raise ValueError("min_percent must be above 0 and at most 100")
 

@@ -57,7 +57,9 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0, r"[0-9][A-Fa-f]+[0-9]"),
     CharacterClass("entropy_base36", "0-9A-Z", 20, 3.6, r"[0-9][A-Z]+[0-9]"),
     CharacterClass("entropy_base36", "0-9a-z", 20, 3.6, r"[0-9][a-z]+[0-9]+[a-z]+[0-9]"),
-    CharacterClass("entropy_base64", "0-9A-Za-z+/_-", 20, 3.8, r"[0-9][A-Za-z]+[0-9]|[a-z][A-Z0-9]{2}|(?:[a-z][A-Z]){2}"),
+    CharacterClass(
+        "entropy_base64", "0-9A-Za-z+/_-", 20, 3.8, r"[0-9][A-Za-z]+[0-9]|[a-z][A-Z0-9]{2}|(?:[a-z][A-Z]){2}"
+    ),
 )
 # Strings that look random but grant nothing, each with the words around it that say so.
 ALLOW_LIST = (

@@ -22,7 +22,7 @@ class Occurrences(NamedTuple):
 
 
 def _terms_of(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The runs of letters and digits in ``chunks`` and their stems, such as ``idiot*``, each with its chunk's number."""
+    """The runs of letters and digits in ``chunks`` and their stems, like ``idiot*``, each with its chunk's number."""
     lowered = pc.utf8_trim(pc.utf8_lower(chunks), ".,").cast(pa.string())
     plain = pc.utf8_is_alnum(lowered).to_numpy(zero_copy_only=False)
     parts = pc.split_pattern_regex(lowered.filter(~plain), r"[^\pL\pM\pN]+")
