@@ -1,10 +1,10 @@
 """Upserts on plain Parquet.
 
 An upsert writes only the changed rows, as a numbered revision in a folder of its own, so its cost
-follows the change and not the table. Every few revisions the whole table is written instead, which
-keeps reads short. A revision counts once its write is complete, and is never touched again: a stop
-loses nothing, and a repeat is skipped. Folders older than the newest whole table are no longer
-read and can be left to the storage's retention rules.
+follows the change and not the table. To keep reads short, every few revisions one takes in the latest
+ones of about its size; the whole table is written only when the changes rival it. A revision counts
+once its write is complete, and is never touched again: a stop loses nothing, and a repeat is skipped.
+Folders that a later one took in are no longer read and can be left to the storage's retention rules.
 """
 
 import re
@@ -16,13 +16,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.sources.storage import matching_paths
+from ebbwatch.sources.storage import matching_paths, stored_bytes
 from ebbwatch.sources.tables import write_table
 
+# Up to this many keys are named in a scan's filter; more are matched by a join.
+KEYS_IN_FILTER = 1000
+
 
 class _Revision(NamedTuple):
     number: int
-    is_whole: bool
+    # The earliest revision whose rows it holds.
+    since: int
     path: str
 
 
@@ -36,13 +40,14 @@ class KeyedTable:
     max_pending: int = 8
 
     def _live_revisions(self) -> list[_Revision]:
-        """The newest whole table and the changes after it."""
-        revisions = []
+        """The revisions that no later one has taken in, oldest first."""
+        live: list[_Revision] = []
         for marker in matching_paths(self.spark, f"{self.path}/revision-*/_SUCCESS"):
             folder, number, kind = re.search(r"/(revision-(\d+)-(\w+))/_SUCCESS$", marker).groups()
-            revisions.append(_Revision(int(number), kind == "whole", f"{self.path}/{folder}"))
-        start = max((revision.number for revision in revisions if revision.is_whole), default=0)
-        return sorted(revision for revision in revisions if revision.number >= start)
+            since = int({"whole": 0, "changes": number}.get(kind, kind.removeprefix("since")))
+            live = [revision for revision in live if revision.number < since]
+            live.append(_Revision(int(number), since, f"{self.path}/{folder}"))
+        return live
 
     def _merged(self, tables: Sequence[DataFrame]) -> DataFrame:
         base, *changes = tables
@@ -69,12 +74,30 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self._merged(self._read(revisions))
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key occurs in ``wanted``. Files are sorted, so a few keys touch few pages."""
+        key = self.keys[0]
+        values = [row[key] for row in wanted.select(key).distinct().take(KEYS_IN_FILTER + 1)]
+        if len(values) <= KEYS_IN_FILTER:
+            return self.read().where(F.col(key).isin(values))
+        return self.read().join(wanted, key, "left_semi")
+
     def _next_number(self, revisions: Sequence[_Revision]) -> int:
         return revisions[-1].number + 1 if revisions else 0
 
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        write_table(rows.sortWithinPartitions(*self.keys), f"{self.path}/revision-{number:09d}-{kind}")
+
+    def _worth_folding(self, live: Sequence[_Revision]) -> Sequence[_Revision]:
+        """The two latest revisions, and each earlier one that is at most twice as large as all after it."""
+        sizes, start = [stored_bytes(self.spark, revision.path) for revision in live], max(len(live) - 2, 0)
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return live[start:]
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        write_table(rows, f"{self.path}/revision-{self._next_number(self._live_revisions()):09d}-whole")
+        self._write(rows, self._next_number(self._live_revisions()), "whole")
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Insert ``rows`` or replace those with their keys.
@@ -85,7 +108,9 @@ class KeyedTable:
         number = self._next_number(live) if revision is None else revision
         if number < self._next_number(live):
             return
-        kind = "changes" if 0 < len(live) <= self.max_pending else "whole"
-        if live and kind == "whole":
-            rows = self._merged([*self._read(live), rows])
-        write_table(rows, f"{self.path}/revision-{number:09d}-{kind}")
+        if len(live) <= self.max_pending:
+            self._write(rows, number, "changes" if live else "whole")
+        else:
+            folded = self._worth_folding(live)
+            kind = "whole" if len(folded) == len(live) else f"since{folded[0].since}"
+            self._write(self._merged([*self._read(folded), rows]), number, kind)

@@ -15,7 +15,7 @@ from ebbwatch.sources.prediction_log import read_predictions
 from ebbwatch.sources.tables import small_table
 from ebbwatch.streaming import events, predictions
 from tests.odd_tables import write
-from tests.support import assert_same_rows, by_key, millis, sql_result, stop_after
+from tests.support import assert_same_rows, by_key, millis, plan_of, sql_result, stop_after
 
 
 def _feed_with_a_stop(odd_dir, table, folder, run):
@@ -130,3 +130,14 @@ def test_keyed_table_folds_changes_and_ignores_unfinished_or_repeated_writes(spa
     assert upsert(2, b=None) == upsert(1, b=9) == {"a": 1, "b": None, "c": 2}
     assert upsert(3, d=4) == {"a": 1, "b": None, "c": 2, "d": 4}
     assert spark.read.parquet(str(tmp_path / "revision-000000003-whole")).count() == 4
+
+
+def test_small_changes_never_rewrite_or_scan_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_pending=2)
+    table.replace(spark.range(0, 100_000, 1, 1).selectExpr("id as key", "xxhash64(id) as value"))
+    for value in range(7):
+        table.upsert(spark.sql(f"select {value % 4}L as key, {value}L as value"))
+    assert len(list(tmp_path.glob("*-whole"))) == 1 and len(list(tmp_path.glob("*-since1"))) == 3
+    wanted = table.read_matching(spark.range(4).toDF("key"))
+    assert dict(wanted.collect()) == {0: 4, 1: 5, 2: 6, 3: 3} and "In(key, [0,1,2,3])" in plan_of(wanted)
+    assert table.read_matching(spark.range(5000).toDF("key")).count() == 5000
