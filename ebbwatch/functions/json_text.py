@@ -1,6 +1,7 @@
 """Strict JSON reading with Spark's own parser: a text counts only if all of it is one document."""
 
 import re
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +9,12 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.binding import evaluate_once
 from ebbwatch.functions.text import WHITE_SPACE
 
-_END_KEY = "end of document"
+# Drawn anew by every job, so that no text can forge it.
+_END_KEY = uuid.uuid4().hex
+# A quote that closes a key: none of these characters comes before it, unlike before one that opens or is escaped.
+_KEY_END = r'''"(?<![\\\s{\[,:]")\s*+:\s*+'''
+# The numbers that the parser would spell differently.
+_RESPELLED = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 
 # White space as a JSON string may spell it: as itself unless it is a control character, or as an escape.
 _PLAIN_SPACES = "".join(space for space in WHITE_SPACE if space >= " ")
@@ -39,6 +45,11 @@ def trim_keys(text: Column, but: str = "") -> Column:
     return F.regexp_replace(text, rf'"(?!\w*+"){_SPACE}*+({word}){_SPACE}*+"(?=\s*+:)', '"$1"')
 
 
+def quote_fractions(text: Column) -> Column:
+    """JSON ``text`` with each key's bare decimal in quotes, so that it is read as written and not through a double."""
+    return F.regexp_replace(text, rf"({_KEY_END})({_RESPELLED})(?=\s*+[,}}])", '$1"$2"')
+
+
 def _only_objects(items: Column) -> Column:
     return F.forall(items, lambda item: item.isNotNull())
 
@@ -48,14 +59,14 @@ def parse_objects(text: Column, object_type: str) -> Column:
     is_single = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     as_array = F.when(is_single, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     return evaluate_once(
-        parse_document(trim_keys(as_array), f"array<{object_type}>"),
+        parse_document(quote_fractions(trim_keys(as_array)), f"array<{object_type}>"),
         lambda items: F.when(_only_objects(items) & (~is_single | (F.size(items) == 1)), items),
     )
 
 
 def parse_objects_under(text: Column, key: str, object_type: str) -> Column:
     """The array of nothing but objects that the object ``text`` holds under exactly ``key``; else null."""
-    items = parse_document(trim_keys(text, but=key), f"struct<`{key}`: array<{object_type}>>")[key]
+    items = parse_document(quote_fractions(trim_keys(text, but=key)), f"struct<`{key}`: array<{object_type}>>")[key]
     return evaluate_once(items, lambda found: F.when(_only_objects(found), found))
 
 

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.text import trimmed
 from ebbwatch.operators.cleaning import clean_events, conform
+from ebbwatch.operators.json_arrays import parsed_files
 from ebbwatch.operators.json_events import bad_lines, clean_json_events, parse_lines
 from ebbwatch.schema import ACTIVITY_LOG_TYPES, DERIVED_EVENT_TYPES
-from ebbwatch.sources.event_files import lines_from_records, read_lines, read_whole_files
-from ebbwatch.sources.event_table import add_deliveries, store_events
-from ebbwatch.sources.storage import cached, exists
-from ebbwatch.sources.tables import append_rows, small_table, spread, write_table
+from ebbwatch.sources.event_files import lines_from_records, read_lines
+from ebbwatch.sources.event_table import add_deliveries, bulk_load_dates, store_events
+from ebbwatch.sources.storage import exists
+from ebbwatch.sources.tables import append_rows, small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,68 +33,43 @@ def events_from(spark: SparkSession, source: DataFrame | Iterable[Mapping]) -> D
     return clean_json_events(parse_lines(lines_from_records(spark, source)))
 
 
-def clean_log(spark: SparkSession, log_path: str, events_path: str) -> DataFrame:
-    """Clean a raw activity log and replace the clean event table with it."""
-    return store_events(clean_events(conform(spark.read.parquet(log_path), ACTIVITY_LOG_TYPES)), events_path)
-
-
-def _possible_array_files(parsed: DataFrame) -> list[str]:
-    """The files whose first line only opens an array and whose last line only closes one."""
-    bad, position = trimmed(F.col("bad_line")), F.col("position")
-    files = (
-        parsed.where(F.col("is_read") | bad.isNotNull())
-        .groupBy("file_path")
-        .agg(
-            (F.min(position) == F.min(F.when(bad.startswith("["), position))).alias("opens"),
-            (F.max(position) == F.max(F.when(bad.endswith("]"), position))).alias("closes"),
-        )
-    )
-    # At most the file listing, which Spark holds in memory anyway.
-    return [row.file_path for row in files.where(F.col("opens") & F.col("closes")).collect()]
+def clean_log(spark: SparkSession, log_path: str, events_path: str, loaded_before: date | None = None) -> DataFrame:
+    """Clean a raw activity log, or its daily loads before a date, and replace the clean event table with it."""
+    raw = conform(spark.read.parquet(log_path), ACTIVITY_LOG_TYPES)
+    taken = raw.where(F.col("load_date") < loaded_before) if loaded_before else raw
+    return store_events(clean_events(taken), events_path)
 
 
 def ingest_json(spark: SparkSession, input_path: str, events_path: str, quarantine_path: str) -> DataFrame:
     """Load JSON event files, replacing the clean event table and the table of unreadable lines.
 
-    A line holds one event or an array of them. A file may also be one array spread over many lines;
-    such a file can't be split, so it is read again in one piece.
+    A line holds one event or an array of them. A file may also be one array spread over many lines.
     """
-
-    def save(parsed: DataFrame) -> DataFrame:
+    with parsed_files(read_lines(spark, input_path)) as parsed:
         write_table(bad_lines(parsed).hint("rebalance"), quarantine_path)
         return store_events(clean_json_events(parsed, ["file_name"]), events_path)
 
-    with cached(parse_lines(spread(read_lines(spark, input_path)))) as lines:
-        suspects = _possible_array_files(lines)
-        if not suspects:
-            return save(lines)
-        with cached(parse_lines(read_whole_files(spark, suspects))) as files:
-            array_files = F.broadcast(files.where("is_read").select("file_path"))
-            other_lines = lines.join(array_files, "file_path", "left_anti")
-            # Only the parsing is tied to one task per file; the events are shared out for cleaning.
-            elements = files.select("file_name", F.explode("events").alias("event")).hint("rebalance")
-            as_lines = elements.select("file_name", F.array("event").alias("events"))
-            return save(other_lines.unionByName(as_lines, allowMissingColumns=True))
-
 
 def merge_loads(
-    spark: SparkSession, log_path: str, events_path: str, ledger_path: str, through: date | None = None
+    spark: SparkSession, log_path: str, events_path: str, ledger_path: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Add the daily loads that the ledger doesn't list yet, up to ``through``, to the clean event table.
+    """Add the daily loads up to ``through`` to the clean event table, unless the ledger or the bulk load has them.
 
     Late events are filed under their own date. Loads enter the ledger only once they are stored, and
     storing one again replaces it, so a run may stop at any point and be repeated. Returns the new entries.
+    By default the ledger lies inside the table, and so goes with it when a bulk load replaces that.
     """
     raw = conform(spark.read.parquet(log_path), ACTIVITY_LOG_TYPES)
-    pending = raw.where(F.col("load_date") <= through) if through else raw
+    ledger_path, done = ledger_path or f"{events_path}/_loads/ledger", bulk_load_dates(spark, events_path)
     # Both lists hold at most one entry per calendar day.
     if exists(spark, ledger_path):
-        done = [row.load_date for row in spark.read.schema("load_date date").parquet(ledger_path).collect()]
-        pending = pending.where(~F.col("load_date").isin(done))
+        done += [row.load_date for row in spark.read.schema("load_date date").parquet(ledger_path).collect()]
+    pending = raw.where(~F.col("load_date").isin(done))
+    pending = pending.where(F.col("load_date") <= through) if through else pending
     loads = [row.asDict() for row in pending.groupBy("load_date").agg(F.count("*").alias("row_count")).collect()]
     entries = small_table(spark, loads, {"load_date": "date", "row_count": "bigint"})
     arrivals = raw.where(F.col("load_date").isin([load["load_date"] for load in loads]))
-    add_deliveries(clean_events(arrivals), events_path, "load_date")
+    add_deliveries(clean_events(arrivals), events_path, F.concat(F.lit("load-"), "load_date"))
     if loads:
         append_rows(entries.coalesce(1), ledger_path)
     log.info("Merged %d daily loads into %s", len(loads), events_path)

@@ -10,6 +10,7 @@ from ebbwatch.operators.ordering import number_events
 from ebbwatch.operators.studies import arrivals_by_date, traffic
 from ebbwatch.plans.inputs import events_in
 from ebbwatch.sources.event_files import write_lines
+from ebbwatch.sources.event_table import read_event_table
 from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import read_table, spread, table_path
 
@@ -18,25 +19,24 @@ def ingest_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored JSON lines out as files and load those into a clean event table, quarantining bad lines."""
     work = new_workspace(spark, "ingest")
     write_lines(read_table(spark, data_dir, "log_lines"), f"{work}/files")
-    return ingest.ingest_json(spark, f"{work}/files", f"{work}/events", f"{work}/quarantine").drop("event_date")
+    return ingest.ingest_json(spark, f"{work}/files", f"{work}/events", f"{work}/quarantine")
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the activity log into a table divided by event date, and read it back."""
     events_path = new_workspace(spark, "events")
-    return ingest.clean_log(spark, table_path(data_dir, "activity_log"), events_path).drop("event_date")
+    return ingest.clean_log(spark, table_path(data_dir, "activity_log"), events_path)
 
 
 def merge_daily_loads(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Build the clean event table from the daily loads, in several runs, and show how each date's events arrived."""
-    work, log_path = new_workspace(spark, "loads"), table_path(data_dir, "activity_log")
+    events_path, log_path = new_workspace(spark, "events"), table_path(data_dir, "activity_log")
     # At most one entry per calendar day.
     dates = sorted(row.load_date for row in spark.read.parquet(log_path).select("load_date").distinct().collect())
     per_run = max(math.ceil(len(dates) / runs), 1)
     for through in [*dates[per_run - 1 : -1 : per_run], None]:
-        ingest.merge_loads(spark, log_path, f"{work}/events", f"{work}/ledger", through)
-    stored = spark.read.schema("user_id string, event_date date, load_date date").parquet(f"{work}/events")
-    return arrivals_by_date(stored)
+        ingest.merge_loads(spark, log_path, events_path, through=through)
+    return arrivals_by_date(read_event_table(spark, events_path))
 
 
 def audit_json_files(spark: SparkSession, data_dir: str) -> DataFrame:

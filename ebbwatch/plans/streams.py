@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.schema import DERIVED_EVENT_TYPES, EVENT_TYPES, ddl
+from ebbwatch.schema import DERIVED_EVENT_TYPES, EVENT_TYPES
 from ebbwatch.sources.event_files import write_lines
+from ebbwatch.sources.event_table import read_event_table
 from ebbwatch.sources.prediction_log import read_predictions
 from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import read_table, table_path
@@ -25,8 +26,7 @@ def stream_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     write_lines(read_table(spark, data_dir, "log_lines"), f"{work}/arrivals")
     max_files = files_per_batch(spark, f"{work}/arrivals/*/part-*", BATCHES)
     events.stream_json(spark, f"{work}/arrivals", f"{work}/events", f"{work}/quarantine", max_files)
-    columns = {"file_name": "string", **EVENT_TYPES, **DERIVED_EVENT_TYPES}
-    return spark.read.schema(ddl(columns)).parquet(f"{work}/events").select(*columns)
+    return read_event_table(spark, f"{work}/events").select("file_name", *EVENT_TYPES, *DERIVED_EVENT_TYPES)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

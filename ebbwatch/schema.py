@@ -46,6 +46,9 @@ DERIVED_EVENT_TYPES = {
     "country": "string",
 }
 
+# The stored clean log. Only events from files have a file name, and only those from daily loads a load date.
+CLEAN_EVENT_TYPES = {"file_name": "string", **ACTIVITY_LOG_TYPES, **DERIVED_EVENT_TYPES}
+
 FEATURE_BLOCKS = {
     "demographic": {
         "gender": "string",
@@ -142,6 +145,7 @@ RUN_TYPES = {
 }
 
 VERSION_TYPES = {
+    "registered_name": "string",
     "version": "bigint",
     "run_id": "string",
     "model_uri": "string",
@@ -163,4 +167,4 @@ TERM_TYPES = {
 
 def ddl(types: Mapping[str, str]) -> str:
     """Spell a mapping from column name to type as a Spark schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in types.items())

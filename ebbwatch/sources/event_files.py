@@ -2,9 +2,7 @@
 
 import json
 import math
-import re
-from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +19,8 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def named_lines(text: DataFrame, *extra: Column) -> DataFrame:
-    """``file_name``, ``file_path`` and ``line`` of the rows of a batch or streaming text source.
+def named_lines(text: DataFrame) -> DataFrame:
+    """``file_name``, ``file_path``, ``block_start`` and ``line`` of the rows of a batch or streaming text source.
 
     A large file may be stored in parts, in a folder ``file_name=<name>``; they all report that name.
     """
@@ -34,24 +32,13 @@ def named_lines(text: DataFrame, *extra: Column) -> DataFrame:
         .when(folder.startswith(prefix), _unescaped(_unescaped(F.substr(folder, F.lit(len(prefix) + 1)))))
         .otherwise(_unescaped(F.substring_index(path, "/", -1)))
     )
-    return text.select(name.alias("file_name"), path.alias("file_path"), F.col("value").alias("line"), *extra)
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    return text.select(name.alias("file_name"), path.alias("file_path"), block_start, F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the file at ``path``, or of all files below it. A missing path is an error.
-
-    ``position`` sorts the lines of one file in their stored order.
-    """
-    text = spark.read.schema(LINE_SCHEMA).text(path, recursiveFileLookup=True)
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return named_lines(text, position.alias("position"))
-
-
-def read_whole_files(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
-    """Files that ``read_lines`` reported in ``file_path``, each as a single ``line``."""
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)) for path in file_paths]
-    files = named_lines(spark.read.schema(LINE_SCHEMA).text(literal_paths, wholetext=True))
-    return files.withColumn("line", F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))
+    """The lines of the file at ``path``, or of all files below it. A missing path is an error."""
+    return named_lines(spark.read.schema(LINE_SCHEMA).text(path, recursiveFileLookup=True))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

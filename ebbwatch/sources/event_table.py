@@ -1,25 +1,51 @@
-"""The stored clean log: Parquet in one folder per UTC event date, so that a cutoff skips whole folders."""
+"""The stored clean log: Parquet in one folder per UTC event date, so that a cutoff skips whole folders.
 
-from pyspark.sql import DataFrame
+Below its date, an event lies in the folder of its ``delivery``: the bulk load, a daily load or a stream's batch.
+All writers share this layout and the same columns, so they can fill one table in turn.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import utc_date
-from ebbwatch.sources.tables import replace_partitions, store
+from ebbwatch.schema import CLEAN_EVENT_TYPES, ddl
+from ebbwatch.sources.storage import is_complete, matching_paths
+from ebbwatch.sources.tables import replace_partitions, store, write_table
+
+FOLDER_TYPES = {"event_date": "date", "delivery": "string"}
+BULK = "bulk"
 
 
-def with_event_date(events: DataFrame) -> DataFrame:
-    """Add ``event_date``; events without a time share the null date."""
-    return events.withColumn("event_date", utc_date(F.col("ts_dt")))
+def _filed(events: DataFrame, delivery: Column) -> DataFrame:
+    absent = {name: F.lit(None).cast(kind) for name, kind in CLEAN_EVENT_TYPES.items() if name not in events.columns}
+    return events.withColumns({**absent, "event_date": utc_date(F.col("ts_dt")), "delivery": delivery})
 
 
 def store_events(events: DataFrame, path: str) -> DataFrame:
-    """Replace the table with ``events`` and return the stored rows, ``event_date`` included."""
-    return store(with_event_date(events), path, ["event_date"])
+    """Replace the table with ``events`` and return their stored rows."""
+    stored = store(_filed(events, F.lit(BULK)), path, list(FOLDER_TYPES))
+    return stored.select(*(f"`{name}`" for name in events.columns))
+
+
+def add_deliveries(events: DataFrame, path: str, delivery: Column) -> None:
+    """File ``events`` under their own dates, beside the rows already there. A repeated ``delivery`` replaces itself."""
+    replace_partitions(_filed(events, delivery), path, list(FOLDER_TYPES))
+
 
+def read_event_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table's standard columns, even if it has no rows yet."""
+    return spark.read.schema(ddl(CLEAN_EVENT_TYPES | FOLDER_TYPES)).parquet(path)
 
-def add_deliveries(events: DataFrame, path: str, delivery: str) -> None:
-    """File ``events`` under their own dates, beside the rows already there.
 
-    Each value of the column ``delivery`` owns a subfolder of the date, which a repeat replaces.
-    """
-    replace_partitions(with_event_date(events), path, ["event_date", delivery])
+def bulk_load_dates(spark: SparkSession, path: str) -> list[date]:
+    """The daily loads that came with the bulk load. They are looked up once and noted inside the table."""
+    note = f"{path}/_loads/{BULK}"
+    if not is_complete(spark, note):
+        if not matching_paths(spark, f"{path}/event_date=*/delivery={BULK}"):
+            return []
+        bulk = read_event_table(spark, path).where(F.col("delivery") == BULK)
+        write_table(bulk.select("load_date").dropna().distinct(), note)
+    # At most one entry per calendar day.
+    return [row.load_date for row in spark.read.schema("load_date date").parquet(note).collect()]

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.times import utc_week
 from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.operators.joins import broadcast_if_small
-from ebbwatch.operators.json_events import bad_lines, clean_json_events, parse_lines
+from ebbwatch.operators.json_arrays import parsed_files
+from ebbwatch.operators.json_events import bad_lines, clean_json_events
 from ebbwatch.operators.levels import LEVEL_ORDER, join_stretches, level_stretch, paid_days, paid_time
 from ebbwatch.operators.sessions import build_sessions
 from ebbwatch.schema import EVENT_TYPES, ddl
 from ebbwatch.sources.event_files import LINE_SCHEMA, named_lines
 from ebbwatch.sources.event_table import add_deliveries
 from ebbwatch.sources.keyed_table import KeyedTable
-from ebbwatch.sources.storage import cached
-from ebbwatch.sources.tables import replace_partitions, spread
+from ebbwatch.sources.tables import replace_partitions
 from ebbwatch.streaming.runner import keep_table_current, run_batches, watch_folder
 
 
@@ -26,13 +26,15 @@ def stream_json(
     max_files: int | None = None,
     follow: bool = False,
 ) -> None:
-    """Append the events of arriving JSON files to the clean event table, and set unreadable lines aside."""
+    """Append the events of arriving JSON files to the clean event table, and set unreadable lines aside.
+
+    Files are read as ``ingest_json`` reads them. The table may hold a bulk load and daily loads as well.
+    """
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(spread(lines.drop("file_path")))) as parsed:
-            batch = F.lit(batch_id).alias("batch_id")
-            replace_partitions(bad_lines(parsed).select("*", batch), quarantine_path, ["batch_id"])
-            add_deliveries(clean_json_events(parsed, ["file_name"]).select("*", batch), events_path, "batch_id")
+        with parsed_files(lines) as parsed:
+            replace_partitions(bad_lines(parsed).withColumn("batch_id", F.lit(batch_id)), quarantine_path, ["batch_id"])
+            add_deliveries(clean_json_events(parsed, ["file_name"]), events_path, F.lit(f"batch-{batch_id}"))
 
     arriving = watch_folder(spark, input_path, "text", LINE_SCHEMA, max_files)
     run_batches(named_lines(arriving), append, events_path, follow)
@@ -101,7 +103,7 @@ def stream_accounts(
         folders = [f"{history_path}/week={row.week}" for row in touched.select("week").distinct().collect()]
         history = spark.read.schema(batch.schema).option("basePath", history_path).parquet(*folders)
         weeks.upsert(_week_summaries(history.join(touched, ["user_id", "week"], "left_semi")), batch_id)
-        accounts.upsert(_accounts(weeks.read().join(touched, "user_id", "left_semi")), batch_id)
+        accounts.upsert(_accounts(weeks.read_matching(touched)), batch_id)
 
     timed = _arriving_events(spark, input_path, max_files).where(F.col("ts_dt").isNotNull())
     moments = timed.select("user_id", *LEVEL_ORDER, utc_week(F.col("ts_dt")).alias("week"))

@@ -10,20 +10,23 @@ from pyspark.errors import AnalysisException
 
 from ebbwatch.functions.text import WHITE_SPACE
 from ebbwatch.jobs import ingest
+from ebbwatch.jobs.features import build_features
 from ebbwatch.operators.json_events import clean_json_events, parse_lines, parse_requests
 from ebbwatch.operators.predictions import logged_features
 from ebbwatch.sources.tables import small_table
-from tests.odd_tables import odd_events, write
-from tests.support import Stopped, assert_same_rows, by_key, stop_after
+from ebbwatch.streaming.events import stream_json
+from tests.odd_tables import as_json, odd_events, write
+from tests.support import Stopped, assert_same_rows, by_key, stop_after, utc
 
 
-def _ingest(spark, folder):
-    events = ingest.ingest_json(spark, str(folder / "in"), str(folder / "events"), str(folder / "bad"))
-    quarantined = spark.read.parquet(str(folder / "bad"))
-    return sorted((row.file_name, row.user_id) for row in events.collect()), sorted(map(tuple, quarantined.collect()))
+def _ingest(spark, folder, job=ingest.ingest_json):
+    job(spark, str(folder / "in"), str(folder / "events"), str(folder / "bad"))
+    events, bad = (spark.read.parquet(str(folder / name)).collect() for name in ("events", "bad"))
+    return sorted((row.file_name, row.user_id) for row in events), sorted((row.file_name, row.line) for row in bad)
 
 
-def test_line_files_and_array_files_load_side_by_side(spark, tmp_path):
+@pytest.mark.parametrize("job", [ingest.ingest_json, stream_json])
+def test_line_files_and_array_files_load_side_by_side(spark, tmp_path, job):
     files = {
         "lines.json": '{"userId":"1"}\n\n[{"userId":2},{"userId":" "}]\r\n{"userId":"cut\n42\n',
         "pretty [1].json": json.dumps([{"userId": "3"}, {"userId": "4"}], indent=2),
@@ -34,7 +37,7 @@ def test_line_files_and_array_files_load_side_by_side(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / "in" / name).write_text(text, encoding="utf-8")
 
-    events, quarantined = _ingest(spark, tmp_path)
+    events, quarantined = _ingest(spark, tmp_path, job)
     assert events == [
         *(("lines.json", "1"), ("lines.json", "2"), ("one per line.json", "5"), ("one per line.json", "6")),
         *(("only looks like an array.json", "7"), ("pretty [1].json", "3"), ("pretty [1].json", "4")),
@@ -43,7 +46,41 @@ def test_line_files_and_array_files_load_side_by_side(spark, tmp_path):
         *(("lines.json", "42"), ("lines.json", '{"userId":"cut')),
         *(("only looks like an array.json", "[1]"), ("only looks like an array.json", '[{"userId":"cut')),
     ]
-    assert _ingest(spark, tmp_path) == (events, quarantined)
+    assert _ingest(spark, tmp_path, job) == (events, quarantined)
+
+
+def test_array_files_are_read_like_a_strict_parser_would_across_many_tasks(spark, tmp_path, many_partitions):
+    events = [{"userId": str(n), "song": '}]"{\\', "more": {"deep": [{}, {"a": "\u2028"}]}} for n in range(300)]
+    pretty = json.dumps(events[:2], indent=1, ensure_ascii=False)
+    texts = [json.dumps(events).replace('"song"', '\r\n"song"'), "[\n]", "[\n{},\n]", "[{}\n{}]", "[{},\n7]", "[{}\n]]"]
+    texts += {f"[\n{text}\n]" for text in _damaged([pretty[1:-1]], 40)}
+    (tmp_path / "in").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / "in" / str(number)).write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        loaded, quarantined = _ingest(spark, tmp_path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    parsed = {str(number): _strictly_parsed(text) for number, text in enumerate(texts)}
+    arrays = {name: value for name, value in parsed.items() if _object_count(value) is not None}
+    fields = ((name, *field) for name in arrays for event in arrays[name] for field in event.items())
+    users = ((name, value.strip()) for name, key, value in fields if key.strip() == "userId")
+    assert loaded == sorted(pair for pair in users if pair[1])
+    assert {name for name, _ in quarantined} == parsed.keys() - arrays.keys()
+
+
+def test_bare_numbers_keep_their_digits_and_no_line_can_forge_its_end(spark):
+    numbers = '"userId":10000000.0,"song": 1.50,"sessionId":9007199254740993.0,"status":200.00000000000000001'
+    event = f'{{{numbers},"length":2e2,"artist":": 1.50, \\"a\\":1.50}}"}}'
+    lines = [{"line": line} for line in (event, '{"userId":"x"}],"end of document":null} junk', '{"userId":01.5}')]
+    as_lines = parse_lines(small_table(spark, lines, {"line": "string"}))
+    as_request = parse_requests(small_table(spark, [{"body": f'{{"logs":[{event}]}}'}], {"body": "string"}))
+    for parsed in (as_lines, as_request):
+        events = clean_json_events(parsed)
+        [row] = events.select("user_id", "song", "session_id", "status", "length", "artist").collect()
+        assert tuple(row) == ("10000000.0", "1.50", 9007199254740993, None, 200, ': 1.50, "a":1.50}')
 
 
 def test_a_missing_input_is_an_error(spark, tmp_path):
@@ -151,3 +188,23 @@ def test_daily_loads_survive_stops_repeats_and_regrouping(spark, tmp_path, monke
 
     expected = ingest.read_events(spark, log_path)
     assert_same_rows(spark.read.parquet(paths[1]).select(*expected.columns), expected)
+
+
+def test_bulk_daily_and_streamed_events_share_one_table(spark, tmp_path):
+    rng, table, cutoff = random.Random(7), str(tmp_path / "events"), utc("2025-09-30")
+    logged = odd_events(rng, 30)
+    streamed = [{**event, "length": 1.0, "load_date": None} for event in odd_events(rng, 9)]
+    log_path = write(tmp_path, "activity_log", logged)
+    everything = write(tmp_path, "activity_log", logged + streamed, "all")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "late.json").write_text("\n".join(json.dumps(as_json(event)) for event in streamed))
+
+    bulk_rows = ingest.clean_log(spark, log_path, table, loaded_before=date(2025, 9, 30)).count()
+    assert ingest.merge_loads(spark, log_path, table).count() == 2
+    assert 0 < bulk_rows < ingest.read_events(spark, table).count()
+    stream_json(spark, str(tmp_path / "in"), table, str(tmp_path / "bad"))
+    assert ingest.merge_loads(spark, log_path, table).count() == 0
+
+    expected = ingest.read_events(spark, everything)
+    assert_same_rows(ingest.read_events(spark, table).select(*expected.columns), expected)
+    assert_same_rows(*(build_features(spark, path, f"{path}-features", cutoff) for path in (table, everything)))
