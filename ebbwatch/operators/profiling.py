@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, NumericType, TimestampType
 
+from ebbwatch.functions.numbers import finite
 from ebbwatch.operators.columns import name_at, numeric_values, quoted, text_values
+from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.operators.summaries import correlations
 from ebbwatch.sources.storage import materialise
-from ebbwatch.sources.tables import small_table
+from ebbwatch.sources.tables import small_table, spread
 
 PROFILE_COLUMNS = [
     *("column_name", "kind", "row_count", "null_count", "distinct_count", "zero_count", "min_value", "max_value"),
@@ -19,8 +22,6 @@ PROFILE_COLUMNS = [
 REPORT_COLUMNS = ["section", "subject", "other_column", "measure", "value"]
 
 ASSOCIATION_BINS = 10
-# Text with more distinct values than this is free text; an association measure would only reflect its variety.
-MOST_CATEGORIES = 100
 # The level beyond which each finding raises an alert.
 ALERT_LIMITS = {
     "missing": 0.01,
@@ -48,57 +49,74 @@ def _times_as_numbers(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.unix_micros(quoted(name)) / 1000 for name in times})
 
 
-def _value_frequencies(table: DataFrame) -> DataFrame:
-    """Per column: what follows from the exact count of each distinct value."""
-    kinds = column_kinds(table)
+def _null_pattern(table: DataFrame) -> Column:
+    return F.concat(*(F.when(F.isnull(quoted(name)), "1").otherwise("0") for name in table.columns))
+
+
+def _value_counts(table: DataFrame) -> DataFrame:
+    """The ``count`` of each value by its column's ``position``, from one scan.
+
+    Whole rows are counted too, after the last column, by a 128-bit fingerprint instead of their content.
+    """
+    kinds, names = column_kinds(table), [*map(quoted, table.columns)]
     cells = []
     for position, field in enumerate(table.schema):
-        name, kind = quoted(field.name), kinds[field.name]
+        name, kind = names[position], kinds[field.name]
         # Whole numbers keep a slot of their own, because doubles can't tell large ones apart.
         slot = "string" if kind == "text" else "double" if isinstance(field.dataType, FractionalType) else "bigint"
         value = f"unix_micros({name})" if kind == "time" else name
         slots = (f"cast({value if each == slot else 'null'} as {each})" for each in ("string", "double", "bigint"))
         cells.append(f"{position}, {', '.join(slots)}")
-    count, text = F.col("count"), F.col("text")
-    top = F.min(F.when(text.isNotNull(), F.struct((-count).alias("rank"), text)))
+    cells.append(f"{len(names)}, hex(_print[0]), cast(null as double), _print[1]")
+    # The hash skips nulls, so their places are hashed as well.
+    halves = (F.xxhash64(F.lit(half), _null_pattern(table), *names) for half in range(2))
     return (
-        table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (position, text, fraction, whole)")
+        table.withColumn("_print", F.array(*halves))
+        .selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (position, text, fraction, whole)")
         .where("text is not null or fraction is not null or whole is not null")
         .groupBy("position", "text", "fraction", "whole")
         .count()
-        .groupBy("position")
-        .agg(
-            F.sum(count).alias("value_count"),
-            F.count("*").alias("distinct_count"),
-            top["text"].alias("top_value"),
-            (-top["rank"]).alias("top_count"),
-            (F.ln(F.sum(count)) - F.sum(count * F.ln(count)) / F.sum(count)).alias("entropy"),
-        )
-        .withColumn("column_name", name_at(table.columns, "position"))
     )
 
 
-def _moments(table: DataFrame) -> DataFrame:
-    kinds, value = column_kinds(table), F.col("value")
-    values = numeric_values(_times_as_numbers(table), [name for name in kinds if kinds[name] != "text"])
-    extremes = materialise(
-        values.groupBy("feature").agg(F.min(value).alias("min_value"), F.max(value).alias("max_value"))
+def _number() -> Column:
+    return finite(F.coalesce("fraction", F.col("whole").cast("double")))
+
+
+def _frequencies(counts: DataFrame) -> DataFrame:
+    """Per position: sizes, extremes, top value and entropy."""
+    count, text = F.col("count"), F.col("text")
+    top = F.min(F.when(text.isNotNull(), F.struct((-count).alias("rank"), text)))
+    numbers = F.sum(F.when(_number().isNotNull(), count))
+    return counts.groupBy("position").agg(
+        F.sum(count).alias("value_count"),
+        F.count("*").alias("distinct_count"),
+        F.sum(F.when(_number() == 0, count)).alias("zero_count"),
+        F.min(_number()).alias("min_value"),
+        F.max(_number()).alias("max_value"),
+        (F.sum(count * _number()) / numbers).alias("rough_mean"),
+        top["text"].alias("top_value"),
+        (-top["rank"]).alias("top_count"),
+        (F.ln(F.sum(count)) - F.sum(count * F.ln(count)) / F.sum(count)).alias("entropy"),
     )
-    # Ids and epoch times are large but close together; measuring them from their minimum keeps the digits.
-    offset = value - F.col("min_value")
-    moments = (
-        numeric_values(table, [name for name in kinds if kinds[name] == "number"])
-        # One row per column.
-        .join(F.broadcast(extremes), "feature")
-        .groupBy("feature")
-        .agg(
-            F.count_if(value == 0).alias("zero_count"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(offset).alias("std"),
-            F.skewness(offset).alias("skewness"),
-        )
+
+
+def _moments(counts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Per position with numbers: mean, sample deviation and skewness.
+
+    Ids and epoch times are large but close together; measuring them from their rough mean keeps the digits.
+    """
+    centre = F.least(F.greatest("rough_mean", "min_value"), "max_value").alias("centre")
+    # One row per column.
+    numbers = counts.where(_number().isNotNull()).join(F.broadcast(frequencies.select("position", centre)), "position")
+    offset, size = _number() - F.col("centre"), F.sum("count")
+    shift, square, cube = (F.sum(F.col("count") * offset**power) / size for power in (1, 2, 3))
+    variance = F.greatest(square - shift**2, F.lit(0.0))
+    return numbers.groupBy("position").agg(
+        (F.first("centre") + shift).alias("mean"),
+        F.sqrt(F.try_divide(variance * size, size - 1)).alias("std"),
+        F.try_divide(cube - 3 * shift * square + 2 * shift**3, variance**1.5).alias("skewness"),
     )
-    return extremes.join(moments, "feature", "left").withColumnRenamed("feature", "column_name")
 
 
 def column_statistics(table: DataFrame) -> DataFrame:
@@ -106,21 +124,25 @@ def column_statistics(table: DataFrame) -> DataFrame:
 
     Times are reported in epoch milliseconds.
     """
-    listed = [{"column_name": name, "kind": kind} for name, kind in column_kinds(table).items()]
-    copies = table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
-    size = copies.select(F.struct(F.coalesce(F.sum("_copies"), F.lit(0)).alias("all"), F.count("*").alias("distinct")))
+    kinds, kind = column_kinds(table), F.col("kind")
+    listed = ({"position": at, "column_name": name, "kind": kinds[name]} for at, name in enumerate(kinds))
+    counts = materialise(_value_counts(table))
+    frequencies = materialise(_frequencies(counts))
+    whole_rows = frequencies.where(F.col("position") == len(kinds)).select("value_count", "distinct_count")
+    rows, distinct_rows = whole_rows.first() or (0, 0)
+    unit = F.when(kind == "time", 1000).otherwise(1)
     return (
-        small_table(table.sparkSession, listed, {"column_name": "string", "kind": "string"})
-        .join(_value_frequencies(table), "column_name", "left")
-        .join(_moments(table), "column_name", "left")
-        .fillna({"value_count": 0, "distinct_count": 0})
-        .withColumn("size", size.scalar())
+        small_table(table.sparkSession, listed, {"position": "int", "column_name": "string", "kind": "string"})
+        .join(F.broadcast(frequencies), "position", "left")
+        .join(F.broadcast(_moments(counts, frequencies)), "position", "left")
+        .fillna({"value_count": 0, "distinct_count": 0, "zero_count": 0})
         .withColumns(
             {
-                "row_count": F.col("size.all"),
-                "null_count": F.col("size.all") - F.col("value_count"),
-                "zero_count": F.when(F.col("kind") == "number", F.coalesce("zero_count", F.lit(0))),
-                "duplicate_rows": F.col("size.all") - F.col("size.distinct"),
+                "row_count": F.lit(rows).cast("bigint"),
+                "null_count": rows - F.col("value_count"),
+                "duplicate_rows": F.lit(rows - distinct_rows).cast("bigint"),
+                **{name: F.col(name) / unit for name in ("min_value", "max_value")},
+                **{name: F.when(kind == "number", F.col(name)) for name in ("zero_count", "mean", "std", "skewness")},
             }
         )
         .select(*PROFILE_COLUMNS, "skewness", "entropy")
@@ -155,8 +177,7 @@ def text_statistics(table: DataFrame) -> DataFrame:
 
 
 def _null_flags(table: DataFrame) -> DataFrame:
-    flags = F.concat(*(F.when(F.isnull(quoted(name)), "1").otherwise("0") for name in table.columns))
-    return materialise(table.groupBy(flags.alias("flags")).agg(F.count("*").alias("row_count")))
+    return materialise(table.groupBy(_null_pattern(table).alias("flags")).agg(F.count("*").alias("row_count")))
 
 
 def _named_patterns(flags: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -170,32 +191,45 @@ def missing_patterns(table: DataFrame) -> DataFrame:
     return _named_patterns(_null_flags(table), table.columns)
 
 
-def _cramers_v(coded: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Cramér's V of each pair of ``names``, from rows of ``codes`` that occur ``row_count`` times."""
-    cells = (
-        coded.select("codes", "row_count", F.posexplode_outer("codes").alias("right", "b"))
-        .select("right", "b", "row_count", F.posexplode(F.slice("codes", 1, F.col("right"))).alias("left", "a"))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .groupBy("left", "right", "a", "b")
+def _cramers_v(coded: DataFrame, names: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Cramér's V for ``pairs`` of positions in ``names``, from rows of ``codes`` that occur ``row_count`` times.
+
+    It has the bias correction of Bergsma (2013), without which any two columns of many values would seem related.
+    The sums of the first column of each pair are joined to the cells, so that should be the one with fewer values.
+    """
+    firsts, seconds = (F.lit([pair[side] for pair in pairs]).cast("array<int>") for side in (0, 1))
+    a, b = (F.get("codes", F.get(positions, "pair")) for positions in (firsts, seconds))
+    cells = materialise(
+        coded.withColumn("pair", F.explode(F.lit(list(range(len(pairs)))).cast("array<int>")))
+        .select("pair", a.alias("a"), b.alias("b"), "row_count")
+        .dropna()
+        .groupBy("pair", "a", "b")
         .agg(F.sum("row_count").cast("double").alias("cell"))
     )
-    # Each side has a bounded number of codes, so a pair's whole contingency table fits one task.
-    row_sum, column_sum = (F.sum("cell").over(Window.partitionBy("left", "right", side)) for side in "ab")
-    terms = cells.repartition("left", "right").withColumn("term", F.col("cell") ** 2 / (row_sum * column_sum))
-    freedom = F.least(F.size(F.collect_set("a")), F.size(F.collect_set("b"))) - 1
-    strength = F.sqrt(F.try_divide(F.greatest(F.sum("term") - 1, F.lit(0.0)), freedom))
+    cell, margins = F.col("cell"), broadcast_if_small(cells.groupBy("pair", "a").agg(F.sum("cell").alias("margin")))
+    share = cell / F.col("margin")
+    by_b = cells.join(margins, ["pair", "a"]).groupBy("pair", "b")
+    by_b = by_b.agg(F.sum(cell).alias("rows"), F.sum(cell * share).alias("weighted"), F.sum(share).alias("share"))
+
+    # The shares of one value add up to 1, so all shares together count the values.
+    freedoms, spare_rows = (F.round(F.sum("share")) - 1, F.count("*") - 1.0), F.nullifzero(F.sum("rows") - 1)
+    excess = F.sum(F.col("weighted") / F.col("rows")) - 1 - freedoms[0] * freedoms[1] / spare_rows
+    most = F.least(*(freedom - freedom**2 / spare_rows for freedom in freedoms))
+    strength = F.sqrt(F.try_divide(F.least(F.greatest(excess, F.lit(0.0)), most), most))
+    earlier, later = ([names[end(pair)] for pair in pairs] for end in (min, max))
     return (
-        terms.groupBy("left", "right")
+        by_b.groupBy("pair")
         .agg(strength.alias("value"))
-        .select(name_at(names, "left").alias("column_name"), name_at(names, "right").alias("other_column"), "value")
+        .select(name_at(earlier, "pair").alias("column_name"), name_at(later, "pair").alias("other_column"), "value")
         .where(F.col("value").isNotNull())
     )
 
 
 def _code(column: Row) -> Column:
+    """A number that stands for the value: the hash of a text, or the bin of a number."""
     value = F.col(quoted(column.column_name))
     if column.kind == "text":
-        return value.cast("string")
+        return F.when(value.isNotNull(), F.xxhash64(value.cast("string")))
     bin_no = F.floor(ASSOCIATION_BINS * (value - column.min_value) / (column.max_value - column.min_value))
     return F.when(value.between(column.min_value, column.max_value), F.least(bin_no, F.lit(ASSOCIATION_BINS - 1)))
 
@@ -203,19 +237,20 @@ def _code(column: Row) -> Column:
 def associations(table: DataFrame, statistics: DataFrame) -> DataFrame:
     """How strongly each pair of varying columns goes together, on the rows where both have a value.
 
-    Two numbers or times get Pearson's coefficient. A pair with a categorical column gets Cramér's V,
-    with numbers cut into equal-width bins. ``statistics`` is the table's ``column_statistics``.
+    Two numbers or times get Pearson's coefficient. A pair with a text column, of however many values, gets
+    Cramér's V, with numbers cut into equal-width bins. ``statistics`` is the table's ``column_statistics``.
     """
     by_name = {row.column_name: row for row in statistics.collect()}
     varying = [by_name[name] for name in table.columns if by_name[name].distinct_count > 1]
     numeric = [row.column_name for row in varying if row.min_value != row.max_value]
-    categorical = [row.column_name for row in varying if row.kind == "text" and row.distinct_count <= MOST_CATEGORIES]
-    names = [name for name in table.columns if name in numeric or name in categorical]
+    columns = [row for row in varying if row.kind == "text" or row.column_name in numeric]
+    variety = [row.distinct_count if row.kind == "text" else ASSOCIATION_BINS for row in columns]
+    pairs = combinations(sorted(range(len(columns)), key=variety.__getitem__), 2)
+    with_text = [pair for pair in pairs if any(columns[at].kind == "text" for at in pair)]
 
-    plain = _times_as_numbers(table)
-    codes = F.array(*(_code(by_name[name]).cast("string") for name in names)).cast("array<string>")
-    coded = plain.groupBy(codes.alias("codes")).agg(F.count("*").alias("row_count"))
-    mixed = _cramers_v(coded, names).where(~(F.col("column_name").isin(numeric) & F.col("other_column").isin(numeric)))
+    plain, codes = _times_as_numbers(table), F.array(*map(_code, columns)).cast("array<bigint>")
+    coded = spread(plain.select(codes.alias("codes"), F.lit(1).alias("row_count")))
+    mixed = _cramers_v(coded, [row.column_name for row in columns], with_text)
 
     order = F.lit(numeric).cast("array<string>")
     linear = correlations(plain, numeric).where(
@@ -259,7 +294,8 @@ def quality_report(table: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("column_name"),
         F.max(F.try_divide("duplicate_rows", "row_count")).alias("duplicates"),
     )
-    gaps = _cramers_v(flags.select(F.split("flags", "").alias("codes"), "row_count"), table.columns)
+    all_pairs = list(combinations(range(len(table.columns)), 2))
+    gaps = _cramers_v(flags.select(F.split("flags", "").alias("codes"), "row_count"), table.columns, all_pairs)
     sections = [
         ("alert", measures(_column_alerts(statistics))),
         ("alert", measures(repeats.where(F.col("duplicates") > 0))),

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ebbwatch.operators.profiling import column_statistics, quality_report
+from ebbwatch.operators.profiling import associations, column_statistics, quality_report
 from ebbwatch.plans.exploration import profile_alerts
 from ebbwatch.plans.ingestion_sql import CLEAN_EVENTS
 from tests.support import by_key, sql_result
@@ -48,7 +48,17 @@ def test_large_close_numbers_keep_their_spread_and_identity(spark):
 def _cramers_v(left, right):
     cells = pd.crosstab(left, right).to_numpy()
     expected = np.outer(cells.sum(1), cells.sum(0)) / cells.sum()
-    return math.sqrt(((cells - expected) ** 2 / expected).sum() / cells.sum() / (min(cells.shape) - 1))
+    n, (r, k) = cells.sum(), cells.shape
+    excess = ((cells - expected) ** 2 / expected).sum() / n - (r - 1) * (k - 1) / (n - 1)
+    return math.sqrt(max(excess, 0) / min(size - 1 - (size - 1) ** 2 / (n - 1) for size in (r, k)))
+
+
+def test_columns_of_many_values_are_related_only_if_they_really_are(spark):
+    table = spark.range(6000).selectExpr(
+        "string(pmod(id, 1500)) as agent", "string(pmod(id, 3)) as os", "string(pmod(xxhash64(id), 1500)) as song"
+    )
+    found = {(row[0], row[1]): row.value for row in associations(table, column_statistics(table)).collect()}
+    assert found["agent", "os"] > 0.85 and found["agent", "song"] < 0.1 and found["os", "song"] < 0.1
 
 
 def test_associations_match_pandas(spark, odd_dir):
@@ -58,6 +68,7 @@ def test_associations_match_pandas(spark, odd_dir):
     expected = {
         ("association", "os", "device", "cramers_v"): _cramers_v(events.os, events.device),
         ("association", "page", "level", "cramers_v"): _cramers_v(events.page, events.level),
+        ("association", "user_agent", "os", "cramers_v"): _cramers_v(events.user_agent, events.os),
         ("association", "gender", "length", "cramers_v"): _cramers_v(events.gender, length_bin),
         ("association", "status", "length", "pearson"): events.status.corr(events.length),
         ("missing_together", "os", "browser", "cramers_v"): _cramers_v(events.os.isna(), events.browser.isna()),
