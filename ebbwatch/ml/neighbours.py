@@ -1,51 +1,47 @@
 """Nearest neighbours by Euclidean distance, without listing pairs.
 
-The points are clustered into cells. Each first searches its own cell, which gives it a radius, and
-then the other cells that come within that radius. Cells are searched in tiles of bounded size, and a
-tile returns only the best few matches of each point.
+A tree divides the points into cells of a bounded size: a crowded cell draws a few of its points as centres and
+splits around them, level by level. Searching each point's own cell in several random trees finds most neighbours
+at a fixed cost per point and tree. That also gives a radius; the exact search then visits all cells within it.
 """
 
 import math
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import count as counting
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbwatch.ml.splitting import SEED
-from ebbwatch.ml.tiles import cells_within, nearest_in_tile
-from ebbwatch.ml.training import training_tasks
-from ebbwatch.schema import ddl
+from ebbwatch.ml.tiles import move_down, nearest_in_tile
+from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.sources.storage import materialise
-from ebbwatch.sources.tables import small_table
 
 NEIGHBOURS = 5
-EXACT_REACH = 1.0
-# With many inputs, a neighbour is rarely farther beyond a border than this share of its distance.
-APPROXIMATE_REACH = 0.3
-TILE_ROWS = 4096
-# The cell centres are broadcast, and hold at most this many numbers together.
-MOST_CENTRE_VALUES = 4_000_000
+CELL_POINTS = 1024
+BRANCHES = 64
+TREES_AT_ONCE = 4
+# The approximate search grows further trees until they replace less than this share of the neighbours.
+SETTLED_SHARE = 0.04
 
-_MATCH_TYPES = {"user_id": "string", "neighbour_id": "string", "distance": "double"}
+_MATCHES = "user_id string, neighbour_id string, distance double"
 
 
-def _cluster(points: DataFrame, size: int, width: int, tile_rows: int, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """The points with their nearest centre as ``cell``, and the centres."""
-    wanted = max(math.ceil(math.sqrt(size) / 8), math.ceil(size / tile_rows))
-    cells = max(min(wanted, MOST_CENTRE_VALUES // width), 2)
-    laid_out = points.repartition(training_tasks(size), "user_id").sortWithinPartitions("user_id")
-    vectors = materialise(laid_out).withColumn("features", array_to_vector("point"))
-    # Unlike the default solver, this one copes when copies of one point are drawn as several centres.
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=seed, solver="row", predictionCol="cell").fit(vectors)
-    placed = model.transform(vectors).select("user_id", "point", F.col("cell").cast("bigint"))
-    return materialise(placed), np.array(model.clusterCenters())
+class _Forest(NamedTuple):
+    """The points in their final ``cell`` of each ``tree``, and for each level the centres that split its cells."""
 
+    placed: DataFrame
+    levels: list[DataFrame]
 
-def _search(seekers: DataFrame, members: DataFrame, count: int, tile_rows: int) -> DataFrame:
-    """The best matches of each seeker among the members of the ``cell`` it visits.
+
+def _in_tiles(
+    seekers: DataFrame, members: DataFrame, work: Callable, schema: StructType | str, tile_rows: int
+) -> DataFrame:
+    """``work`` on the seekers and members of each ``cell``.
 
     A crowded cell's members are hashed into blocks and its seekers into lanes; one tile is one lane
     against one block.
@@ -60,53 +56,100 @@ def _search(seekers: DataFrame, members: DataFrame, count: int, tile_rows: int)
     def every(name: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
 
-    # One row per cell.
-    layout = materialise(parts(seekers, "lanes").join(parts(members, "blocks"), "cell"))
+    layout = broadcast_if_small(parts(seekers, "lanes").join(parts(members, "blocks"), "cell"))
     tile = ["cell", "lane", "block"]
-    left = seekers.join(F.broadcast(layout), "cell").withColumns({"lane": own("lanes"), "block": every("blocks")})
-    right = members.join(F.broadcast(layout), "cell").withColumns({"lane": every("lanes"), "block": own("blocks")})
-    left, right = (side.select(*(F.col(n).alias(n) for n in (*tile, "user_id", "point"))) for side in (left, right))
+    left = seekers.join(layout, "cell").withColumns({"lane": own("lanes"), "block": every("blocks")})
+    right = members.join(layout, "cell").withColumns({"lane": every("lanes"), "block": own("blocks")})
+    left, right = (side.select(*(F.col(name).alias(name) for name in side.columns)) for side in (left, right))
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(lambda a, b: work(a, b), schema)
+
+
+def _centres(rows: DataFrame, cell_points: int) -> DataFrame:
+    """For each crowded cell, some of its distinct points at random, each with the ``child`` cell that it starts."""
+    distinct, child = rows.where(F.col("copy_no") == 1), F.xxhash64("cell", "user_id")
+    crowded = distinct.groupBy("cell").count().where(F.col("count") > cell_points)
+    drawn = distinct.withColumn("draw", F.row_number().over(Window.partitionBy("cell").orderBy(child)))
+    chosen = drawn.where(F.col("draw") <= BRANCHES).join(crowded, "cell")
+    enough = chosen.where(F.col("draw") <= F.ceil(2 * F.col("count") / cell_points))
+    return materialise(enough.select("cell", "user_id", "point", child.alias("child")))
+
+
+def _descend(rows: DataFrame, centres: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose cell is final, and the others in the child cells that their ``radius`` reaches."""
+    final = rows.join(broadcast_if_small(centres.select("cell").distinct()), "cell", "left_anti")
+    columns = rows.columns
+
+    def move(seekers: pa.Table, held: pa.Table) -> pa.Table:
+        return move_down(seekers.select(columns), held)
+
+    return final, materialise(_in_tiles(rows, centres, move, rows.schema, BRANCHES**2))
+
+
+def _grow(members: DataFrame, trees: Sequence[int], cell_points: int, seed: int) -> _Forest:
+    rooted = members.withColumn("tree", F.explode(F.lit(list(trees))))
+    rows = rooted.withColumns({"cell": F.xxhash64(F.lit(seed), "tree"), "radius": F.lit(-math.inf)})
+    parts, levels = [], []
+    while not (centres := _centres(rows, cell_points)).isEmpty():
+        final, rows = _descend(rows, centres)
+        parts.append(final)
+        levels.append(centres)
+    return _Forest(reduce(DataFrame.unionByName, parts, rows), levels)
 
-    def search_tile(visiting: pa.Table, held: pa.Table) -> pa.Table:
-        return nearest_in_tile(visiting, held, count)
 
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search_tile, ddl(_MATCH_TYPES))
+def _search(seekers: DataFrame, members: DataFrame, count: int, cell_points: int) -> DataFrame:
+    sides = (rows.select("cell", "user_id", "point") for rows in (seekers, members))
+    return _in_tiles(*sides, partial(nearest_in_tile, count=count), _MATCHES, 4 * cell_points)
 
 
-def _best(matches: DataFrame, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy("distance", "neighbour_id"))
-    ranked = matches.withColumn("place", place).where(F.col("place") <= count)
-    return ranked.select("user_id", F.col("place").cast("bigint"), "neighbour_id", "distance")
+def _best(matches: Sequence[DataFrame], count: int) -> DataFrame:
+    pooled = reduce(DataFrame.union, (rows.select("user_id", "neighbour_id", "distance") for rows in matches))
+    place = F.dense_rank().over(Window.partitionBy("user_id").orderBy("distance", "neighbour_id"))
+    ranked = pooled.withColumn("place", place).where(F.col("place") <= count).distinct()
+    return materialise(ranked.select("user_id", F.col("place").cast("bigint"), "neighbour_id", "distance"))
+
+
+def _within_radius(seekers: DataFrame, forest: _Forest, count: int, cell_points: int, seed: int) -> DataFrame:
+    """The seekers' best matches in all cells of the first tree that their ``radius`` reaches."""
+    rows, parts = seekers.withColumn("cell", F.xxhash64(F.lit(seed), F.lit(0))), []
+    for centres in forest.levels:
+        final, rows = _descend(rows, centres)
+        parts.append(final)
+    return _search(reduce(DataFrame.unionByName, parts, rows), forest.placed, count, cell_points)
+
+
+def _among(members: DataFrame, count: int, exact: bool, seed: int, cell_points: int) -> DataFrame:
+    size = members.count()
+    forest = _grow(members, range(TREES_AT_ONCE if size > cell_points else 1), cell_points, seed)
+    found = _best([_search(forest.placed, forest.placed, count, cell_points)], count)
+    if not forest.levels:
+        return found
+    for first in () if exact else counting(TREES_AT_ONCE, TREES_AT_ONCE):
+        placed, before = _grow(members, range(first, first + TREES_AT_ONCE), cell_points, seed).placed, found
+        found = _best([before, _search(placed, placed, count, cell_points)], count)
+        if found.join(before, ["user_id", "neighbour_id"], "left_anti").count() < SETTLED_SHARE * count * size:
+            break
+
+    farthest = found.where(F.col("place") == count).select("user_id", F.col("distance").alias("radius"))
+    seekers = members.join(farthest, "user_id", "left").fillna({"radius": math.inf})
+    seekers = seekers if exact else seekers.where(F.col("radius") == math.inf)
+    if seekers.isEmpty():
+        return found
+    return _best([found, _within_radius(seekers, forest, count, cell_points, seed)], count)
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int = NEIGHBOURS, reach: float = EXACT_REACH, seed: int = SEED, tile_rows: int = TILE_ROWS
+    points: DataFrame, count: int = NEIGHBOURS, exact: bool = True, seed: int = SEED, cell_points: int = CELL_POINTS
 ) -> DataFrame:
     """The ``count`` nearest others of each ``user_id`` and ``point``, or all others if there are fewer.
 
-    Other cells are searched up to ``reach`` times a point's radius. At 1 the result is exact. Less
-    saves most of the work and may swap a few neighbours for slightly farther ones; distances are
-    always true, and nobody gets fewer neighbours.
+    With many inputs a radius rules out few cells, so the ``exact`` search compares most pairs. The other one may
+    swap a few neighbours for slightly farther ones; distances are always true, and nobody gets fewer neighbours.
     """
-    spark, points = points.sparkSession, points.select("user_id", "point")
-    size, width = points.agg(F.count("*"), F.max(F.size("point"))).first()
-    if size < 2:
-        return _best(small_table(spark, [], _MATCH_TYPES), count)
-    placed, centres = _cluster(points, size, width, tile_rows, seed)
-
+    points = materialise(points.select("user_id", "point"))
     # Ties go to the smallest id, so of equal points only the first count + 1 can be anyone's neighbour.
     copy_no = F.row_number().over(Window.partitionBy("point").orderBy("user_id"))
-    members = materialise(placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1).drop("copy_no"))
-    at_home = materialise(_best(_search(placed, members, count, tile_rows), count))
-
-    shared_centres = spark.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<bigint>")
-    def nearby_cells(point: pa.Array, home: pa.Array, radius: pa.Array) -> pa.Array:
-        return cells_within(point, home, radius, shared_centres.value)
-
-    farthest = at_home.where(F.col("place") == count).select("user_id", "distance")
-    radius = F.coalesce(F.col("distance") * reach, F.lit(math.inf))
-    routes = placed.join(farthest, "user_id", "left").withColumn("cells", nearby_cells("point", "cell", radius))
-    visitors = materialise(routes).select("user_id", "point", F.explode("cells").alias("cell"))
-    return _best(at_home.drop("place").unionByName(_search(visitors, members, count, tile_rows)), count)
+    members = materialise(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1))
+    first_copies = members.where(F.col("copy_no") <= count).toDF("neighbour_id", "point", "place")
+    further_copies = points.join(members, "user_id", "left_anti").join(first_copies, "point")
+    at_no_distance = further_copies.select("user_id", "place", "neighbour_id", F.lit(0.0))
+    return _among(members, count, exact, seed, cell_points).union(at_no_distance)

@@ -6,7 +6,7 @@ All functions take a table of ``user_id``, ``churn`` and the array ``point``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.ml.neighbours import APPROXIMATE_REACH, NEIGHBOURS, nearest_neighbours
+from ebbwatch.ml.neighbours import NEIGHBOURS, nearest_neighbours
 from ebbwatch.ml.splitting import SEED, ClassSizes, class_sizes
 from ebbwatch.operators.ordering import number_rows
 
@@ -45,7 +45,7 @@ def synthetic_rows(points: DataFrame, seed: int = SEED, neighbours: int = NEIGHB
     ends = minority.toDF("neighbour_id", "end")
     return (
         draws.join(number_rows(minority.select("user_id"), ["user_id"]), "row_no")
-        .join(nearest_neighbours(minority, neighbours, APPROXIMATE_REACH, seed), ["user_id", "place"])
+        .join(nearest_neighbours(minority, neighbours, exact=False, seed=seed), ["user_id", "place"])
         .join(minority, "user_id")
         .join(ends, "neighbour_id")
         .select(

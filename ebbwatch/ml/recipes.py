@@ -1,7 +1,7 @@
 """The classifiers on offer, each with its settings, its kind of inputs and its class weights."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
@@ -9,17 +9,30 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, Probabi
 from ebbwatch.ml.splitting import ClassSizes, balanced_weights, equal_weights, positive_weights
 
 InputKind = Literal["one_hot", "selected", "categories", "dummies"]
+# A deep forest grows with its rows and must fit one machine, and boosting passes over its rows thousands of times.
+MAX_TREE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train one classifier. ``Trainer.inputs`` describes the kinds of inputs."""
+    """How to train one classifier. ``Trainer.inputs`` describes the kinds of inputs.
+
+    Given more than ``max_fit_rows`` rows, the classifier is fitted to a seeded sample of that size with the same
+    class shares. Preprocessing, input selection, metrics and scoring always cover all rows. The fit is spread over
+    ``fit_tasks`` tasks, by default a number that follows from its rows.
+    """
 
     name: str
     estimator: type[ProbabilisticClassifier]
     settings: Mapping[str, object]
     inputs: InputKind = "selected"
     weights: Callable[[ClassSizes], tuple[float, float]] = equal_weights
+    max_fit_rows: int | None = MAX_TREE_ROWS
+    fit_tasks: int | None = None
+
+    def sized(self, max_fit_rows: int | None = None, fit_tasks: int | None = None) -> "Recipe":
+        """This recipe with another bound on its rows or another number of tasks; None keeps its own."""
+        return replace(self, max_fit_rows=max_fit_rows or self.max_fit_rows, fit_tasks=fit_tasks or self.fit_tasks)
 
     @property
     def run_name(self) -> str:
@@ -29,14 +42,17 @@ class Recipe:
     def describe(self) -> dict[str, object]:
         """The parameters to record with a run."""
         kinds = {"estimator": self.estimator.__name__, "inputs": self.inputs, "weights": self.weights.__name__}
-        return {"recipe": self.name, **kinds, **self.settings}
+        size = {"max_fit_rows": self.max_fit_rows, "fit_tasks": self.fit_tasks}
+        return {"recipe": self.name, **kinds, **size, **self.settings}
 
 
 # Remembering each row's node spares a forest from sending its growing trees out with every pass.
 _FOREST = {"featureSubsetStrategy": "sqrt", "cacheNodeIds": True}
 _SAMPLED_BOOSTING = {"maxIter": 400, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
 
-SELECTOR = Recipe("selector", RandomForestClassifier, {**_FOREST, "numTrees": 200, "maxDepth": 8}, inputs="one_hot")
+SELECTOR = Recipe(
+    "selector", RandomForestClassifier, {**_FOREST, "numTrees": 200, "maxDepth": 8}, "one_hot", max_fit_rows=None
+)
 
 # Thirty levels are the most that MLlib grows.
 RANDOM_FOREST = Recipe(
@@ -44,7 +60,11 @@ RANDOM_FOREST = Recipe(
 )
 GRADIENT_BOOSTING = Recipe("gradient_boosting", GBTClassifier, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1})
 LOGISTIC_REGRESSION = Recipe(
-    "logistic_regression", LogisticRegression, {"maxIter": 500, "standardization": False}, weights=balanced_weights
+    "logistic_regression",
+    LogisticRegression,
+    {"maxIter": 500, "standardization": False},
+    weights=balanced_weights,
+    max_fit_rows=None,
 )
 BOOSTING_CATEGORICAL = Recipe(
     "boosting_categorical", GBTClassifier, {**_SAMPLED_BOOSTING, "maxDepth": 6, "minInstancesPerNode": 4}, "categories"
@@ -56,11 +76,11 @@ BOOSTING_WEIGHTED = Recipe(
     weights=balanced_weights,
 )
 EXPLORATORY_FOREST = Recipe(
-    "exploratory_forest", RandomForestClassifier, {
-        **_FOREST,
-        "numTrees": 200,
-        "maxDepth": 10,
-    }, "dummies", balanced_weights
+    "exploratory_forest",
+    RandomForestClassifier,
+    {**_FOREST, "numTrees": 200, "maxDepth": 10},
+    "dummies",
+    balanced_weights,
 )
 BOOSTING_POSITIVE_WEIGHT = Recipe(
     "boosting_positive_weight", GBTClassifier, BOOSTING_CATEGORICAL.settings, "dummies", positive_weights

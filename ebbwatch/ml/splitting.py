@@ -20,7 +20,7 @@ def class_sizes(labelled: DataFrame) -> ClassSizes:
     return tuple(labelled.agg(*(F.count_if(F.col("churn") == label) for label in (0, 1))).first())
 
 
-def holdout_sizes(sizes: ClassSizes, share: float) -> ClassSizes:
+def holdout_sizes(sizes: ClassSizes, share: float | Fraction) -> ClassSizes:
     """Test rows per class: ``share`` of all rows, rounded up, dealt out by the largest remainder."""
     if not 0 < share < 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {share}")
@@ -56,6 +56,19 @@ def stratified_folds(labelled: DataFrame, folds: int, seed: int = SEED) -> DataF
     return shuffled.withColumn("fold", F.call_function("div", F.col("_rank") * folds, per_class(*sizes))).drop("_rank")
 
 
+def stratified_sample(labelled: DataFrame, sizes: ClassSizes, quotas: ClassSizes, seed: int = SEED) -> DataFrame:
+    """Of classes with ``sizes`` rows, the ``quotas`` that come first in an order drawn from ids and seed."""
+    ids = row_ids(labelled)
+    draw = F.xxhash64(F.lit("sample"), F.lit(seed), *ids) / 2.0**64 + 0.5
+
+    def first_of(label: int) -> DataFrame:
+        # Ten standard deviations beyond the quota: no row that is needed lies later, and few reach the sort.
+        reach = (quotas[label] + 10 * math.sqrt(quotas[label]) + 50) / max(sizes[label], 1)
+        return labelled.where((F.col("churn") == label) & (draw <= reach)).orderBy(draw, *ids).limit(quotas[label])
+
+    return first_of(0).union(first_of(1))
+
+
 def rows_of(split_rows: DataFrame, split: str) -> DataFrame:
     """The 'train' or the 'test' rows."""
     return split_rows.where(F.col("split") == split)

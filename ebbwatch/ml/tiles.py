@@ -48,16 +48,17 @@ def nearest_in_tile(seekers: pa.Table, members: pa.Table, count: int) -> pa.Tabl
     return pa.table({**ids, "distance": distances})
 
 
-def cells_within(points: pa.Array, homes: pa.Array, radii: pa.Array, centres: np.ndarray) -> pa.Array:
-    """For each point, the other cells whose border with its home cell lies within its radius."""
-    sought, home, radius = _matrix(points), np.asarray(homes), np.asarray(radii)
-    cells = []
-    for start in range(0, len(sought), _STRIDE):
-        part = slice(start, start + _STRIDE)
-        to_centres, own = _squared_distances(sought[part], centres), (np.arange(len(home[part])), home[part])
-        between = np.sqrt(_squared_distances(centres[home[part]], centres)) + _MARGIN
-        to_borders = (to_centres * (1 - _MARGIN) - to_centres[own][:, None]) / (2 * between)
-        near = to_borders <= radius[part, None] + _MARGIN
-        near[own] = False
-        cells.extend(map(np.flatnonzero, near))
-    return pa.array(cells, pa.list_(pa.int64()))
+def move_down(rows: pa.Table, centres: pa.Table) -> pa.Table:
+    """Each row with the ``child`` of its nearest centre as its ``cell``, and again for all others within its radius."""
+    centres = centres.sort_by("child")
+    held = _matrix(centres["point"])
+    # Measured from a centre, even the points of a very tight cell keep their digits.
+    sought, held = _matrix(rows["point"]) - held[0], held - held[0]
+    to_centres = _squared_distances(sought, held)
+    home = np.arange(len(sought)), to_centres.argmin(axis=1)
+    between = np.sqrt(_squared_distances(held, held))[home[1]] + _MARGIN
+    to_borders = (to_centres * (1 - _MARGIN) - to_centres[home][:, None]) / (2 * between)
+    near = to_borders <= np.asarray(rows["radius"])[:, None] + _MARGIN
+    near[home] = True
+    moved, children = np.nonzero(near)
+    return rows.take(moved).set_column(rows.column_names.index("cell"), "cell", centres["child"].take(children))

@@ -5,6 +5,7 @@ import math
 import statistics
 from collections.abc import Sequence
 from dataclasses import replace
+from fractions import Fraction
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from ebbwatch.concurrency import run_together
 from ebbwatch.ml.models import FittedModel
 from ebbwatch.ml.recipes import LOGISTIC_REGRESSION, SELECTOR, InputKind, Recipe
-from ebbwatch.ml.splitting import SEED, class_sizes, per_class
+from ebbwatch.ml.splitting import SEED, class_sizes, holdout_sizes, per_class, stratified_sample
 from ebbwatch.ml.vectors import Inputs, model_inputs
 from ebbwatch.operators.columns import row_ids
 from ebbwatch.operators.preprocessing import Encoding, Scaling, dummy_encoding, one_hot_encoding
@@ -29,7 +30,7 @@ MOST_ROWS_PER_TASK = 250_000
 
 
 def training_tasks(rows: int) -> int:
-    """Into how many parts to cut a training set.
+    """Into how many parts to cut a training set, unless its recipe says so.
 
     It depends on the rows alone, since MLlib seeds its sampling per part: the same data then gives the
     same model on any cluster. Each part adds a set of histograms to every pass, so their number grows
@@ -45,8 +46,12 @@ def fit_classifier(
     sizes, ids = class_sizes(vectors), row_ids(vectors)
     if not sum(sizes):
         raise ValueError("There are no labelled rows to train on")
+    vectors = vectors.select(*ids, column, "churn")
+    if recipe.max_fit_rows and recipe.max_fit_rows < sum(sizes):
+        quotas = holdout_sizes(sizes, Fraction(recipe.max_fit_rows, sum(sizes)))
+        vectors, sizes = stratified_sample(vectors, sizes, quotas, seed), quotas
     weights = recipe.weights(sizes) if all(sizes) else (1.0, 1.0)
-    laid_out = vectors.select(*ids, column, "churn").repartition(training_tasks(sum(sizes)), *ids)
+    laid_out = vectors.repartition(recipe.fit_tasks or training_tasks(sum(sizes)), *ids)
     label, weight = F.col("churn").cast("double").alias("_label"), per_class(*weights).alias("_weight")
     examples = materialise(laid_out.sortWithinPartitions(*ids).select(column, label, weight))
 
@@ -80,10 +85,10 @@ class Trainer:
         if kind == "categories":
             unscaled = {name: Scaling(scaling.fill) for name, scaling in self._encoding.scalings.items()}
             return model_inputs(replace(self._encoding, scalings=unscaled), self.training, indicators=False)
-        ranking = rank_inputs(self.inputs("one_hot"), self.training, self.seed)
-        kept = self.inputs("one_hot").only([entry["input_no"] for entry in ranking if entry["selected"]])
-        log.info("Selected %d of %d inputs: %s", len(kept.names), len(ranking), ", ".join(kept.names))
-        return kept
+        importances = input_importances(fit_model(self.inputs("one_hot"), self.training, SELECTOR, self.seed))
+        kept = [position for position, selected in enumerate(_reach_median(importances)) if selected]
+        log.info("Selected %d of %d inputs", len(kept), len(importances))
+        return self.inputs("one_hot").only(kept)
 
     def inputs(self, kind: InputKind) -> Inputs:
         """The fitted preprocessing of one kind.
@@ -117,19 +122,24 @@ def input_importances(model: FittedModel) -> list[float]:
     return model.classifier.featureImportances.toArray().tolist()
 
 
+def _reach_median(importances: Sequence[float]) -> list[bool]:
+    median = statistics.median(importances)
+    return [importance >= median for importance in importances]
+
+
 def rank_inputs(inputs: Inputs, labelled: DataFrame, seed: int = SEED) -> list[dict]:
     """Each input with its importance in a plain forest; it is ``selected`` if that reaches the median."""
     importances = input_importances(fit_model(inputs, labelled, SELECTOR, seed))
-    median = statistics.median(importances)
     return [
-        {"input_no": number, "input_name": name, "importance": importance, "selected": importance >= median}
-        for number, (name, importance) in enumerate(zip(inputs.names, importances))
+        {"input_no": number, "input_name": inputs.names[number], "importance": importance, "selected": selected}
+        for number, (importance, selected) in enumerate(zip(importances, _reach_median(importances)))
     ]
 
 
 def logistic_coefficients(inputs: Inputs, labelled: DataFrame) -> DataFrame:
     """The balanced logistic regression's coefficients and the ``objective`` they reach; none if a class is absent."""
     spark, types = labelled.sparkSession, {"input_name": "string", "coefficient": "double", "objective": "double"}
+    labelled = materialise(labelled)
     sizes = class_sizes(labelled)
     if not all(sizes):
         return small_table(spark, [], types)

@@ -1,40 +1,34 @@
-"""A learned encoding as stock MLlib stages, so that a saved model loads and runs on any Spark."""
+"""A learned encoding as MLlib stages. Unless it has very many categories, a saved model runs on any Spark."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import zip_longest
+from functools import cached_property
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-    VectorSlicer,
-)
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ebbwatch.ml import categories
 from ebbwatch.operators.columns import quoted
 from ebbwatch.operators.preprocessing import Encoding
-from ebbwatch.sources.tables import small_table
-
-# A model holds its categories in memory, so beyond this many it can't be built.
-MOST_INDICATORS = 1_000_000
-# MLlib rejects an empty category name, so every category gets this prefix.
-_MARK = "="
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Fitted ``stages`` that add the vector ``column``, whose entries are called ``names``."""
+    """Fitted ``stages`` that add the vector ``column``."""
 
     stages: list[Transformer]
-    names: list[str]
+    list_names: Callable[[], list[str]]
     column: str = "_inputs"
     most_categories: int = 2
 
+    @cached_property
+    def names(self) -> list[str]:
+        """What the vector's entries are called. Only reports ask for this; fitting and scoring don't."""
+        return self.list_names()
+
     def transform(self, features: DataFrame) -> DataFrame:
         """Add the vector column."""
         return PipelineModel(self.stages).transform(features)
@@ -46,17 +40,12 @@ class Inputs:
     def only(self, positions: Sequence[int]) -> "Inputs":
         """The inputs at ``positions`` alone."""
         slicer = VectorSlicer(inputCol=self.column, outputCol=f"{self.column}_kept", indices=list(positions))
-        names = [self.names[position] for position in positions]
-        return replace(self, stages=[*self.stages, slicer], names=names, column=slicer.getOutputCol())
-
-
-def _vocabulary(encoding: Encoding) -> dict[str, list[str]]:
-    if (count := encoding.indicators.count()) > MOST_INDICATORS:
-        raise ValueError(f"The text features have {count} categories; a model takes at most {MOST_INDICATORS}")
-    vocabulary = {feature: [] for feature in encoding.text_fills}
-    for row in encoding.indicators.collect():
-        vocabulary[row.feature].append(row.category)
-    return {feature: sorted(categories) for feature, categories in vocabulary.items() if categories}
+        return replace(
+            self,
+            stages=[*self.stages, slicer],
+            list_names=lambda: [self.names[position] for position in positions],
+            column=slicer.getOutputCol(),
+        )
 
 
 def _prepare_columns(encoding: Encoding, text_features: Sequence[str]) -> SQLTransformer:
@@ -66,7 +55,8 @@ def _prepare_columns(encoding: Encoding, text_features: Sequence[str]) -> SQLTra
         fill = encoding.text_fills[name]
         # Spelled as bytes, no value can be mistaken for SQL.
         literal = "null" if fill is None else f"cast(x'{fill.encode().hex()}' as string)"
-        columns.append(f"concat('{_MARK}', coalesce(cast({quoted(name)} as string), {literal})) as _text_{at}")
+        filled = f"coalesce(cast({quoted(name)} as string), {literal})"
+        columns.append(f"concat('{categories.MARK}', {filled}) as _text_{at}")
     for at, (name, (fill, center, scale)) in enumerate(encoding.scalings.items()):
         value = f"cast({quoted(name)} as double)"
         filled = f"if(abs({value}) < double('inf'), {value}, double('{fill!r}'))"
@@ -74,40 +64,38 @@ def _prepare_columns(encoding: Encoding, text_features: Sequence[str]) -> SQLTra
     return SQLTransformer(statement=f"select {', '.join(columns)} from __THIS__")
 
 
-def _index_categories(spark: SparkSession, vocabulary: Mapping[str, list[str]]) -> StringIndexerModel:
-    """The stage that turns ``_text_<n>`` into ``_code_<n>``. Unknown and null text get one extra, last code."""
-    texts, codes = ([f"_{step}_{at}" for at in range(len(vocabulary))] for step in ("text", "code"))
-    marked = ([_MARK + category for category in categories] for categories in vocabulary.values())
-    known = small_table(spark, (dict(zip(texts, row)) for row in zip_longest(*marked)), dict.fromkeys(texts, "string"))
-    indexer = StringIndexer(inputCols=texts, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc")
-    return indexer.fit(known)
-
-
 def model_inputs(encoding: Encoding, features: DataFrame, indicators: bool = True) -> Inputs:
     """The stages that apply ``encoding`` to tables shaped like ``features``.
 
     Without ``indicators``, each text feature is a single input that trees treat as unordered categories.
     """
-    vocabulary = _vocabulary(encoding)
-    if not vocabulary and not encoding.scalings:
+    weight = F.sum(F.octet_length("category") + categories.ENTRY_BYTES).alias("bytes")
+    measured = {row.feature: row for row in encoding.indicators.groupBy("feature").agg(F.count("*"), weight).collect()}
+    texts, numbers = [name for name in encoding.text_fills if name in measured], list(encoding.scalings)
+    if not texts and not numbers:
         raise ValueError("No feature has a value to learn from")
-    stages: list[Transformer] = [_prepare_columns(encoding, list(vocabulary))]
-    text_names, most_categories = list(vocabulary), max(map(len, vocabulary.values()), default=1) + 1
-    if vocabulary:
-        stages.append(_index_categories(features.sparkSession, vocabulary))
-    if vocabulary and indicators:
-        codes = stages[-1].getOutputCols()
+    position = F.array_position(F.lit(texts).cast("array<string>"), F.col("feature")) - 1
+    vocabulary = encoding.indicators.select(position.cast("int").alias("position"), "category")
+    sizes, text_columns = [measured[name][1] for name in texts], categories.code_columns(len(texts))
+
+    stages: list[Transformer] = [_prepare_columns(encoding, texts)]
+    if texts:
+        is_small = sum(row.bytes for row in measured.values()) <= categories.HELD_BYTES
+        stages.append((categories.held_categories if is_small else categories.JoinedCategories.of)(vocabulary, sizes))
+    if texts and indicators:
         # Dropping the last indicator leaves unknown text all zeros. The fit needs only the schema.
-        encoder = OneHotEncoder(inputCols=codes, outputCols=[f"{code}_flags" for code in codes], dropLast=True)
+        encoder = OneHotEncoder(inputCols=text_columns, outputCols=[f"{code}_flags" for code in text_columns])
         stages.append(encoder.fit(PipelineModel(stages).transform(features)))
-        text_names = [name + encoding.separator + value for name, values in vocabulary.items() for value in values]
-        most_categories = 2
-
-    texts = stages[-1].getOutputCols() if vocabulary else []
-    numbers, number_names = [f"_number_{at}" for at in range(len(encoding.scalings))], list(encoding.scalings)
-    if encoding.numbers_first:
-        columns, names = numbers + texts, number_names + text_names
-    else:
-        columns, names = texts + numbers, text_names + number_names
+        text_columns = encoder.getOutputCols()
+
+    def in_order(of_texts: list[str], of_numbers: list[str]) -> list[str]:
+        return of_numbers + of_texts if encoding.numbers_first else of_texts + of_numbers
+
+    def list_names() -> list[str]:
+        if not indicators:
+            return in_order(texts, numbers)
+        return in_order([texts[at] + encoding.separator + value for at, value in sorted(vocabulary.collect())], numbers)
+
+    columns = in_order(text_columns, [f"_number_{at}" for at in range(len(numbers))])
     stages.append(VectorAssembler(inputCols=columns, outputCol=Inputs.column))
-    return Inputs(stages, names, most_categories=most_categories)
+    return Inputs(stages, list_names, most_categories=2 if indicators else max(sizes, default=1) + 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.jobs.training import oversample
 from ebbwatch.ml import splitting
-from ebbwatch.ml.neighbours import APPROXIMATE_REACH, EXACT_REACH, nearest_neighbours
+from ebbwatch.ml.neighbours import nearest_neighbours
 from ebbwatch.ml.oversampling import minority_rows
 from ebbwatch.ml.training import Trainer
 from ebbwatch.operators import summaries
@@ -63,20 +63,20 @@ def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.where(F.col("input_value") != 0).drop("feature")
 
 
-def _minority_neighbours(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
+def _minority_neighbours(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
     labelled = materialise(labelled_in(spark, data_dir))
     points = Trainer(labelled).inputs("dummies").points(minority_rows(labelled), ["user_id"])
-    return nearest_neighbours(points, reach=reach)
+    return nearest_neighbours(points, exact=exact)
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user of the smaller class, exactly the five most similar others of that class."""
-    return _minority_neighbours(spark, data_dir, EXACT_REACH)
+    return _minority_neighbours(spark, data_dir, exact=True)
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``minority_neighbours``, searching only where a neighbour is likely to be."""
-    return _minority_neighbours(spark, data_dir, APPROXIMATE_REACH)
+    return _minority_neighbours(spark, data_dir, exact=False)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

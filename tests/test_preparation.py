@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ebbwatch.ml import categories
 from ebbwatch.ml.neighbours import nearest_neighbours
 from ebbwatch.ml.oversampling import balanced_rows
 from ebbwatch.ml.splitting import holdout_sizes, stratified_folds, stratified_split
@@ -43,7 +44,9 @@ def test_folds_are_even_within_each_class(spark, many_partitions):
     assert sorted(sizes[0, fold] for fold in range(5)) == [16, 17, 17, 17, 17]
 
 
-def test_model_vectors_equal_the_listed_inputs(spark, odd_dir):
+@pytest.mark.parametrize("held_bytes", [categories.HELD_BYTES, 0])
+def test_model_vectors_equal_the_listed_inputs(spark, odd_dir, monkeypatch, held_bytes):
+    monkeypatch.setattr(categories, "HELD_BYTES", held_bytes)
     features = read_table(spark, odd_dir, "feature_snapshot")
     inputs = Trainer(features).inputs("one_hot")
     listed = sql_result(odd_dir, preparation_sql.ENCODE_MODEL_INPUTS)
@@ -79,7 +82,7 @@ def _assert_exact(neighbours, points):
     assert found == {key: (pytest.approx(distance, abs=1e-8), other) for key, (distance, other) in expected.items()}
 
 
-def test_neighbours_are_exact_with_ties_copies_outliers_and_small_tiles(spark):
+def test_neighbours_are_exact_with_ties_copies_outliers_and_small_cells(spark):
     rng = np.random.default_rng(0)
     cloud = [
         *rng.normal(size=(250, 3)),
@@ -88,7 +91,16 @@ def test_neighbours_are_exact_with_ties_copies_outliers_and_small_tiles(spark):
         np.full(3, 1e4),
     ]
     points = {f"u{number}": point for number, point in enumerate(cloud)}
-    _assert_exact(nearest_neighbours(_point_table(spark, points), tile_rows=32), points)
+    _assert_exact(nearest_neighbours(_point_table(spark, points), cell_points=8), points)
+
+
+def test_a_forest_of_small_cells_finds_most_neighbours(spark):
+    cloud = np.random.default_rng(1).normal(size=(3000, 8))
+    cloud[:3] += 50
+    rows = records(nearest_neighbours(_point_table(spark, dict(zip(map(str, range(3000)), cloud))), 5, False, 1, 200))
+    fifth = [np.partition(np.linalg.norm(cloud - point, axis=1), 5)[5] for point in cloud]
+    assert len({(row["user_id"], row["neighbour_id"]) for row in rows}) == len(rows) == 5 * 3000
+    assert np.mean([row["distance"] <= fifth[int(row["user_id"])] + 1e-8 for row in rows]) >= 0.95
 
 
 @pytest.mark.parametrize("values", [[], [1.0], [1.0] * 9, [0.0, 1.0, 9.0]])
