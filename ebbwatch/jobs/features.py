@@ -25,7 +25,7 @@ from ebbwatch.operators.labels import (
     training_rows,
 )
 from ebbwatch.schema import FEATURES
-from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources.feature_table import correctable_features
 from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import store, store_partitions
 
@@ -88,7 +88,7 @@ def start_feature_table(
 ) -> DataFrame:
     """Store the features known from the loads before a date, in a table that ``apply_late_events`` can correct."""
     events = read_events(spark, log_path).where(F.col("load_date") < loaded_before)
-    table = KeyedTable(spark, table_path, ["user_id"])
+    table = correctable_features(spark, table_path)
     untouched = {"late_events": F.lit(0).cast("bigint"), "is_new": F.lit(False)}
     table.replace(user_measures(history_at(events, cutoff)).withColumns(untouched))
     return table.read()
@@ -102,7 +102,7 @@ def apply_late_events(
     Only users with such ``late_events`` are rebuilt from the log. If one of those events is the earliest
     of all, the observation span grows, and the other users are rescaled from their stored rows.
     """
-    table, is_late = KeyedTable(spark, table_path, ["user_id"]), F.col("load_date") >= loaded_from
+    table, is_late = correctable_features(spark, table_path), F.col("load_date") >= loaded_from
     stored, known = table.read(), events_until(read_events(spark, log_path), cutoff)
     late_users = known.where(is_late).groupBy("user_id")
     affected = broadcast_if_small(late_users.agg(utc_date(F.min("ts_dt")).alias("first_day")))

@@ -10,20 +10,26 @@ from ebbwatch.ml.models import Model
 from ebbwatch.ml.store import PRODUCTION, ModelStore
 from ebbwatch.operators.features import feature_matrix
 from ebbwatch.operators.history import request_histories
-from ebbwatch.operators.json_events import clean_json_events, parse_requests, rejected_requests
+from ebbwatch.operators.json_events import clean_json_events, first_event_day, parse_requests, rejected_requests
 from ebbwatch.operators.predictions import ServedModel, attach_scores, prediction_rows
 from ebbwatch.schema import REQUEST_TYPES, ddl
+from ebbwatch.sources.feature_table import read_features
 from ebbwatch.sources.prediction_log import append_predictions
-from ebbwatch.sources.storage import cached
+from ebbwatch.sources.storage import cached, materialise
 from ebbwatch.sources.tables import spread, store, write_table
 
 
 def score_features(
-    spark: SparkSession, features_path: str, store_path: str, scores_path: str, version: int | str = PRODUCTION
+    spark: SparkSession,
+    features_path: str,
+    store_path: str,
+    scores_path: str,
+    version: int | str = PRODUCTION,
+    model_name: str = ServedModel.name,
 ) -> DataFrame:
     """Score a feature table with the model of a version number or alias, and replace the score table."""
-    model = ModelStore(spark, store_path).load(version)
-    return store(model.score(spark.read.parquet(features_path)), scores_path)
+    model = ModelStore(spark, store_path, model_name).load(version)
+    return store(model.score(read_features(spark, features_path)), scores_path)
 
 
 def log_scores(
@@ -38,22 +44,26 @@ def log_scores(
     model_version: str = ServedModel.version,
 ) -> None:
     """Append a scored batch to the prediction log as one request. A retry adds no rows."""
-    scored = attach_scores(spark.read.parquet(features_path), spark.read.parquet(scores_path))
+    scored = attach_scores(read_features(spark, features_path), spark.read.parquet(scores_path))
     served = ServedModel(model_name, model_stage, model_version)
     append_predictions(prediction_rows(scored, F.lit(request_id), instant(timestamp), served), predictions_path)
 
 
 def score_parsed_requests(parsed: DataFrame, model: Model) -> DataFrame:
     """Features and scores per request and user, each from that request's events alone, as of its arrival."""
-    histories = request_histories(clean_json_events(parsed, ["request_id", "received_at"]))
-    return model.score(feature_matrix(histories).drop("first_day"))
+    dated = parsed.withColumn("first_day", first_event_day())
+    histories = request_histories(clean_json_events(dated, ["request_id", "received_at", "first_day"]))
+    with cached(histories.events) as events:
+        # Spark relies on the partitioning of a cache only once that is filled.
+        events.count()
+        return model.score(materialise(feature_matrix(histories).drop("first_day")))
 
 
-def log_request_scores(scored: DataFrame, predictions_path: str) -> None:
+def log_request_scores(scored: DataFrame, predictions_path: str, served: ServedModel = ServedModel()) -> None:
     """Append the result of ``score_parsed_requests`` to the prediction log, under each request's time of arrival."""
-    rows = prediction_rows(scored, F.col("request_id"), F.col("received_at"))
+    rows = prediction_rows(scored, F.col("request_id"), F.col("received_at"), served)
     # A request keeps its time when it is scored again, so no other day needs a look.
-    append_predictions(rows, predictions_path, retry_days=0)
+    append_predictions(rows, predictions_path, times_are_fixed=True)
 
 
 def score_requests(
@@ -63,15 +73,19 @@ def score_requests(
     scores_path: str,
     predictions_path: str,
     rejected_path: str,
+    log_version: bool = False,
 ) -> DataFrame:
     """Answer requests of raw events with the production model and log the predictions, each exactly once.
 
     The answers replace the table at ``scores_path``, and malformed requests the one at ``rejected_path``.
+    With ``log_version``, the log names the model's version as well as its stage.
     """
-    model = ModelStore(spark, store_path).load(PRODUCTION)
+    models = ModelStore(spark, store_path)
+    version = models.require_version(PRODUCTION).version
+    model, served = models.load(version), ServedModel(version=str(version) if log_version else "")
     requests = spread(spark.read.schema(ddl(REQUEST_TYPES)).parquet(requests_path))
     with cached(parse_requests(requests)) as parsed:
         write_table(rejected_requests(parsed).hint("rebalance"), rejected_path)
         scored = store(score_parsed_requests(parsed, model), scores_path)
-    log_request_scores(scored, predictions_path)
+    log_request_scores(scored, predictions_path, served)
     return scored

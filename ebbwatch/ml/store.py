@@ -2,17 +2,20 @@
 
 It is one folder. ``training_runs``, ``model_versions`` and ``model_terms`` are Parquet tables in it, any
 of which may be absent. Each change to the registry is written whole as a new revision under
-``registry``, so a stop can never leave it with two production versions or none.
+``registry``, so a stop can never leave it with two production versions or none. The registry may hold several
+named models, each with its own versions and aliases; ``model_terms`` belongs to the default name.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.ml.models import FittedModel, Model, TermModel
+from ebbwatch.operators.predictions import ServedModel
 from ebbwatch.operators.runs import without_nan_metrics
 from ebbwatch.schema import RUN_TYPES, TERM_TYPES, VERSION_TYPES, ddl
 from ebbwatch.sources.keyed_table import KeyedTable
@@ -28,12 +31,22 @@ def model_uri(run_id: str, run_name: str | None) -> str:
     return f"{_URI_PREFIX}{run_id}/{(run_name or '').partition('_')[0]}"
 
 
+class Registration(NamedTuple):
+    """A run to become a version of the model ``name``."""
+
+    name: str
+    run_id: str
+    run_name: str | None
+    job_id: str
+
+
 @dataclass(frozen=True)
 class ModelStore:
-    """The store in the folder ``root``. It takes one writer at a time."""
+    """The store in the folder ``root``, for the versions of the model ``name``. It takes one writer at a time."""
 
     spark: SparkSession
     root: str
+    name: str = ServedModel.name
 
     def _table(self, name: str, types: Mapping[str, str]) -> DataFrame:
         path = table_path(self.root, name)
@@ -43,7 +56,7 @@ class ModelStore:
 
     @property
     def _registry(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/registry", ["version"])
+        return KeyedTable(self.spark, f"{self.root}/registry", ["registered_name", "version"])
 
     def runs(self) -> DataFrame:
         """One row per recorded training run."""
@@ -53,9 +66,15 @@ class ModelStore:
         """The versions that are stored as logistic terms instead of saved files."""
         return self._table("model_terms", TERM_TYPES)
 
+    def all_versions(self) -> DataFrame:
+        """The registry: one row per name and version."""
+        stored = self._registry.read() if self._registry.exists() else self._table("model_versions", VERSION_TYPES)
+        complete = small_table(self.spark, [], VERSION_TYPES).unionByName(stored, allowMissingColumns=True)
+        return complete.fillna({"registered_name": ServedModel.name})
+
     def versions(self) -> DataFrame:
-        """The registry: one row per version."""
-        return self._registry.read() if self._registry.exists() else self._table("model_versions", VERSION_TYPES)
+        """One row per version of this model."""
+        return self.all_versions().where(F.col("registered_name") == self.name)
 
     def overview(self) -> DataFrame:
         """The registry with the ROC area of each version's run."""
@@ -65,7 +84,7 @@ class ModelStore:
 
     def copy_to(self, root: str) -> "ModelStore":
         """A new store with this one's runs, terms and registry, to try changes on. Saved files are not copied."""
-        tables = {"training_runs": self.runs(), "model_terms": self.terms(), "model_versions": self.versions()}
+        tables = {"training_runs": self.runs(), "model_terms": self.terms(), "model_versions": self.all_versions()}
         for name, rows in tables.items():
             write_table(rows, table_path(root, name))
         return ModelStore(self.spark, root)
@@ -95,46 +114,54 @@ class ModelStore:
             rows = rows.where(F.col("job_id") == job_id)
         return rows.orderBy(F.desc("version")).first()
 
-    def _require_version(self, version: int | str) -> Row:
+    def require_version(self, version: int | str) -> Row:
+        """``find_version``, but an unknown name, number or alias is an error."""
         if (row := self.find_version(version)) is None:
-            raise LookupError(f"The registry in {self.root} has no version {version!r}")
+            raise LookupError(f"The registry in {self.root} has no version {version!r} of {self.name!r}")
         return row
 
-    def _publish(self, versions: DataFrame, version: int, alias: str | None) -> None:
+    def _publish(self, versions: DataFrame, holders: Mapping[str, int], alias: str | None) -> None:
+        """Store the registry, with ``alias`` moved to the version that ``holders`` gives for each of its names."""
         if alias:
-            moved = F.when(F.col("version") == version, alias).otherwise(F.nullif("model_alias", F.lit(alias)))
-            versions = versions.withColumn("model_alias", moved)
+            holder = F.map_from_arrays(F.lit([*holders]), F.lit([*holders.values()]))[F.col("registered_name")]
+            moved = F.when(F.col("version") == holder, alias).when(holder.isNull(), F.col("model_alias"))
+            versions = versions.withColumn("model_alias", moved.otherwise(F.nullif("model_alias", F.lit(alias))))
         self._registry.replace(versions.coalesce(1))
 
-    def register(self, run_id: str, run_name: str | None, job_id: str, alias: str | None = None) -> int:
-        """Make a run's model the next version, moving ``alias`` to it in the same write.
+    def register_all(self, candidates: Sequence[Registration], alias: str | None = None) -> list[int]:
+        """Give each run in turn the next version of its name, all in one write; returns the versions.
 
-        A job registers once: called again with the same ``job_id``, this returns the version it made.
+        ``alias`` moves to each name's last new version. A job registers once per name: called again with the same
+        ``job_id``, this returns the version it made.
         """
-        if earlier := self.find_version(None, job_id):
-            return earlier.version
-        newest = self.find_version(None)
-        entry = {
-            "version": newest.version + 1 if newest else 1,
-            "run_id": run_id,
-            "model_uri": model_uri(run_id, run_name),
-            "created_at": datetime.now(UTC),
-            "job_id": job_id,
-        }
-        extended = self.versions().unionByName(small_table(self.spark, [entry], VERSION_TYPES))
-        self._publish(extended, entry["version"], alias)
-        return entry["version"]
+        # Versions are made by people and jobs; their number doesn't depend on the size of the data.
+        known = self.all_versions().orderBy("version").collect()
+        made = {(row.registered_name, row.job_id): row.version for row in known}
+        newest, entries = {row.registered_name: row.version for row in known}, []
+        for name, run_id, run_name, job_id in candidates:
+            if (name, job_id) not in made:
+                made[name, job_id] = newest[name] = newest.get(name, 0) + 1
+                entry = {"registered_name": name, "version": newest[name], "run_id": run_id, "job_id": job_id}
+                entries.append({**entry, "model_uri": model_uri(run_id, run_name), "created_at": datetime.now(UTC)})
+        if entries:
+            extended = self.all_versions().unionByName(small_table(self.spark, entries, VERSION_TYPES))
+            self._publish(extended, {entry["registered_name"]: entry["version"] for entry in entries}, alias)
+        return [made[candidate.name, candidate.job_id] for candidate in candidates]
+
+    def register(self, run_id: str, run_name: str | None, job_id: str, alias: str | None = None) -> int:
+        """Make a run's model the next version of this model, once per ``job_id``, and move ``alias`` to it."""
+        return self.register_all([Registration(self.name, run_id, run_name, job_id)], alias)[0]
 
     def promote(self, version: int, alias: str = PRODUCTION) -> None:
         """Move ``alias`` to a registered version."""
-        self._publish(self.versions(), self._require_version(version).version, alias)
+        self._publish(self.all_versions(), {self.name: self.require_version(version).version}, alias)
 
     def load(self, version: int | str = PRODUCTION) -> Model:
         """The model with a version number or alias; an error if there is none."""
-        entry = self._require_version(version)
+        entry = self.require_version(version)
         if exists(self.spark, self.model_path(entry.model_uri)):
             return FittedModel.load(self.model_path(entry.model_uri))
         # One row per input of a single model.
-        if terms := self.terms().where(F.col("version") == entry.version).collect():
+        if self.name == ServedModel.name and (terms := self.terms().where(F.col("version") == entry.version).collect()):
             return TermModel(terms)
         raise LookupError(f"Version {entry.version} has neither saved files nor terms in {self.root}")

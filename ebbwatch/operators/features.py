@@ -1,9 +1,9 @@
 """The 34 point-in-time features of a user.
 
-Five aggregates each scan only the columns they need and shrink the log to one row per user; they are
-then joined on the partitioning they already share. Each works its way down through finer keys
-(hour, day, session, value), so a very busy account is spread over many tasks. Selecting some of
-the features is enough for Spark to leave out the aggregates that feed none of them.
+The log is read three times, each with few columns. Once it is summed up into visits, from which the days,
+sessions and usual attributes follow; once for the distinct content; and once for the few hours in which
+a user's level changed. Every aggregate works its way down through finer keys, so a very busy account is
+spread over many tasks, and the results are joined on the partitioning they already share.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import ratio_or_zero
-from ebbwatch.functions.times import DAY_MICROS, epoch_day, utc_date, utc_hour, utc_month, whole_days
-from ebbwatch.operators.columns import text_values
+from ebbwatch.functions.times import (
+    DAY_MICROS,
+    epoch_day,
+    epoch_hour,
+    minutes,
+    utc_date,
+    utc_hour,
+    utc_month,
+    whole_days,
+)
 from ebbwatch.operators.history import History
-from ebbwatch.operators.levels import join_stretches, level_stretch, paid_days, paid_time
-from ebbwatch.operators.sessions import build_sessions, play_time_minutes, weekly_sessions
+from ebbwatch.operators.levels import join_stretches, level_stretch, paid_days, sorted_stretch
+from ebbwatch.operators.sessions import play_time_minutes, weekly_sessions
 from ebbwatch.schema import FEATURE_BLOCKS, FEATURES
+from ebbwatch.sources.storage import materialise
 
 FREQUENCY_WINDOWS = {"freq_7d": 7, "freq_30d": 30, "freq_90d": 90}
 NIGHT_START_HOUR, NIGHT_END_HOUR = 20, 6
@@ -43,13 +52,33 @@ def diversity_ratio() -> Column:
     return F.least(ratio_or_zero(F.col("unique_songs"), F.col("plays")), F.lit(1.0))
 
 
+def _visits(history: History, summed: bool) -> DataFrame:
+    """Events with their ``count``, first and last time, earliest ``signup``, ``plays`` and ``length``.
+
+    If ``summed``, a stored row stands for all events of a session in one hour with the same level and attributes.
+    """
+    grain = [*history.event_keys, epoch_hour(F.col("ts_dt")).alias("hour"), "session_id", "level", *USUAL_ATTRIBUTES]
+    measures = {
+        "count": (F.sum, F.lit(1)),
+        "first_event": (F.min, F.col("ts_dt")),
+        "last_event": (F.max, F.col("ts_dt")),
+        "signup": (F.min, F.col("registration_dt")),
+        "plays": (F.sum, F.when(is_play(), 1).otherwise(0)),
+        "length": (F.sum, F.col("length")),
+    }
+    if not summed:
+        return history.events.select(*grain, *(value.alias(name) for name, (_, value) in measures.items()))
+    sums = (combine(value).alias(name) for name, (combine, value) in measures.items())
+    return materialise(history.events.groupBy(*grain).agg(*sums))
+
+
 def most_frequent(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group, the most frequent non-null value of each text column; ties go to the smallest."""
+    """Per group, each text column's non-null value with the highest total ``count``; ties go to the smallest."""
     counts = (
-        rows.select(*keys, F.posexplode(F.array(*columns)).alias("position", "value"))
+        rows.select(*keys, "count", F.posexplode(F.array(*columns)).alias("position", "value"))
         .where(F.col("value").isNotNull())
         .groupBy(*keys, "position", "value")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     candidate = F.struct(-F.col("count"), "value")
     return counts.groupBy(*keys).agg(
@@ -57,24 +86,18 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
-def unique_content(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the exact numbers of distinct pages, song titles and artists."""
-    return events.groupBy(*keys).agg(*(F.count_distinct(name).alias(f"unique_{name}s") for name in CONTENT_COLUMNS))
-
-
-def _activity(history: History) -> DataFrame:
+def _activity(history: History, visits: DataFrame) -> DataFrame:
     """What follows from sums and extremes of a user's events. They are taken per day first, which gives the gaps."""
-    keys, day, signup = history.keys, F.col("day"), F.min("signup")
+    keys, day, signup, is_paid = history.keys, F.col("day"), F.min("signup"), F.col("level") == "paid"
     days = (
-        history.in_each(history.events)
-        .groupBy(*keys, epoch_day(F.col("ts_dt")).alias("day"))
+        visits.groupBy(*keys, epoch_day(F.col("first_event")).alias("day"))
         .agg(
-            F.min("registration_dt").alias("signup"),
-            F.max("ts_dt").alias("last_event"),
-            F.count_if(is_play()).alias("plays"),
+            signup.alias("signup"),
+            F.max("last_event").alias("last_event"),
+            F.sum("plays").alias("plays"),
             play_time_minutes().alias("minutes"),
-            F.min(paid_time()).alias("first_paid"),
-            F.max(paid_time()).alias("last_paid"),
+            F.min(F.when(is_paid, F.col("first_event"))).alias("first_paid"),
+            F.max(F.when(is_paid, F.col("last_event"))).alias("last_paid"),
         )
         .withColumn("gap", day - F.lag(day).over(Window.partitionBy(*keys).orderBy(day)))
     )
@@ -92,11 +115,13 @@ def _activity(history: History) -> DataFrame:
     return users.withColumn("account_age_group", F.coalesce(*oldest_first, F.lit("unknown")))
 
 
-def _session_habits(history: History) -> DataFrame:
+def _session_habits(history: History, visits: DataFrame) -> DataFrame:
     """What follows from a user's sessions. They are summed per week first; the window sees one row per week."""
     keys, start, length = history.keys, F.col("started_at"), F.col("session_len_min")
+    first, last = F.min("first_event"), F.max("last_event")
+    by_session = visits.where(F.col("session_id").isNotNull()).groupBy(*keys, "session_id")
     weeks = weekly_sessions(
-        build_sessions(history.in_each(history.events), keys),
+        by_session.agg(first.alias("started_at"), minutes(first, last).alias("session_len_min")),
         keys,
         also=[
             *(F.count_if(is_within(start, n, history.cutoff)).alias(name) for name, n in FREQUENCY_WINDOWS.items()),
@@ -140,22 +165,24 @@ def _session_habits(history: History) -> DataFrame:
 
 
 def _content(history: History) -> DataFrame:
-    """``unique_content`` per history. Across nested cutoffs, a value counts from the first one that knows it."""
-    if not history.nested_cutoffs:
-        return unique_content(history.events, history.keys)
-    values = text_values(history.events, CONTENT_COLUMNS, ["user_id", "since"])
-    firsts = values.groupBy("user_id", "feature", "category").agg(F.min("since").alias("since"))
-    kind, value = F.col("feature"), F.col("category")
-    counts = (F.count(F.when(kind == name, value)).alias(f"unique_{name}s") for name in CONTENT_COLUMNS)
+    """The exact numbers of distinct pages, songs and artists. A value counts from the first cutoff that knows it."""
+    keys = history.event_keys
+    cells = history.events.select(*keys, F.posexplode(F.array(*CONTENT_COLUMNS)).alias("position", "value"))
+    cells = cells.where(F.col("value").isNotNull())
+    if history.nested_cutoffs:
+        firsts = cells.groupBy("user_id", "position", "value").agg(F.min("since").alias("since"))
+    else:
+        firsts = cells.distinct()
+    counts = (F.count_if(F.col("position") == at).alias(f"unique_{name}s") for at, name in enumerate(CONTENT_COLUMNS))
     return history.in_each(firsts).groupBy(*history.keys).agg(*counts)
 
 
-def _levels(history: History) -> DataFrame:
+def _levels(history: History, visits: DataFrame) -> DataFrame:
     """``level_stretch`` per history. Across nested cutoffs, the stretches between them are joined."""
-    if not history.nested_cutoffs:
-        return level_stretch(history.events, history.keys)
-    between_cutoffs = level_stretch(history.events, ["user_id", "since"])
-    return join_stretches(history.in_each(between_cutoffs), history.keys, ["since"])
+    if history.grouped:
+        return sorted_stretch(history.events, history.keys)
+    stretches = level_stretch(history.events, history.event_keys, visits)
+    return join_stretches(history.in_each(stretches), history.keys, ["since"]) if history.nested_cutoffs else stretches
 
 
 def measure_against_span(users: DataFrame, first_day: Column, cutoff: Column) -> DataFrame:
@@ -175,17 +202,20 @@ def measure_against_span(users: DataFrame, first_day: Column, cutoff: Column) ->
     )
 
 
-def user_measures(history: History) -> DataFrame:
-    """The features of every user in ``history``, with the ``active_days`` and ``span_days`` behind them."""
-    keys, users = history.keys, _activity(history)
-    usual = most_frequent(history.in_each(history.events), keys, USUAL_ATTRIBUTES)
-    for part in (usual, _content(history), _session_habits(history), _levels(history)):
+def user_measures(history: History, store_visits: bool = True) -> DataFrame:
+    """The features of every user in ``history``, with the ``active_days`` and ``span_days`` behind them.
+
+    Without ``store_visits`` nothing runs yet, and Spark leaves out whatever feeds no selected feature.
+    """
+    keys, visits = history.keys, _visits(history, store_visits and not history.grouped)
+    repeated = history.in_each(visits)
+    users, usual = _activity(history, repeated), most_frequent(repeated, keys, USUAL_ATTRIBUTES)
+    for part in (usual, _content(history), _session_habits(history, repeated), _levels(history, visits)):
         # All parts grow with the users and are divided by the keys already: no broadcast, and no further shuffle.
         users = users.join(part.hint("merge"), keys, "left")
-    users = users.withColumns(
+    users = users.fillna(0, ["level_changes", *(f"unique_{name}s" for name in CONTENT_COLUMNS)]).withColumns(
         {
             "current_level": F.col("last_level"),
-            "level_changes": F.coalesce("level_changes", F.lit(0)),
             "sessions_per_active_day": ratio_or_zero(F.col("total_sessions"), F.col("active_days")),
             "diversity_ratio": diversity_ratio(),
             "diversity_per_session": ratio_or_zero(F.col("unique_songs"), F.col("total_sessions")),
@@ -204,4 +234,4 @@ def feature_matrix(history: History) -> DataFrame:
 
 def feature_block(history: History, block: str) -> DataFrame:
     """One of the blocks in ``FEATURE_BLOCKS``, at the cost of that block alone."""
-    return user_measures(history).select(*history.keys, *FEATURE_BLOCKS[block])
+    return user_measures(history, store_visits=False).select(*history.keys, *FEATURE_BLOCKS[block])

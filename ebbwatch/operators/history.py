@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import as_utc, epoch_millis, instant, utc_date
-from ebbwatch.sources.storage import materialise
 
 # The event columns that features are built from.
 FEATURE_INPUTS = [
@@ -26,6 +25,8 @@ class History:
 
     The histories of several ``nested_cutoffs`` share their earlier events. Each event is then listed once,
     with the first cutoff that knows it as ``since``, so that it can be aggregated before it is repeated.
+
+    Events that are ``grouped`` are stored in partitions by ``keys``, so no aggregate of them needs a shuffle.
     """
 
     events: DataFrame
@@ -33,12 +34,18 @@ class History:
     first_day: Column
     scope: tuple[str, ...] = ()
     nested_cutoffs: tuple[datetime, ...] = ()
+    grouped: bool = False
 
     @property
     def keys(self) -> list[str]:
         """The columns that identify one user in one history."""
         return [*self.scope, "user_id"]
 
+    @property
+    def event_keys(self) -> list[str]:
+        """The columns that an aggregate of the events must keep for ``in_each``."""
+        return ["user_id", "since"] if self.nested_cutoffs else self.keys
+
     def in_each(self, rows: DataFrame) -> DataFrame:
         """Events, or aggregates of them that keep ``since``, repeated for every history they belong to."""
         if not self.nested_cutoffs:
@@ -72,11 +79,10 @@ def histories_at(events: DataFrame, cutoffs: Sequence[datetime]) -> History:
 
 
 def request_histories(events: DataFrame) -> History:
-    """One history per ``request_id``: its own events up to ``received_at``, observed from the earliest of them."""
-    # A request arrives as a single row, so its events always fit one task.
-    first_day = utc_date(F.min("ts_dt").over(Window.partitionBy("request_id")))
-    known = events.where(F.col("ts_dt") <= F.col("received_at")).select(
-        "request_id", "received_at", first_day.alias("first_day"), *FEATURE_INPUTS
-    )
+    """One history per ``request_id``: its own events up to ``received_at``, observed from its ``first_day``.
+
+    A request arrives as a single row, so its events always fit one task. Cache them to keep their partitioning.
+    """
     scope = ("request_id", "received_at", "first_day")
-    return History(materialise(known), F.col("received_at"), F.col("first_day"), scope)
+    known = events.where(F.col("ts_dt") <= F.col("received_at")).select(*scope, *FEATURE_INPUTS)
+    return History(known.repartition(*scope, "user_id"), F.col("received_at"), F.col("first_day"), scope, grouped=True)

@@ -9,7 +9,7 @@ from ebbwatch.functions.binding import evaluate_once
 from ebbwatch.functions.json_text import parse_objects, parse_objects_under
 from ebbwatch.functions.numbers import parse_long
 from ebbwatch.functions.text import has_content, trimmed
-from ebbwatch.functions.times import from_epoch_millis
+from ebbwatch.functions.times import from_epoch_millis, utc_date
 from ebbwatch.operators.cleaning import clean_events, conform
 from ebbwatch.schema import EVENT_TYPES, JSON_KEYS
 
@@ -38,6 +38,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumns({"accepted": accepted, "body": F.when(~accepted, F.col("body"))})
 
 
+def first_event_day() -> Column:
+    """The date of a parsed request's earliest event that has a user and a time."""
+
+    def time(event: Column) -> Column:
+        has_user = has_content(event[JSON_KEYS["user_id"]])
+        return F.when(has_user, evaluate_once(parse_long(event["ts"]), from_epoch_millis))
+
+    return evaluate_once(F.array_min(F.transform("events", time)), utc_date)
+
+
 def rejected_requests(parsed: DataFrame) -> DataFrame:
     """The requests that ``parse_requests`` could not read."""
     return parsed.where(~F.col("accepted")).drop("events", "accepted")

@@ -2,7 +2,8 @@
 
 Counting level changes needs events in order, but one account may hold a large part of the log. So
 history is summarised in *stretches*: a first level, a last level and the changes in between.
-Neighbouring stretches join into a longer one, and no task ever sorts more than one hour of one user.
+Neighbouring stretches join into a longer one. An hour with a single level is a stretch without any
+sorting; in the others, no task sorts more than one second of one user.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from ebbwatch.functions.times import epoch_hour, whole_days
 
 # The later columns settle the order of events that share a time.
 LEVEL_ORDER = ["ts_dt", "session_id", "item_in_session", "level"]
+# The hours with several levels are marked in a bitmap of this many 64-bit words, whatever the size of the log.
+BITMAP_WORDS = 1 << 20
 
 
 def join_stretches(stretches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,22 +34,41 @@ def join_stretches(stretches: DataFrame, keys: Sequence[str], order: Sequence[st
     )
 
 
-def level_stretch(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``first_level``, ``last_level`` and ``level_changes`` of each group of ``keys`` that has any level."""
-    moments = (
-        events.where(F.col("level").isNotNull())
-        .select(*keys, *LEVEL_ORDER)
-        .distinct()
-        .withColumns(
-            {
-                "hour": epoch_hour(F.col("ts_dt")),
-                "first_level": F.col("level"),
-                "last_level": F.col("level"),
-                "level_changes": F.lit(0),
-            }
-        )
-    )
-    return join_stretches(join_stretches(moments, [*keys, "hour"], LEVEL_ORDER), keys, ["hour"])
+def _unchanged(level: str) -> dict[str, Column]:
+    return {"first_level": F.col(level), "last_level": F.col(level), "level_changes": F.lit(0).cast("bigint")}
+
+
+def _moments(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    levelled = events.where(F.col("level").isNotNull())
+    return levelled.select(*keys, epoch_hour(F.col("ts_dt")).alias("hour"), *LEVEL_ORDER)
+
+
+def sorted_stretch(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``level_stretch`` for groups that lie in one task each already, by sorting them whole."""
+    return join_stretches(_moments(events, keys).withColumns(_unchanged("level")), keys, LEVEL_ORDER)
+
+
+def level_stretch(events: DataFrame, keys: Sequence[str], hourly: DataFrame | None = None) -> DataFrame:
+    """``first_level``, ``last_level`` and ``level_changes`` of each group of ``keys`` that has any level.
+
+    Only the events of marked hours are shuffled; an hour that merely shares a mark is ordered needlessly, with the
+    same result. ``hourly``, any aggregate of the events by ``keys``, ``hour`` and ``level``, saves a scan.
+    """
+    moments, hour = _moments(events, keys), [*keys, "hour"]
+    levels = moments if hourly is None else hourly.where(F.col("level").isNotNull())
+    hours = levels.groupBy(*hour).agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
+    word, bit = F.pmod(F.xxhash64(*hour), F.lit(BITMAP_WORDS)), F.pmod(F.hash(*hour), F.lit(64))
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("marks")
+    bitmap = F.broadcast(hours.where(F.col("lowest") != F.col("highest")).groupBy(word.alias("word")).agg(marks))
+
+    def marked(rows: DataFrame, mark: int) -> DataFrame:
+        looked_up = rows.withColumn("word", word).join(bitmap, "word", "left")
+        return looked_up.where(F.coalesce(F.getbit("marks", bit), F.lit(0)) == mark).drop("word", "marks")
+
+    mixed = marked(moments, 1).distinct().withColumns({"second": F.unix_seconds("ts_dt"), **_unchanged("level")})
+    ordered = join_stretches(join_stretches(mixed, [*hour, "second"], LEVEL_ORDER), hour, ["second"])
+    steady = marked(hours, 0).withColumns(_unchanged("lowest")).select(*ordered.columns)
+    return join_stretches(steady.union(ordered), keys, ["hour"])
 
 
 def paid_time() -> Column:

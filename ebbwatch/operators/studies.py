@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import instant, midnight, utc_date, utc_week, whole_days
-from ebbwatch.operators.features import FREQUENCY_WINDOWS, is_within, most_frequent, unique_content
+from ebbwatch.operators.features import CONTENT_COLUMNS, FREQUENCY_WINDOWS, is_within, most_frequent
 from ebbwatch.operators.history import events_until
 from ebbwatch.operators.labels import churned, last_events, log_days, month_cutoff_day
 from ebbwatch.operators.sessions import build_sessions
@@ -63,7 +63,8 @@ def user_profiles(events: DataFrame, cutoff: datetime) -> DataFrame:
         _first_seen("registration_dt"), _first_seen("gender"), churned(F.max("ts_dt"), instant(cutoff)).alias("churn")
     )
     tenure = whole_days(F.col("registration_dt"), instant(cutoff)).alias("tenure_days")
-    return users.join(most_frequent(events, ["user_id"], ["region", "device"]), "user_id", "left").select(
+    usual = most_frequent(events.withColumn("count", F.lit(1)), ["user_id"], ["region", "device"])
+    return users.join(usual, "user_id", "left").select(
         "user_id", "registration_dt", "gender", "region", "device", tenure, "churn"
     )
 
@@ -98,6 +99,7 @@ def engagement_profiles(events: DataFrame, cutoff: datetime, trend_weeks: int =
         churned(F.max("ts_dt"), moment).alias("churn"),
     )
     recent = [F.count_if(is_within(F.col("ended_at"), n, moment)).alias(name) for name, n in FREQUENCY_WINDOWS.items()]
+    variety = (F.count_distinct(name).alias(f"unique_{name}s") for name in CONTENT_COLUMNS)
     length = F.col("session_len_min")
     sessions = (
         build_sessions(known)
@@ -108,7 +110,7 @@ def engagement_profiles(events: DataFrame, cutoff: datetime, trend_weeks: int =
         users.where(F.col("last_activity").isNotNull())
         .join(sessions, "user_id", "left")
         .join(_weekly_presence(known, trend_weeks), "user_id", "left")
-        .join(unique_content(known, ["user_id"]), "user_id", "left")
+        .join(known.groupBy("user_id").agg(*variety), "user_id", "left")
         .select(
             "user_id",
             "last_activity",

@@ -1,23 +1,35 @@
 """The stored prediction log: append-only Parquet in one folder per UTC date."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.times import as_utc, instant, midnight, utc_date
+from ebbwatch.functions.times import as_utc, instant, utc_date
 from ebbwatch.schema import PREDICTION_LOG_TYPES, ddl
 from ebbwatch.sources.storage import exists, materialise
-from ebbwatch.sources.tables import append_rows
+from ebbwatch.sources.tables import append_rows, write_table
 
-RETRY_DAYS = 7
+
+def _feature_column_types(spark: SparkSession, path: str) -> dict[str, str]:
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path).dtypes
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
+    return {name: kind for name, kind in found if name not in {*PREDICTION_LOG_TYPES, "log_date"}}
 
 
 def read_predictions(
     spark: SparkSession, path: str, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
-    """The logged rows from ``since`` to ``until``, both included. Folders of other dates are not read."""
-    log = spark.read.schema(ddl(PREDICTION_LOG_TYPES)).parquet(path)
+    """The logged rows from ``since`` to ``until``, both included, with any features that are columns of their own.
+
+    Folders of other dates are not read.
+    """
+    log = spark.read.schema(ddl(PREDICTION_LOG_TYPES | _feature_column_types(spark, path))).parquet(path)
     time, has_folders = F.col("timestamp_utc"), "log_date" in log.columns
     if since:
         log = log.where(time >= instant(since))
@@ -25,28 +37,39 @@ def read_predictions(
     if until:
         log = log.where(time <= instant(until))
         log = log.where(F.col("log_date") <= as_utc(until).date()) if has_folders else log
-    return log.select(*PREDICTION_LOG_TYPES)
+    return log.drop("log_date")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("log_date", utc_date(F.col("timestamp_utc")))
+
+
+def replace_predictions(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the whole log."""
+    write_table(_dated(rows), path, ["log_date"])
 
 
 def import_predictions(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to the log exactly as they are, repeats included, creating it on first use."""
-    append_rows(rows.withColumn("log_date", utc_date(F.col("timestamp_utc"))), path, ["log_date"])
+    append_rows(_dated(rows), path, ["log_date"])
 
 
-def append_predictions(rows: DataFrame, path: str, retry_days: int = RETRY_DAYS) -> None:
+def append_predictions(rows: DataFrame, path: str, times_are_fixed: bool = False) -> None:
     """Add those ``rows`` whose request and user are not logged yet.
 
-    A retry therefore adds nothing, and completes an append that stopped halfway. Only the keys logged
-    within ``retry_days`` of the new rows are read, so an append doesn't slow down as the log grows.
+    A retry therefore adds nothing, however late it comes, and completes an append that stopped halfway. The range
+    of the new request ids is pushed into the scan, so files of other requests are skipped by their statistics. If
+    a retry is sure to bear the request's first time (``times_are_fixed``), other dates aren't even opened.
     """
     spark, keys = rows.sparkSession, ["request_id", "user_id"]
     if exists(spark, path):
-        rows = materialise(rows)
-        day = utc_date(F.col("timestamp_utc"))
-        first_day, last_day = rows.agg(F.min(day), F.max(day)).first()
+        rows, day = materialise(rows), utc_date(F.col("timestamp_utc"))
+        bounds = F.min("request_id"), F.max("request_id"), F.min(day), F.max(day)
+        first_id, last_id, first_day, last_day = rows.agg(*bounds).first()
         if first_day is None:
             return
-        since, until = midnight(first_day - timedelta(retry_days)), midnight(last_day + timedelta(retry_days + 1))
-        logged = read_predictions(spark, path, since, until).select(*keys).distinct()
-        rows = rows.join(logged, keys, "left_anti")
+        logged = spark.read.schema("request_id string, user_id string, log_date date").parquet(path)
+        logged = logged.where(F.col("log_date").between(first_day, last_day)) if times_are_fixed else logged
+        logged = logged.where(F.col("request_id").between(first_id, last_id))
+        rows = rows.join(logged.select(*keys).distinct(), keys, "left_anti")
     import_predictions(rows.select(*PREDICTION_LOG_TYPES), path)

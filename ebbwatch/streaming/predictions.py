@@ -20,6 +20,7 @@ from ebbwatch.operators.drift import (
 from ebbwatch.operators.json_events import parse_requests, rejected_requests
 from ebbwatch.operators.predictions import ServedModel, latest_predictions, logged_features
 from ebbwatch.schema import PREDICTION_LOG_TYPES, REQUEST_TYPES, ddl
+from ebbwatch.sources.feature_table import read_features
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.storage import cached, materialise
 from ebbwatch.sources.tables import replace_partitions, spread
@@ -94,7 +95,7 @@ def stream_category_drift(
     The stream counts categories per day. After a batch, the windows over the changed days are summed
     up again from those counts.
     """
-    baseline = spark.read.parquet(baseline_path)
+    baseline = read_features(spark, baseline_path)
     features = feature_roles(baseline).text
     shares, report = category_shares(baseline, features), category_drift_table(spark, table_path)
     daily = KeyedTable(spark, f"{table_path}/_daily", ["day", "feature", "category"])

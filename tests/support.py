@@ -105,6 +105,13 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def planned_checkpoints(monkeypatch, rows: DataFrame) -> list[str]:
+    """A list that gains the plan of every DataFrame of this kind that is checkpointed from now on."""
+    plans, original = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda stored: plans.append(plan_of(stored)) or original(stored))
+    return plans
+
+
 def folder_filter_of(rows: DataFrame) -> str:
     """The condition by which the plan's only scan skips folders."""
     [condition] = [line for line in plan_of(rows).splitlines() if line.startswith("PartitionFilters")]

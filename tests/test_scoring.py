@@ -2,10 +2,13 @@
 
 import json
 import math
+import re
 
 import pytest
 
 from ebbwatch.jobs import scoring
+from ebbwatch.ml.models import TermModel
+from ebbwatch.operators.json_events import parse_requests
 from ebbwatch.operators.metrics import compare_versions, quality_metrics
 from ebbwatch.operators.predictions import attach_scores
 from ebbwatch.plans import serving, serving_sql, streams
@@ -13,7 +16,7 @@ from ebbwatch.schema import FEATURES
 from ebbwatch.sources.prediction_log import read_predictions
 from ebbwatch.sources.tables import read_table, small_table
 from tests.odd_tables import write
-from tests.support import assert_same_rows, by_key, folder_filter_of, records, sql_result, utc
+from tests.support import assert_same_rows, by_key, folder_filter_of, planned_checkpoints, records, sql_result, utc
 
 
 def _assert_logs(logged, scored):
@@ -50,7 +53,7 @@ def test_streamed_requests_are_logged_with_their_batch_scores(spark, odd_dir):
 def test_a_retried_batch_adds_only_what_is_missing(spark, tmp_path):
     scores, log_path = str(tmp_path / "scores"), str(tmp_path / "log")
     spark.sql("select 'a' as user_id, 0.75D as churn_proba, 1L as churn_pred").write.parquet(scores)
-    for users, day in (("a", "2025-01-01"), ("ab", "2025-01-01"), ("ab", "2025-01-03")):
+    for users, day in (("a", "2025-01-01"), ("ab", "2025-01-01"), ("ab", "2025-01-03"), ("ab", "2025-03-01")):
         features = write(tmp_path, "feature_snapshot", [{"user_id": user} for user in users], users + day)
         scoring.log_scores(spark, features, scores, log_path, "request", utc(day))
     logged = [
@@ -78,6 +81,14 @@ def test_scoring_requests_again_logs_nothing_twice(spark, odd_dir, tmp_path):
     assert spark.read.parquet(outputs[2]).count() == 13
 
 
+def test_the_events_of_requests_are_shuffled_once(spark, odd_dir, monkeypatch):
+    parsed = parse_requests(read_table(spark, odd_dir, "score_requests"))
+    plans = planned_checkpoints(monkeypatch, parsed)
+    scoring.score_parsed_requests(parsed, TermModel([]))
+    [plan] = plans
+    assert set(re.findall(r"hashpartitioning\(.*\), ([A-Z_]+)", plan)) == {"REPARTITION_BY_COL"}
+
+
 def test_scoring_needs_a_known_version(spark, odd_dir, tmp_path):
     features, scores = f"{odd_dir}/feature_snapshot.parquet", str(tmp_path / "scores")
     with pytest.raises(LookupError, match="production"):
