@@ -11,7 +11,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions.times import as_utc
-from ebbwatch.jobs import end_to_end, features, ingest, monitoring, retraining, scoring, training
+from ebbwatch.jobs import backtest, end_to_end, features, ingest, monitoring, retraining, scoring, training
 from ebbwatch.ml.recipes import RECIPES, Recipe
 from ebbwatch.plans import catalog
 from ebbwatch.session import build_session
@@ -32,17 +32,25 @@ JOBS: list[Callable] = [
     training.oversample,
     training.publish_model,
     training.register_best_run,
+    training.register_refit,
+    training.register_experiments,
     training.promote_version,
+    backtest.backtest,
     end_to_end.train_from_log,
+    end_to_end.refresh_scores,
+    end_to_end.train_and_serve,
     scoring.score_features,
     scoring.log_scores,
     scoring.score_requests,
     monitoring.monitor_drift,
+    monitoring.flatten_log,
+    monitoring.monitor_log,
     monitoring.backfill_drift,
     monitoring.profile_log,
     monitoring.report_log_quality,
     retraining.check_retraining,
     retraining.retrain_on_drift,
+    retraining.retrain_on_outcomes,
     events.stream_json,
     events.stream_sessions,
     events.stream_accounts,

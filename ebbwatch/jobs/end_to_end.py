@@ -1,21 +1,27 @@
-"""The whole chain in one job: from the raw log to a published model and its scores."""
+"""Whole chains in one job, each of which can be stopped and started again."""
 
 import logging
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import epoch_millis
 from ebbwatch.jobs.features import build_features
-from ebbwatch.jobs.ingest import clean_log
-from ebbwatch.jobs.training import EXPERIMENT, read_labelled, run_trials, split_scores
-from ebbwatch.ml.recipes import GRADIENT_BOOSTING, Recipe
+from ebbwatch.jobs.ingest import clean_log, merge_loads
+from ebbwatch.jobs.scoring import score_features, score_requests
+from ebbwatch.jobs.training import EXPERIMENT, hold_contest, read_labelled, run_trials, split_scores
+from ebbwatch.ml.recipes import CANDIDATES, GRADIENT_BOOSTING, Recipe
 from ebbwatch.ml.splitting import SEED, stratified_split
 from ebbwatch.ml.store import PRODUCTION, ModelStore
+from ebbwatch.operators.features import feature_matrix
+from ebbwatch.operators.history import history_at
 from ebbwatch.operators.labels import churn_labels
+from ebbwatch.sources.event_table import read_event_table
 from ebbwatch.sources.storage import is_complete
 from ebbwatch.sources.tables import write_table
+from ebbwatch.streaming.events import stream_json
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +33,11 @@ def train_from_log(
     store_path: str,
     cutoff: datetime,
     recipe: Recipe = GRADIENT_BOOSTING,
+    *,
     experiment: str = EXPERIMENT,
     seed: int = SEED,
+    max_fit_rows: int | None = None,
+    fit_tasks: int | None = None,
 ) -> DataFrame:
     """Clean the log, build features and labels at one cutoff, train, publish the model and score all users.
 
@@ -52,9 +61,76 @@ def train_from_log(
 
     models, split_rows = ModelStore(spark, store_path), spark.read.parquet(split)
     if not models.runs_of(attempt):
-        run_trials(split_rows, [recipe], models, experiment, seed, job_id=attempt)
+        run_trials(split_rows, [recipe.sized(max_fit_rows, fit_tasks)], models, experiment, seed, job_id=attempt)
     run = models.runs_of(attempt)[recipe.run_name]
     version = models.register(run.run_id, run.model_name, job_id=attempt, alias=PRODUCTION)
 
     stage(scores, lambda: write_table(split_scores(models.load(version), split_rows), scores))
     return spark.read.parquet(scores)
+
+
+def refresh_scores(
+    spark: SparkSession,
+    log_path: str,
+    input_path: str,
+    work_path: str,
+    store_path: str,
+    cutoff: datetime,
+    bulk_before: date | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Bring one clean event table up to date from all feeds, then build every user's features and score them.
+
+    The first run loads the activity log in bulk, or its loads before ``bulk_before``. Every run then adds the daily
+    loads and the JSON files at ``input_path`` that are new. The tables ``events``, ``quarantine``, ``features`` and
+    ``scores`` lie below ``work_path``. ``event_count`` counts all of a user's events, whatever their time.
+    """
+    events_path, features_path = f"{work_path}/events", f"{work_path}/features"
+    if not is_complete(spark, events_path):
+        clean_log(spark, log_path, events_path, bulk_before)
+    merge_loads(spark, log_path, events_path)
+    stream_json(spark, input_path, events_path, f"{work_path}/quarantine", max_files)
+
+    events = read_event_table(spark, events_path)
+    write_table(feature_matrix(history_at(events, cutoff)), features_path)
+    scores = score_features(spark, features_path, store_path, f"{work_path}/scores")
+    return events.groupBy("user_id").agg(F.count("*").alias("event_count")).join(scores, "user_id")
+
+
+def train_and_serve(
+    spark: SparkSession,
+    features_path: str,
+    labels_path: str,
+    requests_path: str,
+    work_path: str,
+    store_path: str,
+    predictions_path: str,
+    *,
+    experiment: str = EXPERIMENT,
+    seed: int = SEED,
+    recipes: Sequence[Recipe] = CANDIDATES,
+    max_fit_rows: int | None = None,
+    fit_tasks: int | None = None,
+) -> DataFrame:
+    """Refit the most accurate candidate on all labelled users, put it into production and answer requests with it.
+
+    Beside each served score stands that of the model in memory, as proof that what is served is what was trained.
+    Started again with the same ``work_path``, the job adds no second version and logs no request twice.
+    """
+    models, recipes = ModelStore(spark, store_path), [recipe.sized(max_fit_rows, fit_tasks) for recipe in recipes]
+    split_rows = stratified_split(read_labelled(spark, features_path, labels_path), seed=seed)
+    contest = hold_contest(split_rows, recipes, models, experiment, seed, job_id=work_path)
+    version = models.register(contest.refit_run_id, contest.winner.run_name, job_id=work_path, alias=PRODUCTION)
+
+    outputs = f"{work_path}/scores", predictions_path, f"{work_path}/rejected"
+    served = score_requests(spark, requests_path, store_path, *outputs, log_version=True)
+    answers = served.withColumn("served", F.struct("churn_proba", "churn_pred")).drop("churn_proba", "churn_pred")
+    return contest.refit.score(answers).select(
+        "request_id",
+        "user_id",
+        F.lit(contest.winner.name).alias("best_model"),
+        F.lit(split_rows.count()).cast("bigint").alias("refit_rows"),
+        F.lit(version).cast("bigint").alias("version"),
+        F.col("churn_proba").alias("proba_fitted"),
+        "served.*",
+    )

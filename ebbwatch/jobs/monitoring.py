@@ -9,12 +9,27 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.times import instant, midnight, utc_date
 from ebbwatch.jobs.ingest import read_events
 from ebbwatch.operators.columns import feature_roles
-from ebbwatch.operators.drift import MIN_ROWS, WINDOW_DAYS, Thresholds, drift_counts, drift_report, rolling_reports
-from ebbwatch.operators.predictions import logged_features, require_features, shared_features
+from ebbwatch.operators.drift import (
+    MIN_ROWS,
+    WINDOW_DAYS,
+    Thresholds,
+    drift_counts,
+    drift_report,
+    rolling_reports,
+    untyped_drift_report,
+)
+from ebbwatch.operators.predictions import (
+    logged_features,
+    plain_columns,
+    require_features,
+    shared_features,
+    with_plain_features,
+)
 from ebbwatch.operators.profiling import PROFILE_COLUMNS, column_statistics, quality_report
 from ebbwatch.schema import DRIFT_REPORT_TYPES, FEATURES
 from ebbwatch.sources.drift_reports import write_reports
-from ebbwatch.sources.prediction_log import read_predictions
+from ebbwatch.sources.feature_table import read_features
+from ebbwatch.sources.prediction_log import read_predictions, replace_predictions
 from ebbwatch.sources.storage import exists, materialise, new_workspace
 from ebbwatch.sources.tables import replace_partitions, spread, store, store_partitions
 
@@ -23,7 +38,7 @@ def read_baseline(spark: SparkSession, baseline_path: str | None, features_path:
     """The saved training rows if they exist, else the feature table; an error if neither does."""
     for path in (baseline_path, features_path):
         if path and exists(spark, path):
-            return spark.read.parquet(path)
+            return read_features(spark, path)
     raise FileNotFoundError(f"There is neither a baseline at {baseline_path} nor a feature table at {features_path}")
 
 
@@ -36,6 +51,13 @@ def recent_features(
     return logged_features(spread(recent)).select("request_id", "user_id", "timestamp_utc", *FEATURES)
 
 
+def _publish(findings: DataFrame, report_time: datetime, reports_path: str) -> DataFrame:
+    stamped = findings.withColumns({"report_ts": instant(report_time), "notes": F.lit("")})
+    report = materialise(stamped.select(*DRIFT_REPORT_TYPES))
+    write_reports(report, reports_path)
+    return report
+
+
 def monitor_drift(
     spark: SparkSession,
     predictions_path: str,
@@ -62,14 +84,40 @@ def monitor_drift(
     current = shared_features(spread(recent), roles)
 
     findings = drift_report(baseline, current, Thresholds(ks_threshold, p_threshold, psi_threshold))
-    stamped = findings.withColumns({"report_ts": instant(report_time), "notes": F.lit("")})
-    report = materialise(stamped.select(*DRIFT_REPORT_TYPES))
-    write_reports(report, reports_path)
+    report = _publish(findings, report_time, reports_path)
     counts = drift_counts(report).withColumn("report_micros", F.unix_micros("report_ts"))
     replace_partitions(counts, counts_path, ["report_micros"])
     return report
 
 
+def flatten_log(spark: SparkSession, predictions_path: str, output_path: str) -> None:
+    """Store a copy of the prediction log with one text column per logged feature, so that no reader parses JSON."""
+    replace_predictions(with_plain_features(spread(read_predictions(spark, predictions_path))), output_path)
+
+
+def monitor_log(
+    spark: SparkSession,
+    predictions_path: str,
+    reports_path: str,
+    report_time: datetime | None = None,
+    lookback_days: int = WINDOW_DAYS,
+    ks_threshold: float = Thresholds.ks,
+    p_threshold: float = Thresholds.p_value,
+    psi_threshold: float = Thresholds.psi,
+) -> DataFrame:
+    """Publish a drift report of the recent predictions against all earlier ones, on whatever features they hold.
+
+    No baseline and no list of features is needed: they are the log's plain columns, or else its JSON keys.
+    """
+    report_time = report_time or datetime.now(UTC)
+    logged = with_plain_features(read_predictions(spark, predictions_path))
+    is_recent = F.col("timestamp_utc") >= instant(report_time - timedelta(lookback_days))
+    features, limits = plain_columns(logged), Thresholds(ks_threshold, p_threshold, psi_threshold)
+    require_features(logged.where(is_recent), features, MIN_ROWS)
+    findings = untyped_drift_report(logged.where(~is_recent), logged.where(is_recent), features, limits)
+    return _publish(findings, report_time, reports_path)
+
+
 def backfill_drift(
     spark: SparkSession,
     predictions_path: str,
@@ -82,7 +130,7 @@ def backfill_drift(
 
     The reports of other days stay as they are.
     """
-    baseline = spark.read.parquet(baseline_path)
+    baseline = read_features(spark, baseline_path)
     since = midnight(min(days) - timedelta(window_days - 1)) if days else None
     until = midnight(max(days) + timedelta(1)) if days else None
     logged = read_predictions(spark, predictions_path, since, until).withColumn("day", utc_date(F.col("timestamp_utc")))
@@ -94,7 +142,7 @@ def backfill_drift(
 
 def profiled_events(spark: SparkSession, log_path: str) -> DataFrame:
     """The clean events without the columns that only say how they were delivered and filed."""
-    return read_events(spark, log_path).drop("load_date", "event_date", "batch_id")
+    return read_events(spark, log_path).drop("file_name", "load_date", "event_date", "delivery")
 
 
 def profile_log(spark: SparkSession, log_path: str, profile_path: str) -> DataFrame:

@@ -1,28 +1,46 @@
-"""Retraining when the served features have drifted."""
+"""Retraining on the prediction log: when the served features have drifted, or once true outcomes are known."""
 
-import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.jobs.training import run_trials
+from ebbwatch.jobs.ingest import read_events
+from ebbwatch.jobs.training import RETRAIN_EXPERIMENT, best_recipe, run_trials_once
 from ebbwatch.ml.recipes import CANDIDATES, Recipe
-from ebbwatch.ml.splitting import SEED, rows_of, stratified_split
+from ebbwatch.ml.splitting import SEED, class_sizes, rows_of, stratified_split
 from ebbwatch.ml.store import PRODUCTION, ModelStore
 from ebbwatch.operators.drift import MIN_DRIFTED_FEATURES, retrain_decision
+from ebbwatch.operators.labels import TARGET_DAYS, last_events
 from ebbwatch.operators.metrics import MIN_AUC_GAIN, compare_scores
 from ebbwatch.operators.ordering import count_copies, expand_copies
-from ebbwatch.operators.predictions import training_rows_from_log
+from ebbwatch.operators.predictions import (
+    STANDARD_ROLES,
+    discovered_roles,
+    logged_features,
+    predictions_with_outcomes,
+    require_features,
+    training_rows_from_log,
+)
 from ebbwatch.sources.drift_reports import read_newest_report
 from ebbwatch.sources.prediction_log import read_predictions
-from ebbwatch.sources.storage import is_complete
-from ebbwatch.sources.tables import small_table, write_table
+from ebbwatch.sources.storage import is_complete, materialise
+from ebbwatch.sources.tables import small_table, spread, write_table
 
 log = logging.getLogger(__name__)
 
-RETRAIN_EXPERIMENT = "churn-retrain"
+_USER_SCORE_TYPES = {
+    "user_id": "string",
+    "request_id": "string",
+    "churn": "bigint",
+    "split": "string",
+    "feature_count": "bigint",
+    "old_proba": "double",
+    "new_proba": "double",
+    "best_model": "string",
+    "promoted": "boolean",
+}
 _OUTCOME_TYPES = {
     "triggered": "boolean",
     "train_rows": "bigint",
@@ -43,20 +61,31 @@ def check_retraining(spark: SparkSession, reports_path: str, min_drifted: int =
     return retrain_decision(read_newest_report(spark, reports_path), min_drifted)
 
 
+def _read_filled_log(spark: SparkSession, predictions_path: str) -> DataFrame:
+    predictions = read_predictions(spark, predictions_path)
+    if predictions.isEmpty():
+        raise ValueError(f"The prediction log at {predictions_path} is empty")
+    return predictions
+
+
 def _challenge_production(
-    rows: DataFrame, models: ModelStore, recipes: Sequence[Recipe], job_id: str, min_gain: float, seed: int
+    split_rows: DataFrame,
+    as_served: DataFrame,
+    models: ModelStore,
+    recipes: Sequence[Recipe],
+    job_id: str,
+    min_gain: float,
+    seed: int,
 ) -> dict:
-    """Train the recipes, register the best by ROC area and measure it against production on the test rows."""
-    split_rows = stratified_split(expand_copies(count_copies(rows)), seed=seed)
-    if not models.runs_of(job_id):
-        run_trials(split_rows, recipes, models, RETRAIN_EXPERIMENT, seed, job_id)
-    runs = {json.loads(run.params_json)["recipe"]: run for run in models.runs_of(job_id).values()}
-    best = min(runs, key=lambda name: (-(runs[name].test_auc or 0.0), name))
-
-    production, test_rows = models.find_version(PRODUCTION), rows_of(split_rows, "test")
+    """Train the recipes, register the best by ROC area and measure it against production on the test rows.
+
+    ``as_served`` holds the same rows with the features that production expects.
+    """
+    runs = run_trials_once(split_rows, recipes, models, RETRAIN_EXPERIMENT, seed, job_id)
+    best, production = best_recipe(runs, "test_auc"), models.find_version(PRODUCTION)
     version = models.register(runs[best].run_id, runs[best].model_name, job_id)
-    champion = models.load(production.version).score(test_rows) if production else None
-    duel = compare_scores(champion, models.load(version).score(test_rows), min_gain).first()
+    champion = models.load(production.version).score(rows_of(as_served, "test")) if production else None
+    duel = compare_scores(champion, models.load(version).score(rows_of(split_rows, "test")), min_gain).first()
     return {
         **duel.asDict(),
         "triggered": True,
@@ -69,42 +98,101 @@ def _challenge_production(
     }
 
 
+def _settle(models: ModelStore, job_id: str, decide: Callable[[], dict]) -> DataFrame:
+    """Decide once whether the new version takes over, and move the alias once, however often the job is started."""
+    spark, decided, applied = models.spark, f"{models.root}/{job_id}/decided", f"{models.root}/{job_id}/applied"
+    if not is_complete(spark, decided):
+        write_table(small_table(spark, [decide()], _OUTCOME_TYPES), decided)
+    # Noting that the decision was applied keeps a later start from undoing a rollback.
+    if not is_complete(spark, applied):
+        outcome = spark.read.parquet(decided).first()
+        if outcome.promoted:
+            models.promote(outcome.new_version)
+        log.info("Version %d %s production", outcome.new_version, "takes over" if outcome.promoted else "does not beat")
+        write_table(spark.read.parquet(decided), applied)
+    return spark.read.parquet(applied)
+
+
 def retrain_on_drift(
     spark: SparkSession,
     predictions_path: str,
     reports_path: str,
     store_path: str,
     labels_path: str | None = None,
+    *,
     min_drifted: int = MIN_DRIFTED_FEATURES,
     min_gain: float = MIN_AUC_GAIN,
     seed: int = SEED,
     recipes: Sequence[Recipe] = CANDIDATES,
+    max_fit_rows: int | None = None,
+    fit_tasks: int | None = None,
+    standard_features_only: bool = False,
 ) -> DataFrame:
     """If the newest drift report calls for it, retrain on the prediction log and promote the model if it wins.
 
-    The target is the logged prediction, unless ``labels_path`` gives true outcomes. One report leads to
-    one new version: started again, the job picks up what it had recorded and returns the same outcome.
+    Features beyond the standard ones are discovered in the log. The target is the logged prediction, unless
+    ``labels_path`` gives true outcomes. One report leads to one new version: started again, the job picks up
+    what it had recorded and returns the same outcome.
     """
-    predictions = read_predictions(spark, predictions_path)
-    if predictions.isEmpty():
-        raise ValueError(f"The prediction log at {predictions_path} is empty")
+    predictions = _read_filled_log(spark, predictions_path)
     decision = check_retraining(spark, reports_path, min_drifted)
     should_retrain, report_micros = decision.select("should_retrain", F.unix_micros("report_ts")).first()
     if not should_retrain:
         return small_table(spark, [{"triggered": False, "promoted": False}], _OUTCOME_TYPES)
-
     models, job_id = ModelStore(spark, store_path), f"retraining/{report_micros}"
-    decided, applied = f"{store_path}/{job_id}/decided", f"{store_path}/{job_id}/applied"
-    if not is_complete(spark, decided):
+
+    def decide() -> dict:
         labels = spark.read.parquet(labels_path).select("user_id", "churn") if labels_path else None
-        rows = training_rows_from_log(predictions, labels)
-        outcome = _challenge_production(rows, models, recipes, job_id, min_gain, seed)
-        write_table(small_table(spark, [outcome], _OUTCOME_TYPES), decided)
-    # Noting that the decision was applied keeps a later start from undoing a rollback.
-    if not is_complete(spark, applied):
-        outcome = spark.read.parquet(decided).first()
-        if outcome.promoted:
-            models.promote(outcome.new_version)
-        log.info("Version %d %s production", outcome.new_version, "takes over" if outcome.promoted else "does not beat")
-        write_table(spark.read.parquet(decided), applied)
-    return spark.read.parquet(applied)
+        roles = STANDARD_ROLES if standard_features_only else STANDARD_ROLES.extended(discovered_roles(predictions))
+        rows = training_rows_from_log(predictions, labels, roles)
+        split_rows = stratified_split(expand_copies(count_copies(rows)), seed=seed)
+        sized = [recipe.sized(max_fit_rows, fit_tasks) for recipe in recipes]
+        return _challenge_production(split_rows, split_rows, models, sized, job_id, min_gain, seed)
+
+    return _settle(models, job_id, decide)
+
+
+def retrain_on_outcomes(
+    spark: SparkSession,
+    predictions_path: str,
+    log_path: str,
+    store_path: str,
+    *,
+    wait_days: int = TARGET_DAYS,
+    min_gain: float = MIN_AUC_GAIN,
+    seed: int = SEED,
+    recipes: Sequence[Recipe] = CANDIDATES,
+    max_fit_rows: int | None = None,
+    fit_tasks: int | None = None,
+) -> DataFrame:
+    """Retrain on all logged features and the churn that the activity log went on to show; promote only a winner.
+
+    Each user contributes their latest prediction that is ``wait_days`` old, and is returned with the old and the
+    new model's score. Nothing is trained or returned unless both classes are there to learn from. The same
+    predictions lead to one new version, however often the job is started.
+    """
+    predictions, models = _read_filled_log(spark, predictions_path), ModelStore(spark, store_path)
+    roles = discovered_roles(spread(predictions))
+    require_features(predictions, [*roles.text, *roles.numeric], min_rows=1)
+    judged = predictions_with_outcomes(predictions, last_events(read_events(spark, log_path)), wait_days)
+    judged, keep = stratified_split(judged, seed=seed), ["user_id", "request_id", "churn", "split"]
+    if not all(class_sizes(rows_of(judged, "train"))):
+        return small_table(spark, [], _USER_SCORE_TYPES)
+
+    split_rows = materialise(logged_features(judged, roles, keep))
+    as_served = logged_features(judged, STANDARD_ROLES.extended(roles), keep)
+    job_id = "outcomes/{}-{}".format(*judged.agg(F.unix_micros(F.max("timestamp_utc")), F.count("*")).first())
+    sized = [recipe.sized(max_fit_rows, fit_tasks) for recipe in recipes]
+    outcome = _settle(
+        models, job_id, lambda: _challenge_production(split_rows, as_served, models, sized, job_id, min_gain, seed)
+    ).first()
+
+    users = models.load(outcome.new_version).score(split_rows).select(*keep, F.col("churn_proba").alias("new_proba"))
+    if outcome.old_version is None:
+        users = users.withColumn("old_proba", F.lit(None))
+    else:
+        old = models.load(outcome.old_version).score(as_served)
+        users = users.join(old.select("user_id", F.col("churn_proba").alias("old_proba")), "user_id")
+    facts = {"feature_count": sum(map(len, roles)), "best_model": outcome.best_model, "promoted": outcome.promoted}
+    users = users.withColumns({name: F.lit(value) for name, value in facts.items()})
+    return users.select(*(F.col(name).cast(kind) for name, kind in _USER_SCORE_TYPES.items()))

@@ -1,4 +1,7 @@
-"""Jobs that train, record and publish models."""
+"""Jobs that train, record and publish models.
+
+Where a job takes ``max_fit_rows`` and ``fit_tasks``, they replace those of its recipes; see ``Recipe``.
+"""
 
 import json
 import logging
@@ -16,16 +19,19 @@ from ebbwatch.ml.models import FittedModel
 from ebbwatch.ml.oversampling import balanced_rows
 from ebbwatch.ml.recipes import CANDIDATES, EXPLORATORY_FOREST, LOGISTIC_REGRESSION, Recipe
 from ebbwatch.ml.splitting import SEED, TEST_SHARE, rows_of, stratified_split
-from ebbwatch.ml.store import PRODUCTION, ModelStore, model_uri
+from ebbwatch.ml.store import PRODUCTION, ModelStore, Registration, model_uri
 from ebbwatch.ml.training import Trainer
 from ebbwatch.operators.metrics import class_report, confusion_counts, quality_metrics, roc_points
-from ebbwatch.operators.runs import best_run
+from ebbwatch.operators.predictions import ServedModel
+from ebbwatch.operators.runs import best_run, ranked_runs
+from ebbwatch.sources.feature_table import read_features
 from ebbwatch.sources.storage import materialise
 from ebbwatch.sources.tables import append_rows, small_table, store, table_path
 
 log = logging.getLogger(__name__)
 
 EXPERIMENT = "Churn"
+RETRAIN_EXPERIMENT = "churn-retrain"
 _COMPARISON_TYPES = {
     "model_name": "string",
     "train_rows": "bigint",
@@ -49,7 +55,7 @@ class Trial(NamedTuple):
 def read_labelled(spark: SparkSession, features_path: str, labels_path: str) -> DataFrame:
     """The users that have both features and a label."""
     labels = spark.read.parquet(labels_path).select("user_id", "churn")
-    return spark.read.parquet(features_path).join(labels, "user_id")
+    return read_features(spark, features_path).join(labels, "user_id")
 
 
 def _save(models: ModelStore, model: FittedModel, recipe: Recipe, run_id: str, details: Mapping) -> dict:
@@ -58,22 +64,22 @@ def _save(models: ModelStore, model: FittedModel, recipe: Recipe, run_id: str, d
     return {"run_id": run_id, "model_name": recipe.run_name, "artifact_uri": models.artifact_folder(run_id), **details}
 
 
-def run_trials(
-    split_rows: DataFrame,
+def record_trials(
+    test_rows: DataFrame,
     recipes: Sequence[Recipe],
+    fitted: Sequence[FittedModel],
     models: ModelStore,
     experiment: str,
-    seed: int = SEED,
-    job_id: str | None = None,
+    seed: int,
+    job_id: str | None,
+    started_at: datetime | None = None,
 ) -> list[Trial]:
-    """Fit the recipes to the 'train' rows, measure them on the 'test' rows and record one run for each.
+    """Measure the recipes' ``fitted`` models on ``test_rows`` and record one run for each.
 
     The store receives each model, its ``roc_points`` and its ``confusion_counts``. The run records come
     last, so a recorded run is always complete; a restarted job finds its own by ``job_id``.
     """
-    spark, started_at = split_rows.sparkSession, datetime.now(UTC)
-    fitted = Trainer(rows_of(split_rows, "train"), seed).fit_all(recipes)
-    run_ids, test_rows = [uuid.uuid4().hex for _ in recipes], rows_of(split_rows, "test")
+    spark, run_ids = test_rows.sparkSession, [uuid.uuid4().hex for _ in recipes]
     scores = (
         model.score(test_rows).select(F.lit(run_id).alias("run_id"), "churn", "churn_proba")
         for run_id, model in zip(run_ids, fitted)
@@ -92,7 +98,7 @@ def run_trials(
         }
         details = {
             "experiment": experiment,
-            "started_at": started_at,
+            "started_at": started_at or datetime.now(UTC),
             "params_json": json.dumps({**trial.recipe.describe(), "seed": seed}),
             **{f"test_{metric}": trial.quality[metric] for metric in ("auc", "f1", "accuracy")},
             "other_metrics_json": json.dumps(other_metrics),
@@ -105,56 +111,105 @@ def run_trials(
     return trials
 
 
-def best_trial(trials: Sequence[Trial], metric: str) -> Trial:
-    """The trial with the highest 'accuracy', 'auc' or 'f1'; ties go to the smallest recipe name."""
-    return min(trials, key=lambda trial: (-(trial.quality[metric] or 0.0), trial.recipe.name))
+def run_trials(
+    split_rows: DataFrame,
+    recipes: Sequence[Recipe],
+    models: ModelStore,
+    experiment: str,
+    seed: int = SEED,
+    job_id: str | None = None,
+) -> list[Trial]:
+    """Fit the recipes to the 'train' rows, then ``record_trials`` on the 'test' rows."""
+    started_at = datetime.now(UTC)
+    fitted = Trainer(rows_of(split_rows, "train"), seed).fit_all(recipes)
+    return record_trials(rows_of(split_rows, "test"), recipes, fitted, models, experiment, seed, job_id, started_at)
+
+
+def run_trials_once(
+    split_rows: DataFrame, recipes: Sequence[Recipe], models: ModelStore, experiment: str, seed: int, job_id: str
+) -> dict[str, Row]:
+    """The run records of ``run_trials`` by recipe name. If ``job_id`` has recorded them already, nothing is fitted."""
+    if not models.runs_of(job_id):
+        run_trials(split_rows, recipes, models, experiment, seed, job_id)
+    return {json.loads(run.params_json)["recipe"]: run for run in models.runs_of(job_id).values()}
+
+
+def best_recipe(runs: Mapping[str, Row], metric: str) -> str:
+    """The name of the run with the highest ``metric``; ties go to the smallest name."""
+    return min(runs, key=lambda name: (-(runs[name][metric] or 0.0), name))
 
 
 def fit_on_all_rows(
-    labelled: DataFrame, recipe: Recipe, models: ModelStore, experiment: str, seed: int = SEED
+    labelled: DataFrame, recipe: Recipe, models: ModelStore, experiment: str, seed: int, job_id: str | None = None
 ) -> tuple[str, FittedModel]:
-    """Fit a recipe without holding rows out and save it as a run, which has no test metrics. Returns its id too."""
+    """Fit a recipe without holding rows out and save it as a run, which has no test metrics. Returns its id too.
+
+    If ``job_id`` has recorded that run already, its model is loaded instead.
+    """
+    if job_id and (run := models.runs_of(job_id).get(recipe.run_name)):
+        return run.run_id, FittedModel.load(models.model_path(model_uri(run.run_id, recipe.run_name)))
     run_id, started_at = uuid.uuid4().hex, datetime.now(UTC)
     model = Trainer(labelled, seed).fit(recipe)
     parameters = json.dumps({**recipe.describe(), "seed": seed, "fitted_on": "all rows"})
-    details = {"experiment": experiment, "started_at": started_at, "params_json": parameters}
+    details = {"experiment": experiment, "started_at": started_at, "params_json": parameters, "job_id": job_id}
     models.record_runs([_save(models, model, recipe, run_id, details)])
     return run_id, model
 
 
+def refit_experiment(experiment: str) -> str:
+    """Where the refits of an experiment's winners are recorded. Having no test metrics, they don't rank with it."""
+    return f"{experiment}-refit"
+
+
+class Contest(NamedTuple):
+    """The candidates' ``runs`` by name, the ``winner``, and its refit on all rows with that one's run id."""
+
+    runs: dict[str, Row]
+    winner: Recipe
+    refit_run_id: str
+    refit: FittedModel
+
+
+def hold_contest(
+    split_rows: DataFrame, recipes: Sequence[Recipe], models: ModelStore, experiment: str, seed: int, job_id: str
+) -> Contest:
+    """Record a run per candidate and one for the refit of the most accurate. A restart keeps what is recorded."""
+    runs = run_trials_once(split_rows, recipes, models, experiment, seed, job_id)
+    [winner] = (recipe for recipe in recipes if recipe.name == best_recipe(runs, "test_accuracy"))
+    run_id, refit = fit_on_all_rows(split_rows, winner, models, refit_experiment(experiment), seed, f"{job_id}/refit")
+    log.info("Refitted %s, the most accurate candidate, on all rows as run %s", winner.name, run_id)
+    return Contest(runs, winner, run_id, refit)
+
+
 def train_best_model(
     spark: SparkSession,
     features_path: str,
     labels_path: str,
     store_path: str,
     baseline_path: str,
+    *,
     experiment: str = EXPERIMENT,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     recipes: Sequence[Recipe] = CANDIDATES,
+    max_fit_rows: int | None = None,
+    fit_tasks: int | None = None,
 ) -> DataFrame:
     """Train and record the candidates, then refit the most accurate on all rows.
 
-    The refitted model is saved as ``refit`` among the artifacts of the winner's run. The training rows are
+    The refit is a run of its own, which ``register_refit`` puts into production. The training rows are
     stored at ``baseline_path``, for drift monitoring to compare with.
     """
     split_rows = stratified_split(read_labelled(spark, features_path, labels_path), test_share, seed)
-    models = ModelStore(spark, store_path)
-    trials = run_trials(split_rows, recipes, models, experiment, seed)
-    train_rows = store(rows_of(split_rows, "train").drop("split", "churn"), baseline_path).count()
-    winner = best_trial(trials, "accuracy")
-    refit_path = f"{models.artifact_folder(winner.run_id)}/refit"
-    Trainer(split_rows, seed).fit(winner.recipe).save(refit_path)
-    log.info("Refitted %s, the most accurate candidate, on all rows: %s", winner.recipe.name, refit_path)
+    recipes = [recipe.sized(max_fit_rows, fit_tasks) for recipe in recipes]
+    contest = hold_contest(split_rows, recipes, ModelStore(spark, store_path), experiment, seed, uuid.uuid4().hex)
+    sizes = {
+        "train_rows": store(rows_of(split_rows, "train").drop("split", "churn"), baseline_path).count(),
+        "test_rows": rows_of(split_rows, "test").count(),
+    }
     comparison = (
-        {
-            "model_name": trial.recipe.name,
-            "train_rows": train_rows,
-            "test_rows": trial.quality.users,
-            **{f"test_{metric}": trial.quality[metric] for metric in ("auc", "f1", "accuracy")},
-            "is_best": trial is winner,
-        }
-        for trial in trials
+        {**run.asDict(), **sizes, "model_name": name, "is_best": name == contest.winner.name}
+        for name, run in contest.runs.items()
     )
     return small_table(spark, comparison, _COMPARISON_TYPES)
 
@@ -165,11 +220,15 @@ def run_experiment(
     labels_path: str,
     store_path: str,
     recipe: Recipe = EXPLORATORY_FOREST,
+    *,
     experiment: str = "exploration",
     seed: int = SEED,
+    max_fit_rows: int | None = None,
+    fit_tasks: int | None = None,
 ) -> DataFrame:
     """Train, save and record one recipe, and return its scores for both sides of the split."""
     split_rows = stratified_split(read_labelled(spark, features_path, labels_path), seed=seed)
+    recipe = recipe.sized(max_fit_rows, fit_tasks)
     [trial] = run_trials(split_rows, [recipe], ModelStore(spark, store_path), experiment, seed)
     return split_scores(trial.model, split_rows)
 
@@ -185,15 +244,19 @@ def publish_model(
     labels_path: str,
     store_path: str,
     recipe: Recipe = LOGISTIC_REGRESSION,
+    *,
     experiment: str = EXPERIMENT,
     seed: int = SEED,
+    max_fit_rows: int | None = None,
+    fit_tasks: int | None = None,
+    model_name: str = ServedModel.name,
 ) -> DataFrame:
     """Fit a recipe to all labelled users and make it the next version, in production.
 
     Returns every user's probability from the model in memory and from the stored one, loaded by version
     and by alias, as proof that what is served is what was trained.
     """
-    models = ModelStore(spark, store_path)
+    models, recipe = ModelStore(spark, store_path, model_name), recipe.sized(max_fit_rows, fit_tasks)
     labelled = materialise(read_labelled(spark, features_path, labels_path))
     run_id, fitted = fit_on_all_rows(labelled, recipe, models, experiment, seed)
     version = models.register(run_id, recipe.run_name, job_id=f"publish/{run_id}", alias=PRODUCTION)
@@ -202,29 +265,66 @@ def publish_model(
         "proba_by_version": models.load(version),
         "proba_by_alias": models.load(PRODUCTION),
     }
-    users = spark.read.parquet(features_path)
+    users = read_features(spark, features_path)
     for name, model in copies.items():
         users = model.score(users).withColumnRenamed("churn_proba", name).drop("churn_pred")
     return users.select("user_id", F.lit(version).cast("bigint").alias("version"), *copies)
 
 
 def register_best_run(
-    spark: SparkSession, store_path: str, experiment: str = EXPERIMENT, job_id: str | None = None
+    spark: SparkSession,
+    store_path: str,
+    experiment: str = EXPERIMENT,
+    job_id: str | None = None,
+    model_name: str = ServedModel.name,
 ) -> DataFrame:
     """Make the experiment's run with the highest ROC area the next version, in production; returns the registry.
 
     A restart adds no second version. To register the same run again on purpose, pass a new ``job_id``.
     """
-    models = ModelStore(spark, store_path)
+    models = ModelStore(spark, store_path, model_name)
     run = best_run(models.runs(), experiment)
     version = models.register(run.run_id, run.model_name, job_id or f"best-run/{run.run_id}", alias=PRODUCTION)
     log.info("Run %s is version %d", run.run_id, version)
     return models.overview()
 
 
-def promote_version(spark: SparkSession, store_path: str, version: int, alias: str = PRODUCTION) -> DataFrame:
-    """Move an alias to a registered version, for example to roll back; returns the registry."""
+def register_refit(
+    spark: SparkSession, store_path: str, experiment: str = EXPERIMENT, model_name: str = ServedModel.name
+) -> DataFrame:
+    """Make the experiment's latest refitted winner the next version, in production; returns the registry."""
+    models = ModelStore(spark, store_path, model_name)
+    refits = models.runs().where(F.col("experiment") == refit_experiment(experiment))
+    if (run := refits.orderBy(F.desc("started_at")).first()) is None:
+        raise LookupError(f"No winner of the experiment {experiment!r} has been refitted")
+    models.register(run.run_id, run.model_name, run.job_id, alias=PRODUCTION)
+    return models.overview()
+
+
+def register_experiments(
+    spark: SparkSession, store_path: str, default_experiments: Sequence[str] = (EXPERIMENT, RETRAIN_EXPERIMENT)
+) -> DataFrame:
+    """Put every experiment's run with the highest ROC area into production; returns the registry of all names.
+
+    The ``default_experiments`` feed the default model, and any other the model of its own name. Experiments are taken
+    in sorted order; one without a ROC area is skipped. A restart registers nothing twice.
+    """
     models = ModelStore(spark, store_path)
+    best = ranked_runs(models.runs()).where("auc_place = 1 and test_auc is not null").orderBy("experiment")
+
+    def registration(run: Row) -> Registration:
+        name = ServedModel.name if run.experiment in default_experiments else run.experiment
+        return Registration(name, run.run_id, run.model_name, f"best-of-experiment/{run.run_id}")
+
+    models.register_all([registration(run) for run in best.collect()], PRODUCTION)
+    return models.all_versions().select("registered_name", "version", "run_id", "model_uri", "model_alias")
+
+
+def promote_version(
+    spark: SparkSession, store_path: str, version: int, alias: str = PRODUCTION, model_name: str = ServedModel.name
+) -> DataFrame:
+    """Move an alias to a registered version, for example to roll back; returns the registry."""
+    models = ModelStore(spark, store_path, model_name)
     models.promote(version, alias)
     return models.overview()
 

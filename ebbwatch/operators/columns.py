@@ -21,6 +21,11 @@ class Roles(NamedTuple):
     text: list[str]
     numeric: list[str]
 
+    def extended(self, more: "Roles") -> "Roles":
+        """These roles, followed by those of ``more`` for any other features."""
+        own = {name.lower() for name in self.text + self.numeric}
+        return Roles(*(mine + [name for name in theirs if name.lower() not in own] for mine, theirs in zip(self, more)))
+
 
 def feature_roles(rows: DataFrame) -> Roles:
     """Text columns are categorical, numbers and booleans numeric. Ids, labels and other types are no features."""

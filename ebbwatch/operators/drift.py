@@ -11,10 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.ks_test import ks_p_value
-from ebbwatch.functions.numbers import ratio_or_zero
-from ebbwatch.operators.columns import feature_roles, names_table, numeric_cells, numeric_values, quoted, text_values
+from ebbwatch.functions.numbers import parse_double, ratio_or_zero
+from ebbwatch.operators.columns import (
+    feature_roles,
+    name_at,
+    names_table,
+    numeric_cells,
+    numeric_values,
+    quoted,
+    text_values,
+    values_array,
+)
 from ebbwatch.operators.distributions import quantile_sketch
 from ebbwatch.operators.ordering import running_totals
+from ebbwatch.operators.predictions import MIN_PARSE_RATE
 from ebbwatch.sources.storage import materialise
 
 MISSING_CATEGORY = "__NA__"
@@ -22,6 +32,8 @@ PSI_EPSILON = 1e-6
 MIN_ROWS = 2
 WINDOW_DAYS = 7
 MIN_DRIFTED_FEATURES = 3
+# What the order of a summation can change in a value: this much, or this share of a large one.
+ABSOLUTE_NOISE, RELATIVE_NOISE = 1e-12, 1e-14
 
 
 @dataclass(frozen=True)
@@ -57,11 +69,38 @@ def _with_p_value(tests: DataFrame, from_statistic: float = 0.0) -> DataFrame:
     return tests.withColumn("p_value", ks_p_value(statistic, F.col("baseline_count"), F.col("current_count")))
 
 
-def ks_tests(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per numeric feature: both sample sizes, the exact ``ks_stat`` and its ``p_value``; null under two values."""
+def _steps_beyond_noise(counts: DataFrame) -> tuple[DataFrame, Column]:
+    """Running totals, and the gap by which one side leads even if the other's values all come a little early.
+
+    Unlike rounding, this never parts two close values at an edge, nor joins two that really differ.
+    """
+    value, sides = F.col("value"), ["baseline", "current"]
+    early_value = value - F.greatest(F.abs(value) * RELATIVE_NOISE, F.lit(ABSOLUTE_NOISE))
+    on_time = F.struct(value, F.lit(True), *sides, *[F.lit(0).cast("bigint")] * 2)
+    early = F.struct(early_value, F.lit(False), *[F.lit(0).cast("bigint")] * 2, *sides)
+    amounts = [*sides, "baseline_early", "current_early"]
+    entry = f"struct<value: double, on_time: boolean, {', '.join(f'{name}: bigint' for name in amounts)}>"
+    entries = counts.select("feature", F.inline(F.array(on_time.cast(entry), early.cast(entry))))
+    n, m = F.col("baseline_total").cast("double"), F.col("current_total").cast("double")
+    leads = (
+        F.col("baseline_so_far") * m - F.col("current_early_so_far") * n,
+        F.col("current_so_far") * n - F.col("baseline_early_so_far") * m,
+    )
+    return running_totals(entries, ["feature"], ["value", "on_time", *amounts], amounts), F.greatest(*leads)
+
+
+def ks_tests(baseline: DataFrame, current: DataFrame, features: Sequence[str], ignore_noise: bool = False) -> DataFrame:
+    """Per numeric feature: both sample sizes, the exact ``ks_stat`` and its ``p_value``; null under two values.
+
+    With ``ignore_noise``, values that differ only by arithmetic noise count as equal.
+    """
     counts = _counts_by_side(numeric_values(baseline, features), numeric_values(current, features), "value")
-    steps = running_totals(counts, ["feature"], ["value"], ["baseline", "current"])
-    tests = _largest_gap(steps, ["feature"], _scaled_gap(F.col("baseline_so_far"), F.col("current_so_far")))
+    if ignore_noise:
+        steps, gap = _steps_beyond_noise(counts)
+    else:
+        steps = running_totals(counts, ["feature"], ["value"], ["baseline", "current"])
+        gap = _scaled_gap(F.col("baseline_so_far"), F.col("current_so_far"))
+    tests = _largest_gap(steps, ["feature"], gap)
     listed = names_table(baseline.sparkSession, features).join(tests, "feature", "left")
     return _with_p_value(listed.fillna({"baseline_count": 0, "current_count": 0}))
 
@@ -173,7 +212,9 @@ def _report(tests: DataFrame, indices: DataFrame, keys: Sequence[str], limits: T
     return numbers.union(texts).toDF(*keys, "type", "metric", "value", "p_value", "status")
 
 
-def drift_report(baseline: DataFrame, current: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+def drift_report(
+    baseline: DataFrame, current: DataFrame, limits: Thresholds = Thresholds(), ignore_noise: bool = False
+) -> DataFrame:
     """One row per feature that both tables have. The baseline's column type chooses the test."""
     shared = [quoted(name) for name in baseline.columns if name in current.columns]
     text, numeric = feature_roles(baseline.select(*shared))
@@ -181,14 +222,30 @@ def drift_report(baseline: DataFrame, current: DataFrame, limits: Thresholds = T
         raise ValueError("The baseline and the current rows share no feature")
     indices = psi_contributions(baseline, current, text).select("feature", "psi").distinct()
     listed = names_table(baseline.sparkSession, text).join(indices, "feature", "left").fillna({"psi": 0.0})
-    return _report(ks_tests(baseline, current, numeric), listed, ["feature"], limits)
+    return _report(ks_tests(baseline, current, numeric, ignore_noise), listed, ["feature"], limits)
 
 
-def without_float_noise(features: DataFrame, decimals: int = 10) -> DataFrame:
-    """Round the doubles, so that values which differ only by the order of a summation count as ties."""
-    return features.withColumns(
-        {name: F.round(quoted(name), decimals) for name, kind in features.dtypes if kind == "double"}
-    )
+def untyped_drift_report(
+    baseline: DataFrame, current: DataFrame, features: Sequence[str], limits: Thresholds = Thresholds()
+) -> DataFrame:
+    """``drift_report`` for features of any name, whose numbers may be stored as text.
+
+    Text counts as numeric if more than ``MIN_PARSE_RATE`` of all baseline rows parse; what doesn't is then missing.
+    """
+    kinds = dict(baseline.dtypes)
+    cells = text_values(baseline, [name for name in features if kinds[name] == "string"])
+    rates = cells.groupBy("feature").agg((F.count(parse_double(F.col("category"))) / F.count("*")).alias("rate"))
+    numeric = [row.feature for row in rates.where(F.col("rate") > MIN_PARSE_RATE).collect()]
+    names = [*numeric, *(name for name in features if name not in numeric)]
+
+    def typed(rows: DataFrame) -> DataFrame:
+        others = [F.col(quoted(name)).alias(str(at)) for at, name in enumerate(names) if at >= len(numeric)]
+        parsed = rows.select(F.transform(values_array(numeric, "string"), parse_double).alias("numbers"), *others)
+        numbers = {str(at): F.col("numbers")[at] for at in range(len(numeric))}
+        return materialise(parsed.withColumns(numbers).drop("numbers"))
+
+    report = drift_report(typed(baseline), typed(current), limits).withColumn("feature", F.col("feature").cast("int"))
+    return report.withColumn("feature", name_at(names, "feature"))
 
 
 def rolling_reports(

@@ -1,15 +1,19 @@
-"""Rows of the prediction log: making them from scores, and reading features back out of them."""
+"""Rows of the prediction log: making them from scores, and reading features back out of them.
 
-from collections.abc import Sequence
+A log holds its features in ``features_json``, unless it has columns beyond the standard ones: then those are they.
+"""
+
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.binding import evaluate_once
-from ebbwatch.functions.json_text import json_string, last_of_equal_keys, parse_document
+from ebbwatch.functions.json_text import json_string, last_of_equal_keys, parse_document, quote_fractions
 from ebbwatch.functions.numbers import finite, parse_double
-from ebbwatch.operators.columns import Roles, feature_roles, quoted
+from ebbwatch.functions.times import utc_date
+from ebbwatch.operators.columns import BOOKKEEPING_COLUMNS, Roles, feature_roles, quoted, text_values
 from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.schema import FEATURE_TYPES, PREDICTION_LOG_TYPES
 from ebbwatch.sources.storage import materialise
@@ -98,17 +102,32 @@ def latest_predictions(log: DataFrame, keys: Sequence[str], columns: Sequence[st
     return scored.groupBy(*keys).agg(newest).select(*keys, "newest.*").drop("age")
 
 
+def plain_columns(log: DataFrame, but: Sequence[str] = ()) -> list[str]:
+    """The features that a log holds as columns of their own."""
+    return [name for name in log.columns if name not in PREDICTION_LOG_TYPES and name not in but]
+
+
+def _plain_text(log: DataFrame, name: str) -> Column:
+    value = F.col(quoted(name)) if name in log.columns else F.lit(None)
+    return (value.cast("int") if (name, "boolean") in log.dtypes else value).cast("string")
+
+
 def logged_features(log: DataFrame, roles: Roles = STANDARD_ROLES, keep: Sequence[str] = LOG_ROW_IDS) -> DataFrame:
-    """Expand ``features_json`` into one column per feature in ``roles``, after the columns ``keep``.
+    """One typed column per feature in ``roles``, after the columns ``keep``.
 
     Numbers may be quoted. A missing key or a value of the wrong kind gives null, and unreadable
     JSON gives a row of nulls.
     """
+    if plain_columns(log, keep):
+        texts = (_plain_text(log, name).alias(name) for name in roles.text)
+        return log.select(*keep, *texts, *(parse_double(_plain_text(log, name)).alias(name) for name in roles.numeric))
     fields = [f"{quoted(name)}: variant" for name in roles.text] + [f"{quoted(name)}: string" for name in roles.numeric]
     document = parse_document(F.col("features_json"), f"struct<{', '.join(fields)}>", allow_nan=True)
 
     def typed(found: Column) -> Column:
-        texts = F.array(*(json_string(found[name]) for name in roles.text))
+        # A standard text feature is always a string, but a discovered one may be a flag or a mixture.
+        readers = (json_string if name in STANDARD_ROLES.text else _spelled for name in roles.text)
+        texts = F.array(*(read(found[name]) for read, name in zip(readers, roles.text)))
         numbers = F.transform(F.array(*(found[name] for name in roles.numeric)).cast("array<string>"), parse_double)
         return F.struct(texts.alias("_texts"), numbers.alias("_numbers"))
 
@@ -120,16 +139,18 @@ def logged_features(log: DataFrame, roles: Roles = STANDARD_ROLES, keep: Sequenc
     )
 
 
-def _logged_among(candidates: Sequence[str]) -> Column:
+def _logged_among(log: DataFrame, candidates: Sequence[str]) -> Column:
+    if columns := plain_columns(log):
+        return F.lit([name for name in candidates if name in columns]).cast("array<string>")
     document = parse_document(F.col("features_json"), "map<string, string>", allow_nan=True)
-    return F.array_intersect(F.lit(list(candidates)), F.map_keys(document))
+    return F.array_intersect(F.lit(list(candidates)).cast("array<string>"), F.map_keys(document))
 
 
 def require_features(log: DataFrame, candidates: Sequence[str], min_rows: int) -> None:
     """Fail unless the log has ``min_rows`` rows and holds one of the ``candidates``. Reads only until it knows."""
     if (rows := len(log.select().take(min_rows))) < min_rows:
         raise ValueError(f"Found {rows} logged predictions, but at least {min_rows} are needed")
-    if log.where(F.array_size(_logged_among(candidates)) > 0).isEmpty():
+    if log.where(F.array_size(_logged_among(log, candidates)) > 0).isEmpty():
         raise ValueError("No logged prediction holds any of the expected features")
 
 
@@ -139,26 +160,68 @@ def shared_features(log: DataFrame, roles: Roles) -> DataFrame:
     counts = features.selectExpr(*(f"count({quoted(name)})" for name in features.columns)).first()
     # Only a feature without any value calls for a second look at the JSON.
     if valueless := [name for name, count in zip(features.columns, counts) if not count]:
-        keys = {row[0] for row in log.select(F.explode(_logged_among(valueless))).distinct().collect()}
+        keys = {row[0] for row in log.select(F.explode(_logged_among(log, valueless))).distinct().collect()}
         return features.drop(*set(valueless) - keys)
     return features
 
 
+def _json_fields(text: Column, value_type: str) -> Column:
+    return evaluate_once(parse_document(text, f"map<string, {value_type}>", allow_nan=True), last_of_equal_keys)
+
+
+def _spelled(value: Column) -> Column:
+    """A JSON string's text, or any other value as JSON; null for null and for a bare NaN."""
+    # Spark spells NaN and the infinities in quotes.
+    return F.coalesce(json_string(value), F.nullif(F.btrim(value.try_cast("string"), F.lit('"')), F.lit("NaN")))
+
+
 def _logged_entries(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per key of each readable ``features_json``, with the ``text`` or ``number`` that it holds, or both."""
-    document = parse_document(F.col("features_json"), "map<string, variant>", allow_nan=True)
-    fields = evaluate_once(document, last_of_equal_keys)
-    value = F.col("value")
-    return log.select(*keep, F.explode(fields).alias("feature", "value")).select(
-        *keep,
-        "feature",
-        json_string(value).alias("text"),
-        parse_double(value.try_cast("string")).alias("number"),
+    """One row per logged feature of each row: its ``spelling``, and the ``text`` or ``number`` that it is, or both."""
+    if columns := plain_columns(log):
+        is_text = F.col("feature").isin([name for name, kind in log.dtypes if kind == "string"])
+        spelled = log.withColumns({name: _plain_text(log, name) for name in columns})
+        entries = text_values(spelled, columns, keep).withColumnRenamed("category", "spelling")
+        entries = entries.withColumn("text", F.when(is_text, F.col("spelling")))
+    else:
+        fields = F.explode(_json_fields(F.col("features_json"), "variant")).alias("feature", "value")
+        found = {"spelling": _spelled(F.col("value")), "text": json_string(F.col("value"))}
+        entries = log.select(*keep, fields).withColumns(found).drop("value")
+    return entries.withColumn("number", parse_double(F.col("spelling")))
+
+
+def _column_names(keys: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """The keys that can become columns beside ``taken``. Spark ignores case in names, so the last spelling wins."""
+    by_name = {key.lower(): key for key in sorted(keys) if key}
+    return sorted(by_name[name] for name in by_name.keys() - {name.lower() for name in taken})
+
+
+def with_plain_features(log: DataFrame) -> DataFrame:
+    """The log with a text column per key of ``features_json``, which is then null. Numbers stay as written."""
+    if plain_columns(log):
+        return log
+    values, digits = F.col("_values"), F.col("_digits")
+    source = F.col("features_json")
+    # One name per future column.
+    keys = log.select(F.explode(F.map_keys(_json_fields(source, "string")))).distinct().collect()
+    names = _column_names((key for (key,) in keys), log.columns)
+
+    def cell(name: Column) -> Column:
+        # A variant keeps a number's value but not its digits.
+        is_number = finite(values[name].try_cast("double")).isNotNull()
+        return F.when(is_number, digits[name]).otherwise(_spelled(values[name]))
+
+    both = (
+        _json_fields(source, "variant").alias("_values"),
+        _json_fields(quote_fractions(source), "string").alias("_digits"),
     )
+    cells = F.transform(F.lit(names).cast("array<string>"), cell)
+    parsed = log.select("*", F.inline(F.array(F.struct(*both)))).withColumn("_cells", cells)
+    flat = parsed.select(*log.columns, *(F.col("_cells")[at].alias(name) for at, name in enumerate(names)))
+    return flat.withColumn("features_json", F.lit(None).cast("string"))
 
 
 def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -> DataFrame:
-    """Discover the keys of ``features_json`` and give each a ``role``.
+    """Discover the logged features and give each a ``role``.
 
     A key is numeric if it holds numbers and never a string, or if more than ``min_parse_rate`` of all
     log rows hold a number under it, quoted or not.
@@ -175,23 +238,48 @@ def infer_logged_types(log: DataFrame, min_parse_rate: float = MIN_PARSE_RATE) -
     )
 
 
+def discovered_roles(log: DataFrame) -> Roles:
+    """The roles that ``infer_logged_types`` finds, for all logged features but ids, labels and scores."""
+    # One row per future column.
+    found = dict(infer_logged_types(log).select("feature", "role").collect())
+    names = _column_names(found, [*PREDICTION_LOG_TYPES, *BOOKKEEPING_COLUMNS, "churn_proba", "churn_pred"])
+    return Roles(*([name for name in names if found[name] == role] for role in ("categorical", "numeric")))
+
+
 def discovered_values(log: DataFrame) -> DataFrame:
-    """Every logged value, known feature or not, as a ``number_value`` or a ``text_value``.
+    """Every logged value, known feature or not, typed by the role that ``infer_logged_types`` gives its feature.
 
-    Strings count as numbers under a key that ``infer_logged_types`` finds numeric, and as text under any other.
+    A numeric feature gives a ``number_value``, or null for what is no number. A categorical one gives every value
+    as its ``text_value``, in JSON unless it is a string.
     """
     roles = broadcast_if_small(infer_logged_types(log).select("feature", "role"))
-    text = F.when(F.col("role") == "categorical", F.col("text"))
-    values = F.when(text.isNull(), F.col("number")).alias("number_value"), text.alias("text_value")
-    return _logged_entries(log, LOG_ROW_IDS).join(roles, "feature").select(*LOG_ROW_IDS, "feature", *values)
+    is_numeric = F.col("role") == "numeric"
+    number, text = F.when(is_numeric, F.col("number")), F.when(~is_numeric, F.col("spelling"))
+    entries = _logged_entries(log, LOG_ROW_IDS).join(roles, "feature")
+    return entries.select(*LOG_ROW_IDS, "feature", number.alias("number_value"), text.alias("text_value"))
 
 
-def training_rows_from_log(log: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """One training row per logged prediction, with the features as they were served.
+def training_rows_from_log(log: DataFrame, labels: DataFrame | None = None, roles: Roles = STANDARD_ROLES) -> DataFrame:
+    """One training row per logged prediction, with the features in ``roles`` as they were served.
 
     The target ``churn`` is the logged prediction itself, unless true ``labels`` are given.
     """
-    require_features(log, list(FEATURE_TYPES), min_rows=1)
+    names = [*roles.text, *roles.numeric]
+    require_features(log, names, min_rows=1)
     labelled = log.withColumn("churn", F.col("churn_label")) if labels is None else log.join(labels, "user_id")
-    rows = logged_features(labelled.where(F.col("churn").isin(0, 1)), keep=[*LOG_ROW_IDS, "churn"])
-    return rows.select(*LOG_ROW_IDS, *FEATURE_TYPES, "churn")
+    rows = logged_features(labelled.where(F.col("churn").isin(0, 1)), roles, keep=[*LOG_ROW_IDS, "churn"])
+    in_order = [name for name in {**FEATURE_TYPES, **dict.fromkeys(names)} if name in names]
+    return rows.select(*LOG_ROW_IDS, *map(quoted, in_order), "churn")
+
+
+def predictions_with_outcomes(log: DataFrame, last_events: DataFrame, wait_days: int) -> DataFrame:
+    """Each user's latest prediction made ``wait_days`` or more before the latest event, with the ``churn`` after it.
+
+    Ties go to the smallest request id. A user stayed if seen two or more dates later; one never seen is left out.
+    """
+    day, seen = utc_date(F.col("timestamp_utc")), materialise(last_events.where(F.col("last_event").isNotNull()))
+    ripe = log.where(F.date_add(day, wait_days) <= seen.select(utc_date(F.max("last_event"))).scalar())
+    row = F.min_by(F.struct(*map(quoted, log.columns)), F.struct(-F.unix_micros("timestamp_utc"), "request_id"))
+    latest = ripe.groupBy("user_id").agg(row.alias("row")).select("row.*")
+    churn = (F.datediff(utc_date(F.col("_last_event")), day) < 2).cast("bigint")
+    return latest.join(seen.toDF("user_id", "_last_event"), "user_id").withColumn("churn", churn).drop("_last_event")

@@ -1,6 +1,6 @@
 """The dates that the ready-made queries use unless they are given others."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 MONTH_END_CUTOFFS = (
     datetime(2025, 6, 30, tzinfo=UTC),
@@ -11,3 +11,5 @@ MONTH_END_CUTOFFS = (
 BASELINE_CUTOFF = MONTH_END_CUTOFFS[1]
 CUTOFF = MONTH_END_CUTOFFS[-1]
 REPORT_TIME = datetime(2025, 11, 4, tzinfo=UTC)
+FIRST_DAILY_LOAD = date(2025, 10, 28)
+REFRESH_CUTOFF = datetime(2025, 11, 14, tzinfo=UTC)

@@ -62,6 +62,13 @@ def monitor_drift(spark: SparkSession, data_dir: str, report_time: datetime = RE
     )
 
 
+def monitor_plain_log(spark: SparkSession, data_dir: str, report_time: datetime = REPORT_TIME) -> DataFrame:
+    """Store the prediction log with plain feature columns, and report the last seven days' drift in all of them."""
+    work = new_workspace(spark, "drift")
+    monitoring.flatten_log(spark, table_path(data_dir, "prediction_log"), f"{work}/log")
+    return monitoring.monitor_log(spark, f"{work}/log", f"{work}/reports", report_time).drop("report_ts", "notes")
+
+
 def rolling_drift_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seven-day drift report of every day in the prediction log, to show when each drift began."""
     sources = table_path(data_dir, "prediction_log"), table_path(data_dir, "feature_snapshot")
@@ -73,8 +80,9 @@ def drift_between_cutoffs(
 ) -> DataFrame:
     """Build the features at two cutoffs and report which of them drifted in between."""
     histories = histories_at(events_in(spark, data_dir), [earlier, later])
-    features = materialise(drift.without_float_noise(feature_matrix(histories)))
-    return drift.drift_report(*(features.where(F.col("cutoff") == instant(cutoff)) for cutoff in (earlier, later)))
+    features = materialise(feature_matrix(histories))
+    sides = (features.where(F.col("cutoff") == instant(cutoff)) for cutoff in (earlier, later))
+    return drift.drift_report(*sides, ignore_noise=True)
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +104,11 @@ def retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain if the newest report calls for it, and promote the new model if it beats production."""
     predictions_path, reports_path = table_path(data_dir, "prediction_log"), _report_folder(spark, data_dir)
-    return retraining.retrain_on_drift(spark, predictions_path, reports_path, store_copy(spark, data_dir))
+    store_path = store_copy(spark, data_dir)
+    return retraining.retrain_on_drift(spark, predictions_path, reports_path, store_path, standard_features_only=True)
+
+
+def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on all logged features and the churn that followed, and score the users with the old and new model."""
+    sources = table_path(data_dir, "prediction_log"), table_path(data_dir, "activity_log")
+    return retraining.retrain_on_outcomes(spark, *sources, store_copy(spark, data_dir))

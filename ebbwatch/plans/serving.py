@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.jobs import scoring
+from ebbwatch.jobs import end_to_end, scoring
 from ebbwatch.jobs.monitoring import recent_features
 from ebbwatch.operators import predictions
-from ebbwatch.plans.calendar import REPORT_TIME
+from ebbwatch.plans.calendar import FIRST_DAILY_LOAD, REFRESH_CUTOFF, REPORT_TIME
+from ebbwatch.plans.inputs import store_copy, training_paths
+from ebbwatch.sources.event_files import write_lines
 from ebbwatch.sources.prediction_log import import_predictions, read_predictions
 from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import read_table, spread, table_path
@@ -26,6 +28,19 @@ def score_request_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(spark, requests_path, data_dir, *outputs).drop("received_at")
 
 
+def refresh_churn_scores(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
+    """Fill one event table from a bulk load, daily loads and arriving JSON files, and score every user from it."""
+    work, log_path = new_workspace(spark, "refresh"), table_path(data_dir, "activity_log")
+    write_lines(read_table(spark, data_dir, "log_lines"), f"{work}/arrivals")
+    return end_to_end.refresh_scores(spark, log_path, f"{work}/arrivals", work, data_dir, cutoff, FIRST_DAILY_LOAD)
+
+
+def serve_refitted_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the most accurate candidate, refitted on all labelled users, into production and answer all requests."""
+    work, sources = new_workspace(spark, "serving"), (*training_paths(data_dir), table_path(data_dir, "score_requests"))
+    return end_to_end.train_and_serve(spark, *sources, work, store_copy(spark, data_dir), f"{work}/predictions")
+
+
 def append_prediction_log(spark: SparkSession, data_dir: str, scored_at: datetime = REPORT_TIME) -> DataFrame:
     """A copy of the prediction log after the scored feature table has been appended as one batch."""
     work, features_path = new_workspace(spark, "batch"), table_path(data_dir, "feature_snapshot")

@@ -1,8 +1,8 @@
 """The scoring and prediction log queries in DuckDB SQL."""
 
-from ebbwatch.plans.calendar import REPORT_TIME
+from ebbwatch.plans.calendar import REFRESH_CUTOFF, REPORT_TIME
 from ebbwatch.plans.features_sql import FEATURE_LIST, features_of, timestamp
-from ebbwatch.plans.ingestion_sql import REQUEST_EVENTS, number
+from ebbwatch.plans.ingestion_sql import CLEAN_EVENTS, INGEST_JSON_LOG, REQUEST_EVENTS, number
 from ebbwatch.schema import FEATURE_TYPES
 
 _DOCUMENTS = """(
@@ -44,6 +44,13 @@ _REQUEST_FEATURES = features_of(f"SELECT *, request_id AS scope, received_at AS
 
 SCORE_REQUEST_LOGS = scored(f"SELECT scope AS request_id, user_id, {FEATURE_LIST} FROM ({_REQUEST_FEATURES})")
 
+_ALL_EVENTS = f"(FROM ({CLEAN_EVENTS}) UNION ALL BY NAME FROM ({INGEST_JSON_LOG}))"
+
+REFRESH_CHURN_SCORES = scored(f"""
+SELECT user_id, event_count, {FEATURE_LIST}
+FROM ({features_of(f"SELECT *, 0 AS scope, {timestamp(REFRESH_CUTOFF)} AS cutoff FROM {_ALL_EVENTS}")})
+    JOIN (SELECT user_id, count(*) AS event_count FROM {_ALL_EVENTS} GROUP BY 1) USING (user_id)""")
+
 LOGGED_FEATURES = f"""
 SELECT request_id, user_id, timestamp_utc::TIMESTAMP AS timestamp_utc,
     {", ".join(_logged(name, kind) for name, kind in FEATURE_TYPES.items())}, churn_label AS churn
@@ -70,6 +77,6 @@ FROM (SELECT *, (SELECT count(*) FROM prediction_log) AS log_rows FROM {_ENTRIES
 
 DISCOVERED_LOGGED_VALUES = f"""
 SELECT request_id, user_id, timestamp_utc, feature,
-    CASE WHEN role = 'numeric' OR kind <> 'VARCHAR' THEN parsed END AS number_value,
-    CASE WHEN role <> 'numeric' AND kind = 'VARCHAR' THEN content END AS text_value
+    CASE WHEN role = 'numeric' THEN parsed END AS number_value,
+    CASE WHEN role <> 'numeric' AND (kind = 'VARCHAR' OR content <> 'NaN') THEN content END AS text_value
 FROM {_ENTRIES} JOIN ({INFER_LOGGED_TYPES}) USING (feature)"""

@@ -1,17 +1,19 @@
 """Training, comparing and registering models."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs import training as jobs
+from ebbwatch.jobs.backtest import backtest
 from ebbwatch.jobs.end_to_end import train_from_log
 from ebbwatch.ml import recipes, training
 from ebbwatch.ml.splitting import rows_of, stratified_split
 from ebbwatch.ml.training import Trainer
 from ebbwatch.ml.validation import cross_validate
 from ebbwatch.operators.runs import ranked_runs
-from ebbwatch.plans.calendar import CUTOFF
+from ebbwatch.plans.calendar import CUTOFF, MONTH_END_CUTOFFS
 from ebbwatch.plans.inputs import labelled_in, store_copy, training_paths
 from ebbwatch.sources.storage import new_workspace
 from ebbwatch.sources.tables import read_table, small_table, table_path
@@ -64,7 +66,7 @@ def forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and record five candidates, compare them on the same test rows and refit the most accurate."""
     work = new_workspace(spark, "training")
-    return jobs.train_best_model(spark, *training_paths(data_dir), f"{work}/models", f"{work}/baseline", f"{work}/best")
+    return jobs.train_best_model(spark, *training_paths(data_dir), f"{work}/models", f"{work}/baseline")
 
 
 def train_from_raw_log(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -73,6 +75,14 @@ def train_from_raw_log(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     return train_from_log(spark, table_path(data_dir, "activity_log"), f"{work}/stages", f"{work}/models", cutoff)
 
 
+def backtest_monthly_refresh(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = MONTH_END_CUTOFFS
+) -> DataFrame:
+    """At each month end, the scores of a model trained on what was known then, beside the users' later outcome."""
+    work = new_workspace(spark, "backtest")
+    return backtest(spark, table_path(data_dir, "activity_log"), f"{work}/models", f"{work}/scores", cutoffs)
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of four classifiers on five folds of the training rows, oversampled within each fold."""
     return cross_validate(rows_of(_split_rows(spark, data_dir), "train"))
@@ -88,6 +98,11 @@ def register_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.register_best_run(spark, store_copy(spark, data_dir))
 
 
+def register_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after every experiment's best run has become the production version of its model."""
+    return jobs.register_experiments(spark, store_copy(spark, data_dir))
+
+
 def rank_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training run with its place in its experiment, by ROC area and by accuracy."""
     return ranked_runs(read_table(spark, data_dir, "training_runs"))

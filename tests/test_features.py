@@ -3,6 +3,7 @@
 import logging
 import math
 import random
+import re
 from datetime import date
 
 import pytest
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.jobs import features as jobs
 from ebbwatch.jobs.ingest import clean_log, read_events
+from ebbwatch.jobs.monitoring import read_baseline
+from ebbwatch.jobs.scoring import score_features
+from ebbwatch.jobs.training import read_labelled
+from ebbwatch.operators import levels
 from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.operators.features import feature_block, feature_matrix
 from ebbwatch.operators.history import events_until, history_at
@@ -17,7 +22,7 @@ from ebbwatch.operators.labels import churn_labels, label_windows, month_cutoff_
 from ebbwatch.operators.studies import log_coverage
 from ebbwatch.schema import FEATURE_TYPES, FEATURES
 from tests.odd_tables import odd_events, write
-from tests.support import assert_same_rows, by_key, folder_filter_of, millis, plan_of, raw_log, utc
+from tests.support import assert_same_rows, by_key, folder_filter_of, millis, plan_of, planned_checkpoints, raw_log, utc
 
 CUTOFF = utc("2018-10-31")
 SMALL_LOG = [
@@ -144,7 +149,7 @@ def test_backfilling_one_cutoff_leaves_the_others(spark, tmp_path):
     assert (tmp_path / "sets" / "cutoff=2018-10-31 00%3A00%3A00").exists()
 
 
-def test_late_events_rewrite_only_their_users_and_only_once(spark, tmp_path):
+def test_late_events_rewrite_only_their_users_and_only_once(spark, odd_dir, tmp_path):
     loaded = [{**event, "load_date": date(2018, 10, 1)} for event in SMALL_LOG]
     late = [{**SMALL_LOG[8], "user_id": user, "load_date": date(2018, 11, 5)} for user in ("B", "D")]
     paths = write(tmp_path, "activity_log", loaded + late), str(tmp_path / "features")
@@ -157,13 +162,43 @@ def test_late_events_rewrite_only_their_users_and_only_once(spark, tmp_path):
     assert spark.read.parquet(str(changes)).count() == 2
     assert_same_rows(jobs.apply_late_events(spark, *paths, CUTOFF, date(2018, 11, 1)), corrected)
 
+    scores = score_features(spark, paths[1], odd_dir, str(tmp_path / "scores"))
+    assert scores.columns == ["user_id", *FEATURES, "churn_proba", "churn_pred"] and scores.count() == 3
+    labels = write(tmp_path, "churn_labels", [{"user_id": "D", "churn": 1}])
+    assert read_labelled(spark, paths[1], labels).count() == 1 and read_baseline(spark, None, paths[1]).count() == 3
 
-def test_the_feature_plan_stays_in_the_jvm_and_pushes_the_cutoff_down(spark, tiny_dir):
-    plan = plan_of(feature_matrix(history_at(read_events(spark, f"{tiny_dir}/activity_log.parquet"), CUTOFF)))
-    assert f"LessThanOrEqual(ts,{millis('2018-10-31')})" in plan
+
+def test_the_features_take_three_scans_with_the_cutoff_pushed_down_and_stay_in_the_jvm(spark, tiny_dir, monkeypatch):
+    events = read_events(spark, f"{tiny_dir}/activity_log.parquet")
+    plans = planned_checkpoints(monkeypatch, events)
+    plan = plan_of(feature_matrix(history_at(events, CUTOFF, date(2018, 10, 1)))) + "".join(plans)
+    assert len(re.findall(r"\) Scan parquet", plan)) == plan.count(f"LessThanOrEqual(ts,{millis('2018-10-31')})") == 3
     assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop", "first_name"))
 
 
+def _shuffled_rows(rows):
+    """The most rows that one shuffle of a query wrote while it was collected."""
+    rows.collect()
+    pending, counts = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        children = node.children()
+        pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+        counts += [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    return max(counts)
+
+
+def test_only_the_events_of_hours_with_several_levels_are_shuffled(spark, monkeypatch):
+    events = spark.range(0, 100 * 3600, 10, 2).selectExpr(
+        *("'u' as user_id", "timestamp_seconds(id) as ts_dt", "1 as session_id", "1 as item_in_session"),
+        "if(id = 5000 or id >= 36000, 'paid', 'free') as level",
+    )
+    stretch = levels.level_stretch(events, ["user_id"])
+    assert _shuffled_rows(stretch) == 360 and tuple(stretch.first()) == ("u", "free", "paid", 3)
+    monkeypatch.setattr(levels, "BITMAP_WORDS", 1)
+    assert_same_rows(levels.level_stretch(events, ["user_id"]), stretch)
+
+
 def test_a_block_reads_only_what_it_needs(spark, tiny_dir):
     plan = plan_of(feature_block(history_at(read_events(spark, f"{tiny_dir}/activity_log.parquet"), CUTOFF), "account"))
     assert not any(column in plan for column in ("song", "user_agent", "registration"))

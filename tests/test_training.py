@@ -1,15 +1,17 @@
 """Training jobs and the model store. Most tests use a few small trees; the job around them is what is tested."""
 
-import json
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from ebbwatch.jobs import end_to_end, retraining
 from ebbwatch.jobs import training as jobs
-from ebbwatch.ml import recipes
+from ebbwatch.ml import categories, recipes
 from ebbwatch.ml import training as fitting
 from ebbwatch.ml.models import FittedModel
 from ebbwatch.ml.store import ModelStore
@@ -17,7 +19,7 @@ from ebbwatch.ml.validation import cross_validate
 from ebbwatch.plans import preparation_sql, training
 from ebbwatch.schema import DRIFT_REPORT_TYPES
 from ebbwatch.sources.drift_reports import write_reports
-from ebbwatch.sources.tables import read_table, small_table
+from ebbwatch.sources.tables import small_table
 from tests.odd_tables import write
 from tests.support import (
     Stopped,
@@ -54,25 +56,52 @@ def _aliases(models):
     return dict(models.versions().select("version", "model_alias").collect())
 
 
-def test_training_leaves_runs_models_reports_and_a_baseline(spark, sample_dir, tmp_path):
-    store, baseline = str(tmp_path / "store"), str(tmp_path / "baseline")
-    result = jobs.train_best_model(spark, *_sources(sample_dir), store, baseline, recipes=[FOREST, LOGISTIC, BOOSTING])
-    rows = sorted(records(result), key=lambda row: (-row["test_accuracy"], row["model_name"]))
-    assert [row["is_best"] for row in rows] == [True, False, False]
-    assert all(row["test_auc"] > 0.65 for row in rows)
+@pytest.mark.parametrize(
+    ("recipe", "settings", "weights"),
+    [
+        (recipes.RANDOM_FOREST, {"numTrees": 300, "maxDepth": 30, "featureSubsetStrategy": "sqrt"}, (0.625, 2.5)),
+        (recipes.EXPLORATORY_FOREST, {"numTrees": 200, "maxDepth": 10}, (0.625, 2.5)),
+        (recipes.SELECTOR, {"numTrees": 200, "maxDepth": 8}, (1, 1)),
+        (recipes.GRADIENT_BOOSTING, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "seed": 42}, (1, 1)),
+        (recipes.BOOSTING_CATEGORICAL, {"maxIter": 400, "maxDepth": 6, "subsamplingRate": 0.8}, (1, 1)),
+        (recipes.BOOSTING_WEIGHTED, {"maxIter": 400, "maxDepth": 5, "featureSubsetStrategy": "0.8"}, (0.625, 2.5)),
+        (recipes.BOOSTING_POSITIVE_WEIGHT, {"maxIter": 400, "maxDepth": 6, "stepSize": 0.05}, (1, 4)),
+        (recipes.LOGISTIC_REGRESSION, {"maxIter": 500, "regParam": 0.001}, (0.625, 2.5)),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_each_recipe_reaches_its_estimator_with_its_settings_and_weights(spark, monkeypatch, recipe, settings, weights):
+    monkeypatch.setattr(recipe.estimator, "fit", lambda estimator, examples: (estimator, examples))
+    estimator, examples = fitting.fit_classifier(_numbered_users(spark), "inputs", recipe)
+    assert {name: estimator.getOrDefault(name) for name in settings} == settings
+    assert Counter(row[1:] for row in examples.collect()) == {(0, weights[0]): 800, (1, weights[1]): 200}
+
+
+def _numbered_users(spark, partitions=2):
+    columns = "string(id) as user_id", "bigint(id < 200) as churn", "id as recency_days"
+    users = spark.range(0, 1000, 1, partitions).selectExpr(*columns)
+    return users.withColumn("inputs", array_to_vector(F.array("recency_days")))
+
 
-    models, labelled = ModelStore(spark, store), jobs.read_labelled(spark, *_sources(sample_dir))
-    held_out = labelled.join(spark.read.parquet(baseline), "user_id", "left_anti")
-    assert held_out.count() == rows[0]["test_rows"] == labelled.count() - rows[0]["train_rows"]
-    assert sum(row.users for row in read_table(spark, store, "confusion_counts").collect()) == 3 * rows[0]["test_rows"]
-    assert read_table(spark, store, "roc_points").where("tpr = 1 and fpr = 1").count() == 3
-    assert {json.loads(run.params_json)["seed"] for run in models.runs().collect()} == {42}
+def test_a_bounded_fit_keeps_the_class_shares_and_scores_everyone(spark, monkeypatch):
+    bounded, users = _small(recipes.EXPLORATORY_FOREST, numTrees=3).sized(50, 3), _numbered_users(spark).drop("inputs")
+    scores = records(fitting.Trainer(users).fit(bounded).score(users))
+    assert len(scores) == 1000 and pairwise_auc(scores) > 0.9 and bounded.describe()["max_fit_rows"] == 50
 
-    [entry] = jobs.register_best_run(spark, store).collect()
-    assert (entry.version, entry.test_auc) == (1, max(row["test_auc"] for row in rows))
-    assert pairwise_auc(records(models.load().score(held_out))) == pytest.approx(entry.test_auc)
-    [refit] = (tmp_path / "store").glob("artifacts/*/refit")
-    assert pairwise_auc(records(FittedModel.load(str(refit)).score(labelled))) > 0.7
+    monkeypatch.setattr(bounded.estimator, "fit", lambda _, examples: examples)
+    first, again = (fitting.fit_classifier(_numbered_users(spark, parts), "inputs", bounded) for parts in (2, 5))
+    assert first.collect() == again.collect() and first.rdd.getNumPartitions() == 3
+    assert Counter(row[1] for row in first.collect()) == {0: 40, 1: 10}
+
+
+def test_a_vocabulary_too_large_to_hold_is_joined_and_saved_beside_the_model(spark, odd_dir, tmp_path, monkeypatch):
+    labelled = jobs.read_labelled(spark, *_sources(odd_dir)).select("user_id", "churn", "gender", "region", "freq_7d")
+    training_rows = labelled.where("not region <=> 'a'")
+    expected = fitting.Trainer(training_rows).fit(BOOSTING).score(labelled)
+    monkeypatch.setattr(categories, "HELD_BYTES", 0)
+    fitting.Trainer(training_rows).fit(BOOSTING).save(str(tmp_path / "model"))
+    assert len(list(tmp_path.glob("model/stages/*/codes"))) == 1
+    assert_same_rows(FittedModel.load(str(tmp_path / "model")).score(labelled), expected)
 
 
 def test_a_published_model_scores_alike_after_loading(spark, odd_dir, tmp_path):
@@ -95,6 +124,17 @@ def test_registering_is_repeatable_and_promotion_reversible(spark, odd_dir, tmp_
         models.promote(6)
 
 
+def test_named_models_keep_their_own_versions_and_aliases(spark, odd_dir, tmp_path):
+    models, other = ModelStore(spark, odd_dir).copy_to(str(tmp_path)), ModelStore(spark, str(tmp_path), "churn")
+    assert [jobs.register_experiments(spark, models.root).count() for _ in range(2)] == [5, 5]
+    jobs.register_best_run(spark, models.root, model_name="churn")
+    other.promote(1)
+    assert _aliases(other) == {1: "production", 2: None} and models.require_version("production").version == 4
+    for name, version in (("churn", 3), ("CHURN", "production"), ("churn", 2)):
+        with pytest.raises(LookupError):
+            ModelStore(spark, models.root, name).load(version)
+
+
 def test_the_same_rows_give_the_same_model(spark, odd_dir):
     labelled = jobs.read_labelled(spark, *_sources(odd_dir))
     recipe = _small(recipes.BOOSTING_POSITIVE_WEIGHT, maxIter=3, maxDepth=3)
