@@ -5,6 +5,7 @@ one projection of built-in functions: no Python worker and no shuffle.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from ebbwatch.functions.binding import evaluate_once
 from ebbwatch.llm.columns import text_or_empty, with_fields, with_text
 from ebbwatch.operators.columns import quoted
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is only the ASCII space and U+0009 to U+000D.
+WORD = r"\S+"
 WINDOW = 3
 SYMBOL = r"[#*$%&|<>]"
 NOISE = r"[#*$%&|<>!?]{2,}"
@@ -77,47 +79,47 @@ def _broken_rule(line: Column, n_words: Column, rules: QualityRules) -> Column:
     )
 
 
-def _judge_line(line: Column, rules: QualityRules) -> Column:
-    return evaluate_once(
-        F.regexp_extract_all(line, F.lit(WORD), 0),
-        lambda words: F.struct(
-            line.alias("line"),
-            words.alias("words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            _broken_rule(line, F.size(words), rules).alias("rule"),
-        ),
-    )
+def _judge_line(line: Column, words: Column, rules: QualityRules) -> Column:
+    word_chars = F.length(F.concat_ws("", words)).cast("long")
+    rule = _broken_rule(line, F.size(words), rules)
+    return F.struct(line.alias("line"), word_chars.alias("word_chars"), rule.alias("rule"))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of ``items`` whose ``key`` another one has too. Sorting must bring equal keys together."""
+
+    def beside_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda this, i: key(this).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return evaluate_once(F.sort_array(items), beside_equal)
 
 
 def repeated_words(words: Column) -> Column:
     """How many of ``words`` lie in a window of ``WINDOW`` words that occurs twice or more.
 
-    Sorting brings equal windows together, so a text of n words costs n log n however much it repeats.
+    Windows are sorted as plain numbers, each a hash above a position, and as text only if their hash repeats. So
+    the count is exact, and a text of n words costs n log n however much it repeats.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
-
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get(words, start + step) for step in range(WINDOW)))
-        # The hash only makes most comparisons cheap; the phrases decide.
-        return evaluate_once(phrase, lambda p: F.struct(F.hash(p).alias("hash"), p.alias("phrase"), start.alias("at")))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(this: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (before["phrase"] == this["phrase"]) | (after["phrase"] == this["phrase"])
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(WINDOW)]
 
-        places = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.sequence(at, at + WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    count = evaluate_once(F.sort_array(F.transform(starts, window)), covered)
-    return F.when(F.size(words) > WINDOW, count).otherwise(0).cast("long")
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
+    numbers = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
+    suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, 32)), spelled)
+    repeats = _with_twins(suspects, lambda suspect: suspect["phrase"])["start"]
+    places = F.array_distinct(F.flatten(F.transform(repeats, lambda start: F.sequence(start, start + (WINDOW - 1)))))
+    return F.when(F.size(words) > WINDOW, F.size(places)).otherwise(0).cast("long")
 
 
-def _measures(text: Column, lines: Column) -> Column:
+def _measures(text: Column, words: Column, lines: Column) -> Column:
     def word_chars(chosen: Column) -> Column:
         return F.aggregate(chosen["word_chars"], F.lit(0).cast("long"), lambda total, chars: total + chars)
 
-    words = F.flatten(lines["words"])
     worded = F.filter(lines, lambda line: line["word_chars"] > 0)["line"]
     failed = F.filter(lines, lambda line: line["rule"].isNotNull())
     numbered = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line_no"), line["rule"].alias("rule")))
@@ -143,8 +145,13 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text_c
     """
 
     def measure(text: Column) -> Column:
-        lines = F.transform(F.split(text, "\n"), lambda line: _judge_line(line, rules))
-        return evaluate_once(lines, lambda judged: _measures(text, judged))
+        lines = F.split(text, "\n")
+
+        def from_words(words: Column) -> Column:
+            judged = F.zip_with(lines, words, lambda line, its_words: _judge_line(line, its_words, rules))
+            return evaluate_once(judged, lambda verdicts: _measures(text, F.flatten(words), verdicts))
+
+        return evaluate_once(F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(WORD), 0)), from_words)
 
     measured = with_fields(docs, evaluate_once(text_or_empty(text_col), measure))
     n_words = F.col("n_words")
