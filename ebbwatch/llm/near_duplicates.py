@@ -4,7 +4,8 @@
 2. In each bucket, the smallest id is the hub and has one candidate edge to each member: n edges, not n² pairs.
 3. Each star is decided on full sets, in blocks of a bounded size that all hold the hub. Members that the hub
    doesn't reach become centres in turn, so that no link between two members is lost.
-4. If a star of several blocks still lies in several components, those outside its largest meet all its blocks.
+4. Links between the blocks of a large star are still open. Its members are regrouped by a prefix filter, and in
+   each group those outside the largest component meet all the others.
 """
 
 import numpy as np
@@ -16,6 +17,7 @@ from ebbwatch.llm.batches import map_slices
 from ebbwatch.llm.columns import text_or_empty
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.minhash import SKETCH, Similarity, Sketcher, spanning_links
+from ebbwatch.llm.prefix_filter import prefix_groups
 from ebbwatch.llm.scratch import set_aside
 from ebbwatch.operators.columns import quoted
 from ebbwatch.operators.joins import broadcast_if_small
@@ -26,10 +28,13 @@ BLOCK_BYTES = 4 << 20
 LEAST_BYTES = 8 << 10
 
 
+def _weight() -> Column:
+    return F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)).alias("weight")
+
+
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = map_slices(F.col("text"), lambda: Sketcher(similarity), SKETCH)
-    weight = F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)).alias("weight")
-    return set_aside(texts.select("doc_id", weight, F.inline(F.array(sketch))), "sketches")
+    return set_aside(texts.select("doc_id", _weight(), F.inline(F.array(sketch))), "sketches")
 
 
 def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +76,7 @@ def _star_tiles(members: DataFrame) -> DataFrame:
 
 
 def _stray_tiles(members: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
-    """One tile for every block of strays, the members outside a star's largest component, with every other block."""
+    """One tile for every block of strays, those outside a group's largest component, with every other block."""
     placed = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
     placed = materialise(placed.withColumn("component", F.coalesce("component", "doc_id")))
     shares = placed.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
@@ -88,6 +93,10 @@ def _stray_tiles(members: DataFrame, components: DataFrame, block_bytes: int) ->
     return unsettled.select("hub", F.explode(tiles).alias("tile"), "doc_id", "component")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that connect the near copies within each tile: fewer than it has texts."""
 
@@ -115,13 +124,14 @@ def near_duplicate_groups(
     distinct, links = _collapse_copies(sketches)
     stars = _stars(distinct)
     sizes = materialise(stars.groupBy("hub").agg(_block_count(F.sum("weight"), block_bytes).alias("blocks")))
-    candidates = texts.join(broadcast_if_small(stars.select("doc_id").distinct()), "doc_id", "left_semi")
-    candidates = set_aside(candidates.distinct(), "candidate-texts")
+    candidates = set_aside(_texts_of(stars, texts).distinct(), "candidate-texts")
 
     links = links.union(_confirm(_star_tiles(stars.join(sizes, "hub")), candidates, similarity))
     components = connected_components(links)
     if not (large := sizes.where("blocks > 1")).isEmpty():
-        more = _confirm(_stray_tiles(stars.join(large, "hub"), components, block_bytes), candidates, similarity)
+        crowd = _texts_of(stars.join(large, "hub"), candidates)
+        groups = prefix_groups(crowd.select("*", _weight()), similarity)
+        more = _confirm(_stray_tiles(groups, components, block_bytes), crowd, similarity)
         components = connected_components(components.toDF("a", "b").union(more))
 
     component = F.coalesce("component", "doc_id")

@@ -9,6 +9,7 @@ import pytest
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.minhash import Similarity, Sketcher
 from ebbwatch.llm.near_duplicates import BLOCK_BYTES, LEAST_BYTES, drop_near_duplicates, near_duplicate_groups
+from ebbwatch.llm.prefix_filter import prefix_groups
 from ebbwatch.llm.queries import duplicate_groups
 from ebbwatch.sources.tables import read_table, small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -60,6 +61,13 @@ def test_groups_match_brute_force_however_the_stars_are_divided(spark, percent,
     assert by_key(found, "doc_id") == _by_brute_force(dict(enumerate(texts)), percent)
 
 
+def test_texts_that_only_share_a_template_meet_in_no_group(spark):
+    template = prose(random.Random(5), 100)
+    texts = [f"{template} {' '.join(f'{number}-{place}' for place in range(10))}" for number in range(500)]
+    crowd = documents(spark, [*texts, f"{texts[7]} too"]).coalesce(2).selectExpr("*", "1 as weight")
+    assert sorted(map(tuple, prefix_groups(crowd, Similarity(85)).collect())) == [(7, 7, 1), (7, 500, 1)]
+
+
 def test_the_query_matches_brute_force(spark, tiny_dir):
     texts = {row["doc_id"]: row["text"] for row in records(read_table(spark, tiny_dir, "documents"))}
     assert by_key(duplicate_groups(spark, tiny_dir), "doc_id") == _by_brute_force(texts, 85)
