@@ -21,8 +21,10 @@ from ebbwatch.llm.tokens import BYTE_CHARACTERS, IDS, TextEncoder, share_tokeniz
 from ebbwatch.operators.columns import quoted
 
 REMEMBERED_PAIRS = 1 << 17
+# Deeper than this, words share next to nothing; each one's remaining symbols hang there as a plain list.
+TRIE_DEPTH = 64
 _NEVER = float("inf")
-# The key under which a trie node holds the numbers of the words that end there; all other keys are symbols.
+# The key under which a trie node lists the words that end there; all other keys are symbols.
 _WORDS = -1
 
 
@@ -85,29 +87,29 @@ def _grown(merges: dict, made_by: dict, neighbour: int, token: int) -> int | Non
     return grown
 
 
+def _walk(table: MergeTable, node: dict, states: list[int], encodings: list[list[int]]) -> None:
+    """Fill in the ``encodings`` of all words at or below ``node``, given the ``states`` on the path to it."""
+    for number, tail in node.pop(_WORDS, ()):
+        for symbol in tail:
+            states.append(table.next_state(states, symbol))
+        encodings[number] = table.read_back(states)
+        del states[TRIE_DEPTH:]
+    for symbol, child in node.items():
+        states.append(table.next_state(states, symbol))
+        _walk(table, child, states, encodings)
+        states.pop()
+
+
 def encode_words(table: MergeTable, words: Sequence[str]) -> list[list[int]]:
-    """The ids of each word. The walk keeps its own stack, so words may be of any length."""
+    """The ids of each word, of whatever length."""
     trie: dict = {}
     for number, word in enumerate(words):
-        node = trie
-        for symbol in table.symbols(word):
+        node, symbols = trie, table.symbols(word)
+        for symbol in symbols[:TRIE_DEPTH]:
             node = node.get(symbol) or node.setdefault(symbol, {})
-        node.setdefault(_WORDS, []).append(number)
-
-    encodings, states, forks = [[]] * len(words), [], [(trie, 0)]
-    while forks:
-        node, depth = forks.pop()
-        del states[depth:]
-        while node:
-            symbol, below = node.popitem()
-            if symbol == _WORDS:
-                for number in below:
-                    encodings[number] = table.read_back(states)
-                continue
-            if node:
-                forks.append((node, len(states)))
-            states.append(table.next_state(states, symbol))
-            node = below
+        node.setdefault(_WORDS, []).append((number, symbols[TRIE_DEPTH:]))
+    encodings = [[]] * len(words)
+    _walk(table, trie, [], encodings)
     return encodings
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.binding import evaluate_once
 from ebbwatch.operators.columns import quoted
 
+# Spark finds a character by counting from the start of its text, so long texts are addressed in pages of this size.
+_PAGE = 1024
+
 
 def text_or_empty(name: str) -> Column:
     """The column ``name`` as valid UTF-8 text, with null read as the empty text."""
@@ -47,6 +50,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return evaluate_once(values, scan)
 
 
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    first, last = ((place / _PAGE).cast("int") for place in (start, end))
+    return F.substr(F.array_join(F.slice(pages, first + 1, last - first + 1), ""), start % _PAGE + 1, end - start)
+
+
 def mask_spans(text: Column, spans: Column) -> Column:
     """``text`` with each span (kind, start, end; in code points) replaced by its kind, as in ``[EMAIL]``.
 
@@ -54,12 +62,12 @@ def mask_spans(text: Column, spans: Column) -> Column:
     """
 
     def rebuild(parts: Column) -> Column:
-        letters, ordered = parts["letters"], parts["ordered"]
+        pages, ordered = parts["pages"], parts["ordered"]
 
         def join(covered: Column) -> Column:
             def up_to(span: Column, i: Column) -> Column:
                 resume = F.coalesce(F.get(covered, i - 1), F.lit(0))
-                before = F.array_join(F.slice(letters, resume + 1, span["start"] - resume), "")
+                before = _between(pages, resume, span["start"])
                 return F.when(span["start"] >= resume, F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
             return F.concat(F.array_join(F.transform(ordered, up_to), ""), F.substr(text, F.array_max(covered) + 1))
@@ -67,5 +75,6 @@ def mask_spans(text: Column, spans: Column) -> Column:
         return evaluate_once(running(ordered["end"], F.greatest), join)
 
     by_start = F.sort_array(F.transform(spans, lambda s: F.struct(*(s[n].alias(n) for n in ("start", "end", "kind")))))
-    prepared = F.struct(F.split(text, "").alias("letters"), by_start.alias("ordered"))
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
+    prepared = F.struct(paged.alias("pages"), by_start.alias("ordered"))
     return F.when(F.size(spans) > 0, evaluate_once(prepared, rebuild)).otherwise(text)
