@@ -1,5 +1,6 @@
 """The shared scratch folder, and path checks that work on every file system Spark can read."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,14 +14,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ebbwatch-")
+        temporary = tempfile.TemporaryDirectory(prefix="ebbwatch-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
