@@ -128,8 +128,9 @@ def scan_text(text: str, allow_list: Sequence[str] = ALLOW_LIST) -> list[tuple]:
 
 def _secret_spans(text_col: str, allow_list: Sequence[str]) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
-        suspects = pc.if_else(pc.match_substring_regex(texts, _WORTH_A_LOOK), texts, None)
-        return pa.array([scan_text(text, allow_list) if text else [] for text in suspects.to_pylist()], SPANS)
+        suspects = pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist()
+        found = (scan_text(text.as_py(), allow_list) if suspect else [] for text, suspect in zip(texts, suspects))
+        return pa.array(list(found), SPANS)
 
     return map_slices(text_or_empty(text_col), lambda: scan, SPANS)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from ebbwatch.llm.batches import SLICE_SIZE
 from ebbwatch.llm.bpe import encode
 from ebbwatch.llm.main_text import extract_main_text
 from ebbwatch.llm.personal_data import find_personal_data
@@ -63,8 +64,11 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus, s
     ids=["quality", "secrets", "personal data", "tokens", "main text"],
 )
 def test_row_operators_keep_other_columns_and_never_shuffle(spark, operator, added):
-    docs = documents(spark, ODD_TEXTS * 2).coalesce(1).selectExpr("*", f"'stale' as {added.upper()}", "7 as `a.b`")
+    """The same texts come before and after one that fills a whole slice."""
+    texts = [*ODD_TEXTS, "é <p>token=s3cr3tValue for a@b.cd"]
+    docs = documents(spark, [*texts, f"{'é' * 40} " * (SLICE_SIZE // 80), *texts]).coalesce(1)
+    docs = docs.selectExpr("*", f"'stale' as {added.upper()}", "7 as `a.b`").drop("doc_id")
     rows = records(operator(docs))
-    assert len(rows) == 16 and all(row["a.b"] == 7 and "stale" not in row.values() for row in rows)
-    assert [row | {"doc_id": 0} for row in rows[:8]] == [row | {"doc_id": 0} for row in rows[8:]]
+    assert len(rows) == 19 and all(row["a.b"] == 7 and "stale" not in row.values() for row in rows)
+    assert rows[:9] == rows[10:]
     assert "Exchange" not in plan_of(operator(docs)) and records(operator(docs.limit(0))) == []
