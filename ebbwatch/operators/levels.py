@@ -51,24 +51,22 @@ def sorted_stretch(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 def level_stretch(events: DataFrame, keys: Sequence[str], hourly: DataFrame | None = None) -> DataFrame:
     """``first_level``, ``last_level`` and ``level_changes`` of each group of ``keys`` that has any level.
 
-    Only the events of marked hours are shuffled; an hour that merely shares a mark is ordered needlessly, with the
-    same result. ``hourly``, any aggregate of the events by ``keys``, ``hour`` and ``level``, saves a scan.
+    Only the events of marked hours are shuffled; an hour that merely shares a mark is ordered for
+    nothing. ``hourly``, any aggregate of the events by ``keys``, ``hour`` and ``level``, saves a scan.
     """
     moments, hour = _moments(events, keys), [*keys, "hour"]
     levels = moments if hourly is None else hourly.where(F.col("level").isNotNull())
     hours = levels.groupBy(*hour).agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
     word, bit = F.pmod(F.xxhash64(*hour), F.lit(BITMAP_WORDS)), F.pmod(F.hash(*hour), F.lit(64))
     marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("marks")
-    bitmap = F.broadcast(hours.where(F.col("lowest") != F.col("highest")).groupBy(word.alias("word")).agg(marks))
-
-    def marked(rows: DataFrame, mark: int) -> DataFrame:
-        looked_up = rows.withColumn("word", word).join(bitmap, "word", "left")
-        return looked_up.where(F.coalesce(F.getbit("marks", bit), F.lit(0)) == mark).drop("word", "marks")
-
-    mixed = marked(moments, 1).distinct().withColumns({"second": F.unix_seconds("ts_dt"), **_unchanged("level")})
-    ordered = join_stretches(join_stretches(mixed, [*hour, "second"], LEVEL_ORDER), hour, ["second"])
-    steady = marked(hours, 0).withColumns(_unchanged("lowest")).select(*ordered.columns)
-    return join_stretches(steady.union(ordered), keys, ["hour"])
+    is_steady = F.col("lowest") == F.col("highest")
+    bitmap = F.broadcast(hours.where(~is_steady).groupBy(word.alias("word")).agg(marks))
+
+    marked = moments.join(bitmap, (word == F.col("word")) & (F.getbit("marks", bit) == 1), "left_semi").distinct()
+    timed = marked.withColumns({"second": F.unix_seconds("ts_dt"), **_unchanged("level")})
+    mixed = join_stretches(join_stretches(timed, [*hour, "second"], LEVEL_ORDER), hour, ["second"])
+    steady = hours.where(is_steady).withColumns(_unchanged("lowest")).select(*mixed.columns)
+    return join_stretches(steady.union(mixed.where(F.col("level_changes") > 0)), keys, ["hour"])
 
 
 def paid_time() -> Column:
