@@ -25,7 +25,7 @@ from ebbwatch.sources.storage import materialise
 
 BLOCK_BYTES = 4 << 20
 # A text counts as at least this many bytes, which also bounds the number of texts in a block.
-LEAST_BYTES = 8 << 10
+LEAST_BYTES = 32 << 10
 
 
 def _weight() -> Column:
