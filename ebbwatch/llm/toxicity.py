@@ -29,8 +29,6 @@ from ebbwatch.sources.storage import materialise
 DISTANCE_FLOOR = 0.05
 # The base rate votes too, about as much as one neighbour at a cosine of 0.55.
 PRIOR_VOTE = 3.0
-# However few terms are tested, one must be at least this unlikely to look toxic by chance.
-SIGNIFICANCE = 0.002
 EVIDENCE_SHOWN = 3
 REMEMBERED_VECTORS = 4096
 VERDICT = pa.struct(
@@ -156,8 +154,8 @@ def _select_terms(examples: DataFrame, training: Training) -> list[str]:
     apart = log_likelihood(toxic, total) + log_likelihood(n_toxic - toxic, n_texts - total)
     gain = apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts))
     strong = toxic * (n_texts - n_toxic) >= training.min_odds_ratio * (total - toxic) * n_toxic
-    # An unrelated term reaches a gain g with a chance near exp(-g) / 10, so about one of them passes.
-    telling = tested.where(strong & (gain >= math.log(max(tested.count() / 10, 1 / SIGNIFICANCE))))
+    # An unrelated term reaches a gain g with a chance below exp(-g), so hardly one of them passes.
+    telling = tested.where(strong & (gain >= math.log(1 + tested.count())))
     return [row.term for row in telling.orderBy(F.desc(gain), "term").limit(training.max_terms).collect()]
 
 
