@@ -21,11 +21,11 @@ from ebbwatch.llm.tokens import BYTE_CHARACTERS, IDS, TextEncoder, share_tokeniz
 from ebbwatch.operators.columns import quoted
 
 REMEMBERED_PAIRS = 1 << 17
-# Deeper than this, words share next to nothing; each one's remaining symbols hang there as a plain list.
+# A word's symbols stay one leaf until another word shares the next of them, or below this depth.
 TRIE_DEPTH = 64
 _NEVER = float("inf")
-# The key under which a trie node lists the words that end there; all other keys are symbols.
-_WORDS = -1
+# A trie node maps a symbol to a node or a leaf, and this key to the leaves that go no deeper.
+_HERE = -1
 
 
 class MergeTable:
@@ -53,7 +53,7 @@ class MergeTable:
     def symbols(self, word: str) -> list[int]:
         """The ids of a word's characters, the last with the word-end mark. Unknown characters are left out."""
         ids = [*map(self._vocabulary.get, word[:-1]), self._vocabulary.get(word[-1] + self._word_end)]
-        return [symbol for symbol in ids if symbol is not None]
+        return [symbol for symbol in ids if symbol is not None] if None in ids else ids
 
     def next_state(self, states: list[int], token: int) -> int:
         """The last token once the symbol ``token`` follows a text whose prefixes end in the tokens ``states``."""
@@ -87,30 +87,43 @@ def _grown(merges: dict, made_by: dict, neighbour: int, token: int) -> int | Non
     return grown
 
 
-def _walk(table: MergeTable, node: dict, states: list[int], encodings: list[list[int]]) -> None:
-    """Fill in the ``encodings`` of all words at or below ``node``, given the ``states`` on the path to it."""
-    for number, tail in node.pop(_WORDS, ()):
-        for symbol in tail:
-            states.append(table.next_state(states, symbol))
-        encodings[number] = table.read_back(states)
-        del states[TRIE_DEPTH:]
+def _insert(node: dict, leaf: tuple[str, list[int]], depth: int = 0) -> None:
+    """File a word with its symbols below ``node``, moving down any leaf that is in its way."""
+    for symbol in leaf[1][depth:TRIE_DEPTH]:
+        depth, child = depth + 1, node.setdefault(symbol, leaf)
+        if child is leaf:
+            return
+        if type(child) is tuple:
+            node[symbol] = {}
+            _insert(node[symbol], child, depth)
+        node = node[symbol]
+    node.setdefault(_HERE, []).append(leaf)
+
+
+def _walk(table: MergeTable, node: dict, states: list[int], encodings: dict[str, list[int]]) -> None:
+    """Add the ``encodings`` of all words below ``node``, given the ``states`` on the path to it."""
+    depth, leaves = len(states), node.pop(_HERE, [])
     for symbol, child in node.items():
-        states.append(table.next_state(states, symbol))
-        _walk(table, child, states, encodings)
-        states.pop()
+        if type(child) is tuple:
+            leaves.append(child)
+        else:
+            states.append(table.next_state(states, symbol))
+            _walk(table, child, states, encodings)
+            states.pop()
+    for word, symbols in leaves:
+        for symbol in symbols[depth:]:
+            states.append(table.next_state(states, symbol))
+        encodings[word] = table.read_back(states)
+        del states[depth:]
 
 
 def encode_words(table: MergeTable, words: Sequence[str]) -> list[list[int]]:
     """The ids of each word, of whatever length."""
-    trie: dict = {}
-    for number, word in enumerate(words):
-        node, symbols = trie, table.symbols(word)
-        for symbol in symbols[:TRIE_DEPTH]:
-            node = node.get(symbol) or node.setdefault(symbol, {})
-        node.setdefault(_WORDS, []).append((number, symbols[TRIE_DEPTH:]))
-    encodings = [[]] * len(words)
+    trie, encodings = {}, {}
+    for word in sorted(set(words)):
+        _insert(trie, (word, table.symbols(word)))
     _walk(table, trie, [], encodings)
-    return encodings
+    return [encodings[word] for word in words]
 
 
 def trie_encoder(tokenizer_json: str) -> TextEncoder:

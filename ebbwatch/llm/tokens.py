@@ -139,15 +139,15 @@ class TextEncoder:
         self._cut, self._encode_words = word_cutter(tokenizer), encode_words
         self._spelling = BYTE_CHARACTERS | {ord(" "): "".join(self._cut(" ")), ord("\n"): "\n"}
         # Most chunks are one Latin word. Where the tokenizer merely respells those, they skip its slower steps.
-        self._plain = "^$"
-        for letters in (_SMALL_LETTERS, _SMALL_LETTERS + _CAPITALS):
-            if all(self._cut(probe) == self._respell([probe]) for probe in (letters, f" {letters}")):
-                self._plain = f"^ ?[{letters}]+$"
+        self._plain, self._fold = "^$", str.lower if self._cut("A") == self._cut("a") else str
+        letters = _SMALL_LETTERS + _CAPITALS
+        if all(self._cut(probe) == self._respell([probe]) for probe in (letters, f" {letters}")):
+            self._plain = f"^ ?[{letters}]+$"
         self._numbers: dict[str, int] = {}
         self._ids = pa.array([], IDS)
 
     def _respell(self, plain: list[str]) -> list[str]:
-        return "\n".join(plain).encode().decode("latin-1").translate(self._spelling).splitlines()
+        return self._fold("\n".join(plain)).encode().decode("latin-1").translate(self._spelling).splitlines()
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(chunks, self._plain).to_numpy(zero_copy_only=False)
