@@ -60,7 +60,7 @@ def _stars(distinct: DataFrame) -> DataFrame:
     return materialise(entries.join(hubs, "bucket").groupBy("hub", "doc_id").agg(F.max("weight").alias("weight")))
 
 
-def _block_count(weight: Column, block_bytes: int) -> Column:
+def _block_count(weight: Column, block_bytes: Column | int) -> Column:
     return F.ceil(weight / block_bytes).cast("int")
 
 
@@ -80,10 +80,13 @@ def _stray_tiles(members: DataFrame, components: DataFrame, block_bytes: int) ->
     placed = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
     placed = materialise(placed.withColumn("component", F.coalesce("component", "doc_id")))
     shares = placed.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
+    stray_weight = F.sum("weight") - F.max("weight")
+    # A few strays are cheap to repeat, so the largest component can be cut finer and spread over more tasks.
+    main_bytes = F.least(F.greatest(stray_weight, F.lit(block_bytes / 4)), F.lit(block_bytes))
     plans = shares.groupBy("hub").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
-        _block_count(F.max("weight"), block_bytes).alias("main_blocks"),
-        _block_count(F.sum("weight") - F.max("weight"), block_bytes).alias("stray_blocks"),
+        _block_count(F.max("weight"), main_bytes).alias("main_blocks"),
+        _block_count(stray_weight, block_bytes).alias("stray_blocks"),
     )
     is_stray, strays = F.col("component") != F.col("main"), F.col("stray_blocks")
     block = F.when(is_stray, _own_block("stray_blocks")).otherwise(strays + _own_block("main_blocks"))
