@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ebbwatch.llm.queries import nearest_embeddings
 from ebbwatch.llm.queries_sql import NEAREST_EMBEDDINGS
-from ebbwatch.llm.search import top_k
+from ebbwatch.llm.search import SCORE_CELLS, search_block, top_k
 from ebbwatch.sources.tables import small_table
 from tests.support import assert_same_rows, sql_result
 
@@ -47,6 +49,18 @@ def test_sparse_vectors_with_ties_and_repeats_in_many_blocks(spark, largest, ski
     assert Counter(map(tuple, found.collect())) == Counter(_by_brute_force(queries, candidates, 6, skip_own))
 
 
+def test_a_block_whose_queries_take_several_batches():
+    matrix = np.random.default_rng(0).integers(-3, 4, (1000, 6))
+    ids = np.arange(1000)
+    vectors = pa.record_batch({"row": ids, "id": ids, "terms": [np.arange(6)] * 1000, "weights": list(matrix)})
+    batches = list(search_block(vectors, vectors, 3, skip_own=False))
+    assert len(batches) > 1000**2 // SCORE_CELLS > 1
+    scores = matrix @ matrix.T
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    expected = {(asker, asker, other, scores[asker, other]) for asker in range(1000) for other in best[asker]}
+    assert {tuple(row.values()) for row in pa.concat_tables(batches).to_pylist()} == expected
+
+
 def test_fewer_candidates_than_k_or_none(spark):
     vectors = _table(spark, [(1, [], []), (2, [5], [-3])])
     assert sorted(map(tuple, top_k(vectors, vectors, 9, skip_own=True).collect())) == [(1, 1, 2, 0), (2, 1, 1, 0)]
