@@ -175,6 +175,11 @@ def _spelled(value: Column) -> Column:
     return F.coalesce(json_string(value), F.nullif(F.btrim(value.try_cast("string"), F.lit('"')), F.lit("NaN")))
 
 
+def _as_written(value: Column, source: Column) -> Column:
+    """``_spelled``, but a number as its ``source`` text: a variant keeps its value and not its digits."""
+    return F.when(finite(value.try_cast("double")).isNotNull(), source).otherwise(_spelled(value))
+
+
 def _logged_entries(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per logged feature of each row: its ``spelling``, and the ``text`` or ``number`` that it is, or both."""
     if columns := plain_columns(log):
@@ -183,9 +188,14 @@ def _logged_entries(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         entries = text_values(spelled, columns, keep).withColumnRenamed("category", "spelling")
         entries = entries.withColumn("text", F.when(is_text, F.col("spelling")))
     else:
-        fields = F.explode(_json_fields(F.col("features_json"), "variant")).alias("feature", "value")
-        found = {"spelling": _spelled(F.col("value")), "text": json_string(F.col("value"))}
-        entries = log.select(*keep, fields).withColumns(found).drop("value")
+        values = F.map_entries(_json_fields(F.col("features_json"), "variant")).alias("entry")
+        sources = F.map_values(_json_fields(quote_fractions(F.col("features_json")), "string")).alias("source")
+        entries = log.select(*keep, F.inline(F.arrays_zip(values, sources))).select(
+            *keep,
+            F.col("entry.key").alias("feature"),
+            _as_written(F.col("entry.value"), F.col("source")).alias("spelling"),
+            json_string(F.col("entry.value")).alias("text"),
+        )
     return entries.withColumn("number", parse_double(F.col("spelling")))
 
 
@@ -204,17 +214,11 @@ def with_plain_features(log: DataFrame) -> DataFrame:
     # One name per future column.
     keys = log.select(F.explode(F.map_keys(_json_fields(source, "string")))).distinct().collect()
     names = _column_names((key for (key,) in keys), log.columns)
-
-    def cell(name: Column) -> Column:
-        # A variant keeps a number's value but not its digits.
-        is_number = finite(values[name].try_cast("double")).isNotNull()
-        return F.when(is_number, digits[name]).otherwise(_spelled(values[name]))
-
     both = (
         _json_fields(source, "variant").alias("_values"),
         _json_fields(quote_fractions(source), "string").alias("_digits"),
     )
-    cells = F.transform(F.lit(names).cast("array<string>"), cell)
+    cells = F.transform(F.lit(names).cast("array<string>"), lambda name: _as_written(values[name], digits[name]))
     parsed = log.select("*", F.inline(F.array(F.struct(*both)))).withColumn("_cells", cells)
     flat = parsed.select(*log.columns, *(F.col("_cells")[at].alias(name) for at, name in enumerate(names)))
     return flat.withColumn("features_json", F.lit(None).cast("string"))

@@ -29,7 +29,7 @@ def test_a_categorical_key_keeps_every_kind_of_value_as_text(spark):
     log = _log(spark, [f'{{"mixed":{value},"count":{number}}}' for number, value in enumerate(SPELLINGS)])
     found = by_key(discovered_values(log), "feature", "user_id")
     values = {key: (row["number_value"], row["text_value"]) for key, row in found.items()}
-    texts = ["true", "[1]", "1.5", "NaN", None, None, " a ", "-Infinity"]
+    texts = ["true", "[1]", "1.50", "NaN", None, None, " a ", "-Infinity"]
     assert [values["mixed", str(at)] for at in range(8)] == [(None, text) for text in texts]
     assert [values["count", str(at)] for at in range(8)] == [(at, None) for at in range(8)]
 
