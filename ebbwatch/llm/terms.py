@@ -1,12 +1,14 @@
 """Counting the terms of texts: their lower-cased words, and the stems that tie a word's forms together."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
-from ebbwatch.llm.batches import lists, offsets_of, ranges, split_words
+from ebbwatch.llm.batches import lists, map_slices, offsets_of, ranges, split_words
 
 STEM_LETTERS = 5
 TERM_COUNTS = pa.struct({"terms": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})
@@ -49,8 +51,23 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Occurren
     return Occurrences(names, pairs >> 32, pairs.astype(np.int32), counts.astype(np.int32))
 
 
-def term_vectors(texts: pa.Array, vocabulary: pa.Array) -> pa.StructArray:
-    """For each text, the sorted numbers of its ``terms`` in ``vocabulary`` and their ``counts``."""
+def term_vectors(texts: pa.Array, vocabulary: pa.Array, dilution: np.ndarray) -> pa.StructArray:
+    """For each text, the sorted numbers of its ``terms`` in ``vocabulary`` and their ``counts``.
+
+    One more term, numbered last, stands for the rest of the text. Every text holds it once, and ``dilution[term]``
+    times more per byte for each term that it has.
+    """
     found = count_terms(texts, vocabulary)
-    borders = np.searchsorted(found.texts, np.arange(len(texts) + 1))
-    return pa.StructArray.from_arrays([lists(borders, found.terms), lists(borders, found.counts)], type=TERM_COUNTS)
+    ends = np.searchsorted(found.texts, np.arange(len(texts)), side="right")
+    rest = 1 + np.bincount(found.texts, dilution[found.terms], len(texts)) * pc.binary_length(texts).to_numpy()
+    terms = np.insert(found.terms, ends, len(vocabulary))
+    counts = np.insert(found.counts, ends, np.minimum(rest, np.iinfo(np.int32).max))
+    borders = offsets_of(np.diff(ends, prepend=0) + 1)
+    return pa.StructArray.from_arrays([lists(borders, terms), lists(borders, counts)], type=TERM_COUNTS)
+
+
+def vector_column(text: Column, vocabulary: list[str], dilution: np.ndarray | None = None) -> Column:
+    """The ``term_vectors`` of a column of texts, which are never null; by default without dilution."""
+    dilution = np.zeros(len(vocabulary)) if dilution is None else dilution
+    convert = partial(term_vectors, vocabulary=pa.array(vocabulary, pa.string()), dilution=dilution)
+    return map_slices(text, lambda: convert, TERM_COUNTS)

@@ -1,27 +1,31 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
 Abuse is a few words in a long text, so a cosine over all words would only measure the topic. Vectors therefore
-hold the terms that the labels tie to toxicity (feature selection as in Yang and Pedersen, 1997), weighted by TF-IDF.
+hold the terms that the labels tie to toxicity, weighted by TF-IDF, and one term for the rest of the text. The more
+often clean texts of that length use the same terms, the more the rest weighs, so a stray word that has a harmless
+sense too is nearest to clean examples. A word that no clean example uses counts in a text of any length.
+
 The index is bounded by ``Training`` and travels with the tasks; the corpus is scored where it lies.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.batches import map_slices, slices
+from ebbwatch.llm.batches import map_slices
 from ebbwatch.llm.block_max import BlockMaxIndex
 from ebbwatch.llm.columns import text_or_empty, with_fields
 from ebbwatch.llm.minhash import shingle_sets
 from ebbwatch.llm.sampling import bounded_sample
 from ebbwatch.llm.scratch import set_aside
-from ebbwatch.llm.terms import TERM_COUNTS, count_terms, term_vectors
+from ebbwatch.llm.term_selection import telling_terms
+from ebbwatch.llm.terms import term_vectors, vector_column
 from ebbwatch.operators.columns import quoted
 from ebbwatch.sources.storage import materialise
 
@@ -48,16 +52,16 @@ class Training:
     max_postings: int = 2_000_000
     max_terms: int = 5_000
     neighbours: int = 9
-    # A term must make toxicity this many times likelier, in odds.
-    min_odds_ratio: float = 12.0
+    # Toxic texts must use a term this many times as often as clean ones do.
+    min_rate_ratio: float = 12.0
+    # A term outweighs the rest of a text once it is this many times as frequent as in clean texts.
+    outweighing_ratio: float = 100.0
     seed: int = 42
 
 
 def _unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sublinear TF-IDF of length one. Texts without any term share an extra one, and so are each other's nearest."""
-    if not len(terms):
-        return np.array([len(idf)], np.int32), np.ones(1)
-    weights = (1 + np.log(counts)) * idf[terms]
+    """TF-IDF of length one. Counts enter by their roots, so only their shares matter and not the text's length."""
+    weights = np.sqrt(counts) * idf[terms]
     return terms, weights / math.sqrt(weights @ weights)
 
 
@@ -73,6 +77,7 @@ class ToxicityModel:
 
     vocabulary: list[str]
     idf: np.ndarray
+    dilution: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     totals: np.ndarray
@@ -102,7 +107,8 @@ class ToxicityModel:
         totals, toxic = self.totals[found], self.toxic[found]
         logit = self.intercept + self.slope * self.vote(cosines, totals, toxic)
         evidence = zip(self.example_ids[found].tolist(), cosines.tolist(), (toxic / totals).tolist())
-        return (1 + math.tanh(logit / 2)) / 2, [self.vocabulary[t] for t in terms], list(evidence)[:EVIDENCE_SHOWN]
+        names = [self.vocabulary[term] for term in terms[:-1]]
+        return (1 + math.tanh(logit / 2)) / 2, names, list(evidence)[:EVIDENCE_SHOWN]
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -120,61 +126,24 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, training: Training) ->
     return set_aside(examples.withColumn("family", map_slices(F.col("text"), lambda: families, pa.int64())), "examples")
 
 
-def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and term, how many texts hold it and how many of those are toxic."""
-    for batch in batches:
-        labels = batch["toxic"].to_numpy()
-        for texts in slices(batch["text"]):
-            found = count_terms(texts)
-            total, toxic = (
-                np.bincount(terms, minlength=len(found.names))
-                for terms in (found.terms, found.terms[labels[found.texts] == 1])
-            )
-            yield pa.record_batch({"term": found.names, "total": total, "toxic": toxic})
-            labels = labels[len(texts) :]
-
-
-def _select_terms(examples: DataFrame, training: Training) -> list[str]:
-    """The terms that are much commoner in toxic texts, and by more than chance explains (a G-test).
-
-    One text per family counts; else every rare word of a much-copied text would seem to tell its label.
-    """
-    firsts = materialise(examples.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")))
-    n_texts, n_toxic = firsts.agg(F.count("*"), F.sum("toxic")).first()
-    if n_toxic in (None, 0, n_texts):
-        return []
-    independent = examples.join(F.broadcast(firsts.select("doc_id")), "doc_id").select("text", "toxic")
-    tallies = independent.mapInArrow(_tally_terms, "term string, total long, toxic long").groupBy("term")
-    tested = materialise(tallies.agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic")).where("total > 2"))
-
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
-
-    toxic, total = F.col("toxic"), F.col("total")
-    apart = log_likelihood(toxic, total) + log_likelihood(n_toxic - toxic, n_texts - total)
-    gain = apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts))
-    strong = toxic * (n_texts - n_toxic) >= training.min_odds_ratio * (total - toxic) * n_toxic
-    # An unrelated term reaches a gain g with a chance below exp(-g), so hardly one of them passes.
-    telling = tested.where(strong & (gain >= math.log(1 + tested.count())))
-    return [row.term for row in telling.orderBy(F.desc(gain), "term").limit(training.max_terms).collect()]
-
-
-def _vectors(text: Column, vocabulary: list[str]) -> Column:
-    return map_slices(text, lambda: partial(term_vectors, vocabulary=pa.array(vocabulary, pa.string())), TERM_COUNTS)
+def _independent(examples: DataFrame) -> DataFrame:
+    """One text per family and label; else every rare word of a much-copied text would seem to tell its label."""
+    firsts = materialise(examples.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    return examples.join(F.broadcast(firsts), "doc_id").select("text", "toxic")
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The smoothed IDF of each term over all documents. An extra term in every document counts the documents."""
-    held = F.array_append(_vectors(text_or_empty("text"), vocabulary)["terms"], len(vocabulary))
+    """The smoothed IDF of each term over all documents. The last term, which all of them hold, counts them."""
+    held = vector_column(text_or_empty("text"), vocabulary)["terms"]
     frequencies = np.ones(len(vocabulary) + 1)
     for term, count in docs.select(F.explode(held).alias("term")).groupBy("term").count().collect():
         frequencies[term] += count
-    return 1 + np.log(frequencies[-1] / frequencies[:-1])
+    return 1 + np.log(frequencies[-1] / frequencies)
 
 
-def _entries(examples: DataFrame, vocabulary: list[str], training: Training) -> DataFrame:
+def _entries(examples: DataFrame, training: Training) -> DataFrame:
     """The distinct vectors with their counts of examples, as many as ``max_postings`` allows, the commonest first."""
-    vectors = examples.select("doc_id", "toxic", _vectors(F.col("text"), vocabulary).alias("vector")).groupBy("vector")
+    vectors = examples.groupBy("vector")
     entries = materialise(
         vectors.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("total"), F.sum("toxic").alias("toxic"))
     )
@@ -230,9 +199,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     with no example at all, 0.
     """
     examples = _sample_examples(docs, labels, training)
-    vocabulary = _select_terms(examples, training)
+    clean_rates = telling_terms(_independent(examples), training.min_rate_ratio, training.max_terms)
+    vocabulary = list(clean_rates)
     idf = _inverse_frequencies(docs, vocabulary)
-    entries = _entries(examples, vocabulary, training)
+    dilution = training.outweighing_ratio * np.fromiter(clean_rates.values(), float) * idf[:-1] ** 2
+    entries = _entries(examples.withColumn("vector", vector_column(F.col("text"), vocabulary, dilution)), training)
 
     table = entries.toArrow()
     vectors = list(_rows_of(table["vector"].combine_chunks()))
@@ -241,7 +212,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     ids, totals, toxic = (table[name].to_numpy()[order] for name in ("doc_id", "total", "toxic"))
     index = BlockMaxIndex([_unit_vector(*vectors[n], idf) for n in order], len(vocabulary) + 1)
     base_rate = float(toxic.sum() / max(totals.sum(), 1))
-    model = ToxicityModel(vocabulary, idf, index, ids, totals, toxic, base_rate, training.neighbours)
+    model = ToxicityModel(vocabulary, idf, dilution, index, ids, totals, toxic, base_rate, training.neighbours)
     if not order:
         return model
     intercept, slope = platt_scaling(*_held_out_votes(entries, model).T)
@@ -264,7 +235,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             return model.judge(np.frombuffer(terms, np.int32), np.frombuffer(counts, np.int32))
 
         def score(texts: pa.Array) -> pa.Array:
-            vectors = _rows_of(term_vectors(texts, vocabulary))
+            vectors = _rows_of(term_vectors(texts, vocabulary, model.dilution))
             return pa.array([judge(terms.tobytes(), counts.tobytes()) for terms, counts in vectors], VERDICT)
 
         return score

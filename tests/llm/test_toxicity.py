@@ -78,6 +78,26 @@ def test_insults_are_found_anywhere_in_a_text_and_explained(spark, labelled):
     assert [(row["text"], row["score"]) for row in records(kept)] == [(text, 1) for text in texts[3:]]
 
 
+def test_a_word_with_a_harmless_sense_counts_by_its_share_of_the_text(spark):
+    """Toxic texts repeat the word; one long clean text in six mentions it once."""
+    rng = random.Random(3)
+    toxic = [f"{prose(rng, 30 * (1 + number % 4))} {'quonk ' * (1 + number % 4)}" for number in range(60)]
+    clean = [f"{prose(rng, 400)} {'quonk' * (number % 6 == 0)}" for number in range(240)]
+    labels = _labels(spark, [(number, int(number < 60)) for number in range(300)])
+    model = fit_toxicity(documents(spark, toxic + clean), labels)
+    texts = ["You quonk.", f"{prose(rng, 30)} quonk " * 3000, f"{prose(rng, 500)} quonk", " ".join(clean)]
+    scores = [row["score"] for row in records(score_toxicity(documents(spark, texts), model))]
+    assert min(scores[:2]) > 0.9 and max(scores[2:]) < 0.1
+
+
+def test_a_rare_insult_is_learned_beside_a_common_one(spark):
+    rng = random.Random(4)
+    endings = ["zwerp"] * 100 + ["vyx"] * 4 + [""] * 200
+    labels = _labels(spark, [(number, int(bool(ending))) for number, ending in enumerate(endings)])
+    model = fit_toxicity(documents(spark, [f"{prose(rng, 100)} {ending}" for ending in endings]), labels)
+    assert model.vocabulary == ["zwerp", "zwerp*", "vyx"]
+
+
 def test_the_model_keeps_its_bounds(labelled):
     model = fit_toxicity(*labelled, Training(max_examples=200, max_postings=12, max_terms=4))
     assert len(model.vocabulary) == 4 and 100 < model.totals.sum() < 200 and 4 <= len(model.totals) <= 13
