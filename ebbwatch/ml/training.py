@@ -11,11 +11,12 @@ from functools import cached_property
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.concurrency import run_together
 from ebbwatch.ml.models import FittedModel
+from ebbwatch.ml.newton import WIDEST_INPUT, Solution, solve_logistic
 from ebbwatch.ml.recipes import LOGISTIC_REGRESSION, SELECTOR, InputKind, Recipe
 from ebbwatch.ml.splitting import SEED, class_sizes, holdout_sizes, per_class, stratified_sample
 from ebbwatch.ml.vectors import Inputs, model_inputs
@@ -136,18 +137,32 @@ def rank_inputs(inputs: Inputs, labelled: DataFrame, seed: int = SEED) -> list[d
     ]
 
 
-def logistic_coefficients(inputs: Inputs, labelled: DataFrame) -> DataFrame:
-    """The balanced logistic regression's coefficients and the ``objective`` they reach; none if a class is absent."""
+def _solve_wide_logistic(inputs: Inputs, labelled: DataFrame, weight: Column) -> Solution:
+    model = fit_model(inputs, labelled, LOGISTIC_REGRESSION)
+    slopes = model.classifier.coefficients.toArray().tolist()
+    error = per_class(1, -1) * vector_to_array(model.classifier.getRawPredictionCol())[1]
+    log_loss = F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))
+    objective = model.stages.transform(labelled).agg(F.sum(weight * log_loss)).first()[0] + math.hypot(*slopes) ** 2 / 2
+    return Solution([*slopes, model.classifier.intercept], objective)
+
+
+def logistic_coefficients(inputs: Inputs, labelled: DataFrame, newton_inputs: int = WIDEST_INPUT) -> DataFrame:
+    """The balanced logistic regression's coefficients and the ``objective`` they reach; none if a class is absent.
+
+    The minimum is sought by Newton's method for up to ``newton_inputs`` inputs and by L-BFGS for more, on all rows.
+    """
     spark, types = labelled.sparkSession, {"input_name": "string", "coefficient": "double", "objective": "double"}
     labelled = materialise(labelled)
     sizes = class_sizes(labelled)
     if not all(sizes):
         return small_table(spark, [], types)
-    model = fit_model(inputs, labelled, LOGISTIC_REGRESSION)
-    slopes = model.classifier.coefficients.toArray().tolist()
-    error = per_class(1, -1) * vector_to_array(model.classifier.getRawPredictionCol())[1]
-    log_loss = F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))
     weight = per_class(*LOGISTIC_REGRESSION.weights(sizes))
-    objective = model.stages.transform(labelled).agg(F.sum(weight * log_loss)).first()[0] + math.hypot(*slopes) ** 2 / 2
-    named = zip([*inputs.names, "intercept"], [*slopes, model.classifier.intercept])
+    if len(inputs.names) <= newton_inputs:
+        vectors = materialise(inputs.transform(labelled).select(inputs.column, "churn"))
+        examples = vectors.select(vector_to_array(inputs.column), F.col("churn").cast("double"), weight)
+        passes = LOGISTIC_REGRESSION.settings["maxIter"]
+        coefficients, objective = solve_logistic(examples.toDF("point", "label", "weight"), len(inputs.names), passes)
+    else:
+        coefficients, objective = _solve_wide_logistic(inputs, labelled, weight)
+    named = zip([*inputs.names, "intercept"], coefficients)
     return small_table(spark, ({"input_name": n, "coefficient": c, "objective": objective} for n, c in named), types)

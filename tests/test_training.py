@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.jobs import end_to_end, retraining
 from ebbwatch.jobs import training as jobs
-from ebbwatch.ml import categories, recipes
+from ebbwatch.ml import categories, newton, recipes
 from ebbwatch.ml import training as fitting
 from ebbwatch.ml.models import FittedModel
 from ebbwatch.ml.store import ModelStore
@@ -175,6 +175,24 @@ def test_logistic_coefficients_reach_the_minimum_that_newton_finds(spark, sample
     assert reached == pytest.approx(objective(best), rel=1e-4)
 
 
+@pytest.mark.parametrize("noise", [0, 2], ids=["separable", "overlapping"])
+def test_both_logistic_solvers_agree_and_newton_needs_few_passes(spark, monkeypatch, noise):
+    rng, passes, loss_terms = random.Random(5), [], newton._loss_terms
+    values = [rng.gauss(0, 1) for _ in range(200)]
+    rows = (
+        {"user_id": str(user), "recency_days": x, "freq_7d": 3 * x, "churn": int(x + rng.gauss(0, noise) > 1)}
+        for user, x in enumerate(values)
+    )
+    types = {"user_id": "string", "recency_days": "double", "freq_7d": "double", "churn": "bigint"}
+    labelled = small_table(spark, rows, types)
+    inputs = fitting.Trainer(labelled).inputs("dummies")
+    monkeypatch.setattr(newton, "_loss_terms", lambda *arguments: passes.append(1) or loss_terms(*arguments))
+
+    narrow, wide = (records(fitting.logistic_coefficients(inputs, labelled, limit)) for limit in (2, 1))
+    assert narrow[0]["objective"] == pytest.approx(wide[0]["objective"], rel=1e-6) and 2 < len(passes) < 12
+    assert [row["coefficient"] for row in narrow] == pytest.approx([row["coefficient"] for row in wide], abs=0.01)
+
+
 def test_the_whole_chain_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     cutoff, day = utc("1970-01-11"), 86_400_000
     visits = [(user, at) for user in range(40) for at in ((1, 2) if user < 15 else (1, 9, 14))]
