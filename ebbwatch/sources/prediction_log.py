@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import as_utc, instant, utc_date
 from ebbwatch.schema import PREDICTION_LOG_TYPES, ddl
-from ebbwatch.sources.storage import exists, materialise
+from ebbwatch.sources.storage import exists, matching_paths, materialise
 from ebbwatch.sources.tables import append_rows, write_table
 
 
-def _feature_column_types(spark: SparkSession, path: str) -> dict[str, str]:
+def _folders_between(spark: SparkSession, path: str, since: datetime | None, until: datetime | None) -> list[str]:
+    """The log's folders for those dates, at most one per calendar day, or all of a log that isn't divided by date."""
+    if not (folders := matching_paths(spark, f"{path}/log_date=*") if since or until else []):
+        return [path]
+    first, last = (as_utc(moment).date().isoformat() for moment in (since or datetime.min, until or datetime.max))
+    return [folder for folder in folders if first <= folder.rpartition("=")[2] <= last]
+
+
+def _feature_column_types(spark: SparkSession, folders: list[str]) -> dict[str, str]:
     try:
-        found = spark.read.option("mergeSchema", True).parquet(path).dtypes
+        found = spark.read.option("mergeSchema", True).parquet(*folders).dtypes if folders else []
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -27,9 +35,10 @@ def read_predictions(
 ) -> DataFrame:
     """The logged rows from ``since`` to ``until``, both included, with any features that are columns of their own.
 
-    Folders of other dates are not read.
+    No file of another date is opened, not even for its columns.
     """
-    log = spark.read.schema(ddl(PREDICTION_LOG_TYPES | _feature_column_types(spark, path))).parquet(path)
+    features = _feature_column_types(spark, _folders_between(spark, path, since, until))
+    log = spark.read.schema(ddl(PREDICTION_LOG_TYPES | features)).parquet(path)
     time, has_folders = F.col("timestamp_utc"), "log_date" in log.columns
     if since:
         log = log.where(time >= instant(since))

@@ -13,6 +13,7 @@ from ebbwatch.plans import serving_sql
 from ebbwatch.plans.monitoring import monitor_plain_log
 from ebbwatch.schema import DRIFT_REPORT_TYPES, PREDICTION_LOG_TYPES
 from ebbwatch.sources.drift_reports import read_newest_report, write_reports
+from ebbwatch.sources.prediction_log import import_predictions, read_predictions
 from ebbwatch.sources.tables import small_table
 from tests.odd_tables import write
 from tests.support import by_key, records, sql_result, utc
@@ -42,6 +43,18 @@ def test_plain_columns_hold_the_values_as_written(spark):
     assert [(row["a.b `c`"], row["features_json"]) for row in records(flat)] == [(cell, None) for cell in expected]
 
 
+def test_a_window_of_the_log_opens_no_file_of_another_date(spark, tmp_path):
+    for day, feature in (("2025-01-01", "retired"), ("2025-01-02", "skips"), ("2025-01-03", "likes")):
+        row = {"timestamp_utc": utc(day), feature: 1.0}
+        import_predictions(small_table(spark, [row], PREDICTION_LOG_TYPES | {feature: "double"}), str(tmp_path))
+    # Made up for the test: a file that can't be opened as Parquet.
+    (tmp_path / "log_date=2025-01-01" / "broken.parquet").write_text("not a table")
+
+    recent = read_predictions(spark, str(tmp_path), since=utc("2025-01-02"))
+    assert set(recent.columns) - set(PREDICTION_LOG_TYPES) == {"skips", "likes"} and len(records(recent)) == 2
+    assert records(read_predictions(spark, str(tmp_path), until=utc("2024-12-31"))) == []
+
+
 @pytest.fixture(params=["json", "plain"])
 def log_path(request, spark, tmp_path):
     """Forty old and twenty recent predictions. Their label follows ``skips``, which no standard model knows."""
