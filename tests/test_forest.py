@@ -4,9 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from ebbwatch.ml import forest, recipes, trees
+from ebbwatch.ml.models import FittedModel
 from ebbwatch.ml.training import fit_classifier
 from ebbwatch.sources.tables import small_table
 
@@ -69,3 +71,10 @@ def test_the_chosen_split_lowers_the_gini_impurity_most():
     [node] = trees.best_splits(np.array([1]), np.array([[0, 1, 2]]), sums)
     assert (node["input"], node["cut"]) == max(gains, key=gains.get)
     assert node["gain"] == pytest.approx(max(gains.values()))
+
+
+def test_a_saved_forest_is_a_table_and_scores_alike_after_loading(model, users, tmp_path):
+    FittedModel(PipelineModel([model])).save(str(tmp_path / "model"))
+    loaded = FittedModel.load(str(tmp_path / "model")).classifier
+    assert loaded.branches.inputFiles() and list(_scores(loaded, users)) == list(_scores(model, users))
+    assert loaded.transform(users.limit(0)).collect() == []
