@@ -12,6 +12,7 @@ from ebbwatch.functions.numbers import finite
 from ebbwatch.operators.columns import name_at, numeric_values, quoted, text_values
 from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.operators.summaries import correlations
+from ebbwatch.operators.tallies import count_values
 from ebbwatch.sources.storage import materialise
 from ebbwatch.sources.tables import small_table, spread
 
@@ -59,24 +60,19 @@ def _value_counts(table: DataFrame) -> DataFrame:
     Whole rows are counted too, after the last column, by a 128-bit fingerprint instead of their content.
     """
     kinds, names = column_kinds(table), [*map(quoted, table.columns)]
-    cells = []
-    for position, field in enumerate(table.schema):
-        name, kind = names[position], kinds[field.name]
-        # Whole numbers keep a slot of their own, because doubles can't tell large ones apart.
-        slot = "string" if kind == "text" else "double" if isinstance(field.dataType, FractionalType) else "bigint"
-        value = f"unix_micros({name})" if kind == "time" else name
-        slots = (f"cast({value if each == slot else 'null'} as {each})" for each in ("string", "double", "bigint"))
-        cells.append(f"{position}, {', '.join(slots)}")
-    cells.append(f"{len(names)}, hex(_print[0]), cast(null as double), _print[1]")
+    values = []
+    for name, field in zip(names, table.schema):
+        value = F.unix_micros(name) if kinds[field.name] == "time" else F.col(name)
+        if kinds[field.name] == "text":
+            values.append({"text": value.cast("string")})
+        elif isinstance(field.dataType, FractionalType):
+            values.append({"fraction": value.cast("double")})
+        else:
+            # Whole numbers keep a slot of their own, because doubles can't tell large ones apart.
+            values.append({"whole": value.cast("bigint")})
     # The hash skips nulls, so their places are hashed as well.
-    halves = (F.xxhash64(F.lit(half), _null_pattern(table), *names) for half in range(2))
-    return (
-        table.withColumn("_print", F.array(*halves))
-        .selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (position, text, fraction, whole)")
-        .where("text is not null or fraction is not null or whole is not null")
-        .groupBy("position", "text", "fraction", "whole")
-        .count()
-    )
+    first, second = (F.xxhash64(F.lit(half), _null_pattern(table), *names) for half in range(2))
+    return count_values(table, [*values, {"text": F.hex(first), "whole": second}])
 
 
 def _number() -> Column:

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ebbwatch.operators.profiling import associations, column_statistics, quality_report
+from ebbwatch.operators import tallies
+from ebbwatch.operators.profiling import _value_counts, associations, column_statistics, quality_report
 from ebbwatch.plans.exploration import profile_alerts
 from ebbwatch.plans.ingestion_sql import CLEAN_EVENTS
 from tests.support import by_key, sql_result
@@ -75,3 +76,15 @@ def test_associations_match_pandas(spark, odd_dir):
         ("alert", None, None, "duplicates"): events.duplicated().mean(),
     }
     assert {key: values[key] for key in expected} == pytest.approx(expected)
+
+
+def test_values_are_counted_exactly_in_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "SLICE_BYTES", 1)
+    monkeypatch.setattr(tallies, "CELLS_PER_TASK", 3000)
+    table = spark.range(0, 25_000, 1, 1).selectExpr(
+        "array(0D, double('-0.0'), double('nan'), null, 1.5D)[int(id % 5)] as odd", "string(id % 7) as word"
+    )
+    assert _value_counts(table).rdd.getNumPartitions() >= 25
+    odd, word = (row for _, row in sorted(by_key(column_statistics(table), "column_name").items()))
+    assert (odd["distinct_count"], odd["zero_count"], odd["null_count"]) == (3, 10_000, 5000)
+    assert (word["top_value"], word["top_count"], word["duplicate_rows"]) == ("0", 3572, 25_000 - 4 * 7)
