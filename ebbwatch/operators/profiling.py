@@ -12,7 +12,7 @@ from ebbwatch.functions.numbers import finite
 from ebbwatch.operators.columns import name_at, numeric_values, quoted, text_values
 from ebbwatch.operators.joins import broadcast_if_small
 from ebbwatch.operators.summaries import correlations
-from ebbwatch.operators.tallies import count_values
+from ebbwatch.operators.tallies import count_pairs, count_values
 from ebbwatch.sources.storage import materialise
 from ebbwatch.sources.tables import small_table, spread
 
@@ -187,21 +187,21 @@ def missing_patterns(table: DataFrame) -> DataFrame:
     return _named_patterns(_null_flags(table), table.columns)
 
 
-def _cramers_v(coded: DataFrame, names: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """Cramér's V for ``pairs`` of positions in ``names``, from rows of ``codes`` that occur ``row_count`` times.
+def _flag_pairs(flags: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """For each ``pair`` of positions, the ``count`` of rows with the null flags ``a`` and ``b``."""
+    firsts, seconds = (F.lit([pair[side] for pair in pairs]).cast("array<int>") for side in (0, 1))
+    a, b = (F.substr("flags", F.get(positions, "pair") + 1, F.lit(1)) for positions in (firsts, seconds))
+    paired = flags.withColumn("pair", F.explode(F.lit(list(range(len(pairs)))).cast("array<int>")))
+    return paired.groupBy("pair", a.alias("a"), b.alias("b")).agg(F.sum("row_count").alias("count"))
+
+
+def _cramers_v(counts: DataFrame, names: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Cramér's V for ``pairs`` of positions in ``names``, from the ``count`` of each ``pair``, ``a`` and ``b``.
 
     It has the bias correction of Bergsma (2013), without which any two columns of many values would seem related.
     The sums of the first column of each pair are joined to the cells, so that should be the one with fewer values.
     """
-    firsts, seconds = (F.lit([pair[side] for pair in pairs]).cast("array<int>") for side in (0, 1))
-    a, b = (F.get("codes", F.get(positions, "pair")) for positions in (firsts, seconds))
-    cells = materialise(
-        coded.withColumn("pair", F.explode(F.lit(list(range(len(pairs)))).cast("array<int>")))
-        .select("pair", a.alias("a"), b.alias("b"), "row_count")
-        .dropna()
-        .groupBy("pair", "a", "b")
-        .agg(F.sum("row_count").cast("double").alias("cell"))
-    )
+    cells = materialise(counts.select("pair", "a", "b", F.col("count").cast("double").alias("cell")))
     cell, margins = F.col("cell"), broadcast_if_small(cells.groupBy("pair", "a").agg(F.sum("cell").alias("margin")))
     share = cell / F.col("margin")
     by_b = cells.join(margins, ["pair", "a"]).groupBy("pair", "b")
@@ -245,8 +245,8 @@ def associations(table: DataFrame, statistics: DataFrame) -> DataFrame:
     with_text = [pair for pair in pairs if any(columns[at].kind == "text" for at in pair)]
 
     plain, codes = _times_as_numbers(table), F.array(*map(_code, columns)).cast("array<bigint>")
-    coded = spread(plain.select(codes.alias("codes"), F.lit(1).alias("row_count")))
-    mixed = _cramers_v(coded, [row.column_name for row in columns], with_text)
+    counts = count_pairs(spread(plain.select(codes.alias("codes"))), with_text, sum(row.row_count for row in columns))
+    mixed = _cramers_v(counts, [row.column_name for row in columns], with_text)
 
     order = F.lit(numeric).cast("array<string>")
     linear = correlations(plain, numeric).where(
@@ -291,7 +291,7 @@ def quality_report(table: DataFrame) -> DataFrame:
         F.max(F.try_divide("duplicate_rows", "row_count")).alias("duplicates"),
     )
     all_pairs = list(combinations(range(len(table.columns)), 2))
-    gaps = _cramers_v(flags.select(F.split("flags", "").alias("codes"), "row_count"), table.columns, all_pairs)
+    gaps = _cramers_v(_flag_pairs(flags, all_pairs), table.columns, all_pairs)
     sections = [
         ("alert", measures(_column_alerts(statistics))),
         ("alert", measures(repeats.where(F.col("duplicates") > 0))),

@@ -1,4 +1,4 @@
-"""Exact counts of values, in memory that doesn't grow with the table.
+"""Exact counts of values and of pairs of values, in memory that doesn't grow with the table.
 
 A task counts one bounded slice of its rows at a time. The slices' counts are shuffled as they are and summed in as
 many parts as their number calls for, so no task builds a table of all the values that it reads.
@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +62,37 @@ def count_values(table: DataFrame, values: Sequence[dict[str, Column]]) -> DataF
     columns = (value[slot].alias(name) for value, names in zip(values, layout) for slot, name in names.items())
     schema = "position int, text string, fraction double, whole long, count long"
     return _summed(table.select(*columns).mapInArrow(count, schema), table.count() * len(values))
+
+
+def _pair_cells(first: np.ndarray, second: np.ndarray, sizes: tuple[int, int]) -> tuple[np.ndarray, ...]:
+    """The combinations, from 0, and their counts. The columns hold 1 to their ``sizes``, or 0 for null."""
+    joint = first * (sizes[1] + 1) + second
+    if (sizes[0] + 1) * (sizes[1] + 1) <= len(joint):
+        counts = np.bincount(joint)
+        found, counts = np.flatnonzero(counts), counts[counts > 0]
+    else:
+        found, counts = np.unique(joint, return_counts=True)
+    a, b = np.divmod(found, sizes[1] + 1)
+    filled = (a > 0) & (b > 0)
+    return a[filled] - 1, b[filled] - 1, counts[filled]
+
+
+def count_pairs(coded: DataFrame, pairs: Sequence[tuple[int, int]], cells: int) -> DataFrame:
+    """For each ``pair`` of positions in the bigint arrays ``codes``, the ``count`` of each non-null ``a`` and ``b``.
+
+    ``cells`` is the number of codes in all rows together.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            flat, codes, numbers = pc.list_flatten(rows["codes"]).combine_chunks(), {}, {}
+            for at in {at for pair in pairs for at in pair}:
+                column = flat.take(np.arange(at, len(flat), len(flat) // len(rows))).dictionary_encode()
+                codes[at] = np.asarray(column.dictionary)
+                numbers[at] = np.asarray(column.indices.fill_null(-1), np.int64) + 1
+            for pair, (left, right) in enumerate(pairs):
+                a, b, counts = _pair_cells(numbers[left], numbers[right], (len(codes[left]), len(codes[right])))
+                found = {"a": codes[left][a], "b": codes[right][b], "count": counts}
+                yield pa.record_batch({"pair": np.full(len(counts), pair, np.int32), **found})
+
+    return _summed(coded.mapInArrow(count, "pair int, a long, b long, count long"), cells)

@@ -1,6 +1,7 @@
 """The quality report on a table with known flaws."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from ebbwatch.operators import tallies
 from ebbwatch.operators.profiling import _value_counts, associations, column_statistics, quality_report
 from ebbwatch.plans.exploration import profile_alerts
 from ebbwatch.plans.ingestion_sql import CLEAN_EVENTS
-from tests.support import by_key, sql_result
+from tests.support import by_key, plan_of, sql_result
 
 KEY = "section", "subject", "other_column", "measure"
 
@@ -88,3 +89,13 @@ def test_values_are_counted_exactly_in_more_tasks_as_the_table_grows(spark, monk
     odd, word = (row for _, row in sorted(by_key(column_statistics(table), "column_name").items()))
     assert (odd["distinct_count"], odd["zero_count"], odd["null_count"]) == (3, 10_000, 5000)
     assert (word["top_value"], word["top_count"], word["duplicate_rows"]) == ("0", 3572, 25_000 - 4 * 7)
+
+
+def test_pairs_are_counted_exactly_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "SLICE_BYTES", 1)
+    coded = spark.range(0, 12_000, 1, 1).selectExpr("array(id % 3, nullif(id % 4, 0), -id % 5000, null) as codes")
+    pairs, rows = [(0, 1), (1, 2), (0, 3)], [row.codes for row in coded.collect()]
+    expected = Counter((at, row[a], row[b]) for row in rows for at, (a, b) in enumerate(pairs))
+    counts = tallies.count_pairs(coded, pairs, 4 * len(rows))
+    assert {row[:3]: row[3] for row in counts.collect()} == {key: n for key, n in expected.items() if None not in key}
+    assert "Generate" not in plan_of(counts)
