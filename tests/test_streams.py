@@ -141,3 +141,16 @@ def test_small_changes_never_rewrite_or_scan_a_large_table(spark, tmp_path):
     wanted = table.read_matching(spark.range(4).toDF("key"))
     assert dict(wanted.collect()) == {0: 4, 1: 5, 2: 6, 3: 3} and "In(key, [0,1,2,3])" in plan_of(wanted)
     assert table.read_matching(spark.range(5000).toDF("key")).count() == 5000
+
+
+def test_a_longer_account_history_is_summarised_in_more_tasks(spark, tmp_path, monkeypatch):
+    tasks, summarise, settings = [], events._week_summaries, spark.conf.getAll
+    monkeypatch.setattr(events, "HISTORY_TASK_BYTES", 1024)
+    monkeypatch.setattr(events, "_week_summaries", lambda r: tasks.append(r.rdd.getNumPartitions()) or summarise(r))
+    rows = [{"user_id": "u", "ts": at * 7919, "level": ("free", "paid")[at // 1000 % 2]} for at in range(3000)]
+    write(tmp_path / "in", "activity_log", rows, "first")
+    events.stream_accounts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    write(tmp_path / "in", "activity_log", [{"user_id": "timeless"}], "second")
+    events.stream_accounts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [row[2:] for row in events.account_table(spark, str(tmp_path / "out")).read().collect()] == [("free", 2, 1)]
+    assert tasks[0] >= 8 and spark.conf.getAll == settings
