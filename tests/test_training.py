@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pytest
@@ -142,6 +143,19 @@ def test_the_same_rows_give_the_same_model(spark, odd_dir):
     assert_same_rows(*(model.score(labelled).select("user_id", "churn_proba") for model in fitted))
 
 
+def test_a_candidate_does_not_wait_for_an_input_selection_that_it_does_not_use(spark, monkeypatch):
+    started, learned = Event(), []
+
+    def learn(_, kind):
+        learned.append(kind)
+        return kind != "selected" or started.wait(10)
+
+    monkeypatch.setattr(fitting.Trainer, "_learn_inputs", learn)
+    monkeypatch.setattr(fitting, "fit_model", lambda inputs, *_: started.set() or inputs)
+    assert fitting.Trainer(spark.range(1)).fit_all([FOREST, LOGISTIC, BOOSTING]) == [True] * 3
+    assert sorted(learned) == ["categories", "selected"]
+
+
 def test_one_class_or_no_rows(spark, odd_dir):
     retained = jobs.read_labelled(spark, *_sources(odd_dir)).where("churn = 0")
     trainer = fitting.Trainer(retained)
