@@ -295,3 +295,18 @@ def test_cross_validation_holds_every_real_row_out_once(spark, tiny_dir):
         assert sum(row["fold_rows"] for row in folds) == folds[0]["train_rows"] == labelled.count()
         assert folds[0]["mean_accuracy"] == pytest.approx(np.mean([row["accuracy"] for row in folds]))
         assert folds[0]["mean_accuracy"] > 0.6
+
+
+@pytest.mark.parametrize(("fit_tasks", "expected"), [(None, 2), (5, 5)])
+def test_folds_are_boosted_on_all_their_rows_in_few_tasks(spark, monkeypatch, fit_tasks, expected):
+    layouts, fit = [], BOOSTING.estimator.fit
+
+    def noting(estimator, examples):
+        layouts.append((examples.rdd.getNumPartitions(), examples.count()))
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(fitting, "training_tasks", lambda *_: 6)
+    monkeypatch.setattr(BOOSTING.estimator, "fit", noting)
+    recipe = _small(BOOSTING, maxIter=1).sized(fit_tasks=fit_tasks)
+    folds = records(cross_validate(_numbered_users(spark).drop("inputs"), [recipe], folds=2))
+    assert layouts == [(expected, 800)] * 2 and all(fold["accuracy"] > 0.95 for fold in folds)
