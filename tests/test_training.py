@@ -310,3 +310,13 @@ def test_folds_are_boosted_on_all_their_rows_in_few_tasks(spark, monkeypatch, fi
     recipe = _small(BOOSTING, maxIter=1).sized(fit_tasks=fit_tasks)
     folds = records(cross_validate(_numbered_users(spark).drop("inputs"), [recipe], folds=2))
     assert layouts == [(expected, 800)] * 2 and all(fold["accuracy"] > 0.95 for fold in folds)
+
+
+def test_boosting_takes_fuller_parts_than_a_forest_and_more_of_them_as_rows_grow(spark, monkeypatch):
+    users = spark.range(10_000).selectExpr("string(id) as user_id", "id % 2 as churn", "array(id) as inputs")
+    users = users.withColumn("inputs", array_to_vector("inputs"))
+    for recipe, tasks in ((recipes.BOOSTING_CATEGORICAL, 2), (recipes.EXPLORATORY_FOREST, 4)):
+        monkeypatch.setattr(recipe.estimator, "fit", lambda _, examples: examples)
+        examples = fitting.fit_classifier(users, "inputs", recipe)
+        assert (examples.rdd.getNumPartitions(), examples.count()) == (tasks, 10_000)
+    assert [fitting.training_tasks(rows, boosted=True) for rows in (10**5, 10**6, 10**8)] == [3, 11, 400]
