@@ -320,3 +320,12 @@ def test_boosting_takes_fuller_parts_than_a_forest_and_more_of_them_as_rows_grow
         examples = fitting.fit_classifier(users, "inputs", recipe)
         assert (examples.rdd.getNumPartitions(), examples.count()) == (tasks, 10_000)
     assert [fitting.training_tasks(rows, boosted=True) for rows in (10**5, 10**6, 10**8)] == [3, 11, 400]
+
+
+def test_each_candidate_is_scored_in_a_job_of_its_own(spark, tmp_path, monkeypatch):
+    users, candidates = _numbered_users(spark).drop("inputs"), [BOOSTING, replace(BOOSTING, name="second")]
+    fitted, stored, materialise = fitting.Trainer(users).fit_all(candidates), [], jobs.materialise
+    monkeypatch.setattr(jobs, "materialise", lambda rows: stored.append(materialise(rows)) or stored[-1])
+    trials = jobs.record_trials(users, candidates, fitted, ModelStore(spark, str(tmp_path)), "Churn", 42, None)
+    assert [dict(rows.groupBy("run_id").count().collect()) for rows in stored] == [{t.run_id: 1000} for t in trials]
+    assert all(trial.quality.auc > 0.95 for trial in trials)
