@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.times import utc_date
 from ebbwatch.schema import CLEAN_EVENT_TYPES, ddl
 from ebbwatch.sources.storage import is_complete, matching_paths
-from ebbwatch.sources.tables import replace_partitions, store, write_table
+from ebbwatch.sources.tables import replace_partitions, store, store_scan, write_table
 
 FOLDER_TYPES = {"event_date": "date", "delivery": "string"}
 BULK = "bulk"
@@ -23,9 +23,9 @@ def _filed(events: DataFrame, delivery: Column) -> DataFrame:
     return events.withColumns({**absent, "event_date": utc_date(F.col("ts_dt")), "delivery": delivery})
 
 
-def store_events(events: DataFrame, path: str) -> DataFrame:
-    """Replace the table with ``events`` and return their stored rows."""
-    stored = store(_filed(events, F.lit(BULK)), path, list(FOLDER_TYPES))
+def store_events(events: DataFrame, path: str, is_scan: bool = False) -> DataFrame:
+    """Replace the table with ``events`` and return their stored rows. ``is_scan`` says that ``store_scan`` applies."""
+    stored = (store_scan if is_scan else store)(_filed(events, F.lit(BULK)), path, list(FOLDER_TYPES))
     return stored.select(*(f"`{name}`" for name in events.columns))
 
 

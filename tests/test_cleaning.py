@@ -1,14 +1,16 @@
 """Cleaning single events: text, numbers, times, agents and locations. The dirty values are made up."""
 
 import math
+from itertools import product
 
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.locations import location_piece
 from ebbwatch.functions.numbers import parse_double, parse_long
-from ebbwatch.functions.text import WHITE_SPACE
+from ebbwatch.functions.text import WHITE_SPACE, trimmed
 from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.schema import DERIVED_EVENT_TYPES, EVENT_TYPES
 from ebbwatch.sources.tables import small_table
@@ -72,6 +74,15 @@ def test_locations(spark):
     assert {row.location: (row.city, row.region, row.country) for row in events.collect()} == LOCATIONS
 
 
+def test_every_short_text_is_trimmed_and_split_as_python_does_it(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product(", \n\u2028!~é\U0001d11e", repeat=size)]
+    table, column = small_table(spark, ({"text": text} for text in texts), {"text": "string"}), F.col("text")
+    found = table.select(column, trimmed(column), *(location_piece(column, at) for at in range(2)))
+    for text, *results in found.collect():
+        pieces = [*filter(None, (piece.strip(WHITE_SPACE) for piece in text.split(","))), None, None]
+        assert results == [text.strip(WHITE_SPACE), *pieces[:2]]
+
+
 def test_text_columns_are_renamed_typed_and_completed(spark):
     raw = spark.createDataFrame(
         [

@@ -11,8 +11,10 @@ from pyspark.errors import AnalysisException
 from ebbwatch.functions.text import WHITE_SPACE
 from ebbwatch.jobs import ingest
 from ebbwatch.jobs.features import build_features
+from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.operators.json_events import clean_json_events, parse_lines, parse_requests
 from ebbwatch.operators.predictions import logged_features
+from ebbwatch.session import configured
 from ebbwatch.sources.tables import small_table
 from ebbwatch.streaming.events import stream_json
 from tests.odd_tables import as_json, odd_events, write
@@ -208,3 +210,21 @@ def test_bulk_daily_and_streamed_events_share_one_table(spark, tmp_path):
     expected = ingest.read_events(spark, everything)
     assert_same_rows(ingest.read_events(spark, table).select(*expected.columns), expected)
     assert_same_rows(*(build_features(spark, path, f"{path}-features", cutoff) for path in (table, everything)))
+
+
+@pytest.mark.parametrize(
+    ("day", "expected_hints"), [("id div 40", []), ("id % 40", ["rebalance"])], ids=["in time order", "scattered"]
+)
+def test_a_bulk_load_is_shuffled_only_if_its_dates_are_scattered(spark, tmp_path, monkeypatch, day, expected_hints):
+    log_path, events_path = str(tmp_path / "log"), str(tmp_path / "events")
+    columns = "string(id % 7) as user_id", f"nullif({day}, 3) * 86400000 as ts", "date'1970-03-01' as load_date"
+    spark.range(0, 1600, 1, 20).selectExpr(*columns).write.parquet(log_path)
+    raw = spark.read.parquet(log_path)
+    hints, hint = [], type(raw).hint
+    monkeypatch.setattr(type(raw), "hint", lambda rows, name, *by: hints.append(name) or hint(rows, name, *by))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        stored = ingest.clean_log(spark, log_path, events_path)
+    assert hints == expected_hints and len(stored.inputFiles()) == 40
+    assert_same_rows(stored, clean_events(raw))
